@@ -1,13 +1,22 @@
-"""Helpers for comparing Spark results with DuckDB's, and with each other."""
+"""Helpers for building small inputs, stopping jobs midway, and comparing results."""
 
 import math
 import os
+from contextlib import contextmanager
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillhouse.entities import ENTITIES
+from tillhouse.storage.files import Files
 
 TABLES = [*(name for entity in ENTITIES for name in (entity.bronze, entity.feed)), "campaign_lines", "lookup_lines"]
 SPARK_TYPE_NAMES = {
@@ -23,6 +32,39 @@ def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def frame(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
+    """A DataFrame of rows written out in a test."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
+def order(order_id: int | None, updated_at: datetime, loaded_at: datetime | None = None, **changes) -> tuple:
+    """A row of the order feed: a plain, valid order unless ``changes`` say otherwise."""
+    money = {"order_amount": 10, "tax_amount": 0, "shipping_cost": 0, "discount_amount": 0}
+    row = {"customer_id": 1, "order_date": date(2025, 12, 1), **money, "item_count": 1, "status": "PENDING"} | changes
+    values = [Decimal(value) if name in money and value is not None else value for name, value in row.items()]
+    return order_id, *values, loaded_at or updated_at, updated_at
+
+
+class Stopped(Exception):
+    """Stands for a process that dies."""
+
+
+@contextmanager
+def stopping_at_commit(table_name: str):
+    """Expect the enclosed job to stop after it has written a table's files, just before it commits them."""
+    publish = Files.publish_json
+
+    def publish_unless_stopped(files, path, document):
+        if f"/{table_name}/commits/" in path:
+            raise Stopped(f"stopped at {table_name}")
+        publish(files, path, document)
+
+    with patch.object(Files, "publish_json", publish_unless_stopped), pytest.raises(Exception, match="stopped at"):
+        yield
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
@@ -33,13 +75,14 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def in_order(rows) -> list[tuple]:
-    """Rows as tuples, sorted by everything but their floats."""
+    """The rows of a list or DataFrame as tuples, sorted by everything but their floats."""
+    rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted(map(tuple, rows), key=lambda row: repr([value for value in row if not isinstance(value, float)]))
 
 
 def assert_same_rows(actual, expected) -> None:
     """The same rows, as often, in any order. Either side may be a DataFrame."""
-    actual, expected = (in_order(side.collect() if isinstance(side, DataFrame) else side) for side in (actual, expected))
+    actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"

@@ -56,11 +56,12 @@ def score_rfm(profiles: DataFrame) -> DataFrame:
     """
     profiles = materialize(profiles)
     merits = profiles.selectExpr(*(f"{merit} AS {score}" for score, merit in SCORE_MERITS.items()))
+    merits = merits.unpivot([], list(SCORE_MERITS), "score", "merit")
 
     def fifths(size: Column) -> list[Column]:
         return [F.ceil(size * level / SCORE_LEVELS) for level in range(1, SCORE_LEVELS)]
 
-    cutoffs = values_at_ranks(merits.unpivot([], merits.columns, "score", "merit"), ["score"], "merit", fifths).collect()
+    cutoffs = values_at_ranks(merits, ["score"], "merit", fifths).collect()
     scores = {
         score: " + ".join(["1", *(f"int({merit} > {row.merit})" for row in cutoffs if row.score == score)])
         for score, merit in SCORE_MERITS.items()
@@ -80,10 +81,8 @@ def cohort_values(orders: DataFrame, as_of: date) -> DataFrame:
     )
     last_month = (as_of - timedelta(days=1)).replace(day=1)
     # A cohort's first month brings an empty row for each later month, so that months without orders appear.
-    filled = per_month.selectExpr(
-        "*",
-        f"explode(sequence(0, IF(months_since = 0, int(months_between(DATE '{last_month}', cohort_month)), 0))) AS later",
-    )
+    age = f"int(months_between(DATE '{last_month}', cohort_month))"
+    filled = per_month.selectExpr("*", f"explode(sequence(0, IF(months_since = 0, {age}, 0))) AS later")
     so_far = "OVER (PARTITION BY cohort_month ORDER BY months_since)"
     return (
         filled.groupBy("cohort_month", F.expr("months_since + later AS months_since"))
@@ -104,8 +103,10 @@ def cohort_values(orders: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def status_transitions(customers: DataFrame, orders: DataFrame, days: list[date]) -> DataFrame:
-    """How many customers went from one status to another between each of the ascending ``days`` and the next."""
+def status_transitions(customers: DataFrame, orders: DataFrame, as_of: date, months: int = 24) -> DataFrame:
+    """How many customers went from one status to another, for each of the last month starts up to ``as_of``."""
+    last = as_of.year * 12 + as_of.month - 1
+    days = [date(month // 12, month % 12 + 1, 1) for month in range(last - months, last + 1)]
     last_orders = orders.groupBy("customer_id").agg(
         *(F.expr(f"max(IF(order_date <= DATE '{day}', order_date, NULL)) AS last_{day:%Y%m%d}") for day in days)
     )

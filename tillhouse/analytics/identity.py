@@ -29,11 +29,11 @@ def identity_clusters(versions: DataFrame, placeholder_above: int = PLACEHOLDER_
     )
     members = connected_components(lookup(holdings, shared, "contact", "inner"), "customer_id", "first_holder")
     members = members.selectExpr("node AS customer_id", "root AS cluster_id")
-    sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("size"))
+    sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
     clustered = (
         accounts.select("customer_id")
         .distinct()
         .join(members, "customer_id", "left")
         .withColumn("cluster_id", F.coalesce("cluster_id", "customer_id"))
     )
-    return lookup(clustered, sizes, "cluster_id").selectExpr("customer_id", "cluster_id", "coalesce(size, 1) AS cluster_size")
+    return lookup(clustered, sizes, "cluster_id").fillna({"cluster_size": 1})

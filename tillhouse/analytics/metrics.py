@@ -48,7 +48,7 @@ def compute_metric(metric: Metric, order_fact: DataFrame) -> DataFrame:
         .groupBy("order_date", *metric.dimensions)
         .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in metric.sums.items()))
     )
-    grains = one_row_each(record(grain=grain, period_start=period_start("order_date", grain)) for grain in metric.grains)
+    grains = one_row_each(record(grain=one, period_start=period_start("order_date", one)) for one in metric.grains)
     period = ["grain", "period_start"]
     subsets = [subset for size in range(len(metric.dimensions) + 1) for subset in combinations(metric.dimensions, size)]
     subset_name = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in metric.dimensions))

@@ -31,11 +31,12 @@ def category_sales(line_fact: DataFrame) -> DataFrame:
     """
     group = ["level", "month_start", "category", "subcategory"]
     order = ["month_start", "customer_id", "order_id"]
-    level = "CASE WHEN grouping(category) = 1 THEN 'month' WHEN grouping(subcategory) = 1 THEN 'category' ELSE 'subcategory' END"
+    levels = [order, [*order, "category"], [*order, "category", "subcategory"]]
+    level = "elt(1 + grouping(category) + grouping(subcategory), 'subcategory', 'category', 'month')"
     per_order = (
         line_fact.where("order_date IS NOT NULL")
         .withColumn("month_start", F.trunc("order_date", "month"))
-        .groupingSets([order, [*order, "category"], [*order, "category", "subcategory"]], *order, "category", "subcategory")
+        .groupingSets(levels, *levels[-1])
         .agg(F.expr(level).alias("level"), F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue"))
     )
     per_customer = per_order.groupBy(*group, "customer_id").agg(

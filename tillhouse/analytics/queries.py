@@ -14,7 +14,6 @@ from tillhouse.operators.latest import latest_rows
 from tillhouse.sources.queries import campaign_load
 
 LAST_YEAR = (date(2025, 1, 1), date(2025, 12, 31))
-MONTH_STARTS = [*(date(year, month, 1) for year in (2024, 2025) for month in range(1, 13)), AS_OF]
 
 
 def metric_total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers moving between Active, At Risk and Inactive, for each month of two years."""
     dataset = Dataset(spark, data_dir)
-    return customers.status_transitions(dataset.table("stg_customers"), dataset.table("stg_orders"), MONTH_STARTS)
+    return customers.status_transitions(dataset.table("stg_customers"), dataset.table("stg_orders"), AS_OF)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,10 @@ def _periods(grains: list[str], condition: str = "true") -> str:
 def _revenue(condition: str) -> str:
     return f"""{WITH_MODELS}
 SELECT grain,
-       concat_ws(',', IF(customer_country IS NULL, NULL, 'customer_country'), IF(order_year IS NULL, NULL, 'order_year'),
-                 IF(order_month IS NULL, NULL, 'order_month')) AS dimensions, * EXCLUDE (grain)
+       concat_ws(',', IF(customer_country IS NULL, NULL, 'customer_country'),
+                 IF(order_year IS NULL, NULL, 'order_year'),
+                 IF(order_month IS NULL, NULL, 'order_month')) AS dimensions,
+       * EXCLUDE (grain)
 FROM (
     SELECT grain, period_start, customer_country, order_year, order_month,
            sum(total_order_value)::DECIMAL(20, 2) AS total_revenue

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
 from tillhouse.functions.dates import time_literal
-from tillhouse.operators.joins import exclude, restrict
+from tillhouse.operators.joins import exclude
 from tillhouse.operators.latest import STAMPS, latest_rows, precedence
 from tillhouse.storage.schema_guard import require_columns
 from tillhouse.storage.warehouse import Warehouse
@@ -55,16 +55,16 @@ class Bronze:
         self.table.create(self.entity.bronze_schema).attach(location)
         return self
 
-    def versions(self, version: int | None = None) -> DataFrame:
-        """All stored rows, in both tiers."""
-        rows = self.table.read(version)
-        return rows.unionByName(self.archive.read()) if self.archive.exists() else rows
+    def versions(self, within: DataFrame | None = None, version: int | None = None) -> DataFrame:
+        """The stored rows of both tiers: all of them, or those that match ``within``."""
+        version = version or self.table.version
+        rows = self.table.read(version, within)
+        archived = self.table.progress_at(version).get("archive_version")
+        return rows.unionByName(self.archive.read(archived, within)) if archived else rows
 
     def current(self, within: DataFrame | None = None, version: int | None = None) -> DataFrame:
         """The latest row of every key, or of the keys in ``within``."""
-        rows = self.versions(version)
-        if within is not None:
-            rows = restrict(rows, within)
+        rows = self.versions(within, version)
         return rows if self.table.keys and not self.archive.exists() else latest_rows(rows, self.keys)
 
     def insert(self, rows: DataFrame, run_time: datetime) -> "Bronze":
@@ -73,7 +73,8 @@ class Bronze:
         left_out = set(schema.names) - set(rows.columns)
         rows = rows.withColumns({name: value for name, value in column_defaults(run_time).items() if name in left_out})
         require_columns(self.table.path, schema, rows.schema)
-        self.table.merge(exclude(latest_rows(rows.select(*schema.names), self.keys), self.versions().select(*self.keys)))
+        present = self.versions(within=rows.select(*self.keys)).select(*self.keys)
+        self.table.merge(exclude(latest_rows(rows.select(*schema.names), self.keys), present))
         return self
 
     def merge_newer(self, changes: DataFrame, load_time: datetime | None = None, **progress) -> "Bronze":

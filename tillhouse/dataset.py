@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.bronze.tables import Bronze
-from tillhouse.entities import BY_BRONZE_NAME, ID, TEXT, Entity, schema_of
+from tillhouse.entities import BY_BRONZE_NAME, ID, ORDERS, TEXT, Entity, schema_of
 from tillhouse.functions.statuses import is_live_order
 from tillhouse.models.marts import with_order_figures
 from tillhouse.operators.latest import latest_rows
@@ -31,7 +31,7 @@ class Dataset:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._views: dict[str, DataFrame] = {}
+        self._models: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -59,15 +59,20 @@ class Dataset:
         """A raw bronze table, or a model computed from bronze on the fly as the last run would have built it."""
         if name not in MODELS:
             return self.bronze(BY_BRONZE_NAME[name])
-        if name not in self._views:
+        if name not in self._models:
             model = MODELS[name]
-            inputs = [self.table(each) if each in MODELS else self.latest(BY_BRONZE_NAME[each]) for each in model.inputs]
-            self._views[name] = model.compute(*inputs, run_time=LAST_RUN)
-        return self._views[name]
+            inputs = [self.table(one) if one in MODELS else self.latest(BY_BRONZE_NAME[one]) for one in model.inputs]
+            self._models[name] = model.compute(*inputs, run_time=LAST_RUN)
+        return self._models[name]
+
+    def store(self, name: str) -> DataFrame:
+        """Write a model to a new warehouse and read it back. Models computed afterwards build on the stored rows."""
+        self._models[name] = MODELS[name].table(Warehouse.temporary(self.spark)).replace(self.table(name)).read()
+        return self._models[name]
 
     def order_figures(self) -> DataFrame:
         """The order fact's rows, without the product and history columns that make it expensive."""
-        live = self.latest(BY_BRONZE_NAME["bronze_orders"]).where(is_live_order())
+        live = self.latest(ORDERS).where(is_live_order())
         return with_order_figures(live, self.table("stg_customers"))
 
     def warehouse_with(self, *names: str) -> Warehouse:

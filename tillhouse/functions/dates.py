@@ -1,6 +1,6 @@
 """Date and time expressions. None of them depends on the session's time zone."""
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ EPOCH = datetime(1970, 1, 1)
 BEFORE_ALL_DAYS = -(2**31)
 
 
+def utc_now() -> datetime:
+    """The clock's time in the form of the tables' stamps: UTC without a zone."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def time_literal(moment: datetime) -> Column:
     """A zoneless timestamp; ``F.lit`` would attach the local zone."""
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(' ')}'")

@@ -34,15 +34,16 @@ RIDGE_PENALTY = 0.01
 
 @dataclass(frozen=True)
 class Task:
-    """What to predict, as SQL over ``buyer_history``, and the family of linear model that suits it."""
+    """What to predict, as SQL over ``buyer_history``; the kind of linear model; and how to report a ``prediction``."""
 
     name: str
     label: str
     family: str
+    reported: str
 
 
-CHURN = Task("customer_churn", "double(churned)", "binomial")
-LOG_SPEND = Task("customer_value", "log1p(actual_spend)", "gaussian")
+CHURN = Task("customer_churn", "double(churned)", "binomial", "prediction AS churn_probability")
+LOG_SPEND = Task("customer_value", "log1p(actual_spend)", "gaussian", "expm1(prediction) AS predicted_spend")
 
 
 @dataclass(frozen=True)
@@ -61,12 +62,14 @@ class Forecast:
     def prediction(self) -> Column:
         if not self.weights:
             return F.lit(self.overall_mean)
-        score = " + ".join([f"{self.intercept}D", *(f"{weight}D * {FEATURES[name]}" for name, weight in self.weights.items())])
-        return F.expr(f"1 / (1 + exp(-({score})))" if self.family == "binomial" else f"greatest({score}, 0D)")
+        score = F.expr(" + ".join(f"{weight}D * {FEATURES[name]}" for name, weight in self.weights.items()))
+        score += self.intercept
+        return 1 / (1 + F.exp(-score)) if self.family == "binomial" else F.greatest(score, F.lit(0.0))
 
     def baseline(self) -> Column:
         status = customer_status(F.col("recency_days"))
-        return F.coalesce(*(F.when(status == name, mean) for name, mean in self.status_means.items()), F.lit(self.overall_mean))
+        known = [F.when(status == name, mean) for name, mean in self.status_means.items()]
+        return F.coalesce(*known, F.lit(self.overall_mean))
 
 
 def buyer_history(orders: DataFrame, cutoffs: list[date]) -> DataFrame:

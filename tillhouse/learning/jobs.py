@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import rfm_profile
-from tillhouse.learning.forecasts import HORIZON, Task, buyer_history, evaluate, train
+from tillhouse.learning.forecasts import HORIZON, Forecast, Task, buyer_history, evaluate, train
 from tillhouse.learning.registry import Registry
 from tillhouse.learning.segments import learn_segments
 from tillhouse.storage.scratch import materialize
@@ -24,13 +24,27 @@ def segment_customers(warehouse: Warehouse, orders: DataFrame, as_of: date) -> D
 
 
 def backtest(warehouse: Warehouse, task: Task, orders: DataFrame, as_of: date) -> DataFrame:
-    """Each buyer's history, outcome and ``prediction`` for the last horizon that is complete at ``as_of``.
+    """Each buyer's history, outcome and prediction for the last horizon that is complete at ``as_of``.
 
     The model is stored with its error on that horizon, beside the baseline's.
     """
-    cutoff = as_of - HORIZON
-    history = materialize(buyer_history(orders, [cutoff - HORIZON, cutoff]))
-    forecast = train(task, history.where(F.col("cutoff") < cutoff))
-    held_out = history.where(F.col("cutoff") == cutoff)
+    forecast, held_out = _trained_for(task, orders, as_of - HORIZON)
     Registry(warehouse, task.name).save(forecast, evaluate(task, forecast, held_out))
-    return held_out.withColumn("prediction", forecast.prediction())
+    return _scored(task, forecast, held_out)
+
+
+def forecast_ahead(warehouse: Warehouse, task: Task, orders: DataFrame, as_of: date) -> DataFrame:
+    """Each buyer's history and prediction for the horizon that starts at ``as_of``."""
+    forecast, buyers = _trained_for(task, orders, as_of)
+    Registry(warehouse, task.name).save(forecast)
+    return _scored(task, forecast, buyers.drop("actual_spend", "churned"))
+
+
+def _trained_for(task: Task, orders: DataFrame, cutoff: date) -> tuple[Forecast, DataFrame]:
+    """A model learned one horizon before the cutoff, and the buyers' history at the cutoff itself."""
+    history = materialize(buyer_history(orders, [cutoff - HORIZON, cutoff]))
+    return train(task, history.where(F.col("cutoff") < cutoff)), history.where(F.col("cutoff") == cutoff)
+
+
+def _scored(task: Task, forecast: Forecast, buyers: DataFrame) -> DataFrame:
+    return buyers.withColumn("prediction", forecast.prediction()).selectExpr(*buyers.columns, task.reported)

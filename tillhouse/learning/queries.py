@@ -16,10 +16,10 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each buyer was to place no order in the last 90 days, beside whether they did not."""
     scored = backtest(Warehouse.temporary(spark), CHURN, Dataset(spark, data_dir).table("stg_orders"), AS_OF)
-    return scored.selectExpr("customer_id", "recency_days", "churned", "prediction AS churn_probability")
+    return scored.select("customer_id", "recency_days", "churned", "churn_probability")
 
 
 def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each buyer was expected to spend in the last 90 days, beside what they spent."""
     scored = backtest(Warehouse.temporary(spark), LOG_SPEND, Dataset(spark, data_dir).table("stg_orders"), AS_OF)
-    return scored.selectExpr("customer_id", "past_spend", "actual_spend", "expm1(prediction) AS predicted_spend")
+    return scored.select("customer_id", "past_spend", "actual_spend", "predicted_spend")

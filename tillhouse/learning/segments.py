@@ -12,7 +12,8 @@ from tillhouse.session import in_parallel
 MEASURES = ("recency_days", "frequency", "monetary")
 # K-means can settle in a poor optimum, so it is started from each of these seeds and the tightest result is kept.
 SEEDS = (1, 2, 3)
-POINTS_PER_PARTITION = 100_000
+POINTS_PER_PARTITION = 1_000_000
+MIN_PARTITIONS = 8
 # Sums of floats depend in their last bits on the order of adding. Learned values are cut to fewer places.
 PLACES = 9
 
@@ -38,8 +39,8 @@ class SegmentModel:
             " + ".join(f"pow({coordinate} - {value}D, 2)" for coordinate, value in zip(self.coordinates(), centre))
             for centre in self.centres
         ]
-        candidates = ", ".join(f"struct({distance} AS distance, {index} AS segment)" for index, distance in enumerate(distances))
-        return profiles.selectExpr("*", f"array_min(array({candidates})).segment AS segment")
+        candidates = [f"struct({each} AS distance, {index} AS segment)" for index, each in enumerate(distances)]
+        return profiles.selectExpr("*", f"array_min(array({', '.join(candidates)})).segment AS segment")
 
 
 def learn_segments(profiles: DataFrame, segments: int = 5) -> SegmentModel:
@@ -57,11 +58,12 @@ def learn_segments(profiles: DataFrame, segments: int = 5) -> SegmentModel:
         return scaling
 
     points = (
-        profiles.repartition(customers // POINTS_PER_PARTITION + 2, "customer_id")
+        profiles.repartition(max(MIN_PARTITIONS, customers // POINTS_PER_PARTITION), "customer_id")
         .sortWithinPartitions("customer_id")
         .select(array_to_vector(F.array(*map(F.expr, scaling.coordinates()))).alias("features"))
     )
-    fits = in_parallel(profiles.sparkSession, lambda seed: KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points), SEEDS)
+    starts = [KMeans(k=segments, seed=seed, maxIter=50, tol=0.01) for seed in SEEDS]
+    fits = in_parallel(profiles.sparkSession, lambda start: start.fit(points), starts)
     best = min(fits, key=lambda fit: round(fit.summary.trainingCost / customers, PLACES))
     centres = [[round(float(value), PLACES) for value in centre] for centre in best.clusterCenters()]
     return SegmentModel(scaling.means, scaling.deviations, sorted(centres, key=lambda centre: centre[::-1]))

@@ -114,7 +114,7 @@ def product_performance(products: DataFrame, lines: DataFrame, orders: DataFrame
         "category",
         *(or_zero(name).alias(name) for name in ("order_count", "customer_count", "units")),
         or_zero("revenue").cast(TOTAL).alias("revenue"),
-        ratio("revenue", "units").alias("avg_unit_revenue"),
+        ratio("coalesce(revenue, 0)", "units").alias("avg_unit_revenue"),
         "first_order_date",
         "last_order_date",
     )

@@ -159,6 +159,7 @@ def completed_order_fact(orders: DataFrame, customers: DataFrame, run_time: date
 
 def line_fact(lines: DataFrame, orders: DataFrame, products: DataFrame, run_time: datetime) -> DataFrame:
     """One row per line of a staged order. A line whose product is unknown stays, without product attributes."""
-    described = lookup(lines.select(*ORDER_ITEMS.columns), orders.select("order_id", *LINE_FACT_ORDER_COLUMNS), "order_id", "inner")
+    headers = orders.select("order_id", *LINE_FACT_ORDER_COLUMNS)
     catalog = products.select("product_id", *LINE_FACT_PRODUCT_COLUMNS)
-    return lookup(described, catalog, "product_id").select("*", built_at(run_time))
+    sold = lookup(lines.select(*ORDER_ITEMS.columns), headers, "order_id", "inner")
+    return lookup(sold, catalog, "product_id").select("*", built_at(run_time))

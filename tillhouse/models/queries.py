@@ -13,32 +13,32 @@ from tillhouse.storage.warehouse import Warehouse
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned row per valid customer."""
-    return _stored(spark, data_dir, "stg_customers")
+    return Dataset(spark, data_dir).store("stg_customers")
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per live order of a valid customer."""
-    return _stored(spark, data_dir, "stg_orders")
+    return Dataset(spark, data_dir).store("stg_orders")
 
 
 def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order and line number."""
-    return _stored(spark, data_dir, "stg_order_items")
+    return Dataset(spark, data_dir).store("stg_order_items")
 
 
 def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per product."""
-    return _stored(spark, data_dir, "stg_products")
+    return Dataset(spark, data_dir).store("stg_products")
 
 
 def int_customer_orders_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's order totals, recency and status."""
-    return _stored(spark, data_dir, "int_customer_orders_summary")
+    return Dataset(spark, data_dir).store("int_customer_orders_summary")
 
 
 def int_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's sales and reach."""
-    return _stored(spark, data_dir, "int_product_performance")
+    return Dataset(spark, data_dir).store("int_product_performance")
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,23 +53,25 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar from the first order date to the last."""
-    return _stored(spark, data_dir, "dim_date")
+    return Dataset(spark, data_dir).store("dim_date")
 
 
 def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact, with customer and product details, money figures, order sequence and running spend."""
-    return _stored(spark, data_dir, "fct_orders")
+    dataset = Dataset(spark, data_dir)
+    dataset.store("stg_orders")
+    return dataset.store("fct_orders")
 
 
 def fct_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order line fact, with order and product attributes."""
-    return _stored(spark, data_dir, "fct_order_items")
+    return Dataset(spark, data_dir).store("fct_order_items")
 
 
 def fct_orders_completed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lean fact of completed orders."""
     dataset = Dataset(spark, data_dir)
-    return completed_order_fact(dataset.table("stg_orders"), dataset.table("dim_customers"), LAST_RUN)
+    return completed_order_fact(dataset.store("stg_orders"), dataset.table("dim_customers"), LAST_RUN)
 
 
 def customer_summary_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,11 +110,6 @@ def customer_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribute_changes(CUSTOMERS, Dataset(spark, data_dir).bronze_and_feed(CUSTOMERS))
 
 
-def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Compute one model from bronze in a single plan, store it and read it back."""
-    return MODELS[name].table(Warehouse.temporary(spark)).replace(Dataset(spark, data_dir).table(name)).read()
-
-
 def _snapshot(dataset: Dataset, entity: Entity) -> DataFrame:
     snapshot = Snapshot(Warehouse.temporary(dataset.spark), entity)
     return snapshot.apply(dataset.bronze(entity)).apply(dataset.feed(entity)).read()

@@ -1,6 +1,13 @@
 """What the model queries return, stated in plain DuckDB SQL over the raw tables. The tests compare the two."""
 
-from tillhouse.bronze.sql import CUSTOMER_FIELDS, LINE_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS, latest
+from tillhouse.bronze.sql import (
+    BRONZE_PRODUCTS_UPSERT,
+    CUSTOMER_FIELDS,
+    LINE_FIELDS,
+    ORDER_FIELDS,
+    PRODUCT_FIELDS,
+    latest,
+)
 
 BRONZE_ONLY = """
 customer_versions AS (SELECT * EXCLUDE (_operation) FROM bronze_customers),
@@ -25,7 +32,8 @@ def status_after(days: str) -> str:
 def rounded_quotient(dividend: str, divisor: str, places: int) -> str:
     """Division with halves away from zero, in whole numbers because DuckDB divides decimals as floats."""
     top, bottom = f"({dividend} * 100)::HUGEINT * {10**places}", f"nullif(({divisor} * 100::BIGINT)::HUGEINT, 0)"
-    return f"sign({top}) * sign({bottom}) * ((2 * abs({top}) + abs({bottom})) // (2 * abs({bottom}))) * {10**-places:.4f}"
+    units = f"(2 * abs({top}) + abs({bottom})) // (2 * abs({bottom}))"
+    return f"sign({top}) * sign({bottom}) * ({units}) * {10**-places:.4f}"
 
 
 DISCOUNT_RATE = f"({rounded_quotient('discount_amount', 'order_amount', 4)})::DECIMAL(15, 4)"
@@ -79,7 +87,8 @@ int_customer_orders_summary AS (
 int_product_performance AS (
     SELECT product_id, product_name, category, count(DISTINCT order_id) AS order_count,
            count(DISTINCT customer_id) AS customer_count, coalesce(sum(quantity), 0)::BIGINT AS units,
-           coalesce(sum(line_total), 0)::DECIMAL(20, 2) AS revenue, revenue::DOUBLE / nullif(units, 0) AS avg_unit_revenue,
+           coalesce(sum(line_total), 0)::DECIMAL(20, 2) AS revenue,
+           revenue::DOUBLE / nullif(units, 0) AS avg_unit_revenue,
            min(order_date) AS first_order_date, max(order_date) AS last_order_date
     FROM stg_products LEFT JOIN (stg_order_items JOIN stg_orders USING (order_id)) USING (product_id)
     GROUP BY product_id, product_name, category
@@ -156,6 +165,17 @@ FROM int_customer_orders_summary LEFT JOIN stg_orders USING (customer_id) LEFT J
 GROUP BY ALL
 """
 
+DIM_PRODUCTS_SCD1 = f"""
+SELECT product_id, new.* EXCLUDE (product_id, _loaded_at), CASE
+    WHEN old._updated_at IS NULL THEN 'INSERT'
+    WHEN (new.product_name, new.category, new.subcategory, new.unit_price)
+         IS DISTINCT FROM (old.product_name, old.category, old.subcategory, old.unit_price) THEN 'UPDATE'
+    ELSE 'NONE'
+END AS change
+FROM ({BRONZE_PRODUCTS_UPSERT}) new
+LEFT JOIN {latest("bronze_products", "product_id", PRODUCT_FIELDS)} old USING (product_id)
+"""
+
 
 def periods(versions: str, key: str, fields: str) -> str:
     """A subquery for each key's versions with their validity."""

@@ -23,9 +23,13 @@ def customer_defects() -> dict[str, Column]:
     return {**missing, "unlisted_country": ~F.col("country").isin(*COUNTRIES)}
 
 
+def is_valid_customer() -> Column:
+    return first_label(customer_defects()).isNull()
+
+
 def stage_customers(customers: DataFrame, run_time: datetime) -> DataFrame:
     """The customers without defects, with tidied names and contact details."""
-    return customers.where(first_label(customer_defects()).isNull()).select(
+    return customers.where(is_valid_customer()).select(
         "customer_id",
         F.trim("first_name").alias("first_name"),
         F.trim("last_name").alias("last_name"),

@@ -1,6 +1,6 @@
 """Small helpers for making and stacking DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +13,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def union_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Stack frames, with a new first column that tells which of them each row came from."""
+    return union_all(rows.selectExpr(f"{label!r} AS {column}", "*") for label, rows in frames.items())
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]

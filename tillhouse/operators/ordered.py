@@ -39,7 +39,8 @@ def running_totals(
     """Add each row's ``sequence`` within its key, and the key's ``running_total`` through the row's whole day.
 
     Rows are ordered by day, undated first, and then by the unique integer ``row_id``. Ordinary keys take one
-    shuffle and one window; only busy keys pay for slicing.
+    shuffle and one window; only busy keys pay for slicing. Finding those reads a few columns of ``rows`` twice
+    more, so it should be stored.
     """
     busy = busy_keys(rows, key, busy_above)
     position = {"_day": day_number(day), "_block": F.shiftright(row_id, block_bits)}

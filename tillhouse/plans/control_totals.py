@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.bronze.tables import Bronze
 from tillhouse.entities import ENTITIES, ORDER_ITEMS, ORDERS
 from tillhouse.functions.money import TOTAL
-from tillhouse.operators.frames import literal_rows, union_all
+from tillhouse.operators.frames import literal_rows, union_labelled
 from tillhouse.plans.catalog import MODELS
 from tillhouse.sources.campaigns import Campaigns
 from tillhouse.sources.landing import landing_table
@@ -27,6 +27,9 @@ class Listed:
     table: Table
     amount: str | None
 
+    def amounts(self) -> DataFrame:
+        return self.table.read().selectExpr(f"CAST({self.amount or 'NULL'} AS {TOTAL}) AS amount")
+
 
 def nightly_tables(warehouse: Warehouse) -> dict[str, Listed]:
     """The landing, bronze and model tables by name, whether they exist yet or not."""
@@ -43,10 +46,7 @@ def control_totals(warehouse: Warehouse, names: Iterable[str] | None = None) ->
     names = [name for name, listed in tables.items() if listed.table.exists()] if names is None else list(names)
     if not names:
         raise FileNotFoundError(f"no tables in {warehouse.root}")
-    rows = union_all(
-        tables[name].table.read().selectExpr(f"'{name}' AS table_name", f"CAST({tables[name].amount or 'NULL'} AS {TOTAL}) AS amount")
-        for name in names
-    )
+    rows = union_labelled("table_name", {name: tables[name].amounts() for name in names})
     totals = rows.groupBy("table_name").agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount_total"))
     listing = literal_rows(warehouse.spark, [(name, tables[name].layer) for name in names], ["table_name", "layer"])
     return listing.join(totals, "table_name", "left").selectExpr(

@@ -17,7 +17,9 @@ from tillhouse.operators.latest import latest_rows
 from tillhouse.storage.table import Table
 
 
-def stage_customers_from_mark(table: Table, versions: DataFrame, run_time: datetime, full_refresh: bool = False) -> Table:
+def stage_customers_from_mark(
+    table: Table, versions: DataFrame, run_time: datetime, full_refresh: bool = False
+) -> Table:
     """Stage the versions at or after the table's mark, merge them in, and move the mark to the newest of them.
 
     The first run and a full refresh take all versions and replace the table.

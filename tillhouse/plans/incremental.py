@@ -25,7 +25,7 @@ def update_row_by_row(target: Target, source: Input) -> None:
 
 def update_staged_orders(target: Target, orders: BronzeInput, customers: Input) -> None:
     """Changed orders, and the orders of customers who became valid or stopped being so."""
-    of_those_customers = restrict(orders.versions(), customers.altered().select("customer_id"))
+    of_those_customers = orders.versions(customers.altered().select("customer_id"))
     scope = _scope(["order_id"], orders.touched(), of_those_customers)
     target.revise(scope, target.compute(orders.now(scope), customers.now()))
 
@@ -73,7 +73,8 @@ def _resequenced_orders(orders: Input) -> DataFrame:
     """Each customer's orders from the earliest day on which one of their orders came, went or changed its amount."""
     shifts = orders.altered("customer_id", "order_date", "order_amount").selectExpr("inline(array(old, new))")
     first_days = shifts.groupBy("customer_id").agg(F.min(day_number("order_date")).alias("first_day"))
-    return lookup(orders.now(), first_days, "customer_id", "inner").where(day_number("order_date") >= F.col("first_day"))
+    theirs = lookup(orders.now(), first_days, "customer_id", "inner")
+    return theirs.where(day_number("order_date") >= F.col("first_day"))
 
 
 def _scope(keys: list[str], *causes: DataFrame) -> DataFrame:

@@ -111,7 +111,7 @@ def fct_order_items_incremental(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _with_imported_bronze(dataset: Dataset) -> Warehouse:
     warehouse = Warehouse.temporary(dataset.spark)
-    in_parallel(dataset.spark, lambda entity: Bronze(warehouse, entity).import_history(dataset.bronze(entity)), ENTITIES)
+    in_parallel(dataset.spark, lambda each: Bronze(warehouse, each).import_history(dataset.bronze(each)), ENTITIES)
     return warehouse
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from tillhouse.bronze.tables import Bronze
 from tillhouse.operators.changes import differing_rows, patch_between
-from tillhouse.operators.joins import restrict
 from tillhouse.storage.schema_guard import require_columns
 from tillhouse.storage.table import Table
 
@@ -43,8 +42,7 @@ class Input:
         return differing_rows(self.before(touched), self.now(touched).select(*self.keys, *columns), self.keys, columns)
 
     def _rows(self, version: int, within: DataFrame | None) -> DataFrame:
-        rows = self.table.read(version or None)
-        return rows if within is None else restrict(rows, within)
+        return self.table.read(version, within)
 
 
 class BronzeInput(Input):
@@ -55,12 +53,12 @@ class BronzeInput(Input):
         self.bronze = bronze
         self.keys = bronze.keys
 
-    def versions(self) -> DataFrame:
-        """All stored rows, which may include outdated ones."""
-        return self.bronze.versions(self.version)
+    def versions(self, within: DataFrame) -> DataFrame:
+        """The stored rows that match on any columns, outdated ones included."""
+        return self.bronze.versions(within, self.version)
 
     def _rows(self, version: int, within: DataFrame | None) -> DataFrame:
-        return self.bronze.current(within, version or None)
+        return self.bronze.current(within, version)
 
 
 @dataclass(frozen=True)
@@ -75,7 +73,7 @@ class Target:
     def revise(self, scope: DataFrame, fresh: DataFrame) -> None:
         """Make the stored rows that match ``scope`` equal to ``fresh``, writing only what differs."""
         require_columns(self.table.path, self.table.schema, fresh.schema)
-        stored = restrict(self.table.read(), scope)
+        stored = self.table.read(within=scope)
         self.table.merge(patch_between(stored, fresh, self.table.keys, ignore=RUN_STAMPS), **self.progress)
 
     def replace(self, rows: DataFrame) -> None:

@@ -17,10 +17,11 @@ from tillhouse.storage.warehouse import Warehouse
 
 
 def read_stored(warehouse: Warehouse, name: str) -> DataFrame:
-    """A stored model, or all rows of a bronze table."""
+    """A stored model, or a bronze table with its archive. Attached versions are shown raw."""
     if name in MODELS:
         return MODELS[name].table(warehouse).read()
-    return Bronze(warehouse, BY_BRONZE_NAME[name]).versions()
+    bronze = Bronze(warehouse, BY_BRONZE_NAME[name])
+    return bronze.current() if bronze.table.keys else bronze.versions()
 
 
 def verify_warehouse(warehouse: Warehouse, run_time: datetime, feeds: Mapping[Entity, DataFrame]) -> bool:

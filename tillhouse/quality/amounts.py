@@ -23,14 +23,13 @@ def range_violations(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", findings).where("side IS NOT NULL")
 
 
-def check_no_negative_amounts(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> DataFrame:
+def check_not_negative(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> DataFrame:
     """Store the raw rows with any negative money column, and summarise them in one row per money column."""
     failing = rows.where(" OR ".join(f"{name} < 0" for name in entity.money_columns))
     stored = warehouse.table("failures", f"{entity.bronze}_negative_amounts").replace(failing).read()
     negatives = {name: F.expr(f"IF({name} < 0, {name}, NULL)") for name in entity.money_columns}
     summaries = [
         record(
-            table_name=entity.bronze,
             column_name=name,
             negative_rows=F.count(negative),
             negative_total=money_total(negative),

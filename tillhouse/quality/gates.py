@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import union_labelled
 from tillhouse.quality.runner import Outcome, conclude
 from tillhouse.rules import FRESHNESS_HOURS
 from tillhouse.storage.warehouse import Warehouse
@@ -30,18 +30,18 @@ def gate_orders(
     warehouse: Warehouse, raw_orders: DataFrame, order_fact: DataFrame, customers: DataFrame, run_time: datetime
 ) -> Outcome:
     """Run the order gates before and after cleaning. Only gold decides; bronze shows what cleaning removed."""
-    layers = {"bronze": (raw_orders, "order_amount"), "gold": (order_fact, "gross_order_amount")}
-    results = union_all(
-        order_gates(orders, amount, customers, run_time.date()).selectExpr(f"'{layer}' AS layer", "*")
-        for layer, (orders, amount) in layers.items()
-    )
+    layers = {
+        "bronze": order_gates(raw_orders, "order_amount", customers, run_time.date()),
+        "gold": order_gates(order_fact, "gross_order_amount", customers, run_time.date()),
+    }
+    results = union_labelled("layer", layers)
     return conclude(warehouse, "order_gates", results, "layer = 'gold' AND NOT passed", run_time)
 
 
 def stale_tables(loads: Mapping[str, DataFrame], check_time: datetime, max_hours: int = FRESHNESS_HOURS) -> DataFrame:
     """The tables whose newest ``_loaded_at`` is more than ``max_hours`` whole hours old. Empty ones are not listed."""
     return (
-        union_all(rows.selectExpr(f"'{name}' AS table_name", "_loaded_at") for name, rows in loads.items())
+        union_labelled("table_name", {name: rows.select("_loaded_at") for name, rows in loads.items()})
         .groupBy("table_name")
         .agg(F.max("_loaded_at").alias("last_update"))
         .withColumn("age", time_literal(check_time) - F.col("last_update"))

@@ -5,14 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.dataset import AS_OF, LAST_RUN, NEXT_RUN, Dataset
-from tillhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS
-from tillhouse.models.marts import with_customer_history
+from tillhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, Entity
+from tillhouse.models.marts import with_customer_history, with_order_figures
+from tillhouse.models.staging import is_valid_customer
+from tillhouse.operators.frames import union_labelled
+from tillhouse.plans.verification import read_stored
 from tillhouse.quality import amounts, feeds, profiles, reconciliation
 from tillhouse.quality.anomalies import volume_anomalies
 from tillhouse.quality.gates import check_freshness, gate_orders
-from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import restrict
-from tillhouse.plans.verification import read_stored
 from tillhouse.quality.runner import run_suite, store_failures
 from tillhouse.quality.suites import SUITES
 from tillhouse.session import in_parallel
@@ -45,10 +45,9 @@ def dimension_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results of the declared tests on the order fact. None concerns its product columns, so those are not built."""
     dataset = Dataset(spark, data_dir)
-    tables = {
-        "fct_orders": materialize(with_customer_history(dataset.order_figures())),
-        "dim_customers": dataset.table("dim_customers"),
-    }
+    customers = dataset.table("dim_customers")
+    fact = materialize(with_order_figures(with_customer_history(dataset.store("stg_orders")), customers))
+    tables = {"fct_orders": fact, "dim_customers": customers}
     return run_suite(Warehouse.temporary(spark), "fact", tables.get, LAST_RUN).results
 
 
@@ -71,7 +70,7 @@ def freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold tables and feeds that are stale when the next run starts."""
     dataset = Dataset(spark, data_dir)
     loads = {
-        "dim_customers": restrict(dataset.latest(CUSTOMERS), dataset.table("stg_customers").select("customer_id")),
+        "dim_customers": dataset.latest(CUSTOMERS).where(is_valid_customer()),
         "fct_orders": dataset.order_figures(),
         **{entity.feed: dataset.feed(entity) for entity in ENTITIES},
     }
@@ -87,21 +86,19 @@ def negative_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The negative values in every money column of bronze."""
     dataset, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     priced = [entity for entity in ENTITIES if entity.money_columns]
-    return union_all(
-        in_parallel(spark, lambda entity: amounts.check_no_negative_amounts(warehouse, entity, dataset.bronze(entity)), priced)
-    )
+    reports = in_parallel(spark, lambda each: amounts.check_not_negative(warehouse, each, dataset.bronze(each)), priced)
+    return union_labelled("table_name", {entity.bronze: report for entity, report in zip(priced, reports)})
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, orders and products that bronze rows refer to but bronze lacks."""
     dataset = Dataset(spark, data_dir)
-    return _labelled(
-        "relation",
-        {
-            name: reconciliation.missing_parents(dataset.bronze(child), *parent.keys, dataset.bronze(parent), dataset.feed(parent))
-            for name, (child, parent) in RELATIONS.items()
-        },
-    )
+
+    def orphans(child: Entity, parent: Entity) -> DataFrame:
+        (key,) = parent.keys
+        return reconciliation.missing_parents(dataset.bronze(child), key, dataset.bronze(parent), dataset.feed(parent))
+
+    return union_labelled("relation", {name: orphans(*tables) for name, tables in RELATIONS.items()})
 
 
 def customer_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +143,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_outcome_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging each feed would do to its bronze table."""
     dataset = Dataset(spark, data_dir)
-    return _labelled(
+    return union_labelled(
         "feed_name",
         {each.feed: feeds.merge_outcomes(dataset.bronze(each), dataset.feed(each), each.keys) for each in ENTITIES},
     )
@@ -165,7 +162,7 @@ def daily_order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and estimated distinct values of every bronze column."""
     dataset = Dataset(spark, data_dir)
-    return _labelled("table_name", {each.bronze: profiles.column_profile(dataset.bronze(each)) for each in ENTITIES})
+    return union_labelled("table_name", {one.bronze: profiles.column_profile(dataset.bronze(one)) for one in ENTITIES})
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +175,3 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def _results_on_stored_models(dataset: Dataset, suite: str) -> DataFrame:
     warehouse = dataset.warehouse_with(*SUITES[suite])
     return run_suite(warehouse, suite, partial(read_stored, warehouse), LAST_RUN).results
-
-
-def _labelled(column: str, frames: dict[str, DataFrame]) -> DataFrame:
-    return union_all(rows.selectExpr(f"'{label}' AS {column}", "*") for label, rows in frames.items())

@@ -41,8 +41,9 @@ def rejected_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def shared_emails(customers: DataFrame) -> DataFrame:
     """The addresses that several customers have, with how many customers and countries."""
-    per_country = customers.groupBy("email", "country").count()
-    totals = per_country.groupBy("email").agg(F.sum("count").alias("customer_count"), F.count("*").alias("country_count"))
+    totals = customers.groupBy("email").agg(
+        F.count("*").alias("customer_count"), F.count_distinct("country").alias("country_count")
+    )
     return totals.where("customer_count > 1")
 
 

@@ -4,12 +4,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.statuses import severity
-from tillhouse.operators.frames import literal_rows, union_all
+from tillhouse.operators.frames import literal_rows, union_labelled
 from tillhouse.quality.checks import Check, failing_rows
 from tillhouse.quality.suites import SUITES
 from tillhouse.session import in_parallel
@@ -52,15 +52,12 @@ def run_suite(warehouse: Warehouse, suite: str, read: Callable[[str], DataFrame]
     """
     tables = SUITES[suite]
 
-    def failures_of(table_name: str) -> DataFrame:
-        checks = tables[table_name]
-        stored = store_failures(warehouse, table_name, checks, read, run_time.date()).read()
-        repeated = [f"IF(check_name = '{check.name}', string({check.column}), NULL)" for check in checks if check.test == "unique"]
-        value = f"coalesce({', '.join([*repeated, 'string(NULL)'])})"
-        return stored.selectExpr(f"'{table_name}' AS table_name", "check_name", f"{value} AS repeated_value")
+    def failures_of(name: str) -> DataFrame:
+        stored = store_failures(warehouse, name, tables[name], read, run_time.date()).read()
+        return stored.select("check_name", _repeated_value(tables[name]).alias("repeated_value"))
 
     counts = (
-        union_all(in_parallel(warehouse.spark, failures_of, tables))
+        union_labelled("table_name", dict(zip(tables, in_parallel(warehouse.spark, failures_of, tables))))
         .groupBy("table_name", "check_name")
         .agg(F.expr("count_if(repeated_value IS NULL) + count(DISTINCT repeated_value) AS failures"))
     )
@@ -76,3 +73,9 @@ def run_suite(warehouse: Warehouse, suite: str, read: Callable[[str], DataFrame]
         .select("table_name", "column_name", "test", "failures", "status")
     )
     return conclude(warehouse, f"{suite}_tests", results, "status = 'error'", run_time)
+
+
+def _repeated_value(checks: Sequence[Check]) -> Column:
+    """For a row that fails a uniqueness test, the value that it shares with others. Null for any other failure."""
+    values = [F.when(F.col("check_name") == one.name, F.col(one.column)) for one in checks if one.test == "unique"]
+    return F.coalesce(*(value.cast("string") for value in [*values, F.lit(None)]))

@@ -8,7 +8,7 @@ def _tests(table: str, not_null: str, unique: str, **rules: dict[str, str]) -> s
     """One counting query per test. ``rules`` maps a kind of test to its columns and what must hold of each."""
     counts = [
         *((name, "not_null", f"FROM {table} WHERE {name} IS NULL") for name in not_null.split()),
-        *((name, "unique", f"SELECT 1 FROM {table} GROUP BY {name} HAVING count({name}) > 1") for name in unique.split()),
+        *((key, "unique", f"SELECT 1 FROM {table} GROUP BY {key} HAVING count({key}) > 1") for key in unique.split()),
         *(
             (name, test, f"FROM {table} WHERE {name} IS NOT NULL AND NOT ({name} {rule})")
             for test, columns in rules.items()
@@ -273,7 +273,9 @@ FROM (
     SELECT CASE
         WHEN {keys.replace(",", " IS NULL OR")} IS NULL THEN 'null'
         WHEN row_number() OVER (PARTITION BY {keys} ORDER BY _updated_at DESC) > 1 THEN 'older'
-        WHEN _updated_at > stored_at THEN '>' WHEN _updated_at = stored_at THEN '=' WHEN _updated_at < stored_at THEN '<'
+        WHEN _updated_at > stored_at THEN '>'
+        WHEN _updated_at = stored_at THEN '='
+        WHEN _updated_at < stored_at THEN '<'
     END AS outcome
     FROM {feed} LEFT JOIN (SELECT {keys}, max(_updated_at) AS stored_at FROM {bronze} GROUP BY ALL) USING ({keys})
 )
@@ -300,7 +302,8 @@ WITH judged AS (
 )
 SELECT load_date, count(*) AS row_count, count(*) FILTER (_loaded_at > _updated_at + INTERVAL 24 HOUR) AS late_rows,
        count(*) FILTER (overtaken) AS overtaken_rows, mark AS "checkpoint",
-       count(*) FILTER (_updated_at <= mark) AS missed_rows, min(order_date) FILTER (_updated_at <= mark) AS backfill_from
+       count(*) FILTER (_updated_at <= mark) AS missed_rows,
+       min(order_date) FILTER (_updated_at <= mark) AS backfill_from
 FROM judged GROUP BY ALL
 """
 

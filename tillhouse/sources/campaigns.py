@@ -1,12 +1,12 @@
 """Loading marketing campaigns, which arrive as one CSV file of contacts each."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ID, MONEY, TEXT, TIME, schema_of
-from tillhouse.operators.changes import DELETED
+from tillhouse.functions.dates import utc_now
 from tillhouse.session import in_parallel
 from tillhouse.sources.csv_files import parse_files, read_lines
 from tillhouse.storage.warehouse import Warehouse
@@ -38,25 +38,21 @@ class Campaigns:
         Loading a file again replaces what it brought before and leaves the other campaigns alone. A file is
         listed in ``files`` last, once its lines are safe.
         """
-        listed_at = datetime.now(timezone.utc).replace(tzinfo=None)
+        listed_at = utc_now()
         files, records = parse_files(lines, CONTACT_SCHEMA)
-        cleared = files.select("file_name", F.lit(True).alias(DELETED))
+        names = files.select("file_name")
         contents = {
             self.contacts: records.where("reason IS NULL").select("file_name", *CONTACT_COLUMNS),
             self.rejects: records.where("reason IS NOT NULL").select("file_name", "line_text", "reason"),
         }
-
-        def replace_files(table):
-            table.merge(contents[table].withColumn(DELETED, F.lit(False)).unionByName(cleared, allowMissingColumns=True))
-
-        in_parallel(self.spark, replace_files, contents)
+        in_parallel(self.spark, lambda table: table.replace_groups(names, contents[table]), contents)
         self.files.merge(files, listed_at=listed_at.isoformat())
         return self
 
     def load_new(self, inbox: str) -> "Campaigns":
         """Load the files modified since the last load, without opening the others."""
         lines = read_lines(self.spark, inbox, modified_after=self._loaded_through())
-        return self.create() if lines.isEmpty() else self.load(lines)
+        return self if self.files.exists() and lines.isEmpty() else self.load(lines)
 
     def _loaded_through(self) -> datetime | None:
         newest = self.files.read().agg(F.max("modified_at")).first()[0] if self.files.exists() else None

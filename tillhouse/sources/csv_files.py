@@ -1,6 +1,6 @@
 """Strict reading of CSV files against a declared schema, one record per line.
 
-Spark's CSV reader repairs what it can: it pads short lines, tolerates stray quotes and rounds numbers, and it
+Spark's CSV reader repairs what it can: it pads short lines, tolerates stray quotes and trims decimals, and it
 cannot say why a line is bad. A load that must account for every line needs the opposite. So files are read as
 splittable text, and built-in expressions cut, check and type the fields.
 """
@@ -19,12 +19,13 @@ from tillhouse.storage.scratch import materialize
 
 # One field and the comma after it: quoted with inner quotes doubled, or free of quotes and commas.
 FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
+NOT_BLANK = "trim(line_text) != ''"
 
 
 def read_lines(
     spark: SparkSession, folder: str, modified_after: datetime | None = None, stream: bool = False, line_end: str = "\n"
 ) -> DataFrame:
-    """The non-blank lines of the files in a folder, with ``file_name``, ``modified_at`` and their ``split``.
+    """The lines of the files in a folder, with ``file_name``, ``modified_at`` and their ``split``.
 
     A subfolder counts as one file that was written in parts, and names are percent-decoded. Modification times
     are compared in whole seconds; older files are left out while listing and never opened.
@@ -36,7 +37,7 @@ def read_lines(
         lines = lines.where(modified > F.expr(f"TIMESTAMP_LTZ '{modified_after.isoformat()}Z'"))
     levels = Files(spark, folder).depth(folder)
     entry = F.regexp_extract("_metadata.file_path", f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{levels}}}/([^/]+)", 1)
-    return lines.where("trim(value) != ''").select(
+    return lines.select(
         _percent_decoded(_percent_decoded(entry)).alias("file_name"),
         from_instant(modified).alias("modified_at"),
         F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
@@ -45,7 +46,10 @@ def read_lines(
 
 
 def describe_files(lines: DataFrame, schema: StructType) -> DataFrame:
-    """One row per file: its time, its header, whether that names the schema's columns, and its other lines' count."""
+    """One row per file: its time, its header, whether that names the schema's columns, and how many lines follow.
+
+    Blank lines count nowhere, so the header is the first line with more than spaces.
+    """
     return _headers(_with_position(lines), schema).drop("header_position")
 
 
@@ -58,11 +62,9 @@ def parse_files(lines: DataFrame, schema: StructType, check_header: bool = True)
     parsed = materialize(_with_fields(_with_position(lines), schema))
     files = _headers(parsed, schema)
     records = lookup(parsed, files.select("file_name", "header_position", "header_ok"), "file_name", "inner")
+    records = records.where(f"position != header_position AND {NOT_BLANK}")
     reason = "IF(header_ok, reason, 'header') AS reason" if check_header else "reason"
-    return (
-        files.drop("header_position"),
-        records.where("position != header_position").selectExpr("file_name", "line_text", reason, *schema.names),
-    )
+    return files.drop("header_position"), records.selectExpr("file_name", "line_text", reason, *schema.names)
 
 
 def _percent_decoded(name: Column) -> Column:
@@ -77,15 +79,15 @@ def _with_position(lines: DataFrame) -> DataFrame:
 def _headers(lines: DataFrame, schema: StructType) -> DataFrame:
     files = lines.groupBy("file_name").agg(
         F.max("modified_at").alias("modified_at"),
-        F.min(F.struct("split", "position", "line_text")).alias("first_line"),
-        F.count("*").alias("lines"),
+        F.expr(f"min(struct(split, position, line_text)) FILTER (WHERE {NOT_BLANK}) AS first_line"),
+        F.expr(f"count_if({NOT_BLANK}) AS lines"),
     )
     return files.selectExpr(
         "file_name",
         "modified_at",
         "first_line.line_text AS header",
-        "lines - 1 AS data_lines",
-        f"first_line.line_text = '{','.join(schema.names)}' AS header_ok",
+        "greatest(lines - 1, 0) AS data_lines",
+        f"first_line.line_text <=> '{','.join(schema.names)}' AS header_ok",
         "first_line.position AS header_position",
     )
 
@@ -99,7 +101,8 @@ def _with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
         "field_count": F.expr(f"size(_fields) != {len(schema)} OR array_join(_fields, ',') != line_text"),
         **{name: F.expr(f"_{name} IS NOT NULL AND {name} IS NULL") for name in schema.names},
     }
-    return cut.withColumns(texts).withColumns(values).select(*lines.columns, *values, first_label(problems).alias("reason"))
+    typed = cut.withColumns(texts).withColumns(values)
+    return typed.select(*lines.columns, *values, first_label(problems).alias("reason"))
 
 
 def _unquoted(field: str) -> Column:

@@ -1,14 +1,15 @@
 """Restoring text files from a table that keeps them line by line, so that they can be loaded again."""
 
+from collections import defaultdict
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import groupby
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ID, TEXT, TIME, schema_of
+from tillhouse.operators.joins import lookup
 from tillhouse.storage.files import Files
 from tillhouse.storage.scratch import scratch_path
 
@@ -44,18 +45,27 @@ class RestoredFile:
 def restore_files(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> list[RestoredFile]:
     """Write out every file of the table, and list them oldest first. Only the listing leaves the executors."""
     location = scratch_path(lines.sparkSession)
-    parted = lines.withColumn("index", F.expr(f"line_no DIV {lines_per_part}"))
-    parted = parted.withColumn("part", F.concat_ws("-", F.sha2("file_name", 256), "index"))
-    ordered = parted.repartition("part").sortWithinPartitions("part", "line_no")
-    ordered.select("part", "line_text").write.partitionBy("part").text(location)
-
-    parts = parted.groupBy("file_name", "index", "part").agg(F.max("modified_at").alias("modified_at")).collect()
+    listing = lines.groupBy("file_name").agg(
+        F.expr("sha2(file_name, 256) AS file_id"),
+        F.expr("max(modified_at) AS file_time"),
+        F.expr("double(min(line_no)) AS first_line"),
+        F.expr(f"(double(max(line_no)) - min(line_no) + 1) / ceil(count(*) / {lines_per_part}) AS part_span"),
+    )
+    (
+        lookup(lines, listing, "file_name")
+        .withColumn("part", F.expr("format_string('%s-%09d', file_id, floor((line_no - first_line) / part_span))"))
+        .repartition("part")
+        .sortWithinPartitions("part", "line_no")
+        .select("part", "line_text")
+        .write.partitionBy("part")
+        .text(location)
+    )
     files = Files(lines.sparkSession, location)
-    restored = []
-    for name, its_parts in groupby(sorted(parts), key=lambda part: part.file_name):
-        times, folders = zip(*((part.modified_at, f"{location}/part={part.part}") for part in its_parts))
-        restored.append(RestoredFile(name, max(times), list(folders), files))
-    return sorted(restored, key=lambda file: (file.modified_at, file.name))
+    folders = defaultdict(list)
+    for name in files.names_in(location):
+        folders[name.removeprefix("part=").partition("-")[0]].append(f"{location}/{name}")
+    oldest_first = sorted(listing.select("file_time", "file_name", "file_id").collect())
+    return [RestoredFile(name, time, folders[file_id], files) for time, name, file_id in oldest_first]
 
 
 def restore_folder(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> str:

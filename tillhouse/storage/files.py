@@ -20,6 +20,10 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its scheme."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def depth(self, path: str) -> int:
         """How many levels below the root of its file system a path lies."""
         return self._system.makeQualified(self._path(path)).depth()

@@ -20,11 +20,14 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.changes import DELETED
 from tillhouse.operators.frames import no_rows, union_all
+from tillhouse.operators.joins import restrict
 from tillhouse.storage.files import Files
 from tillhouse.storage.schema_guard import require_columns
 
 # A merge first folds the patches into the table once there are this many, which bounds the cost of reading.
 MAX_PATCHES = 32
+# A patch row knows the version that wrote it, and hides its key's rows of versions before ``_hides_before``.
+PATCH_COLUMNS = StructType().add(DELETED, "boolean").add("_version", "long").add("_hides_before", "long")
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -85,23 +88,30 @@ class Table:
     def exists(self) -> bool:
         return self.version > 0
 
-    def read(self, version: int | None = None, where: str | None = None) -> DataFrame:
-        """The rows now, or as of an earlier version. ``where`` may also name partition folders."""
-        commit = self._existing() if version is None else self._load(version)
+    def progress_at(self, version: int) -> dict:
+        return self._load(version).progress
+
+    def read(self, version: int | None = None, within: DataFrame | None = None, where: str | None = None) -> DataFrame:
+        """The rows now, or as of an earlier version.
+
+        ``within`` keeps the rows that match it on its columns, and ``where`` may also name partition folders. Both
+        apply before the patches do, so reading a small share of a table does not shuffle the rest.
+        """
+        commit = self._load(version) if version else self._existing()
         schema = StructType.fromJson(commit.schema)
-        rows = self._scan(commit, commit.parts, schema)
-        if commit.patches:
-            patch_schema = StructType(list(schema)).add(DELETED, "boolean").add("_version", "long")
-            patched = self._scan(commit, commit.patches, patch_schema)
-            newest = patched
-            if len(commit.patches) > 1:
-                newest = patched.groupBy(*commit.keys).agg(F.max("_version").alias("_version"))
-                patched = patched.join(newest, [*commit.keys, "_version"], "semi")
-            untouched = rows.join(newest.select(*commit.keys), commit.keys, "anti")
-            rows = untouched.unionByName(patched.where(f"NOT {DELETED}").drop(DELETED, "_version"))
+        stored_schema = StructType([*schema, *PATCH_COLUMNS]) if commit.patches else schema
+        rows = self._scan(commit, [*commit.parts, *commit.patches], stored_schema)
         if where:
             rows = rows.where(where)
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+        if within is not None:
+            rows = restrict(rows, within)
+        if commit.patches:
+            patched = self._scan(commit, commit.patches, stored_schema).selectExpr(
+                *(f"{key} AS _patched_{key}" for key in commit.keys), "_hides_before AS _patched_at"
+            )
+            hidden = [*(f"{key} = _patched_{key}" for key in commit.keys), "coalesce(_version, 0) < _patched_at"]
+            rows = rows.where(f"{DELETED} IS NOT TRUE").join(patched, F.expr(" AND ".join(hidden)), "anti")
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def replaced_since(self, version: int) -> bool:
         """Whether the whole content was replaced after ``version``, so that any row may have changed."""
@@ -116,55 +126,49 @@ class Table:
     def create(self, schema: StructType) -> "Table":
         """Create the table empty, unless it exists."""
         head = self._head()
-        if not head.version:
-            self._commit(head, {}, schema=schema.jsonValue())
-        return self
+        return self if head.version else self._commit(head, {}, schema=schema.jsonValue())
 
     def replace(self, rows: DataFrame, **progress) -> "Table":
         """Replace the content, and the schema with it. The earlier content stays readable until this succeeds."""
         head = self._head()
-        parts = [self._write(head, rows)]
-        self._commit(head, progress, schema=rows.schema.jsonValue(), parts=parts, patches=[], replaced_at=head.version + 1)
-        return self
+        content = {"schema": rows.schema.jsonValue(), "parts": [self._write(head, rows)], "patches": []}
+        return self._commit(head, progress, replaced_at=head.version + 1, **content)
 
     def rewrite(self, rows: DataFrame, **progress) -> "Table":
         """Like ``replace``, for housekeeping that tables built from this one need not react to."""
         head = self._accepting(rows.schema)
-        self._commit(head, progress, parts=[self._write(head, rows)], patches=[])
-        return self
+        return self._commit(head, progress, parts=[self._write(head, rows)], patches=[])
 
     def compact(self) -> "Table":
         """Fold all folders into one, leaving the rows as they are."""
-        return self.rewrite(self.read())
+        head = self._existing()
+        return self.rewrite(self.read()) if len(head.parts) + len(head.patches) > 1 else self
 
     def append(self, rows: DataFrame, **progress) -> "Table":
         """Add rows to a table without keys."""
         head = self._accepting(rows.schema, keyed=False)
         folder = self._write(head, rows)
-        self._commit(head, progress, parts=[*head.parts, folder], changes=folder)
-        return self
+        return self._commit(head, progress, parts=[*head.parts, folder], changes=folder)
 
     def attach(self, location: str) -> "Table":
         """Add the rows of existing Parquet files to a table without keys, leaving the files where they are."""
         head = self._accepting(self.schema, keyed=False)
-        if location not in head.parts:
-            self._commit(head, {}, parts=[*head.parts, location], changes=location)
-        return self
+        location = Files(self.spark, location).qualified(location)
+        if location in head.parts:
+            return self
+        return self._commit(head, {}, parts=[*head.parts, location], changes=location)
 
     def merge(self, changes: DataFrame, **progress) -> "Table":
-        """Replace all stored rows of each key in ``changes``. Rows with a true ``_deleted`` only remove."""
+        """Insert or replace one row per key. A row whose ``_deleted`` column is true removes its key instead."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        head = self._accepting(changes.drop(DELETED).schema, keyed=True)
-        if len(head.patches) >= MAX_PATCHES:
-            head = self.compact()._head()
-        if head.parts:
-            folder = self._write(head, changes.withColumn("_version", F.lit(head.version + 1).cast("long")))
-            self._commit(head, progress, patches=[*head.patches, folder], changes=folder)
-        else:
-            folder = self._write(head, changes.where(f"NOT {DELETED}").drop(DELETED))
-            self._commit(head, progress, parts=[folder], changes=folder)
-        return self
+        return self._patch(changes, "true", progress)
+
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, **progress) -> "Table":
+        """For a table with many rows per key: remove the keys in ``groups``, and add ``rows`` in their place."""
+        removals = groups.withColumn(DELETED, F.lit(True))
+        changes = rows.withColumn(DELETED, F.lit(False)).unionByName(removals, allowMissingColumns=True)
+        return self._patch(changes, DELETED, progress)
 
     def unused_folders(self, keep_versions: int) -> list[str]:
         """Data folders that none of the newest versions needs, for the operator to remove."""
@@ -174,6 +178,18 @@ class Table:
         finished = [name for name in self._files.names_in(f"{self.path}/data") if int(name.split("-")[0]) <= newest]
         return [f"{self.path}/data/{name}" for name in finished if name not in used]
 
+    def _patch(self, changes: DataFrame, hides_older: str, progress: dict) -> "Table":
+        head = self._accepting(changes.drop(DELETED).schema, keyed=True)
+        if not head.parts:
+            folder = self._write(head, changes.where(f"NOT {DELETED}").drop(DELETED))
+            return self._commit(head, progress, parts=[folder], changes=folder)
+        if len(head.patches) >= MAX_PATCHES:
+            head = self.compact()._head()
+        version = f"{head.version + 1}L"
+        marks = f"{version} AS _version", f"IF({hides_older}, {version}, NULL) AS _hides_before"
+        folder = self._write(head, changes.selectExpr("*", *marks))
+        return self._commit(head, progress, patches=[*head.patches, folder], changes=folder)
+
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:010d}.json"
 
@@ -208,13 +224,14 @@ class Table:
         require_columns(self.path, StructType.fromJson(head.schema), schema)
         return head
 
-    def _commit(self, head: Commit, progress: dict, changes: str | None = None, **fields) -> None:
+    def _commit(self, head: Commit, progress: dict, changes: str | None = None, **fields) -> "Table":
         commit = replace(head, version=head.version + 1, progress=head.progress | progress, changes=changes, **fields)
         try:
             self._files.publish_json(self._commit_path(commit.version), asdict(commit))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} changed during this write; run the job again") from error
         self._known = commit
+        return self
 
     def _write(self, head: Commit, rows: DataFrame) -> str:
         folder = f"{head.version + 1:010d}-{uuid4().hex[:12]}"

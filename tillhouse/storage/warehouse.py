@@ -1,12 +1,13 @@
 """The folder that holds all tables, and the log of the jobs that ran on them."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import TEXT, TIME, schema_of
+from tillhouse.functions.dates import utc_now
 from tillhouse.operators.frames import no_rows
 from tillhouse.storage.files import Files
 from tillhouse.storage.scratch import scratch_path
@@ -38,7 +39,7 @@ class Warehouse:
             "job": job,
             "run_time": run_time.isoformat(),
             "status": "succeeded" if succeeded else "failed",
-            "recorded_at": datetime.now(timezone.utc).replace(tzinfo=None).isoformat(),
+            "recorded_at": utc_now().isoformat(),
         }
         Files(self.spark, self.root).publish_json(f"{self.root}/run_log/{job}-{uuid4().hex}.json", entry)
 

@@ -5,6 +5,7 @@ never runs far backwards, and no row is dropped for being behind a watermark.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tillhouse.functions.dates import arrived_late, from_instant, to_instant
 from tillhouse.functions.statuses import severity
 from tillhouse.functions.text import labels_that_apply
 from tillhouse.operators.joins import lookup
+from tillhouse.plans.catalog import MODELS
 from tillhouse.rules import LATE_AFTER, ORDER_AMOUNT_RANGE, ORDER_STATUSES
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
@@ -64,7 +66,7 @@ def deduplicate_changes(warehouse: Warehouse, deliveries: DataFrame) -> DataStre
         tables.diverted: lambda batch: batch.where(unusable),
     }
     stream = first_deliveries.unionByName(deliveries.where(unusable))
-    return for_each_batch(stream, warehouse, "order_changes", lambda batch, batch_id: route_once(batch, batch_id, routes))
+    return for_each_batch(stream, warehouse, "order_changes", partial(route_once, routes))
 
 
 def _without_known_postdated(changes: DataFrame, stored: Table) -> DataFrame:
@@ -90,9 +92,9 @@ def validated(changes: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def validate_changes(warehouse: Warehouse, customers: Table, changes: DataFrame) -> DataStreamWriter:
+def validate_changes(warehouse: Warehouse, changes: DataFrame) -> DataStreamWriter:
     """Check every change against the rules and the stored customer dimension, and file it as accepted or not."""
-    tables = OrderTables(warehouse)
+    tables, customers = OrderTables(warehouse), MODELS["dim_customers"].table(warehouse)
     schema = validated(changes, customers.read()).schema
     routes = {
         tables.accepted.create(schema): lambda batch: batch.where("route = 'accepted'"),
@@ -100,7 +102,7 @@ def validate_changes(warehouse: Warehouse, customers: Table, changes: DataFrame)
     }
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        route_once(validated(batch, customers.read()), batch_id, routes)
+        route_once(routes, validated(batch, customers.read()), batch_id)
 
     return for_each_batch(changes, warehouse, "order_validation", handle)
 
@@ -139,7 +141,7 @@ def pair_orders_with_lines(warehouse: Warehouse, order_changes: DataFrame, line_
         "line_loaded_at",
     )
     table = OrderTables(warehouse).placed_lines.create(pairs.schema)
-    return for_each_batch(pairs, warehouse, "placed_order_lines", lambda batch, batch_id: append_once(table, batch, batch_id))
+    return for_each_batch(pairs, warehouse, "placed_order_lines", partial(append_once, table))
 
 
 def monitor_feed(warehouse: Warehouse, changes: DataFrame) -> DataStreamWriter:
@@ -159,8 +161,10 @@ def monitor_feed(warehouse: Warehouse, changes: DataFrame) -> DataStreamWriter:
         .drop("window")
     )
     table = OrderTables(warehouse).monitor.create(windows.schema)
-    return for_each_batch(windows, warehouse, "order_feed_monitor", lambda batch, _: table.merge(batch)).outputMode("update")
+    writer = for_each_batch(windows, warehouse, "order_feed_monitor", lambda batch, _: table.merge(batch))
+    return writer.outputMode("update")
 
 
 def _watermarked(changes: DataFrame, name: str, delay: timedelta = DELIVERY_SLACK) -> DataFrame:
-    return changes.withColumn(name, to_instant("_loaded_at")).withWatermark(name, f"{delay.total_seconds():.0f} seconds")
+    timed = changes.withColumn(name, to_instant("_loaded_at"))
+    return timed.withWatermark(name, f"{delay.total_seconds():.0f} seconds")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.bronze.tables import Bronze
 from tillhouse.dataset import NEXT_RUN, Dataset
 from tillhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, Entity
-from tillhouse.plans.catalog import MODELS, Model
+from tillhouse.plans.catalog import Model
 from tillhouse.sources.campaigns import Campaigns
 from tillhouse.sources.csv_files import read_lines
 from tillhouse.sources.line_archive import restore_files
@@ -43,7 +43,7 @@ def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order change that arrived on time, once."""
     warehouse = Warehouse.temporary(spark)
-    replay(_feeds(Dataset(spark, data_dir), ORDERS), partial(orders.deduplicate_changes, warehouse))
+    replay(_feeds(Dataset(spark, data_dir), ORDERS), partial(orders.deduplicate_changes, warehouse), stateful=True)
     return orders.OrderTables(warehouse).changes.read().select(*orders.CHANGE_COLUMNS)
 
 
@@ -51,7 +51,7 @@ def stream_order_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order change with its customer's country, its route and the reasons for quarantining it."""
     dataset = Dataset(spark, data_dir)
     warehouse = dataset.warehouse_with("dim_customers")
-    replay(_feeds(dataset, ORDERS), partial(orders.validate_changes, warehouse, MODELS["dim_customers"].table(warehouse)))
+    replay(_feeds(dataset, ORDERS), partial(orders.validate_changes, warehouse))
     tables = orders.OrderTables(warehouse)
     shown = ["order_id", "customer_id", "order_date", "order_amount", "status", "_updated_at", "customer_country"]
     return tables.accepted.read().unionByName(tables.quarantined.read()).select(*shown, "route", "reasons")
@@ -70,14 +70,15 @@ def stream_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_line_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly placed orders paired with the lines that arrived within a day of them."""
     warehouse = Warehouse.temporary(spark)
-    replay(_feeds(Dataset(spark, data_dir), ORDERS, ORDER_ITEMS), partial(orders.pair_orders_with_lines, warehouse))
+    feeds = _feeds(Dataset(spark, data_dir), ORDERS, ORDER_ITEMS)
+    replay(feeds, partial(orders.pair_orders_with_lines, warehouse), stateful=True)
     return orders.OrderTables(warehouse).placed_lines.read()
 
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order feed's volume, delay and bad rows over a sliding day."""
     warehouse = Warehouse.temporary(spark)
-    replay(_feeds(Dataset(spark, data_dir), ORDERS), partial(orders.monitor_feed, warehouse))
+    replay(_feeds(Dataset(spark, data_dir), ORDERS), partial(orders.monitor_feed, warehouse), stateful=True)
     return orders.OrderTables(warehouse).monitor.read()
 
 
@@ -88,5 +89,6 @@ def _feeds(dataset: Dataset, *entities: Entity) -> dict[Entity, DataFrame]:
 def _maintained(dataset: Dataset, summary: Model) -> DataFrame:
     warehouse = Warehouse.temporary(dataset.spark)
     Bronze(warehouse, ORDERS).import_history(dataset.bronze(ORDERS))
-    replay(_feeds(dataset, ORDERS), partial(summaries.maintain_summary, warehouse, summary, run_time=NEXT_RUN))
+    job = partial(summaries.maintain_summaries, warehouse, summaries=[summary], run_time=NEXT_RUN)
+    replay(_feeds(dataset, ORDERS), job)
     return summary.table(warehouse).read()

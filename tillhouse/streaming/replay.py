@@ -1,7 +1,7 @@
 """Playing stored feeds through a streaming job, in the order in which their rows arrived."""
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +19,12 @@ ROWS_PER_STATE_PARTITION = 100_000
 
 
 def replay(
-    feeds: Mapping[Entity, DataFrame], job: Callable[..., DataStreamWriter], deliveries: int = 3
+    feeds: Mapping[Entity, DataFrame], job: Callable[..., DataStreamWriter], deliveries: int = 3, stateful: bool = False
 ) -> list[StreamingQuery]:
     """Cut the feeds into equal spans of ``_loaded_at`` and deliver those one by one to ``job``'s input streams.
 
     The job is stopped after every delivery and restarted from its checkpoint. Returns the finished runs.
+    A ``stateful`` job gets a number of state partitions that suits the size of the feeds.
     """
     arrivals = union_all(feed.select("_loaded_at") for feed in feeds.values())
     spark = arrivals.sparkSession
@@ -35,7 +36,8 @@ def replay(
     files = Files(spark, folder)
 
     def prepare(entity: Entity) -> DataFrame:
-        feeds[entity].withColumn("delivery", delivery).write.parquet(f"{folder}/waiting/{entity.feed}", partitionBy="delivery")
+        numbered = feeds[entity].withColumn("delivery", delivery)
+        numbered.write.parquet(f"{folder}/waiting/{entity.feed}", partitionBy="delivery")
         files.make_folder(f"{folder}/inbox/{entity.feed}")
         return read_feed(spark, entity, f"{folder}/inbox/{entity.feed}")
 
@@ -46,7 +48,7 @@ def replay(
             waiting = f"{folder}/waiting/{entity.feed}/delivery={index}"
             if files.exists(waiting):
                 files.move(waiting, f"{folder}/inbox/{entity.feed}/{index}")
-        with _state_sized_for(spark, rows):
+        with _state_sized_for(spark, rows) if stateful else nullcontext():
             runs.append(drain(writer))
     return runs
 

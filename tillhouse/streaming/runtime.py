@@ -30,12 +30,12 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append a batch's rows, unless the table already has them from an attempt before a stop."""
     last = table.progress.get("batch_id", -1)
     if batch_id < last:
-        raise RuntimeError(f"{table.path} holds batch {last} but the stream is at {batch_id}: was its checkpoint reset?")
+        raise RuntimeError(f"{table.path} holds batch {last} but the stream restarted at batch {batch_id}")
     if batch_id > last:
         table.append(rows, batch_id=batch_id)
 
 
-def route_once(batch: DataFrame, batch_id: int, routes: dict[Table, Callable[[DataFrame], DataFrame]]) -> None:
+def route_once(routes: dict[Table, Callable[[DataFrame], DataFrame]], batch: DataFrame, batch_id: int) -> None:
     """Compute a batch once, and append to each table the rows that its route picks."""
     batch.persist()
     try:

@@ -5,7 +5,8 @@ therefore the bronze order table, not streaming state. Each batch is merged into
 catches up with it like any incremental model.
 """
 
-from datetime import datetime, timezone
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +14,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.bronze.tables import Bronze
 from tillhouse.entities import ORDERS
+from tillhouse.functions.dates import utc_now
 from tillhouse.functions.money import money_total, total_value
 from tillhouse.functions.statuses import is_live_order
 from tillhouse.models.intermediate import order_totals, recency
-from tillhouse.operators.changes import DELETED
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import exclude, restrict
 from tillhouse.plans.build import refresh_model
 from tillhouse.plans.catalog import Model
 from tillhouse.plans.refresh import Input, Target
+from tillhouse.session import in_parallel
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runtime import for_each_batch
@@ -29,23 +31,24 @@ from tillhouse.streaming.runtime import for_each_batch
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
     """Count and value of the live orders of each date."""
-    live = orders.where(is_live_order()).where("order_date IS NOT NULL")
-    return live.groupBy("order_date").agg(F.count("*").alias("order_count"), money_total(total_value()).alias("revenue"))
+    return _by_date(_contributions(orders, sign=1))
 
 
 def update_daily_revenue(target: Target, orders: Input) -> None:
-    """Add what the changed orders contribute now and subtract what they did before."""
+    """Add what the changed orders contribute now and subtract what they did before. The table has a row per day."""
     changed = orders.touched()
-    added = daily_revenue(orders.now(changed)).withColumn("moved", F.lit(True))
-    taken_back = daily_revenue(orders.before(changed)).selectExpr(
-        "order_date", "-order_count AS order_count", "-revenue AS revenue", "true AS moved"
-    )
-    totals = (
-        union_all([target.table.read().withColumn("moved", F.lit(False)), added, taken_back])
-        .groupBy("order_date")
-        .agg(F.sum("order_count").alias("order_count"), money_total("revenue").alias("revenue"), F.max("moved").alias("moved"))
-    )
-    target.table.merge(totals.where("moved").drop("moved").withColumn(DELETED, F.expr("order_count = 0")), **target.progress)
+    added, taken_back = _contributions(orders.now(changed), sign=1), _contributions(orders.before(changed), sign=-1)
+    target.replace(_by_date(union_all([target.table.read(), added, taken_back])).where("order_count > 0"))
+
+
+def _contributions(orders: DataFrame, sign: int) -> DataFrame:
+    live = orders.where(is_live_order() & F.isnotnull("order_date"))
+    return live.select("order_date", F.lit(sign).alias("order_count"), (total_value() * sign).alias("revenue"))
+
+
+def _by_date(contributions: DataFrame) -> DataFrame:
+    totals = F.sum("order_count").alias("order_count"), money_total("revenue").alias("revenue")
+    return contributions.groupBy("order_date").agg(*totals)
 
 
 def customer_spend(orders: DataFrame, run_time: datetime) -> DataFrame:
@@ -93,18 +96,21 @@ CUSTOMER_SPEND = Model(
 )
 
 
-def maintain_summary(
-    warehouse: Warehouse, summary: Model, order_changes: DataFrame, run_time: datetime | None = None
+def maintain_summaries(
+    warehouse: Warehouse,
+    order_changes: DataFrame,
+    summaries: Sequence[Model] = (DAILY_REVENUE, CUSTOMER_SPEND),
+    run_time: datetime | None = None,
 ) -> DataStreamWriter:
-    """Bring ``summary`` up to date with bronze, now and after every batch. Without ``run_time`` the clock is used."""
+    """Bring the summaries up to date with bronze, now and after every batch. Without ``run_time`` the clock is used."""
     orders = Bronze(warehouse, ORDERS).create()
 
     def refresh() -> None:
-        refresh_model(warehouse, summary, run_time or datetime.now(timezone.utc).replace(tzinfo=None))
+        in_parallel(warehouse.spark, lambda one: refresh_model(warehouse, one, run_time or utc_now()), summaries)
 
     def handle(batch: DataFrame, _: int) -> None:
         orders.merge_latest(batch)
         refresh()
 
     refresh()
-    return for_each_batch(order_changes, warehouse, summary.name, handle)
+    return for_each_batch(order_changes, warehouse, "order_summaries", handle)
