@@ -1,24 +1,25 @@
 import pytest
-from pyspark.sql import SparkSession
 
 from tests import made_up_export
 from tests.support import sample_dir
 from tillhouse.dataset import Dataset
+from tillhouse.session import build_session
+from tillhouse.storage import buckets
 from tillhouse.storage.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # A zone far from UTC with daylight saving, so that any result which depends on the zone is caught.
-        .config("spark.sql.session.timeZone", "America/St_Johns")
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.ui.showConsoleProgress": "false",
+            # A zone far from UTC with daylight saving, so that any result which depends on the zone is caught.
+            "spark.sql.session.timeZone": "America/St_Johns",
+        }
     )
     session.sparkContext.setLogLevel("OFF")
     if not session.sparkContext.getCheckpointDir():
@@ -31,6 +32,12 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def every_table_is_large(monkeypatch):
+    """Make compaction bucket tables of any size."""
+    monkeypatch.setattr(buckets, "BUCKET_ABOVE_BYTES", 0)
+
+
 @pytest.fixture(scope="session")
 def odd(spark, tmp_path_factory):
     """A small export full of nulls, ties, repeats and boundary values."""

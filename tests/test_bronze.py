@@ -14,6 +14,7 @@ from tillhouse.dataset import AS_OF, LAST_RUN, NEXT_RUN
 from tillhouse.entities import CUSTOMERS, ORDERS, schema_of
 from tillhouse.operators.latest import latest_rows
 from tillhouse.storage.schema_guard import SchemaChangeError
+from tillhouse.storage.warehouse import Warehouse
 
 
 def test_inserts_take_defaults_land_in_their_load_date_and_replace_nothing(spark, warehouse):
@@ -46,6 +47,14 @@ def test_merging_the_latest_does_not_depend_on_the_batches(odd, warehouse):
     assert_same_rows(bronze.current(), latest_rows(versions, ORDERS.keys))
 
 
+def test_attached_files_show_the_same_revisions_as_merges(odd, warehouse, tmp_path):
+    merged = Bronze(warehouse, ORDERS).import_history(odd.bronze(ORDERS)).merge_latest(odd.feed(ORDERS))
+    attached = Bronze(Warehouse(warehouse.spark, str(tmp_path / "attached")), ORDERS)
+    attached.attach(odd.path("bronze_orders")).attach(odd.path("order_feed"))
+    revised = attached.revisions_between(2, 3).where("old IS DISTINCT FROM new").select("order_id", "old", "new")
+    assert_same_rows(revised, merged.revisions_between(2, 3))
+
+
 def test_a_batch_with_other_columns_is_refused_before_anything_is_written(odd, warehouse):
     bronze = Bronze(warehouse, ORDERS).create()
     with pytest.raises(SchemaChangeError, match=r"new \['state'\], missing \['status'\]"):

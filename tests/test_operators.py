@@ -61,7 +61,7 @@ def test_patch_and_drift_name_only_real_differences(spark):
     schema = "id long, name string, stamp int"
     old = frame(spark, [(1, None, 1), (2, "same", 1), (3, None, 1), (4, "gone", 1)], schema)
     new = frame(spark, [(1, None, 2), (2, "same", 2), (3, "", 2), (5, None, 2)], schema)
-    expected = [(3, "", 2, False), (4, None, None, True), (5, None, 2, False)]
+    expected = [(3, "", 2, False, (3, None, 1)), (4, None, None, True, (4, "gone", 1)), (5, None, 2, False, None)]
     assert_same_rows(patch_between(old, new, ["id"], ignore=["stamp"]), expected)
     expected = [(3, "different", ["name"]), (4, "extra", []), (5, "missing", [])]
     assert_same_rows(drift(old, new, ["id"], ignore=["stamp"]), expected)

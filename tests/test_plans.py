@@ -19,8 +19,10 @@ from tillhouse.plans.catalog import MODELS, with_upstream
 from tillhouse.plans.high_water import stage_customers_from_mark
 from tillhouse.plans.nightly import NightlyJob
 from tillhouse.plans.sql import WITH_UPDATED_MODELS
+from tillhouse.session import in_parallel
 from tillhouse.sources.landing import Capture, checkpoint_of, landing_table
 from tillhouse.storage.schema_guard import SchemaChangeError
+from tillhouse.storage.table import Table
 
 RUN_TIMES = ("built_at", "run_started_at", "metric_calculated_at")
 EVENING = NEXT_RUN - timedelta(hours=6)
@@ -30,6 +32,13 @@ def versions(warehouse) -> dict[str, int]:
     return {name: model.table(warehouse).version for name, model in MODELS.items()}
 
 
+def assert_models_equal_a_rebuild(warehouse, export) -> None:
+    for name, model in MODELS.items():
+        stored = model.table(warehouse).read().drop(*RUN_TIMES)
+        rebuilt = f"{WITH_UPDATED_MODELS} SELECT {', '.join(stored.columns)} FROM {name}"
+        assert_matches_sql(stored, rebuilt, export.folder)
+
+
 @pytest.fixture
 def clean_feeds(spark):
     """Made-up records that pass every test: two customers with three orders each, a month apart."""
@@ -55,9 +64,7 @@ def test_a_nightly_run_stopped_at_every_stage_still_ends_equal_to_a_rebuild(odd,
     job = NightlyJob(warehouse, feeds, capture=Capture.ARRIVAL_TIME)
     assert not job.run(NEXT_RUN)
 
-    for name, model in MODELS.items():
-        stored = model.table(warehouse).read().drop(*RUN_TIMES)
-        assert_matches_sql(stored, f"{WITH_UPDATED_MODELS} SELECT {', '.join(stored.columns)} FROM {name}", odd.folder)
+    assert_models_equal_a_rebuild(warehouse, odd)
     assert_same_rows(landing_table(warehouse, ORDERS).read().drop("run_no"), feeds[ORDERS])
     assert_same_rows(warehouse.run_log().where("job = 'nightly'").select("status"), [("failed",)] * (len(stops) + 1))
     settled = versions(warehouse)
@@ -65,6 +72,18 @@ def test_a_nightly_run_stopped_at_every_stage_still_ends_equal_to_a_rebuild(odd,
     assert versions(warehouse) == settled
 
 
+@pytest.mark.usefixtures("every_table_is_large")
+def test_bucketed_models_catch_up_on_several_merges_at_once(odd, warehouse):
+    for entity in ENTITIES:
+        Bronze(warehouse, entity).import_history(odd.bronze(entity))
+    build_models(warehouse, LAST_RUN)
+    in_parallel(warehouse.spark, Table.compact, warehouse.tables())
+    for day, last_stage in (("2026-01-10", "bronze"), ("2026-01-20", "staging"), ("2026-02-01", "marts")):
+        arrived = {entity: odd.feed(entity).where(f"to_date(_loaded_at) <= '{day}'") for entity in ENTITIES}
+        NightlyJob(warehouse, arrived, capture=Capture.ARRIVAL_TIME).run(NEXT_RUN, last_stage)
+    assert_models_equal_a_rebuild(warehouse, odd)
+
+
 def test_a_first_run_on_clean_data_creates_everything_and_records_success(warehouse, clean_feeds):
     assert NightlyJob(warehouse, clean_feeds, snapshots=True).run(NEXT_RUN)
     jobs = ["nightly", "source_tests", "silver_tests", "fact_tests", "dimension_tests", "order_gates", "freshness"]

@@ -10,6 +10,7 @@ from tillhouse.entities import ORDERS
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest_rows
 from tillhouse.operators.ordered import greatest_before, running_totals, with_next
+from tillhouse.storage.table import Table
 
 ROWS = 150_000
 
@@ -56,7 +57,7 @@ def largest_share(rows) -> float:
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_lookup_splits_the_hot_key_where_a_plain_join_does_not(skewed, how, capsys):
-    dimension = skewed.groupBy("key").agg(F.max("id").alias("last")).where("last > 0")
+    dimension = skewed.groupBy("key").agg(F.max("id").alias("last")).where("last > 0 AND key % 7 != 1")
 
     def plan(joined) -> str:
         return executed_plan(joined.groupBy("key").agg(F.max(F.hash(*joined.columns))), capsys)
@@ -97,6 +98,25 @@ def test_reading_a_few_keys_of_a_patched_table_does_not_shuffle_it(spark, wareho
     assert "Exchange hashpartitioning" not in executed_plan(table.read(within=spark.range(5, 15)), capsys)
 
 
+@pytest.mark.usefixtures("every_table_is_large")
+def test_a_batch_too_large_to_broadcast_is_matched_without_shuffling_a_compacted_table(cluster, tmp_path, capsys):
+    table = Table(cluster, str(tmp_path), ["id"]).replace(cluster.range(ROWS).selectExpr("id", "-id AS stored"))
+    batch = cluster.range(5, 15).selectExpr("id DIV 2 AS id").distinct()
+    shuffled_scan = re.compile(r"Exchange hash.*(\n.*(Filter|Project|ColumnarToRow).*)*\n.*FileScan")
+    assert shuffled_scan.search(executed_plan(table.read(within=batch), capsys))
+    plan = executed_plan(table.compact().read(within=batch), capsys)
+    assert not shuffled_scan.search(plan) and "Bucketed: true" in plan and "Sort" not in plan
+
+
+@pytest.mark.usefixtures("every_table_is_large")
+def test_a_hot_group_is_never_put_in_one_bucket(cluster, skewed, tmp_path):
+    table = Table(cluster, str(tmp_path), ["key"])
+    for _ in range(2):
+        table.replace_groups(skewed.select("key").distinct(), skewed)
+    per_file = table.compact().read().groupBy(F.input_file_name()).count()
+    assert per_file.agg(F.max("count")).first()[0] < ROWS / 5
+
+
 def test_the_order_fact_broadcasts_nothing_but_the_bounded_list_of_busy_customers(cluster, odd, capsys):
     Dataset(cluster, odd.folder).table("fct_orders").explain()
     plan = capsys.readouterr().out

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, stopping_at_commit
+from tillhouse.operators.changes import patch_between
 from tillhouse.storage import table as table_module
+from tillhouse.storage.commits import ConcurrentWriteError
 from tillhouse.storage.schema_guard import SchemaChangeError
 from tillhouse.storage.scratch import scratch_path
-from tillhouse.storage.table import ConcurrentWriteError, Table
+from tillhouse.storage.table import Table
 
 SCHEMA = "id long, name string"
 START = [(1, "a"), (2, "b"), (3, None)]
@@ -58,6 +60,39 @@ def test_patches_are_folded_in_without_losing_rows_or_the_record_of_changes(spar
     assert people.unused_folders(keep_versions=people.version) == []
 
 
+def test_revisions_span_several_merges_without_reading_the_table(spark, people):
+    for rows in ([(1, "A"), (2, "b"), (3, None), (4, "d"), (5, "e")], [(1, "AA"), (3, None), (4, "d")]):
+        people.merge(patch_between(people.read(), frame(spark, rows, SCHEMA), ["id"]))
+    revisions = people.revisions_between(1, 3)
+    assert_same_rows(revisions, [(1, (1, "a"), (1, "AA")), (2, (2, "b"), None), (4, None, (4, "d")), (5, None, None)])
+    assert not set(revisions.inputFiles()) & set(people.read(version=1).inputFiles())
+    assert_same_rows(people.revisions_between(2, 3).where("id = 1"), [(1, (1, "A"), (1, "AA"))])
+    assert people.revisions_between(3, 3).isEmpty()
+
+
+def test_many_small_patches_are_gathered_without_rewriting_the_table(spark, people, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_PATCHES", 3)
+    monkeypatch.setattr(table_module, "COMPACT_AT_SHARE", 1000)
+    start = set(people.read().inputFiles())
+    for row in ((1, "x", False), (2, None, True), (1, "y", False), (4, "d", False)):
+        people.merge(changes(spark, row))
+    assert_same_rows(people.read(), [(1, "y"), (3, None), (4, "d")])
+    files = set(people.read().inputFiles())
+    assert start <= files and len({Path(file).parent for file in files}) == 3
+
+
+@pytest.mark.usefixtures("every_table_is_large")
+def test_a_bucketed_table_holds_the_same_rows_and_leaves_the_catalog_alone(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "it's here"), ["id"]).replace(frame(spark, START, SCHEMA)).compact()
+    assert table.compact().version == 2
+    table.merge(changes(spark, (1, "A", False), (2, None, True), (4, "d", False)))
+    assert_same_rows(table.read(), [(1, "A"), (3, None), (4, "d")])
+    assert_same_rows(table.read(within=frame(spark, [(1,), (2,), (3,)], "id long")), [(1, "A"), (3, None)])
+    assert_same_rows(table.replace(frame(spark, START, SCHEMA)).read(), START)
+    assert table.replace(frame(spark, [], SCHEMA)).read().isEmpty()
+    assert spark.catalog.listTables() == []
+
+
 def test_replacing_a_group_leaves_the_other_groups(spark, warehouse):
     table = warehouse.table("landing", "groups", ["id"])
     table.replace_groups(frame(spark, [(1,), (2,), (3,)], "id long"), frame(spark, [*START, *START], SCHEMA))

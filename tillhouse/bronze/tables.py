@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
 from tillhouse.functions.dates import time_literal
+from tillhouse.operators.changes import PREVIOUS
 from tillhouse.operators.joins import exclude
-from tillhouse.operators.latest import STAMPS, latest_rows, precedence
+from tillhouse.operators.latest import has_key, latest_rows, precedence
 from tillhouse.storage.schema_guard import require_columns
 from tillhouse.storage.warehouse import Warehouse
 
@@ -34,10 +35,15 @@ class Bronze:
         self.archive = warehouse.table("archive", entity.bronze)
         self._warehouse = warehouse
 
-    def create(self, by_load_date: bool = True) -> "Bronze":
-        """Create the table empty, with the declared types, unless it exists."""
-        layout = BY_LOAD_DATE if by_load_date else None
-        self._warehouse.table("bronze", self.entity.bronze, self.keys, layout).create(self.entity.bronze_schema)
+    def create(self, by_load_date: bool | None = None) -> "Bronze":
+        """Create the table empty, with the declared types, unless it exists.
+
+        By default it is divided by load date if merges leave a row's load time alone. Elsewhere the load time
+        moves with every update, and the table is better left free to be bucketed by key.
+        """
+        divided = self.entity.tags_operation if by_load_date is None else by_load_date
+        table = self._warehouse.table("bronze", self.entity.bronze, self.keys, BY_LOAD_DATE if divided else None)
+        table.create(self.entity.bronze_schema)
         return self
 
     def import_history(self, versions: DataFrame) -> "Bronze":
@@ -67,13 +73,30 @@ class Bronze:
         rows = self.versions(within, version)
         return rows if self.table.keys and not self.archive.exists() else latest_rows(rows, self.keys)
 
+    def touched_between(self, after: int, through: int) -> DataFrame:
+        """The keys that got a row between two versions of the table, once each."""
+        if self.table.keys:
+            return self.table.revisions_between(after, through).select(*self.keys)
+        return self._keys_of(self.table.changes_between(after, through))
+
+    def revisions_between(self, after: int, through: int) -> DataFrame:
+        """Each of those keys with its latest row before (``old``) and after (``new``).
+
+        A merge records both. For attached files they have to be picked from all versions of the key.
+        """
+        if self.table.keys:
+            return self.table.revisions_between(after, through)
+        touched = self.touched_between(after, through)
+        old = self.current(touched, after).selectExpr(*self.keys, "struct(*) AS old")
+        return self.current(touched, through).selectExpr(*self.keys, "struct(*) AS new").join(old, self.keys, "left")
+
     def insert(self, rows: DataFrame, run_time: datetime) -> "Bronze":
         """Insert the keys that the table lacks. Bookkeeping columns that ``rows`` leaves out take their defaults."""
         schema = self.entity.bronze_schema
         left_out = set(schema.names) - set(rows.columns)
         rows = rows.withColumns({name: value for name, value in column_defaults(run_time).items() if name in left_out})
         require_columns(self.table.path, schema, rows.schema)
-        present = self.versions(within=rows.select(*self.keys)).select(*self.keys)
+        present = self.versions(within=self._keys_of(rows)).select(*self.keys)
         self.table.merge(exclude(latest_rows(rows.select(*schema.names), self.keys), present))
         return self
 
@@ -83,11 +106,10 @@ class Bronze:
         Null keys are dropped, and merging the same changes again has no effect. Where the entity tags operations,
         ``_loaded_at`` tells when the key first came: an update keeps it, and an insert sets it to ``load_time``.
         """
-        offers = self._beside_stored(changes, F.struct(*STAMPS))
-        winners = offers.where("stored IS NULL OR _updated_at > stored._updated_at")
+        winners = self._beside_stored(changes).where(f"{PREVIOUS} IS NULL OR _updated_at > {PREVIOUS}._updated_at")
         if self.entity.tags_operation:
             first_load = time_literal(load_time) if load_time else F.col("_loaded_at")
-            winners = winners.withColumn("_loaded_at", F.coalesce("stored._loaded_at", first_load))
+            winners = winners.withColumn("_loaded_at", F.coalesce(f"{PREVIOUS}._loaded_at", first_load))
         return self._store(winners, progress)
 
     def merge_latest(self, changes: DataFrame, **progress) -> "Bronze":
@@ -96,22 +118,27 @@ class Bronze:
         Unlike ``merge_newer`` this also settles equal ``_updated_at`` by the usual precedence, so the outcome
         does not depend on how the changes are cut into batches or in which order those come.
         """
-        rank = precedence(self.entity.attributes)
-        offers = self._beside_stored(changes, rank)
-        return self._store(offers.where(F.col("stored").isNull() | (rank > F.col("stored"))), progress)
+        outranks = precedence(self.entity.attributes) > precedence(self.entity.attributes, of=PREVIOUS)
+        return self._store(self._beside_stored(changes).where(F.isnull(PREVIOUS) | outranks), progress)
+
+    def _keys_of(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.keys).where(has_key(self.keys)).distinct()
 
-    def _beside_stored(self, changes: DataFrame, stored: Column) -> DataFrame:
-        """Each key's latest change, with a summary of the row it would replace in ``stored``.
+    def _beside_stored(self, changes: DataFrame) -> DataFrame:
+        """Each key's latest change, with the row it would replace in ``_previous``.
 
-        The table is first cut down to the batch's keys, so that a small batch never shuffles it.
+        The table is first cut down to the batch's keys, so that only the matching rows are shuffled.
         """
         schema = self.entity.feed_schema
         require_columns(self.table.path, schema, changes.schema)
-        matches = self.current(within=changes.select(*self.keys)).select(*self.keys, stored.alias("stored"))
+        matches = self.current(within=self._keys_of(changes)).selectExpr(*self.keys, f"struct(*) AS {PREVIOUS}")
         return latest_rows(changes.select(*schema.names), self.keys).join(matches, self.keys, "left")
 
     def _store(self, winners: DataFrame, progress: dict) -> "Bronze":
-        tagged = winners.withColumn("_operation", F.expr("IF(stored IS NULL, 'INSERT', 'UPDATE')"))
-        write = self.table.merge if self.table.keys else self.table.append
-        write(tagged.select(*self.entity.bronze_schema.names), **progress)
+        columns = self.entity.bronze_schema.names
+        tagged = winners.withColumn("_operation", F.expr(f"IF({PREVIOUS} IS NULL, 'INSERT', 'UPDATE')"))
+        if self.table.keys:
+            self.table.merge(tagged.select(*columns, PREVIOUS), **progress)
+        else:
+            self.table.append(tagged.select(*columns), **progress)
         return self

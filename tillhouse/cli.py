@@ -19,7 +19,7 @@ from tillhouse.functions.dates import utc_now
 from tillhouse.plans.backfill import backfill_orders
 from tillhouse.plans.build import build_models
 from tillhouse.plans.catalog import LAYERS, MODELS
-from tillhouse.plans.control_totals import control_totals, nightly_tables
+from tillhouse.plans.control_totals import control_totals
 from tillhouse.plans.nightly import STAGES, NightlyJob
 from tillhouse.plans.reports import REPORTS, publish_report
 from tillhouse.plans.verification import verify_warehouse
@@ -99,11 +99,10 @@ def archive(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def compact(warehouse: Warehouse, args: Namespace) -> None:
-    """Fold each nightly table's folders into one, and list the folders that are no longer needed."""
-    for listed in nightly_tables(warehouse).values():
-        if listed.table.exists():
-            for folder in listed.table.compact().unused_folders(args.keep_versions):
-                print(folder)
+    """Fold each table's folders into one, bucket the large ones, and list the folders that are no longer needed."""
+    for table in warehouse.tables():
+        for folder in table.compact().unused_folders(args.keep_versions):
+            print(folder)
 
 
 def stream(warehouse: Warehouse, args: Namespace) -> None:

@@ -24,7 +24,7 @@ def overwrite_attributes(dimension: Table, entity: Entity, changes: DataFrame) -
     if not dimension.exists():
         return dimension.replace(incoming.withColumn("change", F.lit("NONE")))
     attributes = F.struct(*entity.attributes)
-    stored = dimension.read(within=changes.select(*keys))
+    stored = dimension.read(within=incoming.select(*keys))
     stored = stored.select(*keys, attributes.alias("stored"), F.col("_updated_at").alias("stored_at"))
     change = F.when(F.isnull("stored_at"), "INSERT").when(attributes != F.col("stored"), "UPDATE").otherwise("NONE")
     newer = incoming.join(stored, keys, "left").where("stored_at IS NULL OR _updated_at > stored_at")
@@ -66,7 +66,7 @@ class Snapshot:
         if not self.table.exists():
             self.table.replace(version_periods(self.entity, changes), **progress)
             return self
-        stored = self.table.read(within=changes.select(*self.entity.keys))
+        stored = self.table.read(within=changes.select(*self.entity.keys).distinct())
         known = stored.withColumnRenamed("valid_from", "_updated_at").select(*changes.columns)
         revised = version_periods(self.entity, known.unionByName(changes))
         self.table.merge(patch_between(stored, revised, self.table.keys), **progress)

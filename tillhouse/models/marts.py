@@ -104,15 +104,22 @@ def with_order_figures(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def products_per_order(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """For each order with lines: how many catalog products it has, and their sorted names and categories."""
+    """For each order with lines: how many catalog products it has, and their sorted names and categories.
+
+    The lists keep an element per line, so aggregating before the shuffle would shrink nothing. Shuffling the plain
+    lines first takes half the bytes and time.
+    """
     catalog = products.selectExpr("product_id", "product_id AS known_id", *ORDER_FACT_PRODUCT_COLUMNS)
     return (
         lookup(lines.select("order_id", "product_id"), catalog, "product_id")
+        .repartition("order_id")
         .groupBy("order_id")
-        .agg(
-            F.expr("CAST(size(collect_set(known_id)) AS bigint) AS distinct_products"),
-            F.expr("sort_array(collect_list(product_name)) AS product_names"),
-            F.expr("sort_array(collect_list(category)) AS product_categories"),
+        .agg(F.collect_list(F.struct("known_id", *ORDER_FACT_PRODUCT_COLUMNS)).alias("lines"))
+        .selectExpr(
+            "order_id",
+            "bigint(size(array_compact(array_distinct(lines.known_id)))) AS distinct_products",
+            "sort_array(array_compact(lines.product_name)) AS product_names",
+            "sort_array(array_compact(lines.category)) AS product_categories",
         )
     )
 

@@ -2,30 +2,37 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import labels_that_apply
 
+# What a patch row has beside the table's columns: whether it removes its key, and the row that it replaces.
 DELETED = "_deleted"
+PREVIOUS = "_previous"
+
+
+def differs_in(columns: Sequence[str]) -> Column:
+    """Whether one of the structs ``old`` and ``new`` is null, or they differ in one of ``columns``. Null equals null."""
+    tests = ["old IS NULL", "new IS NULL", *(f"old.{name} IS DISTINCT FROM new.{name}" for name in columns)]
+    return F.expr(" OR ".join(tests))
 
 
 def differing_rows(old: DataFrame, new: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
-    """The keys that only one side has, or whose ``compared`` columns differ. Null equals null.
+    """The keys that only one side has, or whose ``compared`` columns differ.
 
     The two rows come along as the structs ``old`` and ``new``, null for the side that lacks the key.
     """
-    before = old.select(*keys, F.struct(*keys, *compared).alias("old"))
-    after = new.select(*keys, F.struct("*").alias("new"))
-    differs = ["old IS NULL", "new IS NULL", *(f"old.{name} IS DISTINCT FROM new.{name}" for name in compared)]
-    return before.join(after, list(keys), "full").where(" OR ".join(differs))
+    before, after = old.selectExpr(*keys, "struct(*) AS old"), new.selectExpr(*keys, "struct(*) AS new")
+    return before.join(after, list(keys), "full").where(differs_in(compared))
 
 
 def patch_between(old: DataFrame, new: DataFrame, keys: Sequence[str], ignore: Sequence[str] = ()) -> DataFrame:
     """The fewest upserts and deletes that turn ``old`` into ``new``, apart from the ignored columns."""
     values = [name for name in new.columns if name not in keys]
     pairs = differing_rows(old, new, keys, [name for name in values if name not in ignore])
-    return pairs.selectExpr(*keys, *(f"new.{name}" for name in values), f"new IS NULL AS {DELETED}")
+    marks = f"new IS NULL AS {DELETED}", f"old AS {PREVIOUS}"
+    return pairs.selectExpr(*keys, *(f"new.{name}" for name in values), *marks)
 
 
 def drift(kept: DataFrame, rebuilt: DataFrame, keys: Sequence[str], ignore: Sequence[str] = ()) -> DataFrame:

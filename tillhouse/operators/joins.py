@@ -22,10 +22,13 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
 
 
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match one of ``keys`` on all of its columns. ``keys`` may hold repeats."""
-    return lookup(rows, keys.distinct(), keys.columns, "semi")
+    """The rows that match one of ``keys`` on all of its columns.
+
+    Repeats in ``keys`` change nothing, but only the rows' side can be split: make the keys distinct if one may be hot.
+    """
+    return lookup(rows, keys, keys.columns, "semi")
 
 
 def exclude(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match none of ``keys``, which includes rows whose own key is null."""
-    return lookup(rows, keys.distinct(), keys.columns, "anti")
+    return lookup(rows, keys, keys.columns, "anti")

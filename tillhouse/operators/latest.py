@@ -13,14 +13,15 @@ def has_key(keys: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
 
 
-def precedence(attributes: Sequence[str]) -> Column:
+def precedence(attributes: Sequence[str], of: str | None = None) -> Column:
     """A struct that is greatest for the latest of a key's rows, and holds that row.
 
     The latest row has the greatest ``_updated_at``. Among those the first to arrive wins, since a redelivery
     replaces nothing. Remaining ties go to the greatest attributes, nulls lowest, so that the choice never
-    depends on the order of the input.
+    depends on the order of the input. ``of`` names a struct column to rank in place of the row itself.
     """
-    fields = ["_updated_at", "_updated_at - _loaded_at AS _promptness", "_loaded_at", *attributes]
+    loaded_at, updated_at, *values = (f"{of}.{name}" if of else name for name in (*STAMPS, *attributes))
+    fields = [updated_at, f"{updated_at} - {loaded_at} AS _promptness", loaded_at, *values]
     return F.expr(f"struct({', '.join(fields)})")
 
 

@@ -7,7 +7,7 @@ history. Computing over the changed rows alone would restart sequences and trunc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_number
+from tillhouse.functions.dates import BEFORE_ALL_DAYS, day_number
 from tillhouse.models import marts
 from tillhouse.models.intermediate import with_current_recency
 from tillhouse.operators.frames import union_all
@@ -19,14 +19,13 @@ from tillhouse.storage.scratch import materialize
 
 def update_row_by_row(target: Target, source: Input) -> None:
     """For models in which each row comes from the one input row with the same key."""
-    scope = source.touched()
-    target.revise(scope, target.compute(source.now(scope)))
+    target.revise(source.touched(), target.compute(source.new_rows()))
 
 
 def update_staged_orders(target: Target, orders: BronzeInput, customers: Input) -> None:
     """Changed orders, and the orders of customers who became valid or stopped being so."""
     of_those_customers = orders.versions(customers.altered().select("customer_id"))
-    scope = _scope(["order_id"], orders.touched(), of_those_customers)
+    scope = affected_keys(["order_id"], orders.touched(), of_those_customers)
     target.revise(scope, target.compute(orders.now(scope), customers.now()))
 
 
@@ -35,8 +34,7 @@ def update_customer_summary(target: Target, customers: Input, orders: Input) ->
 
     Everyone else keeps their totals, and only their recency moves on to the run's date.
     """
-    changed = orders.touched()
-    scope = _scope(["customer_id"], customers.touched(), orders.before(changed), orders.now(changed))
+    scope = affected_keys(["customer_id"], customers.touched(), orders.old_rows(), orders.new_rows())
     recomputed = target.compute(customers.now(scope), orders.now(scope))
     require_columns(target.table.path, target.table.schema, recomputed.schema)
     target.replace(with_current_recency(exclude(target.table.read(), scope), target.run_time).unionByName(recomputed))
@@ -44,15 +42,14 @@ def update_customer_summary(target: Target, customers: Input, orders: Input) ->
 
 def update_order_fact(target: Target, orders: Input, customers: Input, lines: Input, products: Input) -> None:
     """Changed orders, their customers' later orders, and orders that show a changed customer, line or product."""
-    scope = _scope(
+    scope = affected_keys(
         ["order_id"],
         orders.touched(),
-        _resequenced_orders(orders),
-        orders.now(customers.altered(*marts.ORDER_FACT_CUSTOMER_COLUMNS).select("customer_id")),
+        _orders_affected_through_customer(orders, customers),
         lines.touched(),
         lines.now(products.altered(*marts.ORDER_FACT_PRODUCT_COLUMNS).select("product_id")),
     )
-    history = materialize(orders.now(orders.now(scope).select("customer_id")))
+    history = materialize(orders.now(orders.now(scope).select("customer_id").distinct()))
     sequenced = restrict(marts.with_customer_history(history), scope)
     fresh = marts.widen_orders(sequenced, customers.now(), lines.now(scope), products.now(), target.run_time)
     target.revise(scope, fresh)
@@ -60,23 +57,30 @@ def update_order_fact(target: Target, orders: Input, customers: Input, lines: In
 
 def update_line_fact(target: Target, lines: Input, orders: Input, products: Input) -> None:
     """Changed lines, and the lines of orders and products that came, went or changed in a copied column."""
-    scope = _scope(
+    scope = affected_keys(
         lines.keys,
         lines.touched(),
         lines.now(orders.altered(*marts.LINE_FACT_ORDER_COLUMNS).select("order_id")),
         lines.now(products.altered(*marts.LINE_FACT_PRODUCT_COLUMNS).select("product_id")),
     )
-    target.revise(scope, target.compute(lines.now(scope), orders.now(scope.select("order_id")), products.now()))
+    headers = orders.now(scope.select("order_id").distinct())
+    target.revise(scope, target.compute(lines.now(scope), headers, products.now()))
 
 
-def _resequenced_orders(orders: Input) -> DataFrame:
-    """Each customer's orders from the earliest day on which one of their orders came, went or changed its amount."""
+def affected_keys(keys: list[str], *causes: DataFrame) -> DataFrame:
+    """The keys of all causes together. They are stored: an update uses them several times, and plans by their size."""
+    return materialize(union_all(cause.select(*keys) for cause in causes).distinct())
+
+
+def _orders_affected_through_customer(orders: Input, customers: Input) -> DataFrame:
+    """A changed customer's orders, and any customer's from the day on which an order came, went or changed amount."""
     shifts = orders.altered("customer_id", "order_date", "order_amount").selectExpr("inline(array(old, new))")
-    first_days = shifts.groupBy("customer_id").agg(F.min(day_number("order_date")).alias("first_day"))
+    renamed = customers.altered(*marts.ORDER_FACT_CUSTOMER_COLUMNS)
+    first_days = (
+        shifts.select("customer_id", day_number("order_date").alias("day"))
+        .unionByName(renamed.select("customer_id", F.lit(BEFORE_ALL_DAYS).alias("day")))
+        .groupBy("customer_id")
+        .agg(F.min("day").alias("first_day"))
+    )
     theirs = lookup(orders.now(), first_days, "customer_id", "inner")
     return theirs.where(day_number("order_date") >= F.col("first_day"))
-
-
-def _scope(keys: list[str], *causes: DataFrame) -> DataFrame:
-    """The keys of all causes together, stored because an update uses them several times."""
-    return materialize(union_all(cause.select(*keys) for cause in causes).distinct())

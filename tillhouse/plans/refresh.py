@@ -3,11 +3,12 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from tillhouse.bronze.tables import Bronze
-from tillhouse.operators.changes import differing_rows, patch_between
+from tillhouse.operators.changes import differs_in, patch_between
 from tillhouse.storage.schema_guard import require_columns
 from tillhouse.storage.table import Table
 
@@ -16,7 +17,10 @@ RUN_STAMPS = ("built_at", "run_started_at")
 
 
 class Input:
-    """A table that a model reads, held at its present version, and the version that the model last saw."""
+    """A table that a model reads, held at its present version, and the version that the model last saw.
+
+    What changed in between comes from the table's patches alone. Only ``now`` reads the table itself.
+    """
 
     def __init__(self, table: Table, seen: int):
         self.table = table
@@ -26,39 +30,51 @@ class Input:
 
     def now(self, within: DataFrame | None = None) -> DataFrame:
         """One row per key, or only the rows that match ``within``."""
-        return self._rows(self.version, within)
+        return self.table.read(self.version, within)
 
-    def before(self, within: DataFrame | None = None) -> DataFrame:
-        """The same, as the model last saw it."""
-        return self._rows(self.seen, within)
+    @cached_property
+    def revisions(self) -> DataFrame:
+        """Each key that was written or deleted in between, with its ``old`` and ``new`` row."""
+        return self.table.revisions_between(self.seen, self.version)
 
     def touched(self) -> DataFrame:
-        """The keys that were written or deleted in between, possibly repeated."""
-        return self.table.changes_between(self.seen, self.version).select(*self.keys)
+        """Just those keys."""
+        return self.revisions.select(*self.keys)
 
     def altered(self, *columns: str) -> DataFrame:
-        """The keys that came, went or changed in one of ``columns``, with their ``old`` and ``new`` rows."""
-        touched = self.touched()
-        return differing_rows(self.before(touched), self.now(touched).select(*self.keys, *columns), self.keys, columns)
+        """The revisions of the keys that came, went or changed in one of ``columns``."""
+        return self.revisions.where(differs_in(columns))
+
+    def new_rows(self) -> DataFrame:
+        """The present rows of the touched keys."""
+        return self.revisions.where("new IS NOT NULL").select("new.*")
 
-    def _rows(self, version: int, within: DataFrame | None) -> DataFrame:
-        return self.table.read(version, within)
+    def old_rows(self) -> DataFrame:
+        """The rows that the touched keys had when the model last saw them."""
+        return self.revisions.where("old IS NOT NULL").select("old.*")
 
 
 class BronzeInput(Input):
-    """A bronze table, seen as each key's latest row. ``within`` must name key columns."""
+    """A bronze table, seen as each key's latest row over both tiers. ``within`` must name key columns."""
 
     def __init__(self, bronze: Bronze, seen: int):
         super().__init__(bronze.table, seen)
         self.bronze = bronze
         self.keys = bronze.keys
 
+    def now(self, within: DataFrame | None = None) -> DataFrame:
+        return self.bronze.current(within, self.version)
+
     def versions(self, within: DataFrame) -> DataFrame:
         """The stored rows that match on any columns, outdated ones included."""
         return self.bronze.versions(within, self.version)
 
-    def _rows(self, version: int, within: DataFrame | None) -> DataFrame:
-        return self.bronze.current(within, version)
+    @cached_property
+    def revisions(self) -> DataFrame:
+        return self.bronze.revisions_between(self.seen, self.version)
+
+    def touched(self) -> DataFrame:
+        return self.bronze.touched_between(self.seen, self.version)
 
 
 @dataclass(frozen=True)
@@ -70,6 +86,10 @@ class Target:
     progress: dict
     compute: Callable[..., DataFrame]
 
+    def has_aged(self) -> bool:
+        """Whether the model was last computed for another date."""
+        return self.table.progress["as_of"] != self.progress["as_of"]
+
     def revise(self, scope: DataFrame, fresh: DataFrame) -> None:
         """Make the stored rows that match ``scope`` equal to ``fresh``, writing only what differs."""
         require_columns(self.table.path, self.table.schema, fresh.schema)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import first_label, labels_that_apply
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import exclude, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.rules import ERROR_ABOVE
+from tillhouse.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -54,18 +55,27 @@ def expression(column: str, condition: str, error_above: int = ERROR_ABOVE) -> C
 def failing_rows(rows: DataFrame, checks: Sequence[Check], read: Callable[[str], DataFrame], as_of: date) -> DataFrame:
     """Each row once per check that it fails, under that ``check_name``. ``read`` supplies parent tables by name.
 
-    All checks that look at one row at a time share a single scan.
+    The checks that compare rows first find their offending values from the one column they test. Those are stored,
+    so that Spark knows their size, and while they are few the whole rows are read once and never shuffled.
     """
     broken = {check.name: ~F.expr(check.rule.replace("{as_of}", f"DATE '{as_of}'")) for check in checks if check.rule}
-    failures = []
-    if broken:
-        suspects = rows.where(first_label(broken).isNotNull())
-        failures.append(suspects.withColumn("check_name", F.explode(labels_that_apply(broken))))
-    for check in checks:
-        if check.test == "unique":
-            repeated = rows.groupBy(check.column).count().where("count > 1").select(check.column)
-            failures.append(lookup(rows, repeated, check.column, "semi").withColumn("check_name", F.lit(check.name)))
-        elif check.test == "relationships":
-            orphans = exclude(rows.where(F.isnotnull(check.column)), read(check.parent).select(check.column))
-            failures.append(orphans.withColumn("check_name", F.lit(check.name)))
-    return union_all(failures)
+    comparing = [check for check in checks if not check.rule]
+    marked = rows
+    if comparing:
+        offenders = materialize(union_all((_offending_values(rows, check, read) for check in comparing), pad=True))
+        for check in comparing:
+            values = offenders.where(F.isnotnull(check.name)).selectExpr(f"{check.name} AS {check.column}", check.name)
+            marked = lookup(marked, values, check.column)
+            broken[check.name] = F.isnotnull(check.name)
+    suspects = marked.where(first_label(broken).isNotNull())
+    return suspects.select(*rows.columns, F.explode(labels_that_apply(broken)).alias("check_name"))
+
+
+def _offending_values(rows: DataFrame, check: Check, read: Callable[[str], DataFrame]) -> DataFrame:
+    """The repeated values or the values without a parent, once each, in a column named after the check."""
+    values = rows.where(F.isnotnull(check.column)).groupBy(check.column).count()
+    if check.parent:
+        values = values.join(read(check.parent).select(check.column).distinct(), check.column, "anti")
+    else:
+        values = values.where("count > 1")
+    return values.select(F.col(check.column).alias(check.name))

@@ -15,7 +15,7 @@ from tillhouse.rules import FIRST_CHECKPOINT
 def merge_outcomes(bronze: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row that splits the feed's rows by what a merge would do with them."""
     offered = feed.groupBy(*keys).agg(F.count("*").alias("copies"), F.max("_updated_at").alias("offered_at"))
-    stored = restrict(bronze, feed.select(*keys)).groupBy(*keys).agg(F.max("_updated_at").alias("stored_at"))
+    stored = restrict(bronze, offered.select(*keys)).groupBy(*keys).agg(F.max("_updated_at").alias("stored_at"))
     return (
         offered.join(stored, list(keys), "left")
         .withColumn("keyed", has_key(keys))

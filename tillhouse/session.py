@@ -1,6 +1,6 @@
 """Starting a Spark session, and running independent jobs side by side in one."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -10,17 +10,26 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-
-def build_session(app_name: str = "tillhouse") -> SparkSession:
-    """A session for the command line. Master, memory and partition counts come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
-    )
+# No result depends on these settings.
+SETTINGS = {
+    "spark.app.name": "tillhouse",
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Split hot partitions of joins, and join by hashing wherever one side's partitions measure small.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A nightly run has hundreds of stages. Let them share generated code, and skip bookkeeping that nobody reads.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """A session that suits the jobs. Master, memory and partition counts come from ``spark-submit``."""
+    return SparkSession.builder.config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
 
 
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -1,0 +1,51 @@
+"""Parquet folders that are hashed into buckets by key, so that a join on the key need not shuffle them.
+
+Spark knows of buckets only through its catalog. A folder is entered there as an external table just long enough
+to plan its write or read. Dropping such an entry leaves the files alone.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# A smaller table is cheap to shuffle, and is left as it is written.
+BUCKET_ABOVE_BYTES = 2**30
+BYTES_PER_BUCKET = 128 * 2**20
+
+
+def buckets_for(spark: SparkSession, size: int) -> int:
+    """How many buckets suit a table of ``size`` bytes: none if it is small, and never fewer than a shuffle has."""
+    if size <= BUCKET_ABOVE_BYTES:
+        return 0
+    return max(size // BYTES_PER_BUCKET, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
+    """Write one file per bucket, sorted by key. Keys are unique, so no bucket can be hot."""
+    with _catalog_entry(rows.sparkSession) as name:
+        writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+        writer.saveAsTable(name, format="parquet", path=path)
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Read what ``write_bucketed`` wrote. Columns that the files lack are null."""
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    with _catalog_entry(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet "
+            f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS LOCATION :path",
+            {"path": path},
+        )
+        return spark.table(name)
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    name = f"tillhouse_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

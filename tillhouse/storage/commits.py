@@ -1,0 +1,70 @@
+"""The numbered files that say which Parquet folders make up a table.
+
+A failed overwrite destroys a plain Parquet folder. So Spark always writes to a new folder, and a small file that
+is published last switches the table over. The writing job's progress is in the same file, so a restart sees the
+rows and the checkpoint together, or neither.
+"""
+
+from dataclasses import asdict, dataclass, field
+
+from tillhouse.storage.files import Files
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer committed to the table while this one was writing."""
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One version of a table. Version 0 stands for a table that does not exist yet.
+
+    ``parts`` hold the rows and ``patches`` what was merged into them since. ``changes`` is the folder that this
+    version added, and ``replaced_at`` the last version that replaced everything. A ``grouped`` table has many rows
+    per key. With ``buckets``, the table's one part is hashed into that many files by key.
+    """
+
+    version: int = 0
+    schema: dict | None = None
+    keys: list[str] = field(default_factory=list)
+    grouped: bool = False
+    partition_by: dict[str, str] = field(default_factory=dict)
+    buckets: int = 0
+    parts: list[str] = field(default_factory=list)
+    patches: list[str] = field(default_factory=list)
+    changes: str | None = None
+    replaced_at: int = 0
+    progress: dict = field(default_factory=dict)
+
+
+class Commits:
+    """The commits in ``folder``. ``unborn`` describes the table until it has one."""
+
+    def __init__(self, files: Files, folder: str, unborn: Commit):
+        self._files = files
+        self._folder = folder
+        self._known = unborn
+
+    def at(self, version: int) -> Commit:
+        known = self._known
+        return known if version == known.version else Commit(**self._files.read_json(self._path(version)))
+
+    def newest(self) -> Commit:
+        """Versions are consecutive, so growing strides find the newest without listing them all."""
+        version, stride = self._known.version, 1
+        while stride:
+            if self._files.exists(self._path(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        self._known = self.at(version)
+        return self._known
+
+    def publish(self, commit: Commit) -> None:
+        try:
+            self._files.publish_json(self._path(commit.version), asdict(commit))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"{self._folder} changed during this write; run the job again") from error
+        self._known = commit
+
+    def _path(self, version: int) -> str:
+        return f"{self._folder}/{version:010d}.json"

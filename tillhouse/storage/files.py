@@ -34,6 +34,10 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
+    def size_of(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. An existing target is never replaced."""
         if self.exists(target):

@@ -1,54 +1,36 @@
-"""A Parquet table whose writes are all-or-nothing.
+"""A table of Parquet folders that changes all at once or not at all.
 
-Plain Parquet folders cannot be merged into, and a failed overwrite destroys them. So every write goes to a
-new folder, and a small numbered commit file, published last, names the folders that make up the table:
+    <table>/data/<version>-<random>/   written by Spark, and never changed afterwards
+    <table>/commits/<version>.json     the schema, the folders in use and the writing job's progress
 
-    <table>/data/<version>-<random>/   Parquet written by Spark, never changed afterwards
-    <table>/commits/<version>.json     schema, folders and the writing job's progress
-
-A job stores its checkpoint in the same commit as its rows, so a restart sees both or neither. A merge writes
-only the changed rows, as a patch that readers join with the older rows. Each table has one writer at a time.
+A merge writes only the changed rows, as a patch, and a read leaves out the rows that patches have replaced with
+one anti join. So the cost of a merge follows the batch and not the table. Each table has one writer at a time.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.changes import DELETED
+from tillhouse.operators.changes import DELETED, PREVIOUS
 from tillhouse.operators.frames import no_rows, union_all
 from tillhouse.operators.joins import restrict
+from tillhouse.storage.buckets import buckets_for, read_bucketed, write_bucketed
+from tillhouse.storage.commits import Commit, Commits
 from tillhouse.storage.files import Files
 from tillhouse.storage.schema_guard import require_columns
 
-# A merge first folds the patches into the table once there are this many, which bounds the cost of reading.
+# A merge that finds this many patches first gathers them into one, which bounds the number of folders to read.
 MAX_PATCHES = 32
+# If by then they are this large, as a share of the rest, it compacts the table instead.
+COMPACT_AT_SHARE = 0.25
 # A patch row knows the version that wrote it, and hides its key's rows of versions before ``_hides_before``.
 PATCH_COLUMNS = StructType().add(DELETED, "boolean").add("_version", "long").add("_hides_before", "long")
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer committed to the table while this one was writing."""
-
-
-@dataclass(frozen=True)
-class Commit:
-    """One version of a table. Version 0 stands for a table that does not exist yet."""
-
-    version: int = 0
-    schema: dict | None = None
-    keys: list[str] = field(default_factory=list)
-    partition_by: dict[str, str] = field(default_factory=dict)
-    parts: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
-    changes: str | None = None
-    replaced_at: int = 0
-    progress: dict = field(default_factory=dict)
-
-
 class Table:
     """The table at ``path``.
 
@@ -67,15 +49,16 @@ class Table:
         self.spark = spark
         self.path = path
         self._files = Files(spark, path)
-        self._known = Commit(keys=list(keys), partition_by=dict(partition_by or {}))
+        unborn = Commit(keys=list(keys), partition_by=dict(partition_by or {}))
+        self._commits = Commits(self._files, f"{path}/commits", unborn)
 
     @property
     def version(self) -> int:
-        return self._head().version
+        return self._commits.newest().version
 
     @property
     def keys(self) -> list[str]:
-        return self._head().keys
+        return self._commits.newest().keys
 
     @property
     def schema(self) -> StructType:
@@ -83,66 +66,88 @@ class Table:
 
     @property
     def progress(self) -> dict:
-        return self._head().progress
+        return self._commits.newest().progress
 
     def exists(self) -> bool:
         return self.version > 0
 
     def progress_at(self, version: int) -> dict:
-        return self._load(version).progress
+        return self._commits.at(version).progress
 
     def read(self, version: int | None = None, within: DataFrame | None = None, where: str | None = None) -> DataFrame:
-        """The rows now, or as of an earlier version.
+        """The rows now, or at the version that a job started from.
 
         ``within`` keeps the rows that match it on its columns, and ``where`` may also name partition folders. Both
-        apply before the patches do, so reading a small share of a table does not shuffle the rest.
+        apply before the patches do. A bucketed table is not shuffled to find the rows of some of its keys.
         """
-        commit = self._load(version) if version else self._existing()
+        commit = self._commits.at(version) if version else self._existing()
         schema = StructType.fromJson(commit.schema)
-        stored_schema = StructType([*schema, *PATCH_COLUMNS]) if commit.patches else schema
-        rows = self._scan(commit, [*commit.parts, *commit.patches], stored_schema)
-        if where:
-            rows = rows.where(where)
-        if within is not None:
-            rows = restrict(rows, within)
-        if commit.patches:
-            patched = self._scan(commit, commit.patches, stored_schema).selectExpr(
-                *(f"{key} AS _patched_{key}" for key in commit.keys), "_hides_before AS _patched_at"
-            )
-            hidden = [*(f"{key} = _patched_{key}" for key in commit.keys), "coalesce(_version, 0) < _patched_at"]
-            rows = rows.where(f"{DELETED} IS NOT TRUE").join(patched, F.expr(" AND ".join(hidden)), "anti")
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+        stored = StructType([*schema, *PATCH_COLUMNS]) if commit.patches else schema
+
+        def live(rows: DataFrame, bucketed: bool = False) -> DataFrame:
+            rows = rows.where(where) if where else rows
+            if within is not None and sorted(within.columns) == sorted(commit.keys) and not commit.grouped:
+                rows = rows.join(within.hint("shuffle_hash") if bucketed else within, commit.keys, "semi")
+            elif within is not None:
+                rows = restrict(rows, within)
+            if commit.patches:
+                rows = self._not_hidden(commit, rows.where(f"{DELETED} IS NOT TRUE"))
+            return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
+        if not commit.buckets:
+            return live(self._scan(commit, [*commit.parts, *commit.patches], stored))
+        part = read_bucketed(self.spark, self._location(commit.parts[0]), stored, commit.keys, commit.buckets)
+        return live(part, bucketed=True).unionByName(live(self._scan(commit, commit.patches, stored)))
 
     def replaced_since(self, version: int) -> bool:
         """Whether the whole content was replaced after ``version``, so that any row may have changed."""
-        return self._head().replaced_at > version
+        return self._commits.newest().replaced_at > version
 
     def changes_between(self, after: int, through: int) -> DataFrame:
         """The rows appended or merged by the versions in between. A deleted row shows only its key."""
-        folders = [self._load(version).changes for version in range(after + 1, through + 1)]
         schema = self.schema
-        return self._scan(self._head(), [folder for folder in folders if folder], schema).select(*schema.names)
+        return self._scan(self._existing(), self._change_folders(after, through), schema).select(*schema.names)
+
+    def revisions_between(self, after: int, through: int) -> DataFrame:
+        """One row per key that was merged in between, with its ``old`` and ``new`` row; null where there was none.
+
+        Only the patches are read: ``old`` is what the first of those merges brought along as ``_previous``.
+        """
+        head, schema, folders = self._existing(), self.schema, self._change_folders(after, through)
+        steps = self._scan(head, folders, StructType([*schema, *PATCH_COLUMNS]).add(PREVIOUS, schema)).selectExpr(
+            *head.keys,
+            f"{PREVIOUS} AS old",
+            f"IF({DELETED}, NULL, struct({', '.join(schema.names)})) AS new",
+            "coalesce(_version, 0) AS step",
+        )
+        if len(folders) <= 1:
+            return steps.drop("step")
+        return steps.groupBy(*head.keys).agg(F.min_by("old", "step").alias("old"), F.max_by("new", "step").alias("new"))
 
     def create(self, schema: StructType) -> "Table":
         """Create the table empty, unless it exists."""
-        head = self._head()
+        head = self._commits.newest()
         return self if head.version else self._commit(head, {}, schema=schema.jsonValue())
 
     def replace(self, rows: DataFrame, **progress) -> "Table":
         """Replace the content, and the schema with it. The earlier content stays readable until this succeeds."""
-        head = self._head()
-        content = {"schema": rows.schema.jsonValue(), "parts": [self._write(head, rows)], "patches": []}
-        return self._commit(head, progress, replaced_at=head.version + 1, **content)
+        head = self._commits.newest()
+        head = replace(head, schema=rows.schema.jsonValue(), replaced_at=head.version + 1)
+        return self._start_over(head, rows, progress)
 
     def rewrite(self, rows: DataFrame, **progress) -> "Table":
         """Like ``replace``, for housekeeping that tables built from this one need not react to."""
-        head = self._accepting(rows.schema)
-        return self._commit(head, progress, parts=[self._write(head, rows)], patches=[])
+        return self._start_over(self._accepting(rows.schema), rows, progress)
 
     def compact(self) -> "Table":
-        """Fold all folders into one, leaving the rows as they are."""
+        """Fold all folders into one, leaving the rows as they are. A large table of unique keys is bucketed."""
         head = self._existing()
-        return self.rewrite(self.read()) if len(head.parts) + len(head.patches) > 1 else self
+        folders = [*head.parts, *head.patches]
+        by_key = head.keys and not head.grouped and not head.partition_by
+        buckets = buckets_for(self.spark, self._size(folders)) if by_key else 0
+        if len(folders) <= 1 and bool(buckets) == bool(head.buckets):
+            return self
+        return self._start_over(replace(head, buckets=buckets), self.read(), {})
 
     def append(self, rows: DataFrame, **progress) -> "Table":
         """Add rows to a table without keys."""
@@ -159,64 +164,66 @@ class Table:
         return self._commit(head, {}, parts=[*head.parts, location], changes=location)
 
     def merge(self, changes: DataFrame, **progress) -> "Table":
-        """Insert or replace one row per key. A row whose ``_deleted`` column is true removes its key instead."""
+        """Insert or replace one row per key.
+
+        A row whose ``_deleted`` column is true removes its key instead. ``_previous`` may hold the row that it
+        replaces, for the models that follow this table's changes.
+        """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        return self._patch(changes, "true", progress)
+        return self._patch(changes, progress, grouped=False)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, **progress) -> "Table":
         """For a table with many rows per key: remove the keys in ``groups``, and add ``rows`` in their place."""
         removals = groups.withColumn(DELETED, F.lit(True))
         changes = rows.withColumn(DELETED, F.lit(False)).unionByName(removals, allowMissingColumns=True)
-        return self._patch(changes, DELETED, progress)
+        return self._patch(changes, progress, grouped=True)
 
     def unused_folders(self, keep_versions: int) -> list[str]:
         """Data folders that none of the newest versions needs, for the operator to remove."""
         newest = self.version
-        kept = [self._load(version) for version in range(max(1, newest - max(1, keep_versions) + 1), newest + 1)]
+        kept = map(self._commits.at, range(max(0, newest - max(1, keep_versions)) + 1, newest + 1))
         used = {folder for commit in kept for folder in (*commit.parts, *commit.patches)}
         finished = [name for name in self._files.names_in(f"{self.path}/data") if int(name.split("-")[0]) <= newest]
-        return [f"{self.path}/data/{name}" for name in finished if name not in used]
+        return [self._location(name) for name in finished if name not in used]
 
-    def _patch(self, changes: DataFrame, hides_older: str, progress: dict) -> "Table":
-        head = self._accepting(changes.drop(DELETED).schema, keyed=True)
+    def _start_over(self, head: Commit, rows: DataFrame, progress: dict) -> "Table":
+        return self._commit(head, progress, parts=[self._write(head, rows, head.buckets)], patches=[])
+
+    def _patch(self, changes: DataFrame, progress: dict, grouped: bool) -> "Table":
+        head = self._accepting(changes.drop(DELETED, PREVIOUS).schema, keyed=True)
         if not head.parts:
-            folder = self._write(head, changes.where(f"NOT {DELETED}").drop(DELETED))
-            return self._commit(head, progress, parts=[folder], changes=folder)
+            folder = self._write(head, changes.where(f"NOT {DELETED}").drop(DELETED, PREVIOUS))
+            return self._commit(head, progress, parts=[folder], changes=folder, grouped=grouped)
         if len(head.patches) >= MAX_PATCHES:
-            head = self.compact()._head()
-        version = f"{head.version + 1}L"
-        marks = f"{version} AS _version", f"IF({hides_older}, {version}, NULL) AS _hides_before"
-        folder = self._write(head, changes.selectExpr("*", *marks))
-        return self._commit(head, progress, patches=[*head.patches, folder], changes=folder)
-
-    def _commit_path(self, version: int) -> str:
-        return f"{self.path}/commits/{version:010d}.json"
-
-    def _load(self, version: int) -> Commit:
-        known = self._known
-        return known if version == known.version else Commit(**self._files.read_json(self._commit_path(version)))
-
-    def _head(self) -> Commit:
-        """The newest commit. Versions are consecutive, so growing strides find it without listing them all."""
-        version, stride = self._known.version, 1
-        while stride:
-            if self._files.exists(self._commit_path(version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        self._known = self._load(version)
-        return self._known
+            head = self._with_fewer_patches(head)
+        version = F.lit(head.version + 1).cast("long")
+        marks = {"_version": version, "_hides_before": F.when(F.col(DELETED), version) if grouped else version}
+        folder = self._write(head, changes.withColumns(marks))
+        return self._commit(head, progress, patches=[*head.patches, folder], changes=folder, grouped=grouped)
+
+    def _with_fewer_patches(self, head: Commit) -> Commit:
+        if self._size(head.patches) >= COMPACT_AT_SHARE * self._size(head.parts):
+            return self.compact()._existing()
+        patches = self._scan(head, head.patches, StructType([*self.schema, *PATCH_COLUMNS]))
+        return replace(head, patches=[self._write(head, self._not_hidden(head, patches))])
+
+    def _not_hidden(self, commit: Commit, rows: DataFrame) -> DataFrame:
+        """The rows that no later patch has replaced or deleted."""
+        marks = self._scan(commit, commit.patches, StructType([*StructType.fromJson(commit.schema), *PATCH_COLUMNS]))
+        marks = marks.selectExpr(*(f"{key} AS _patched_{key}" for key in commit.keys), "_hides_before AS _patched_at")
+        hidden = [*(f"{key} = _patched_{key}" for key in commit.keys), "coalesce(_version, 0) < _patched_at"]
+        return rows.join(marks, F.expr(" AND ".join(hidden)), "anti")
 
     def _existing(self) -> Commit:
-        head = self._head()
+        head = self._commits.newest()
         if not head.version:
             raise FileNotFoundError(f"no table at {self.path}")
         return head
 
     def _accepting(self, schema: StructType, keyed: bool | None = None) -> Commit:
         """The commit that a write of rows with this schema builds on."""
-        head = self._head()
+        head = self._commits.newest()
         if keyed is not None and keyed != bool(head.keys):
             raise ValueError(f"{self.path}: tables with keys are merged into, tables without are appended to")
         if not head.version:
@@ -225,29 +232,40 @@ class Table:
         return head
 
     def _commit(self, head: Commit, progress: dict, changes: str | None = None, **fields) -> "Table":
-        commit = replace(head, version=head.version + 1, progress=head.progress | progress, changes=changes, **fields)
-        try:
-            self._files.publish_json(self._commit_path(commit.version), asdict(commit))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.path} changed during this write; run the job again") from error
-        self._known = commit
+        version, progress = head.version + 1, head.progress | progress
+        self._commits.publish(replace(head, version=version, progress=progress, changes=changes, **fields))
         return self
 
-    def _write(self, head: Commit, rows: DataFrame) -> str:
+    def _change_folders(self, after: int, through: int) -> list[str]:
+        return [commit.changes for commit in map(self._commits.at, range(after + 1, through + 1)) if commit.changes]
+
+    def _location(self, folder: str) -> str:
+        """Attached folders are kept as whole paths, the table's own by name."""
+        return folder if "/" in folder else f"{self.path}/data/{folder}"
+
+    def _size(self, folders: list[str]) -> int:
+        return sum(self._files.size_of(self._location(folder)) for folder in folders)
+
+    def _write(self, head: Commit, rows: DataFrame, buckets: int = 0) -> str:
         folder = f"{head.version + 1:010d}-{uuid4().hex[:12]}"
-        if head.partition_by:
-            columns = {name: F.expr(expression) for name, expression in head.partition_by.items()}
-            rows = rows.withColumns(columns).hint("rebalance", *columns)
-        rows.write.parquet(f"{self.path}/data/{folder}", partitionBy=list(head.partition_by) or None)
+        if buckets:
+            write_bucketed(rows, self._files.qualified(self._location(folder)), head.keys, buckets)
+        elif head.partition_by:
+            divided = rows.withColumns(_partition_columns(head)).hint("rebalance", *head.partition_by)
+            divided.write.parquet(self._location(folder), partitionBy=list(head.partition_by))
+        else:
+            rows.write.parquet(self._location(folder))
         return folder
 
     def _scan(self, commit: Commit, folders: list[str], schema: StructType) -> DataFrame:
-        paths = [folder if "/" in folder else f"{self.path}/data/{folder}" for folder in folders]
         if commit.partition_by:
-            columns = {name: F.expr(expression) for name, expression in commit.partition_by.items()}
-            schema = no_rows(self.spark, schema).withColumns(columns).schema
-        if not paths:
+            schema = no_rows(self.spark, schema).withColumns(_partition_columns(commit)).schema
+        if not folders:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema)
+        reader, paths = self.spark.read.schema(schema), list(map(self._location, folders))
         # Spark discovers partition folders below one root at a time.
         return union_all(reader.parquet(path) for path in paths) if commit.partition_by else reader.parquet(*paths)
+
+
+def _partition_columns(commit: Commit) -> dict[str, Column]:
+    return {name: F.expr(expression) for name, expression in commit.partition_by.items()}

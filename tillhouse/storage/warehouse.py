@@ -33,6 +33,13 @@ class Warehouse:
     ) -> Table:
         return Table(self.spark, f"{self.root}/{area}/{name}", keys, partition_by)
 
+    def tables(self) -> list[Table]:
+        """Every table that has been written, in any area."""
+        files = Files(self.spark, self.root)
+        areas = [area for area in files.names_in(self.root) if area != "run_log"]
+        paths = [f"{self.root}/{area}/{name}" for area in areas for name in files.names_in(f"{self.root}/{area}")]
+        return [table for table in (Table(self.spark, path) for path in paths) if table.exists()]
+
     def record(self, job: str, run_time: datetime, succeeded: bool) -> None:
         """Add the outcome of one attempt at a job to the run log."""
         entry = {

@@ -19,12 +19,12 @@ from tillhouse.functions.money import money_total, total_value
 from tillhouse.functions.statuses import is_live_order
 from tillhouse.models.intermediate import order_totals, recency
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import exclude, restrict
+from tillhouse.operators.joins import restrict
 from tillhouse.plans.build import refresh_model
 from tillhouse.plans.catalog import Model
+from tillhouse.plans.incremental import affected_keys
 from tillhouse.plans.refresh import Input, Target
 from tillhouse.session import in_parallel
-from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runtime import for_each_batch
 
@@ -36,8 +36,7 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
 
 def update_daily_revenue(target: Target, orders: Input) -> None:
     """Add what the changed orders contribute now and subtract what they did before. The table has a row per day."""
-    changed = orders.touched()
-    added, taken_back = _contributions(orders.now(changed), sign=1), _contributions(orders.before(changed), sign=-1)
+    added, taken_back = _contributions(orders.new_rows(), sign=1), _contributions(orders.old_rows(), sign=-1)
     target.replace(_by_date(union_all([target.table.read(), added, taken_back])).where("order_count > 0"))
 
 
@@ -61,15 +60,14 @@ def customer_spend(orders: DataFrame, run_time: datetime) -> DataFrame:
 def update_customer_spend(target: Target, orders: Input) -> None:
     """Total the old and new owners of changed orders again, since a maximum cannot be taken back.
 
-    Of the other customers, only those whose status has aged are written.
+    The first batch of a day also takes the customers whose status the new date has changed.
     """
-    changed = orders.touched()
-    owners = materialize(orders.before(changed).unionByName(orders.now(changed)).select("customer_id").distinct())
-    stored = target.table.read()
-    aged = _with_status(stored.withColumnRenamed("customer_status", "earlier"), target.run_time)
-    aged = exclude(aged.where("customer_status != earlier").drop("earlier"), owners)
-    fresh = target.compute(restrict(orders.now(), owners))
-    target.revise(owners.unionByName(aged.select("customer_id")), fresh.unionByName(aged))
+    causes = [orders.old_rows(), orders.new_rows()]
+    if target.has_aged():
+        stored = target.table.read().withColumnRenamed("customer_status", "earlier")
+        causes.append(_with_status(stored, target.run_time).where("customer_status != earlier"))
+    scope = affected_keys(["customer_id"], *causes)
+    target.revise(scope, target.compute(restrict(orders.now(), scope)))
 
 
 def _with_status(totals: DataFrame, run_time: datetime) -> DataFrame:
