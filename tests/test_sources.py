@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import assert_matches_sql, assert_same_rows, frame, order, stopping_at_commit
 from tillhouse.entities import ORDERS
-from tillhouse.sources import sql
+from tillhouse.sources import queries, sql
 from tillhouse.sources.campaigns import Campaigns
 from tillhouse.sources.csv_files import read_lines
 from tillhouse.sources.landing import Capture, checkpoint_of, land, landing_table
@@ -46,6 +46,12 @@ def test_an_extract_that_stops_before_its_checkpoint_doubles_nothing(spark, ware
         assert checkpoint_of(landing) == JANUARY[3]
 
 
+def test_a_run_that_finds_nothing_keeps_its_number(spark, tmp_path):
+    only_later = [order(1, datetime(2026, 1, 20))]
+    frame(spark, only_later, ORDERS.feed_schema).write.parquet(str(tmp_path / "order_feed.parquet"))
+    assert_same_rows(queries.landing_append(spark, str(tmp_path)), [(*only_later[0], 2)])
+
+
 @pytest.mark.parametrize("capture, landed", [(Capture.CHANGE_TIME, [1]), (Capture.ARRIVAL_TIME, [1, 2])])
 def test_only_an_extract_by_arrival_time_sees_a_late_change(spark, warehouse, capture, landed):
     rows = [order(1, JANUARY[5]), order(2, JANUARY[2], loaded_at=JANUARY[6])]

@@ -48,7 +48,7 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def customer_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dashboard's rows: one per country and status."""
-    return customers.status_groups(Dataset(spark, data_dir).table("int_customer_orders_summary"))
+    return customers.status_groups(Dataset(spark, data_dir).customer_summary())
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers moving between Active, At Risk and Inactive, for each month of two years."""
     dataset = Dataset(spark, data_dir)
-    return customers.status_transitions(dataset.table("stg_customers"), dataset.table("stg_orders"), AS_OF)
+    return customers.status_transitions(dataset.table("stg_customers"), dataset.live_orders(), AS_OF)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.bronze.tables import Bronze
 from tillhouse.entities import BY_BRONZE_NAME, ID, ORDERS, TEXT, Entity, schema_of
 from tillhouse.functions.statuses import is_live_order
+from tillhouse.models.intermediate import customer_orders_summary
 from tillhouse.models.marts import with_order_figures
 from tillhouse.operators.latest import latest_rows
 from tillhouse.plans.build import build_models
@@ -65,15 +66,26 @@ class Dataset:
             self._models[name] = model.compute(*inputs, run_time=LAST_RUN)
         return self._models[name]
 
-    def store(self, name: str) -> DataFrame:
+    def store(self, name: str, rows: DataFrame | None = None) -> DataFrame:
         """Write a model to a new warehouse and read it back. Models computed afterwards build on the stored rows."""
-        self._models[name] = MODELS[name].table(Warehouse.temporary(self.spark)).replace(self.table(name)).read()
+        rows = self.table(name) if rows is None else rows
+        self._models[name] = MODELS[name].table(Warehouse.temporary(self.spark)).replace(rows).read()
         return self._models[name]
 
+    def live_orders(self) -> DataFrame:
+        """The staged orders before their customer is checked, for jobs that join the staged customers anyway.
+
+        That saves one shuffle of all orders, and a job that totals them first never shuffles a busy customer's rows.
+        """
+        return self.latest(ORDERS).where(is_live_order())
+
     def order_figures(self) -> DataFrame:
         """The order fact's rows, without the product and history columns that make it expensive."""
-        live = self.latest(ORDERS).where(is_live_order())
-        return with_order_figures(live, self.table("stg_customers"))
+        return with_order_figures(self.live_orders(), self.table("stg_customers"))
+
+    def customer_summary(self) -> DataFrame:
+        """The rows of ``int_customer_orders_summary``."""
+        return customer_orders_summary(self.table("stg_customers"), self.live_orders(), LAST_RUN)
 
     def warehouse_with(self, *names: str) -> Warehouse:
         """A new warehouse on top of the bronze files, with the named models and all they depend on stored."""

@@ -33,7 +33,8 @@ def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def int_customer_orders_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's order totals, recency and status."""
-    return Dataset(spark, data_dir).store("int_customer_orders_summary")
+    dataset = Dataset(spark, data_dir)
+    return dataset.store("int_customer_orders_summary", dataset.customer_summary())
 
 
 def int_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,14 +78,14 @@ def fct_orders_completed(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_summary_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend, recency and status of the customers who have a live order."""
     dataset = Dataset(spark, data_dir)
-    return buyer_summary(dataset.table("stg_customers"), dataset.table("stg_orders"), AS_OF)
+    return buyer_summary(dataset.table("stg_customers"), dataset.live_orders(), AS_OF)
 
 
 def fanout_safe_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's orders, lines and spend, beside the inflated figures that counting per line gives."""
     dataset = Dataset(spark, data_dir)
     lines = dataset.bronze(ORDER_ITEMS).select(*ORDER_ITEMS.keys).dropna().distinct()
-    return fanout_totals(dataset.table("stg_customers"), dataset.table("stg_orders"), lines)
+    return fanout_totals(dataset.table("stg_customers"), dataset.live_orders(), lines)
 
 
 def dim_products_scd1(spark: SparkSession, data_dir: str) -> DataFrame:

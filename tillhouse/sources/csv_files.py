@@ -25,7 +25,7 @@ NOT_BLANK = "trim(line_text) != ''"
 def read_lines(
     spark: SparkSession, folder: str, modified_after: datetime | None = None, stream: bool = False, line_end: str = "\n"
 ) -> DataFrame:
-    """The lines of the files in a folder, with ``file_name``, ``modified_at`` and their ``split``.
+    """The lines of the files in a folder, with ``file_name``, the time it was ``modified`` and their ``split``.
 
     A subfolder counts as one file that was written in parts, and names are percent-decoded. Modification times
     are compared in whole seconds; older files are left out while listing and never opened.
@@ -35,11 +35,13 @@ def read_lines(
     modified = F.date_trunc("second", "_metadata.file_modification_time")
     if modified_after:
         lines = lines.where(modified > F.expr(f"TIMESTAMP_LTZ '{modified_after.isoformat()}Z'"))
-    levels = Files(spark, folder).depth(folder)
-    entry = F.regexp_extract("_metadata.file_path", f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{levels}}}/([^/]+)", 1)
+    steps = Files(spark, folder).qualified(folder).rstrip("/").count("/") + 2
+    entry = F.substring_index(F.substring_index("_metadata.file_path", "/", steps), "/", -1)
+    # The path is a URI, which encodes the name once more.
+    name = F.when(entry.contains("%"), _percent_decoded(_percent_decoded(entry))).otherwise(entry)
     return lines.select(
-        _percent_decoded(_percent_decoded(entry)).alias("file_name"),
-        from_instant(modified).alias("modified_at"),
+        name.alias("file_name"),
+        modified.alias("modified"),
         F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         F.col("value").alias("line_text"),
     )
@@ -60,7 +62,7 @@ def parse_files(lines: DataFrame, schema: StructType, check_header: bool = True)
     bad quoting) or the name of a field in the wrong format. The files themselves are read only once.
     """
     parsed = materialize(_with_fields(_with_position(lines), schema))
-    files = _headers(parsed, schema)
+    files = materialize(_headers(parsed, schema))
     records = lookup(parsed, files.select("file_name", "header_position", "header_ok"), "file_name", "inner")
     records = records.where(f"position != header_position AND {NOT_BLANK}")
     reason = "IF(header_ok, reason, 'header') AS reason" if check_header else "reason"
@@ -78,7 +80,7 @@ def _with_position(lines: DataFrame) -> DataFrame:
 
 def _headers(lines: DataFrame, schema: StructType) -> DataFrame:
     files = lines.groupBy("file_name").agg(
-        F.max("modified_at").alias("modified_at"),
+        from_instant(F.max("modified")).alias("modified_at"),
         F.expr(f"min(struct(split, position, line_text)) FILTER (WHERE {NOT_BLANK}) AS first_line"),
         F.expr(f"count_if({NOT_BLANK}) AS lines"),
     )
@@ -94,11 +96,14 @@ def _headers(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def _with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the typed fields and the ``reason`` why they do not fit, if any."""
-    cut = lines.withColumn("_fields", F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(FIELD)))
+    has_quotes = F.col("line_text").contains('"')
+    quoted_fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(FIELD))
+    cut = lines.withColumn("_fields", F.when(has_quotes, quoted_fields).otherwise(F.split("line_text", ",")))
+    badly_quoted = has_quotes & (F.array_join("_fields", ",") != F.col("line_text"))
     texts = {f"_{name}": _unquoted(f"get(_fields, {index})") for index, name in enumerate(schema.names)}
     values = {field.name: _typed(F.col(f"_{field.name}"), field.dataType) for field in schema}
     problems = {
-        "field_count": F.expr(f"size(_fields) != {len(schema)} OR array_join(_fields, ',') != line_text"),
+        "field_count": (F.size("_fields") != len(schema)) | badly_quoted,
         **{name: F.expr(f"_{name} IS NOT NULL AND {name} IS NULL") for name in schema.names},
     }
     typed = cut.withColumns(texts).withColumns(values)

@@ -37,11 +37,18 @@ def checkpoint_of(landing: Table, capture: Capture = Capture.CHANGE_TIME) -> dat
     return FIRST_CHECKPOINT if capture is Capture.CHANGE_TIME else None
 
 
-def land(warehouse: Warehouse, entity: Entity, feed: DataFrame, capture: Capture = Capture.CHANGE_TIME) -> Table:
+def land(
+    warehouse: Warehouse,
+    entity: Entity,
+    feed: DataFrame,
+    capture: Capture = Capture.CHANGE_TIME,
+    run_no: int | None = None,
+) -> Table:
     """Append the feed's rows that lie strictly after the checkpoint, and move the checkpoint past them.
 
     Rows land unchanged, repeats and null keys included. The checkpoint is committed together with them, once
-    they are written, so a run that stops at any point can simply be repeated.
+    they are written, so a run that stops at any point can simply be repeated. Unless the caller numbers its runs,
+    ``run_no`` follows that of the last run that landed anything.
     """
     landing = landing_table(warehouse, entity).create(entity.feed_schema.add("run_no", INTEGER))
     stamp = F.col(capture.value)
@@ -50,7 +57,7 @@ def land(warehouse: Warehouse, entity: Entity, feed: DataFrame, capture: Capture
     newest = fresh.agg(F.max(stamp)).first()[0]
     if newest is None:
         return landing
-    run_no = landing.progress.get("run_no", 0) + 1
+    run_no = run_no or landing.progress.get("run_no", 0) + 1
     # The upper bound leaves rows that reach a live source in the meantime to the next run.
     taken = fresh.where(stamp <= time_literal(newest)).withColumn("run_no", F.lit(run_no))
     return landing.append(taken, run_no=run_no, **{capture.value: newest.isoformat()})

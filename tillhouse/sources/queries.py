@@ -28,8 +28,9 @@ def landing_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order landing table after three extracts: one in mid-month, and two that see the whole feed."""
     warehouse = Warehouse.temporary(spark)
     feed = Dataset(spark, data_dir).feed(ORDERS)
-    for visible in (feed.where(F.col("_loaded_at") < time_literal(MID_MONTH)), feed, feed):
-        land(warehouse, ORDERS, visible)
+    early = feed.where(F.col("_loaded_at") < time_literal(MID_MONTH))
+    for run_no, visible in enumerate([early, feed, feed], start=1):
+        land(warehouse, ORDERS, visible, run_no=run_no)
     return landing_table(warehouse, ORDERS).read()
 
 

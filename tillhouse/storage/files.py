@@ -24,10 +24,6 @@ class Files:
         """The absolute form of a path, with its scheme."""
         return self._system.makeQualified(self._path(path)).toString()
 
-    def depth(self, path: str) -> int:
-        """How many levels below the root of its file system a path lies."""
-        return self._system.makeQualified(self._path(path)).depth()
-
     def names_in(self, folder: str) -> list[str]:
         """The sorted entries of a folder; none if the folder is absent."""
         if not self.exists(folder):

@@ -7,7 +7,7 @@ never runs far backwards, and no row is dropped for being behind a watermark.
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -28,8 +28,8 @@ DELIVERY_SLACK = timedelta(hours=1)
 CLOCK_LEAD = timedelta(hours=1)
 # An order and a line belong together if they arrive within this time of each other.
 PAIRING_WINDOW = timedelta(hours=24)
-# Each order is paired in this many groups, over which its lines are spread, so that one huge order is shared out.
-PAIRING_GROUPS = 8
+# An order's lines are spread over this many groups, so that several tasks share one huge order.
+PAIRING_GROUPS = 4
 
 CHANGE_COLUMNS = [*ORDERS.columns, "_updated_at"]
 
@@ -110,14 +110,17 @@ def validate_changes(warehouse: Warehouse, changes: DataFrame) -> DataStreamWrit
 def pair_orders_with_lines(warehouse: Warehouse, order_changes: DataFrame, line_changes: DataFrame) -> DataStreamWriter:
     """Append each pending order with each of its lines, whichever arrives first.
 
-    Exact repeats are dropped before the join, so they never multiply. Rows leave the state once the other feed
-    has moved on too far for them to match.
+    Exact repeats are dropped before the join, so they never multiply. A line belongs to one span of time and one
+    group, and an order goes to every group of the two spans that its window touches. That splits an order which is
+    hot in either feed. Rows leave the state once the other feed has moved on too far for them to match.
     """
+    window = F.lit(PAIRING_WINDOW)
     placed = order_changes.where("status = 'PENDING' AND order_id IS NOT NULL")
     placed = (
         _watermarked(placed.select("order_id", "customer_id", "order_date", "_loaded_at"), "order_arrival")
         .withColumnRenamed("_loaded_at", "order_loaded_at")
         .dropDuplicates()
+        .withColumn("span", F.explode(F.array(*(_span(F.col("order_arrival") + edge) for edge in (-window, window)))))
         .withColumn("group", F.expr(f"explode(sequence(0, {PAIRING_GROUPS - 1}))"))
     )
     lines = line_changes.where("order_id IS NOT NULL AND item_sequence IS NOT NULL").drop("unit_price", "_updated_at")
@@ -125,11 +128,12 @@ def pair_orders_with_lines(warehouse: Warehouse, order_changes: DataFrame, line_
         _watermarked(lines, "line_arrival")
         .withColumnsRenamed({"_loaded_at": "line_loaded_at", "order_id": "line_order_id"})
         .dropDuplicates()
+        .withColumn("line_span", _span(F.col("line_arrival")))
         .withColumn("line_group", F.expr(f"pmod(hash(item_sequence, line_loaded_at), {PAIRING_GROUPS})"))
     )
-    window = F.lit(PAIRING_WINDOW)
+    together = F.expr("order_id = line_order_id AND span = line_span AND group = line_group")
     near = F.col("line_arrival").between(F.col("order_arrival") - window, F.col("order_arrival") + window)
-    pairs = placed.join(lines, F.expr("order_id = line_order_id AND group = line_group") & near).select(
+    pairs = placed.join(lines, together & near).select(
         "order_id",
         "item_sequence",
         "customer_id",
@@ -165,6 +169,11 @@ def monitor_feed(warehouse: Warehouse, changes: DataFrame) -> DataStreamWriter:
     return writer.outputMode("update")
 
 
+def _span(arrival: Column) -> Column:
+    """Which of the consecutive spans, each as long as a whole pairing window, holds a time."""
+    return F.floor(F.unix_seconds(arrival) / (2 * PAIRING_WINDOW.total_seconds()))
+
+
 def _watermarked(changes: DataFrame, name: str, delay: timedelta = DELIVERY_SLACK) -> DataFrame:
     timed = changes.withColumn(name, to_instant("_loaded_at"))
     return timed.withWatermark(name, f"{delay.total_seconds():.0f} seconds")
