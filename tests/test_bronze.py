@@ -47,12 +47,19 @@ def test_merging_the_latest_does_not_depend_on_the_batches(odd, warehouse):
     assert_same_rows(bronze.current(), latest_rows(versions, ORDERS.keys))
 
 
-def test_attached_files_show_the_same_revisions_as_merges(odd, warehouse, tmp_path):
-    merged = Bronze(warehouse, ORDERS).import_history(odd.bronze(ORDERS)).merge_latest(odd.feed(ORDERS))
-    attached = Bronze(Warehouse(warehouse.spark, str(tmp_path / "attached")), ORDERS)
-    attached.attach(odd.path("bronze_orders")).attach(odd.path("order_feed"))
-    revised = attached.revisions_between(2, 3).where("old IS DISTINCT FROM new").select("order_id", "old", "new")
-    assert_same_rows(revised, merged.revisions_between(2, 3))
+def test_attached_files_show_the_same_revisions_as_an_imported_table(odd, warehouse, tmp_path):
+    imported = Bronze(warehouse, ORDERS).import_history(odd.bronze(ORDERS))
+    attached = Bronze(Warehouse(warehouse.spark, str(tmp_path / "attached")), ORDERS).attach(odd.path("bronze_orders"))
+    for bronze in (imported, attached):
+        bronze.merge_latest(odd.feed(ORDERS).where("day(_loaded_at) < 12")).merge_latest(odd.feed(ORDERS))
+    assert_same_rows(attached.table.revisions_between(2, 4, ORDERS.keys), imported.table.revisions_between(2, 4))
+
+
+def test_an_outdated_version_does_not_match_a_search_by_attribute(spark, warehouse, tmp_path):
+    versions = [order(1, LAST_RUN, customer_id=7), order(1, NEXT_RUN, customer_id=8), order(2, LAST_RUN, customer_id=7)]
+    frame(spark, versions, ORDERS.feed_schema).write.parquet(str(tmp_path / "raw"))
+    bronze = Bronze(warehouse, ORDERS).attach(str(tmp_path / "raw"))
+    assert_same_rows(bronze.current(within=frame(spark, [(7,)], "customer_id long")), versions[2:])
 
 
 def test_a_batch_with_other_columns_is_refused_before_anything_is_written(odd, warehouse):

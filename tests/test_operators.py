@@ -15,8 +15,8 @@ from tillhouse.functions.dates import from_instant, to_instant
 from tillhouse.functions.money import average_item_price, discount_rate
 from tillhouse.operators.changes import drift, patch_between
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import exclude, lookup, restrict
-from tillhouse.operators.latest import latest_rows
+from tillhouse.operators.joins import exclude, lookup, restrict, restrict_to_any
+from tillhouse.operators.latest import latest_rows, latest_rows_counted
 from tillhouse.operators.ordered import as_of_day, greatest_before, running_totals, with_next, with_previous
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.ranks import medians
@@ -44,8 +44,8 @@ def test_latest_row_is_newest_then_first_delivered_then_greatest(spark):
     ]
     versions = frame(spark, rows, "id long, name string, size int, _loaded_at timestamp_ntz, _updated_at timestamp_ntz")
     assert_same_rows(latest_rows(versions, ["id"]), [rows[1], rows[3], rows[6]])
-    counted = latest_rows(versions, ["id"], ["name"], count_as="rows")
-    assert_same_rows(counted, [(1, "newer", 2), (2, "first", 2), (3, "", 3)])
+    assert_same_rows(latest_rows(versions, ["id"], ["name"]), [(1, "newer"), (2, "first"), (3, "")])
+    assert_same_rows(latest_rows_counted(versions, ["id"]), [(*rows[1], 2), (*rows[3], 2), (*rows[6], 3)])
 
 
 def test_null_keys_match_nothing_and_repeated_keys_multiply_nothing(spark):
@@ -57,6 +57,12 @@ def test_null_keys_match_nothing_and_repeated_keys_multiply_nothing(spark):
     assert_same_rows(found, [(1, "a", None), (1, "b", None), (2, "c", 20), (None, "d", None)])
 
 
+def test_a_row_that_several_lists_name_is_kept_once(spark):
+    facts = frame(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "a")], "id long, name string")
+    ids, names = frame(spark, [(1,), (None,)], "id long"), frame(spark, [("a",)], "name string")
+    assert_same_rows(restrict_to_any(facts, ids, names), [(1, "a"), (1, "b"), (None, "a")])
+
+
 def test_patch_and_drift_name_only_real_differences(spark):
     schema = "id long, name string, stamp int"
     old = frame(spark, [(1, None, 1), (2, "same", 1), (3, None, 1), (4, "gone", 1)], schema)

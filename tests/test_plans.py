@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,7 +126,7 @@ def test_only_a_full_refresh_may_change_columns_and_what_follows_is_rebuilt(odd)
     warehouse = odd.warehouse_with("dim_products")
     staged = MODELS["stg_products"]
     widened = replace(staged, function=lambda *inputs: staged.function(*inputs).withColumn("brand", F.lit("own")))
-    Bronze(warehouse, PRODUCTS).attach(odd.path("product_feed"))
+    Bronze(warehouse, PRODUCTS).merge_latest(odd.feed(PRODUCTS))
     with pytest.raises(SchemaChangeError, match="brand"):
         refresh_model(warehouse, widened, NEXT_RUN)
     assert "brand" in refresh_model(warehouse, widened, NEXT_RUN, full_refresh=True).schema.names
@@ -133,6 +134,28 @@ def test_only_a_full_refresh_may_change_columns_and_what_follows_is_rebuilt(odd)
     assert_matches_sql(dimension, f"{WITH_UPDATED_MODELS} SELECT * FROM dim_products", odd.folder)
 
 
+def test_a_row_by_row_update_reads_neither_its_input_nor_its_own_table(odd, warehouse):
+    bronze, staged = Bronze(warehouse, CUSTOMERS).import_history(odd.bronze(CUSTOMERS)), MODELS["stg_customers"]
+    table = refresh_model(warehouse, staged, LAST_RUN)
+    earlier_files = {file: file.read_bytes() for file in Path(warehouse.root).rglob("*.parquet")}
+    bronze.merge_latest(odd.feed(CUSTOMERS))
+    # Corrupted on purpose, so that any read of them fails.
+    for file in earlier_files:
+        file.write_bytes(b"not Parquet")
+    refresh_model(warehouse, staged, NEXT_RUN)
+    for file, content in earlier_files.items():
+        file.write_bytes(content)
+    rebuilt = f"{WITH_UPDATED_MODELS} SELECT * EXCLUDE (built_at) FROM stg_customers"
+    assert_matches_sql(table.read().drop("built_at"), rebuilt, odd.folder)
+
+
+def test_files_attached_after_a_build_reach_the_models(odd):
+    warehouse = odd.warehouse_with("stg_products")
+    Bronze(warehouse, PRODUCTS).attach(odd.path("product_feed"))
+    staged = refresh_model(warehouse, MODELS["stg_products"], NEXT_RUN).read()
+    assert_matches_sql(staged, f"{WITH_UPDATED_MODELS} SELECT * FROM stg_products", odd.folder)
+
+
 def test_the_mark_moves_only_with_a_finished_merge_and_a_full_refresh_ignores_it(odd, warehouse):
     table = MODELS["stg_customers"].table(warehouse)
     mark = stage_customers_from_mark(table, odd.bronze(CUSTOMERS), LAST_RUN).progress["mark"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.dataset import Dataset
 from tillhouse.entities import ORDERS
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.latest import latest_rows
+from tillhouse.operators.latest import latest_rows, latest_rows_counted
 from tillhouse.operators.ordered import greatest_before, running_totals, with_next
 from tillhouse.storage.table import Table
 
@@ -82,6 +82,9 @@ def test_ordered_operators_spread_the_hot_key(skewed, operator):
 def test_latest_rows_are_reduced_before_the_shuffle(skewed, capsys):
     plan = executed_plan(latest_rows(skewed, ["key"]), capsys)
     assert plan.count("Exchange") == 1
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.* 1, Partial", plan)
+    plan = executed_plan(latest_rows_counted(skewed, ["key"]), capsys)
+    assert plan.count("Exchange") == 1
     assert plan.index("partial_max") > plan.index("Exchange")
 
 

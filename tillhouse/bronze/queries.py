@@ -6,7 +6,7 @@ from tillhouse.bronze.archive import archive_old_rows, tier_report
 from tillhouse.bronze.tables import Bronze
 from tillhouse.dataset import AS_OF, NEXT_RUN, Dataset
 from tillhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, Entity
-from tillhouse.operators.latest import latest_rows
+from tillhouse.operators.latest import latest_rows, latest_rows_counted
 from tillhouse.session import in_parallel
 from tillhouse.storage.warehouse import Warehouse
 
@@ -41,7 +41,7 @@ def bronze_products_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw order's latest row, with the number of rows that it was chosen from."""
-    return latest_rows(Dataset(spark, data_dir).bronze(ORDERS), ORDERS.keys, count_as="source_rows")
+    return latest_rows_counted(Dataset(spark, data_dir).bronze(ORDERS), ORDERS.keys)
 
 
 def bronze_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import Entity
 from tillhouse.functions.dates import time_literal
 from tillhouse.operators.changes import PREVIOUS
-from tillhouse.operators.joins import exclude
+from tillhouse.operators.joins import exclude, restrict
 from tillhouse.operators.latest import has_key, latest_rows, precedence
 from tillhouse.storage.schema_guard import require_columns
 from tillhouse.storage.warehouse import Warehouse
@@ -69,26 +69,14 @@ class Bronze:
         return rows.unionByName(self.archive.read(archived, within)) if archived else rows
 
     def current(self, within: DataFrame | None = None, version: int | None = None) -> DataFrame:
-        """The latest row of every key, or of the keys in ``within``."""
+        """The latest row of every key, or those of them that match ``within``."""
         rows = self.versions(within, version)
-        return rows if self.table.keys and not self.archive.exists() else latest_rows(rows, self.keys)
-
-    def touched_between(self, after: int, through: int) -> DataFrame:
-        """The keys that got a row between two versions of the table, once each."""
-        if self.table.keys:
-            return self.table.revisions_between(after, through).select(*self.keys)
-        return self._keys_of(self.table.changes_between(after, through))
-
-    def revisions_between(self, after: int, through: int) -> DataFrame:
-        """Each of those keys with its latest row before (``old``) and after (``new``).
-
-        A merge records both. For attached files they have to be picked from all versions of the key.
-        """
-        if self.table.keys:
-            return self.table.revisions_between(after, through)
-        touched = self.touched_between(after, through)
-        old = self.current(touched, after).selectExpr(*self.keys, "struct(*) AS old")
-        return self.current(touched, through).selectExpr(*self.keys, "struct(*) AS new").join(old, self.keys, "left")
+        if self.table.keys and not self.archive.exists():
+            return rows
+        if within is None or set(within.columns) <= set(self.keys):
+            return latest_rows(rows, self.keys)
+        # A row that matches on an attribute may be outdated by one that does not.
+        return restrict(self.current(self._keys_of(rows), version), within).select(*rows.columns)
 
     def insert(self, rows: DataFrame, run_time: datetime) -> "Bronze":
         """Insert the keys that the table lacks. Bookkeeping columns that ``rows`` leaves out take their defaults."""
@@ -135,10 +123,7 @@ class Bronze:
         return latest_rows(changes.select(*schema.names), self.keys).join(matches, self.keys, "left")
 
     def _store(self, winners: DataFrame, progress: dict) -> "Bronze":
-        columns = self.entity.bronze_schema.names
         tagged = winners.withColumn("_operation", F.expr(f"IF({PREVIOUS} IS NULL, 'INSERT', 'UPDATE')"))
-        if self.table.keys:
-            self.table.merge(tagged.select(*columns, PREVIOUS), **progress)
-        else:
-            self.table.append(tagged.select(*columns), **progress)
+        write = self.table.merge if self.table.keys else self.table.append
+        write(tagged.select(*self.entity.bronze_schema.names, PREVIOUS), **progress)
         return self

@@ -14,16 +14,15 @@ from tillhouse.operators.joins import lookup
 def order_totals(orders: DataFrame) -> DataFrame:
     """How often, how much and how recently each buyer ordered. ``orders`` has one row per order."""
     return orders.groupBy("customer_id").agg(
-        F.expr("count(*) AS total_orders"),
-        # A set of days is bounded by the calendar, and saves the extra shuffle of a distinct count.
-        F.expr("CAST(size(collect_set(order_date)) AS bigint) AS distinct_order_days"),
-        F.expr("sum(order_amount) AS total_spent"),
+        F.count("*").alias("total_orders"),
+        F.count_distinct("order_date").alias("distinct_order_days"),
+        F.sum("order_amount").alias("total_spent"),
         ratio("sum(order_amount)", "count(order_amount)").alias("avg_order_value"),
-        F.expr("max(order_amount) AS max_order_value"),
-        F.expr("min(order_amount) AS min_order_value"),
-        F.expr("sum(item_count) AS total_items_ordered"),
+        F.max("order_amount").alias("max_order_value"),
+        F.min("order_amount").alias("min_order_value"),
+        F.sum("item_count").alias("total_items_ordered"),
         ratio("sum(item_count)", "count(item_count)").alias("avg_items_per_order"),
-        F.expr("max(order_date) AS last_order_date"),
+        F.max("order_date").alias("last_order_date"),
     )
 
 

@@ -29,6 +29,15 @@ def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys, keys.columns, "semi")
 
 
+def restrict_to_any(rows: DataFrame, *key_lists: DataFrame) -> DataFrame:
+    """The rows that match a key in any of the lists, from one pass over the rows. Each list's keys are distinct."""
+    marks = [f"_listed_{index}" for index in range(len(key_lists))]
+    marked = rows
+    for mark, keys in zip(marks, key_lists):
+        marked = lookup(marked, keys.withColumn(mark, F.lit(True)), keys.columns)
+    return marked.where(" OR ".join(marks)).select(*rows.columns)
+
+
 def exclude(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match none of ``keys``, which includes rows whose own key is null."""
     return lookup(rows, keys, keys.columns, "anti")

@@ -1,8 +1,13 @@
-"""Choosing the version of a record that is in force."""
+"""Choosing the version of a record that is in force.
+
+A key's latest row has the greatest ``_updated_at``. Among those the first to arrive wins, since a redelivery
+replaces nothing. Remaining ties go to the greatest attributes in table order, nulls lowest, so that the choice never
+depends on the order of the input.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 STAMPS = ("_loaded_at", "_updated_at")
@@ -14,34 +19,37 @@ def has_key(keys: Sequence[str]) -> Column:
 
 
 def precedence(attributes: Sequence[str], of: str | None = None) -> Column:
-    """A struct that is greatest for the latest of a key's rows, and holds that row.
-
-    The latest row has the greatest ``_updated_at``. Among those the first to arrive wins, since a redelivery
-    replaces nothing. Remaining ties go to the greatest attributes, nulls lowest, so that the choice never
-    depends on the order of the input. ``of`` names a struct column to rank in place of the row itself.
-    """
+    """A struct that holds a row and is greater for the later of two. ``of`` names a struct column to use instead."""
     loaded_at, updated_at, *values = (f"{of}.{name}" if of else name for name in (*STAMPS, *attributes))
     fields = [updated_at, f"{updated_at} - {loaded_at} AS _promptness", loaded_at, *values]
     return F.expr(f"struct({', '.join(fields)})")
 
 
-def latest_rows(
-    versions: DataFrame, keys: Sequence[str], needed: Sequence[str] | None = None, count_as: str | None = None
-) -> DataFrame:
-    """One row per non-null key: its latest, as ``precedence`` defines it.
+def latest_rows(versions: DataFrame, keys: Sequence[str], needed: Sequence[str] | None = None) -> DataFrame:
+    """One row per non-null key: its latest.
 
-    This is an aggregate, so each task reduces its own rows first and a hot key reaches the shuffle once per task.
-    With ``needed``, only the keys and those columns are returned, and attributes after the last needed one are
-    not read at all: they break only ties that the result cannot show. ``count_as`` adds each key's row count.
+    Spark keeps each task's first row per key before the shuffle (a partial ``WindowGroupLimit``), so a hot key
+    arrives once per task. With ``needed``, only the keys and those columns are returned, and attributes after the
+    last needed one are not read at all: they break only ties that the result cannot show.
     """
     wanted = versions.columns if needed is None else [*keys, *needed]
-    attributes = [name for name in versions.columns if name not in (*keys, *STAMPS)]
+    attributes = _attributes(versions, keys)
     while attributes and attributes[-1] not in wanted:
         attributes.pop()
-    columns = [name if name in keys else f"_latest.{name}" for name in wanted]
+    latest_first = Window.partitionBy(*keys).orderBy(F.desc("_updated_at"), "_loaded_at", *map(F.desc, attributes))
+    ranked = versions.where(has_key(keys)).withColumn("_rank", F.row_number().over(latest_first))
+    return ranked.where("_rank = 1").selectExpr(*wanted)
+
+
+def latest_rows_counted(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each non-null key's latest row, with the number of ``source_rows`` that it was chosen from, in one aggregate."""
     return (
         versions.where(has_key(keys))
         .groupBy(*keys)
-        .agg(F.max(precedence(attributes)).alias("_latest"), F.count("*").alias("_rows"))
-        .selectExpr(*columns, *([f"_rows AS {count_as}"] if count_as else []))
+        .agg(F.max(precedence(_attributes(versions, keys))).alias("_latest"), F.count("*").alias("source_rows"))
+        .selectExpr(*(name if name in keys else f"_latest.{name}" for name in versions.columns), "source_rows")
     )
+
+
+def _attributes(versions: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [name for name in versions.columns if name not in (*keys, *STAMPS)]

@@ -1,7 +1,8 @@
 """How each model follows changes in its inputs, so that the result equals a full rebuild.
 
 Every update first finds the keys that the changes can affect and then computes those keys from their complete
-history. Computing over the changed rows alone would restart sequences and truncate totals.
+history. Computing over the changed rows alone would restart sequences and truncate totals. Updates follow changes
+in the data only: after a change to a model or a business rule, run a full refresh.
 """
 
 from pyspark.sql import DataFrame
@@ -11,22 +12,21 @@ from tillhouse.functions.dates import BEFORE_ALL_DAYS, day_number
 from tillhouse.models import marts
 from tillhouse.models.intermediate import with_current_recency
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import exclude, lookup, restrict
-from tillhouse.plans.refresh import BronzeInput, Input, Target
+from tillhouse.operators.joins import exclude, lookup, restrict, restrict_to_any
+from tillhouse.plans.refresh import Input, Target
 from tillhouse.storage.schema_guard import require_columns
 from tillhouse.storage.scratch import materialize
 
 
 def update_row_by_row(target: Target, source: Input) -> None:
-    """For models in which each row comes from the one input row with the same key."""
-    target.revise(source.touched(), target.compute(source.new_rows()))
+    """For models in which each row comes from the one input row with the same key. Only the batch is read."""
+    target.follow(source.changed())
 
 
-def update_staged_orders(target: Target, orders: BronzeInput, customers: Input) -> None:
+def update_staged_orders(target: Target, orders: Input, customers: Input) -> None:
     """Changed orders, and the orders of customers who became valid or stopped being so."""
-    of_those_customers = orders.versions(customers.altered().select("customer_id"))
-    scope = affected_keys(["order_id"], orders.touched(), of_those_customers)
-    target.revise(scope, target.compute(orders.now(scope), customers.now()))
+    of_those_customers = orders.now(customers.altered().select("customer_id"))
+    target.follow(orders.changed(along_with=of_those_customers), customers.whole())
 
 
 def update_customer_summary(target: Target, customers: Input, orders: Input) -> None:
@@ -57,14 +57,11 @@ def update_order_fact(target: Target, orders: Input, customers: Input, lines: In
 
 def update_line_fact(target: Target, lines: Input, orders: Input, products: Input) -> None:
     """Changed lines, and the lines of orders and products that came, went or changed in a copied column."""
-    scope = affected_keys(
-        lines.keys,
-        lines.touched(),
-        lines.now(orders.altered(*marts.LINE_FACT_ORDER_COLUMNS).select("order_id")),
-        lines.now(products.altered(*marts.LINE_FACT_PRODUCT_COLUMNS).select("product_id")),
-    )
-    headers = orders.now(scope.select("order_id").distinct())
-    target.revise(scope, target.compute(lines.now(scope), headers, products.now()))
+    altered_orders = orders.altered(*marts.LINE_FACT_ORDER_COLUMNS).select("order_id")
+    altered_products = products.altered(*marts.LINE_FACT_PRODUCT_COLUMNS).select("product_id")
+    affected = lines.changed(along_with=restrict_to_any(lines.now(), altered_orders, altered_products))
+    their_orders = orders.now(union_all(affected).select("order_id").distinct())
+    target.follow(affected, orders.changed(along_with=their_orders), products.whole())
 
 
 def affected_keys(keys: list[str], *causes: DataFrame) -> DataFrame:

@@ -94,6 +94,16 @@ def stg_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return _updated_by_feeds(spark, data_dir, "stg_orders")
 
 
+def stg_order_items_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver order lines after an update that reads only the changed lines and merges them on both key columns."""
+    return _updated_by_feeds(spark, data_dir, "stg_order_items")
+
+
+def stg_products_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver catalog after an update that reads only the changed products."""
+    return _updated_by_feeds(spark, data_dir, "stg_products")
+
+
 def customer_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer summary after totalling only the touched customers again."""
     return _updated_by_feeds(spark, data_dir, "int_customer_orders_summary")
@@ -116,12 +126,11 @@ def _with_imported_bronze(dataset: Dataset) -> Warehouse:
 
 
 def _updated_by_feeds(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Store a model and its inputs, add the feeds to bronze, update incrementally, and read the model back."""
+    """Store a model and its inputs, merge the feeds into bronze, update incrementally, and read it back."""
     dataset = Dataset(spark, data_dir)
     warehouse = dataset.warehouse_with(name)
     needed = with_upstream(name)
-    for entity in ENTITIES:
-        if entity.bronze in needed:
-            Bronze(warehouse, entity).attach(dataset.path(entity.feed))
+    changed = [entity for entity in ENTITIES if entity.bronze in needed]
+    in_parallel(spark, lambda entity: Bronze(warehouse, entity).merge_latest(dataset.feed(entity)), changed)
     build_models(warehouse, NEXT_RUN, names=needed)
     return MODELS[name].table(warehouse).read()

@@ -4,22 +4,31 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tillhouse.bronze.tables import Bronze
 from tillhouse.operators.changes import differs_in, patch_between
 from tillhouse.storage.schema_guard import require_columns
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table
 
 # Columns that say when a row was computed. A row that differs in nothing else is not written again.
 RUN_STAMPS = ("built_at", "run_started_at")
 
 
+class States(NamedTuple):
+    """The same part of an input as the model last saw it, and as it is now."""
+
+    before: DataFrame
+    now: DataFrame
+
+
 class Input:
     """A table that a model reads, held at its present version, and the version that the model last saw.
 
-    What changed in between comes from the table's patches alone. Only ``now`` reads the table itself.
+    What changed in between comes from the merged batches alone. Only ``now`` and ``whole`` read the table itself.
     """
 
     def __init__(self, table: Table, seen: int):
@@ -30,12 +39,12 @@ class Input:
 
     def now(self, within: DataFrame | None = None) -> DataFrame:
         """One row per key, or only the rows that match ``within``."""
-        return self.table.read(self.version, within)
+        return self._rows_at(self.version, within)
 
     @cached_property
     def revisions(self) -> DataFrame:
         """Each key that was written or deleted in between, with its ``old`` and ``new`` row."""
-        return self.table.revisions_between(self.seen, self.version)
+        return self.table.revisions_between(self.seen, self.version, self.keys)
 
     def touched(self) -> DataFrame:
         """Just those keys."""
@@ -53,28 +62,31 @@ class Input:
         """The rows that the touched keys had when the model last saw them."""
         return self.revisions.where("old IS NOT NULL").select("old.*")
 
+    def whole(self) -> States:
+        """Both states of the whole table."""
+        return States(self._rows_at(self.seen), self.now())
+
+    def changed(self, along_with: DataFrame | None = None) -> States:
+        """Both states of the touched keys. The present rows ``along_with`` are added to both, unless touched."""
+        if along_with is None:
+            return States(self.old_rows(), self.new_rows())
+        untouched = materialize(along_with.join(self.touched(), self.keys, "anti"))
+        return States(self.old_rows().unionByName(untouched), self.new_rows().unionByName(untouched))
+
+    def _rows_at(self, version: int, within: DataFrame | None = None) -> DataFrame:
+        return self.table.read(version, within)
+
 
 class BronzeInput(Input):
-    """A bronze table, seen as each key's latest row over both tiers. ``within`` must name key columns."""
+    """A bronze table, seen as each key's latest row over both tiers."""
 
     def __init__(self, bronze: Bronze, seen: int):
         super().__init__(bronze.table, seen)
         self.bronze = bronze
         self.keys = bronze.keys
 
-    def now(self, within: DataFrame | None = None) -> DataFrame:
-        return self.bronze.current(within, self.version)
-
-    def versions(self, within: DataFrame) -> DataFrame:
-        """The stored rows that match on any columns, outdated ones included."""
-        return self.bronze.versions(within, self.version)
-
-    @cached_property
-    def revisions(self) -> DataFrame:
-        return self.bronze.revisions_between(self.seen, self.version)
-
-    def touched(self) -> DataFrame:
-        return self.bronze.touched_between(self.seen, self.version)
+    def _rows_at(self, version: int, within: DataFrame | None = None) -> DataFrame:
+        return self.bronze.current(within, version)
 
 
 @dataclass(frozen=True)
@@ -90,13 +102,20 @@ class Target:
         """Whether the model was last computed for another date."""
         return self.table.progress["as_of"] != self.progress["as_of"]
 
+    def follow(self, *inputs: States) -> None:
+        """Compute the model on both states of its inputs and merge the difference. The stored rows are not read."""
+        before, now = (self.compute(*state) for state in zip(*inputs))
+        self._merge_difference(before, now)
+
     def revise(self, scope: DataFrame, fresh: DataFrame) -> None:
-        """Make the stored rows that match ``scope`` equal to ``fresh``, writing only what differs."""
-        require_columns(self.table.path, self.table.schema, fresh.schema)
-        stored = self.table.read(within=scope)
-        self.table.merge(patch_between(stored, fresh, self.table.keys, ignore=RUN_STAMPS), **self.progress)
+        """Make the stored rows that match ``scope`` equal to ``fresh``: for rows that cost less to read than to redo."""
+        self._merge_difference(self.table.read(within=scope), fresh)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows, keeping the columns."""
         require_columns(self.table.path, self.table.schema, rows.schema)
         self.table.replace(rows, **self.progress)
+
+    def _merge_difference(self, stale: DataFrame, fresh: DataFrame) -> None:
+        require_columns(self.table.path, self.table.schema, fresh.schema)
+        self.table.merge(patch_between(stale, fresh, self.table.keys, ignore=RUN_STAMPS), **self.progress)

@@ -106,6 +106,10 @@ SELECT *, TIMESTAMP '2026-02-01 02:00:00' FROM (FROM later EXCEPT FROM earlier)
 
 STG_ORDERS_INCREMENTAL = _restamped("stg_orders")
 
+STG_ORDER_ITEMS_INCREMENTAL = _restamped("stg_order_items")
+
+STG_PRODUCTS_INCREMENTAL = _restamped("stg_products")
+
 FCT_ORDER_ITEMS_INCREMENTAL = _restamped("fct_order_items")
 
 FCT_ORDERS_INCREMENTAL = f"""

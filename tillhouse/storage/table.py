@@ -100,7 +100,7 @@ class Table:
         return live(part, bucketed=True).unionByName(live(self._scan(commit, commit.patches, stored)))
 
     def replaced_since(self, version: int) -> bool:
-        """Whether the whole content was replaced after ``version``, so that any row may have changed."""
+        """Whether content was replaced or attached after ``version``, so that any row may have changed."""
         return self._commits.newest().replaced_at > version
 
     def changes_between(self, after: int, through: int) -> DataFrame:
@@ -108,21 +108,23 @@ class Table:
         schema = self.schema
         return self._scan(self._existing(), self._change_folders(after, through), schema).select(*schema.names)
 
-    def revisions_between(self, after: int, through: int) -> DataFrame:
-        """One row per key that was merged in between, with its ``old`` and ``new`` row; null where there was none.
+    def revisions_between(self, after: int, through: int, keys: Sequence[str] = ()) -> DataFrame:
+        """One row per key that was written in between, with its ``old`` and ``new`` row; null where there was none.
 
-        Only the patches are read: ``old`` is what the first of those merges brought along as ``_previous``.
+        Only those batches are read: ``old`` is what the first of them brought along as ``_previous``. A table
+        without keys of its own needs ``keys``.
         """
         head, schema, folders = self._existing(), self.schema, self._change_folders(after, through)
+        keys = keys or head.keys
         steps = self._scan(head, folders, StructType([*schema, *PATCH_COLUMNS]).add(PREVIOUS, schema)).selectExpr(
-            *head.keys,
+            *keys,
             f"{PREVIOUS} AS old",
             f"IF({DELETED}, NULL, struct({', '.join(schema.names)})) AS new",
             "coalesce(_version, 0) AS step",
         )
         if len(folders) <= 1:
             return steps.drop("step")
-        return steps.groupBy(*head.keys).agg(F.min_by("old", "step").alias("old"), F.max_by("new", "step").alias("new"))
+        return steps.groupBy(*keys).agg(F.min_by("old", "step").alias("old"), F.max_by("new", "step").alias("new"))
 
     def create(self, schema: StructType) -> "Table":
         """Create the table empty, unless it exists."""
@@ -150,9 +152,9 @@ class Table:
         return self._start_over(replace(head, buckets=buckets), self.read(), {})
 
     def append(self, rows: DataFrame, **progress) -> "Table":
-        """Add rows to a table without keys."""
-        head = self._accepting(rows.schema, keyed=False)
-        folder = self._write(head, rows)
+        """Add rows to a table without keys. As in ``merge``, a row may bring the ``_previous`` one that it outdates."""
+        head = self._accepting(rows.drop(PREVIOUS).schema, keyed=False)
+        folder = self._write(head, rows.withColumn("_version", _next_version(head)))
         return self._commit(head, progress, parts=[*head.parts, folder], changes=folder)
 
     def attach(self, location: str) -> "Table":
@@ -161,7 +163,7 @@ class Table:
         location = Files(self.spark, location).qualified(location)
         if location in head.parts:
             return self
-        return self._commit(head, {}, parts=[*head.parts, location], changes=location)
+        return self._commit(head, {}, parts=[*head.parts, location], replaced_at=head.version + 1)
 
     def merge(self, changes: DataFrame, **progress) -> "Table":
         """Insert or replace one row per key.
@@ -197,7 +199,7 @@ class Table:
             return self._commit(head, progress, parts=[folder], changes=folder, grouped=grouped)
         if len(head.patches) >= MAX_PATCHES:
             head = self._with_fewer_patches(head)
-        version = F.lit(head.version + 1).cast("long")
+        version = _next_version(head)
         marks = {"_version": version, "_hides_before": F.when(F.col(DELETED), version) if grouped else version}
         folder = self._write(head, changes.withColumns(marks))
         return self._commit(head, progress, patches=[*head.patches, folder], changes=folder, grouped=grouped)
@@ -267,5 +269,9 @@ class Table:
         return union_all(reader.parquet(path) for path in paths) if commit.partition_by else reader.parquet(*paths)
 
 
+def _next_version(commit: Commit) -> Column:
+    return F.lit(commit.version + 1).cast("long")
+
+
 def _partition_columns(commit: Commit) -> dict[str, Column]:
     return {name: F.expr(expression) for name, expression in commit.partition_by.items()}

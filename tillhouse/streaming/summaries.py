@@ -19,7 +19,6 @@ from tillhouse.functions.money import money_total, total_value
 from tillhouse.functions.statuses import is_live_order
 from tillhouse.models.intermediate import order_totals, recency
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import restrict
 from tillhouse.plans.build import refresh_model
 from tillhouse.plans.catalog import Model
 from tillhouse.plans.incremental import affected_keys
@@ -67,7 +66,7 @@ def update_customer_spend(target: Target, orders: Input) -> None:
         stored = target.table.read().withColumnRenamed("customer_status", "earlier")
         causes.append(_with_status(stored, target.run_time).where("customer_status != earlier"))
     scope = affected_keys(["customer_id"], *causes)
-    target.revise(scope, target.compute(restrict(orders.now(), scope)))
+    target.revise(scope, target.compute(orders.now(scope)))
 
 
 def _with_status(totals: DataFrame, run_time: datetime) -> DataFrame:
