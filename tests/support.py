@@ -52,14 +52,16 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_at_commit(table_name: str):
-    """Expect the enclosed job to stop after it has written a table's files, just before it commits them."""
+def stopping_at_commit(table_name: str, committed: bool = False):
+    """Expect the enclosed job to stop after it has written a table's files, just before or after it commits them."""
     publish = Files.publish_json
 
     def publish_unless_stopped(files, path, document):
-        if f"/{table_name}/commits/" in path:
+        stops = f"/{table_name}/commits/" in path
+        if committed or not stops:
+            publish(files, path, document)
+        if stops:
             raise Stopped(f"stopped at {table_name}")
-        publish(files, path, document)
 
     with patch.object(Files, "publish_json", publish_unless_stopped), pytest.raises(Exception, match="stopped at"):
         yield

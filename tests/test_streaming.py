@@ -17,15 +17,15 @@ JANUARY = [datetime(2026, 1, 1) + timedelta(days=days) for days in range(31)]
 
 
 class Inbox:
-    """A folder to which a test delivers order changes, and the stream that reads it."""
+    """A folder to which a test delivers changes, and the stream that reads it."""
 
-    def __init__(self, spark, folder):
+    def __init__(self, spark, folder, entity=ORDERS):
         folder.mkdir()
-        self.spark, self.folder = spark, str(folder)
-        self.stream = read_feed(spark, ORDERS, self.folder)
+        self.spark, self.folder, self.schema = spark, str(folder), entity.feed_schema
+        self.stream = read_feed(spark, entity, self.folder)
 
     def deliver(self, *rows) -> None:
-        frame(self.spark, list(rows), ORDERS.feed_schema).coalesce(1).write.parquet(self.folder, mode="append")
+        frame(self.spark, list(rows), self.schema).coalesce(1).write.parquet(self.folder, mode="append")
 
 
 @pytest.fixture
@@ -63,7 +63,7 @@ def test_streamed_customers_equal_one_batch_merge(spark, request, data):
 def test_many_small_batches_give_the_same_rows_while_state_expires(odd, warehouse, job, entities, table, expected):
     runs = replay({each: odd.feed(each) for each in entities}, partial(job, warehouse), deliveries=9, stateful=True)
     stored = getattr(orders.OrderTables(warehouse), table).read()
-    assert_matches_sql(stored.drop("_loaded_at", "postdated"), expected, odd.folder)
+    assert_matches_sql(stored.drop("_loaded_at"), expected, odd.folder)
     assert min(forgotten_rows(runs)) > 0
 
 
@@ -76,16 +76,42 @@ def test_a_stop_between_two_sinks_loses_and_doubles_nothing(warehouse, inbox):
     inbox.deliver(order(1, JANUARY[5], JANUARY[6]))
     drain(orders.deduplicate_changes(warehouse, inbox.stream))
     tables = orders.OrderTables(warehouse)
-    assert_same_rows(tables.changes.read().drop("postdated"), [timely])
+    assert_same_rows(tables.changes.read(), [timely])
     assert_same_rows(tables.diverted.read(), [late, keyless])
 
 
-def test_a_change_stamped_far_ahead_is_recognised_after_the_state_forgot_it(warehouse, inbox):
+def test_a_batch_that_was_stored_just_before_a_stop_is_still_remembered(warehouse, inbox):
+    inbox.deliver(order(1, JANUARY[5]), order(2, JANUARY[9], JANUARY[5]))
     job = orders.deduplicate_changes(warehouse, inbox.stream)
-    for row in (order(1, JANUARY[30], JANUARY[0]), order(2, JANUARY[10]), order(1, JANUARY[30], JANUARY[20])):
+    with stopping_at_commit("postdated_order_changes", committed=True):
+        drain(job)
+    inbox.deliver(order(1, JANUARY[5], JANUARY[6]), order(3, JANUARY[6]))
+    drain(job)
+    assert_same_rows(orders.OrderTables(warehouse).changes.read().select("order_id"), [(1,), (2,), (3,)])
+
+
+def test_an_order_stored_just_before_a_stop_still_meets_its_later_line(spark, warehouse, inbox, tmp_path):
+    lines = Inbox(spark, tmp_path / "lines", ORDER_ITEMS)
+    job = orders.pair_orders_with_lines(warehouse, inbox.stream, lines.stream)
+    inbox.deliver(order(1, JANUARY[5]))
+    lines.deliver((1, 1, 7, 1, None, None, JANUARY[5], JANUARY[5]))
+    with stopping_at_commit("placed_order_lines", committed=True):
+        drain(job)
+    lines.deliver((1, 2, 7, 1, None, None, JANUARY[6], JANUARY[6]))
+    drain(job)
+    assert_same_rows(orders.OrderTables(warehouse).placed_lines.read().select("item_sequence"), [(1,), (2,)])
+
+
+def test_a_change_stamped_far_ahead_is_recognised_until_a_repeat_would_be_late(warehouse, inbox):
+    job, tables = orders.deduplicate_changes(warehouse, inbox.stream), orders.OrderTables(warehouse)
+    for row in (order(1, JANUARY[25], JANUARY[0]), order(2, JANUARY[10]), order(1, JANUARY[25], JANUARY[20])):
         inbox.deliver(row)
         drain(job)
-    assert_same_rows(orders.OrderTables(warehouse).changes.read().select("order_id"), [(1,), (2,)])
+    assert_same_rows(tables.changes.read().select("order_id"), [(1,), (2,)])
+    assert tables.postdated.read().count() == 1
+    inbox.deliver(order(3, JANUARY[30]))
+    drain(job)
+    assert tables.postdated.read().isEmpty()
 
 
 def test_summaries_take_back_old_versions_once_and_age(warehouse, inbox):

@@ -18,9 +18,8 @@ from tillhouse.functions.text import labels_that_apply
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.catalog import MODELS
 from tillhouse.rules import LATE_AFTER, ORDER_AMOUNT_RANGE, ORDER_STATUSES
-from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.runtime import append_once, for_each_batch, route_once
+from tillhouse.streaming.runtime import append_each, append_once, computed_once, for_each_batch
 
 # How far a batch may reach back before the newest arrival of the batches before it.
 DELIVERY_SLACK = timedelta(hours=1)
@@ -39,6 +38,7 @@ class OrderTables:
 
     def __init__(self, warehouse: Warehouse):
         self.changes = warehouse.table("silver", "order_changes")
+        self.postdated = warehouse.table("silver", "postdated_order_changes")
         self.diverted = warehouse.table("quarantine", "diverted_order_changes")
         self.accepted = warehouse.table("silver", "accepted_order_changes")
         self.quarantined = warehouse.table("quarantine", "invalid_order_changes")
@@ -50,30 +50,43 @@ def deduplicate_changes(warehouse: Warehouse, deliveries: DataFrame) -> DataStre
     """Append each change once, and divert rows without a key or more than a day late for a backfill.
 
     A change is remembered for as long as a redelivery could still be on time. The rare change that is stamped
-    far ahead of its arrival would outlive that memory, so it is marked ``postdated`` and looked up in the table.
+    far ahead of its arrival would outlive the streaming state, so it is remembered in a small table of its own.
     """
     tables = OrderTables(warehouse)
+    tables.changes.create(ORDERS.feed_schema)
+    tables.diverted.create(ORDERS.feed_schema)
+    tables.postdated.create(ORDERS.feed_schema.add("batch_id", "long"))
     unusable = F.isnull("order_id") | arrived_late()
     first_deliveries = (
         _watermarked(deliveries.where(~unusable), "arrival", LATE_AFTER + CLOCK_LEAD + DELIVERY_SLACK)
         .dropDuplicatesWithinWatermark(CHANGE_COLUMNS)
         .drop("arrival")
     )
-    tables.changes.create(ORDERS.feed_schema.add("postdated", "boolean"))
-    tables.diverted.create(ORDERS.feed_schema)
-    routes = {
-        tables.changes: lambda batch: _without_known_postdated(batch.where(~unusable), tables.changes),
-        tables.diverted: lambda batch: batch.where(unusable),
-    }
-    stream = first_deliveries.unionByName(deliveries.where(unusable))
-    return for_each_batch(stream, warehouse, "order_changes", partial(route_once, routes))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        known = tables.postdated.read(where=f"batch_id < {batch_id}")
+        with computed_once(batch):
+            fresh = _not_among(batch.where(~unusable), known)
+            append_each({tables.changes: fresh, tables.diverted: batch.where(unusable)}, batch_id)
+            tables.postdated.replace(_still_timely(known, batch).unionByName(_postdated(fresh, batch_id)))
+
+    return for_each_batch(first_deliveries.unionByName(deliveries.where(unusable)), warehouse, "order_changes", handle)
 
 
-def _without_known_postdated(changes: DataFrame, stored: Table) -> DataFrame:
+def _not_among(changes: DataFrame, known: DataFrame) -> DataFrame:
     change = F.struct(*CHANGE_COLUMNS)
-    known = stored.read(where="postdated").select(change.alias("known"))
-    marked = changes.withColumn("postdated", F.col("_updated_at") - F.col("_loaded_at") > F.lit(CLOCK_LEAD))
-    return marked.join(known, change == F.col("known"), "anti")
+    return changes.join(known.select(change.alias("known")), change == F.col("known"), "anti")
+
+
+def _postdated(changes: DataFrame, batch_id: int) -> DataFrame:
+    far_ahead = F.col("_updated_at") - F.col("_loaded_at") > F.lit(CLOCK_LEAD)
+    return changes.where(far_ahead).withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+
+def _still_timely(known: DataFrame, batch: DataFrame) -> DataFrame:
+    """The known changes that a delivery after this batch could repeat without being late."""
+    horizon = batch.agg(F.max("_loaded_at") - F.lit(LATE_AFTER + DELIVERY_SLACK)).scalar()
+    return known.where(F.coalesce(F.col("_updated_at") >= horizon, F.lit(True)))
 
 
 def validated(changes: DataFrame, customers: DataFrame) -> DataFrame:
@@ -96,13 +109,11 @@ def validate_changes(warehouse: Warehouse, changes: DataFrame) -> DataStreamWrit
     """Check every change against the rules and the stored customer dimension, and file it as accepted or not."""
     tables, customers = OrderTables(warehouse), MODELS["dim_customers"].table(warehouse)
     schema = validated(changes, customers.read()).schema
-    routes = {
-        tables.accepted.create(schema): lambda batch: batch.where("route = 'accepted'"),
-        tables.quarantined.create(schema): lambda batch: batch.where("route = 'quarantined'"),
-    }
+    routes = {tables.accepted.create(schema): "accepted", tables.quarantined.create(schema): "quarantined"}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        route_once(routes, validated(batch, customers.read()), batch_id)
+        with computed_once(validated(batch, customers.read())) as judged:
+            append_each({table: judged.where(F.col("route") == route) for table, route in routes.items()}, batch_id)
 
     return for_each_batch(changes, warehouse, "order_validation", handle)
 

@@ -3,7 +3,8 @@
 A job is a function from streaming DataFrames to a ``DataStreamWriter``, so the caller chooses the trigger.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -33,13 +34,21 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
         raise RuntimeError(f"{table.path} holds batch {last} but the stream restarted at batch {batch_id}")
     if batch_id > last:
         table.append(rows, batch_id=batch_id)
+    else:
+        # A stateful stream fails unless the batch is computed, because that is what commits its state.
+        rows.write.format("noop").mode("overwrite").save()
 
 
-def route_once(routes: dict[Table, Callable[[DataFrame], DataFrame]], batch: DataFrame, batch_id: int) -> None:
-    """Compute a batch once, and append to each table the rows that its route picks."""
-    batch.persist()
+def append_each(rows: Mapping[Table, DataFrame], batch_id: int) -> None:
+    """Append each table's share of a batch, side by side."""
+    in_parallel(next(iter(rows)).spark, lambda table: append_once(table, rows[table], batch_id), rows)
+
+
+@contextmanager
+def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """Cache a batch while several tables are written from it. What a lost executor held is computed again."""
     try:
-        in_parallel(batch.sparkSession, lambda table: append_once(table, routes[table](batch), batch_id), routes)
+        yield batch.persist()
     finally:
         batch.unpersist()
 
