@@ -39,6 +39,12 @@ def test_a_stopped_merge_loses_nothing_and_a_repeated_one_writes_nothing(odd, wa
     assert_matches_sql(bronze.current(), sql.BRONZE_ORDERS_UPSERT, odd.folder)
 
 
+def test_importing_the_history_again_undoes_no_merge(odd, warehouse):
+    bronze = Bronze(warehouse, ORDERS).import_history(odd.bronze(ORDERS)).merge_latest(odd.feed(ORDERS))
+    bronze.import_history(odd.bronze(ORDERS))
+    assert_same_rows(bronze.current(), latest_rows(odd.bronze_and_feed(ORDERS), ORDERS.keys))
+
+
 def test_merging_the_latest_does_not_depend_on_the_batches(odd, warehouse):
     bronze = Bronze(warehouse, ORDERS).create(by_load_date=False)
     versions = odd.bronze_and_feed(ORDERS)

@@ -1,15 +1,21 @@
 """The command line, from an import to published reports."""
 
 import shutil
+from datetime import datetime
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 from tillhouse import cli
 from tillhouse.analytics import sql as report_sql
+from tillhouse.models import staging
+from tillhouse.models.sql import DIM_PRODUCTS
+from tillhouse.plans.audits import AUDITS
+from tillhouse.plans.catalog import MODELS
 from tillhouse.plans.control_totals import control_totals
 from tillhouse.plans.reports import REPORTS
 from tillhouse.plans.sql import DAILY_RUN
+from tillhouse.quality import sql as audit_sql
 from tillhouse.sources.line_archive import restore_folder
 from tillhouse.streaming.orders import OrderTables
 from tillhouse.streaming.sql import STREAM_FEED_MONITOR
@@ -22,11 +28,21 @@ STATED_REPORTS = {
     "top_products": report_sql.TOP_PRODUCTS_BY_REGION,
     "campaign_attribution": report_sql.CAMPAIGN_ATTRIBUTION,
 }
+STATED_AUDITS = {
+    "dropped_customers": audit_sql.CUSTOMER_QUARANTINE,
+    "dropped_orders": audit_sql.ORDER_QUARANTINE,
+    "order_lines": audit_sql.ORDER_LINE_RECONCILIATION,
+    "shared_emails": audit_sql.DUPLICATE_EMAIL_ACCOUNTS,
+    "amount_ranges": audit_sql.ORDER_RANGE_VIOLATIONS,
+    "order_volume": audit_sql.DAILY_ORDER_ANOMALIES,
+    "late_arrivals": audit_sql.LATE_ARRIVAL_AUDIT,
+    "merge_outcomes": audit_sql.MERGE_OUTCOME_AUDIT,
+}
 
 
 @pytest.fixture
 def run(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", spark.newSession)
     return lambda run_time, *words: cli.main(["--warehouse", warehouse.root, "--run-time", run_time, *words])
 
 
@@ -36,15 +52,46 @@ def test_a_nightly_run_on_dirty_data_builds_everything_and_exits_with_failure(ru
     assert run("2026-02-01T03:00+01:00", "nightly", "--source", odd.folder, "--campaigns", inbox) == 1
     assert run("2026-02-01T02:00", "compact") == 0
     assert_matches_sql(control_totals(warehouse), DAILY_RUN, odd.folder)
+    assert run("2026-02-01T02:00", "status") == 1
 
 
-def test_reports_are_published_from_the_stored_models_even_after_archiving(run, odd, warehouse):
+def test_reports_and_audits_are_published_from_the_stored_models_even_after_archiving(run, odd, warehouse):
     inbox = restore_folder(odd.campaign_lines())
     loads = [["import-history", "--source", odd.folder], ["stream", "campaigns", "--inbox", inbox]]
-    for command in [*loads, ["archive"], ["build"], ["report", *REPORTS]]:
+    for command in [*loads, ["archive"], ["build"], ["report", *REPORTS], ["audit", *AUDITS, "--source", odd.folder]]:
         assert run("2026-01-01T02:00", *command) == 0
     for name, sql in STATED_REPORTS.items():
         assert_matches_sql(warehouse.table("reports", name).read(), sql, odd.folder)
+    for name, sql in STATED_AUDITS.items():
+        assert_matches_sql(warehouse.table("audits", name).read(), sql, odd.folder)
+    assert_same_rows(warehouse.table("audits", "model_drift").read(), [(name, 0, 0, 0) for name in MODELS])
+
+
+def test_a_changed_rule_shows_as_drift_until_a_full_refresh(run, odd, warehouse, monkeypatch):
+    run("2026-01-01", "import-history", "--source", odd.folder)
+    run("2026-01-01", "build", "--model", "stg_customers")
+    abroad = MODELS["stg_customers"].table(warehouse).read().where("country != 'US'").count()
+    monkeypatch.setattr(staging, "COUNTRIES", ("US",))
+    for switches, extra in (([], abroad), (["--full-refresh"], 0)):
+        run("2026-01-02", "build", "--model", "stg_customers", *switches)
+        run("2026-01-02", "audit", "model_drift")
+        assert_same_rows(warehouse.table("audits", "model_drift").read(), [("stg_customers", 0, extra, 0)])
+    assert abroad > 0
+
+
+def test_sql_sees_the_stored_tables_and_can_save_its_result(run, odd, warehouse):
+    run("2026-01-01T02:00", "import-history", "--source", odd.folder)
+    run("2026-01-01T02:00", "build", "--model", "dim_products", "--upstream")
+    query = "SELECT * FROM DIM_PRODUCTS WHERE product_id IN (SELECT product_id FROM bronze_products)"
+    assert run("2026-01-01T02:00", "sql", query, "--save", "catalog") == 0
+    assert_matches_sql(warehouse.table("reports", "catalog").read(), DIM_PRODUCTS, odd.folder)
+
+
+def test_the_status_follows_only_the_last_attempt_at_each_job(run, warehouse):
+    assert run("2026-01-01", "status") == 0
+    for succeeded, status in ((False, 1), (True, 0)):
+        warehouse.record("nightly", datetime(2026, 1, 1), succeeded)
+        assert run("2026-01-01", "status") == status
 
 
 def test_a_stream_catches_up_with_its_inbox(run, odd, warehouse, tmp_path):

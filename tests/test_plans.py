@@ -1,5 +1,6 @@
 """Incremental builds equal full ones, write little, and survive a stop at any stage."""
 
+import shutil
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, frame, order, stopping_at_commit
+from tillhouse.bronze.archive import archive_old_rows
 from tillhouse.bronze.tables import Bronze
 from tillhouse.dataset import LAST_RUN, NEXT_RUN
 from tillhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS
@@ -18,14 +20,15 @@ from tillhouse.plans.backfill import backfill_orders
 from tillhouse.plans.build import build_models, refresh_model
 from tillhouse.plans.catalog import MODELS, with_upstream
 from tillhouse.plans.high_water import stage_customers_from_mark
+from tillhouse.plans.housekeeping import compact_warehouse
 from tillhouse.plans.nightly import NightlyJob
+from tillhouse.plans.refresh import RUN_STAMPS
 from tillhouse.plans.sql import WITH_UPDATED_MODELS
 from tillhouse.session import in_parallel
 from tillhouse.sources.landing import Capture, checkpoint_of, landing_table
 from tillhouse.storage.schema_guard import SchemaChangeError
 from tillhouse.storage.table import Table
 
-RUN_TIMES = ("built_at", "run_started_at", "metric_calculated_at")
 EVENING = NEXT_RUN - timedelta(hours=6)
 
 
@@ -35,7 +38,7 @@ def versions(warehouse) -> dict[str, int]:
 
 def assert_models_equal_a_rebuild(warehouse, export) -> None:
     for name, model in MODELS.items():
-        stored = model.table(warehouse).read().drop(*RUN_TIMES)
+        stored = model.table(warehouse).read().drop(*RUN_STAMPS)
         rebuilt = f"{WITH_UPDATED_MODELS} SELECT {', '.join(stored.columns)} FROM {name}"
         assert_matches_sql(stored, rebuilt, export.folder)
 
@@ -149,6 +152,23 @@ def test_a_row_by_row_update_reads_neither_its_input_nor_its_own_table(odd, ware
     assert_matches_sql(table.read().drop("built_at"), rebuilt, odd.folder)
 
 
+def test_removing_the_listed_folders_harms_neither_the_archive_nor_a_model_that_is_behind(odd, warehouse):
+    bronze, staged = Bronze(warehouse, PRODUCTS).import_history(odd.bronze(PRODUCTS)), MODELS["stg_products"]
+    for as_of in (date(2025, 1, 1), date(2026, 3, 1)):
+        archive_old_rows(bronze, as_of)
+    refresh_model(warehouse, staged, LAST_RUN)
+    for day, last_stage in (("2026-01-05", "bronze"), ("2026-01-15", "bronze"), ("2026-02-01", "landing")):
+        arrived = {PRODUCTS: odd.feed(PRODUCTS).where(f"to_date(_loaded_at) <= '{day}'")}
+        NightlyJob(warehouse, arrived, capture=Capture.ARRIVAL_TIME).run(NEXT_RUN, last_stage)
+    unused = compact_warehouse(warehouse, keep_versions=1)
+    assert unused
+    for folder in unused:
+        shutil.rmtree(folder)
+    NightlyJob(warehouse, {}, capture=Capture.ARRIVAL_TIME).run(NEXT_RUN, "bronze")
+    rebuilt = f"{WITH_UPDATED_MODELS} SELECT * EXCLUDE (built_at) FROM stg_products"
+    assert_matches_sql(refresh_model(warehouse, staged, NEXT_RUN).read().drop("built_at"), rebuilt, odd.folder)
+
+
 def test_files_attached_after_a_build_reach_the_models(odd):
     warehouse = odd.warehouse_with("stg_products")
     Bronze(warehouse, PRODUCTS).attach(odd.path("product_feed"))

@@ -8,10 +8,10 @@ import pytest
 from tests.support import assert_same_rows, database, frame, order
 from tillhouse.dataset import AS_OF, LAST_RUN
 from tillhouse.entities import CUSTOMERS, ORDERS
+from tillhouse.operators.sketches import column_profile, hot_keys
 from tillhouse.quality import queries
 from tillhouse.quality.anomalies import volume_anomalies
 from tillhouse.quality.gates import check_freshness, gate_orders
-from tillhouse.quality.profiles import column_profile, hot_keys
 from tillhouse.quality.runner import run_suite, store_failures
 from tillhouse.quality.suites import SUITES
 

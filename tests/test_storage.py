@@ -93,6 +93,19 @@ def test_a_bucketed_table_holds_the_same_rows_and_leaves_the_catalog_alone(spark
     assert spark.catalog.listTables() == []
 
 
+def test_compacting_an_appended_table_rewrites_only_its_small_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(table_module, "SMALL_PART_BYTES", 50_000)
+    table = warehouse.table("landing", "numbers").append(spark.range(100_000))
+    large = set(table.read().inputFiles())
+    for start in (-1, -2, -3):
+        table.append(spark.range(start, start + 1))
+    files = set(table.compact().read().inputFiles())
+    assert large < files and len(files - large) == 1
+    assert table.read().selectExpr("count(*)", "count(DISTINCT id)").first() == (100_003, 100_003)
+    assert_same_rows(table.changes_between(2, table.version), [(-2,), (-3,)])
+    assert table.compact().version == 5
+
+
 def test_replacing_a_group_leaves_the_other_groups(spark, warehouse):
     table = warehouse.table("landing", "groups", ["id"])
     table.replace_groups(frame(spark, [(1,), (2,), (3,)], "id long"), frame(spark, [*START, *START], SCHEMA))
@@ -135,6 +148,7 @@ def test_the_slower_of_two_writers_is_refused(spark, people, monkeypatch):
 def test_a_partition_can_be_read_alone(spark, warehouse):
     table = warehouse.table("bronze", "divided", ["id"], {"parity": "id % 2"}).replace(frame(spark, START, SCHEMA))
     table.merge(frame(spark, [(3, "c")], SCHEMA))
+    # Corrupted on purpose, so that any read of them fails.
     for file in Path(table.path).glob("data/*/parity=0/*.parquet"):
         file.write_bytes(b"not Parquet")
     assert_same_rows(table.read(where="parity = 1"), [(1, "a"), (3, "c")])

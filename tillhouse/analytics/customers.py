@@ -10,7 +10,7 @@ from tillhouse.functions.dates import each_day
 from tillhouse.functions.money import TOTAL, money_total, or_zero, ratio
 from tillhouse.functions.statuses import customer_status
 from tillhouse.operators.ranks import medians, values_at_ranks
-from tillhouse.quality.profiles import SKETCH_BITS
+from tillhouse.operators.sketches import distinct_sketch
 from tillhouse.rules import ACTIVE_DAYS, AT_RISK_DAYS
 from tillhouse.storage.scratch import materialize
 
@@ -132,7 +132,7 @@ def active_customer_estimates(orders: DataFrame, first_day: date, last_day: date
     daily = (
         orders.where(F.col("order_date").between(first_day - timedelta(days=AT_RISK_DAYS), last_day))
         .groupBy("order_date")
-        .agg(F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"))
+        .agg(distinct_sketch("customer_id").alias("buyers"))
     )
     estimates = (
         daily.selectExpr("*", f"explode(sequence(0, {AT_RISK_DAYS})) AS age")

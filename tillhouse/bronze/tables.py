@@ -47,13 +47,15 @@ class Bronze:
         return self
 
     def import_history(self, versions: DataFrame) -> "Bronze":
-        """Start from the latest rows of an existing raw table.
+        """Start from the latest rows of an existing raw table. A table that has rows already keeps the later ones.
 
         Years of history are not divided by load date: merges look rows up by key, and every read would have to
         list hundreds of folders.
         """
         require_columns(self.table.path, self.entity.bronze_schema, versions.schema)
-        self.create(by_load_date=False).table.replace(latest_rows(versions.select(*self.table.schema.names), self.keys))
+        if self.create(by_load_date=False).table.version > 1:
+            return self.merge_latest(versions.select(*self.entity.feed_schema.names))
+        self.table.replace(latest_rows(versions.select(*self.table.schema.names), self.keys))
         return self
 
     def attach(self, location: str) -> "Bronze":

@@ -5,8 +5,9 @@ The exit status is 0 on success and 1 when a test errs or a gate fails, so a sch
 
 import argparse
 import logging
+import re
 from argparse import Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -16,18 +17,22 @@ from tillhouse.bronze.tables import Bronze
 from tillhouse.dataset import Dataset
 from tillhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, Entity
 from tillhouse.functions.dates import utc_now
+from tillhouse.plans.audits import AUDITS, publish_audit
 from tillhouse.plans.backfill import backfill_orders
 from tillhouse.plans.build import build_models
-from tillhouse.plans.catalog import LAYERS, MODELS
+from tillhouse.plans.catalog import LAYERS, MODELS, with_upstream
 from tillhouse.plans.control_totals import control_totals
+from tillhouse.plans.housekeeping import compact_warehouse
 from tillhouse.plans.nightly import STAGES, NightlyJob
 from tillhouse.plans.reports import REPORTS, publish_report
+from tillhouse.plans.stored import Stored, register_views
 from tillhouse.plans.verification import verify_warehouse
 from tillhouse.rules import HOT_TIER_DAYS
 from tillhouse.session import build_session, in_parallel
 from tillhouse.sources.csv_files import read_lines
 from tillhouse.sources.landing import Capture
 from tillhouse.sources.seeds import load_seed
+from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import loads, orders, summaries
 from tillhouse.streaming.runtime import drain, read_feed
@@ -63,13 +68,15 @@ def nightly(warehouse: Warehouse, args: Namespace) -> bool:
 
 def build(warehouse: Warehouse, args: Namespace) -> None:
     """Bring the silver and gold models up to date with bronze."""
-    build_models(warehouse, args.run_time, args.layer or LAYERS, args.model or MODELS, args.full_refresh)
+    chosen = args.model or MODELS
+    names = with_upstream(*chosen) if args.upstream else chosen
+    build_models(warehouse, args.run_time, args.layer or LAYERS, names, args.full_refresh)
     _show(control_totals(warehouse))
 
 
 def check(warehouse: Warehouse, args: Namespace) -> bool:
     """Run the declared tests and the gates on the stored tables."""
-    return verify_warehouse(warehouse, args.run_time, _feeds(warehouse, args.source) if args.source else {})
+    return verify_warehouse(warehouse, args.run_time, _feeds(warehouse, args.source))
 
 
 def backfill(warehouse: Warehouse, args: Namespace) -> None:
@@ -80,10 +87,28 @@ def backfill(warehouse: Warehouse, args: Namespace) -> None:
 
 def report(warehouse: Warehouse, args: Namespace) -> None:
     """Compute metrics, reports or forecasts from the stored models, and store them under reports/."""
-    names, as_of = dict.fromkeys(args.name), args.run_time.date()
-    for table in in_parallel(warehouse.spark, lambda name: publish_report(warehouse, name, as_of), names):
-        print(table.path)
-        _show(table.read(), rows=10)
+    _publish(publish_report, Stored(warehouse, args.run_time), args.name)
+
+
+def audit(warehouse: Warehouse, args: Namespace) -> None:
+    """Find out what staging dropped, what disagrees and what came late, and store the findings under audits/."""
+    _publish(publish_audit, Stored(warehouse, args.run_time, _feeds(warehouse, args.source)), args.name)
+
+
+def sql(warehouse: Warehouse, args: Namespace) -> None:
+    """Run a Spark SQL query on the stored tables."""
+    register_views(warehouse, only=re.findall(r"\w+", args.query.lower()))
+    result = warehouse.spark.sql(args.query)
+    if args.save:
+        result = warehouse.table("reports", args.save).replace(result).read()
+    result.show(args.rows, truncate=False)
+
+
+def status(warehouse: Warehouse, args: Namespace) -> bool:
+    """Show how the last attempt at each job ended. The exit status is 1 if any of them failed."""
+    attempts = warehouse.last_attempts()
+    _show(attempts)
+    return attempts.where("status = 'failed'").isEmpty()
 
 
 def seed(warehouse: Warehouse, args: Namespace) -> None:
@@ -99,10 +124,9 @@ def archive(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def compact(warehouse: Warehouse, args: Namespace) -> None:
-    """Fold each table's folders into one, bucket the large ones, and list the folders that are no longer needed."""
-    for table in warehouse.tables():
-        for folder in table.compact().unused_folders(args.keep_versions):
-            print(folder)
+    """Fold the tables' patches in, bucket the large tables, and list the folders that are no longer needed."""
+    for folder in compact_warehouse(warehouse, args.keep_versions):
+        print(folder)
 
 
 def stream(warehouse: Warehouse, args: Namespace) -> None:
@@ -145,6 +169,7 @@ def parser() -> argparse.ArgumentParser:
     options = command(build)
     options.add_argument("--layer", action="append", choices=LAYERS)
     options.add_argument("--model", action="append", choices=MODELS)
+    options.add_argument("--upstream", action="store_true", help="also build the models that the chosen ones read")
     options.add_argument("--full-refresh", **full_refresh)
 
     command(check).add_argument("--source", **source)
@@ -156,6 +181,17 @@ def parser() -> argparse.ArgumentParser:
 
     command(report).add_argument("name", nargs="+", choices=REPORTS)
 
+    options = command(audit)
+    options.add_argument("name", nargs="+", choices=AUDITS)
+    options.add_argument("--source", help="audit the feeds in this folder instead of the rows that have landed")
+
+    options = command(sql)
+    options.add_argument("query", help="such as 'SELECT count(*) FROM fct_orders'")
+    options.add_argument("--rows", type=int, default=50, help="how many rows to print")
+    options.add_argument("--save", metavar="NAME", help="store the whole result as reports/NAME")
+
+    command(status)
+
     options = command(seed)
     options.add_argument("name")
     options.add_argument("folder")
@@ -179,8 +215,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 1 if passed is False else 0
 
 
-def _feeds(warehouse: Warehouse, source: str) -> dict[Entity, DataFrame]:
-    return {entity: Dataset(warehouse.spark, source).feed(entity) for entity in ENTITIES}
+def _feeds(warehouse: Warehouse, source: str | None) -> dict[Entity, DataFrame]:
+    return {entity: Dataset(warehouse.spark, source).feed(entity) for entity in ENTITIES} if source else {}
+
+
+def _publish(publish: Callable[[Stored, str], Table], stored: Stored, names: list[str]) -> None:
+    for table in in_parallel(stored.warehouse.spark, lambda name: publish(stored, name), dict.fromkeys(names)):
+        print(table.path)
+        table.read().show(10, truncate=False)
 
 
 def _utc_time(text: str) -> datetime:

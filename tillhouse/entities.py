@@ -4,8 +4,10 @@ Every row is a full version of its record and carries two stamps: ``_loaded_at``
 ``_updated_at``, when the source changed it. Both are UTC without a zone.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -107,3 +109,13 @@ PRODUCTS = Entity(
 
 ENTITIES = (CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS)
 BY_BRONZE_NAME = {entity.bronze: entity for entity in ENTITIES}
+
+# Each relation's child and parent. The child refers to the parent by the parent's key.
+RELATIONS = {
+    "order_customer": (ORDERS, CUSTOMERS),
+    "line_order": (ORDER_ITEMS, ORDERS),
+    "line_product": (ORDER_ITEMS, PRODUCTS),
+}
+
+# Gives an entity's rows in one layer, such as bronze or the feeds.
+RowsOf = Callable[[Entity], DataFrame]

@@ -88,12 +88,14 @@ def fanout_safe_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return fanout_totals(dataset.table("stg_customers"), dataset.live_orders(), lines)
 
 
+def dim_customers_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored raw customer attributes after the feed overwrote them, with what happened to each customer."""
+    return _overwritten(Dataset(spark, data_dir), CUSTOMERS)
+
+
 def dim_products_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog after the feed overwrote it, with what happened to each product."""
-    dataset = Dataset(spark, data_dir)
-    dimension = Warehouse.temporary(spark).table("gold", "dim_products_scd1", PRODUCTS.keys)
-    overwrite_attributes(dimension, PRODUCTS, dataset.bronze(PRODUCTS))
-    return overwrite_attributes(dimension, PRODUCTS, dataset.feed(PRODUCTS)).read()
+    return _overwritten(Dataset(spark, data_dir), PRODUCTS)
 
 
 def snapshot_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +113,12 @@ def customer_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribute_changes(CUSTOMERS, Dataset(spark, data_dir).bronze_and_feed(CUSTOMERS))
 
 
+def _overwritten(dataset: Dataset, entity: Entity) -> DataFrame:
+    dimension = Warehouse.temporary(dataset.spark).table("gold", f"dim_{entity.name}_scd1", entity.keys)
+    overwrite_attributes(dimension, entity, dataset.bronze(entity))
+    return overwrite_attributes(dimension, entity, dataset.feed(entity)).read()
+
+
 def _snapshot(dataset: Dataset, entity: Entity) -> DataFrame:
     snapshot = Snapshot(Warehouse.temporary(dataset.spark), entity)
     return snapshot.apply(dataset.bronze(entity)).apply(dataset.feed(entity)).read()

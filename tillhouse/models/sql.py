@@ -1,13 +1,6 @@
 """What the model queries return, stated in plain DuckDB SQL over the raw tables. The tests compare the two."""
 
-from tillhouse.bronze.sql import (
-    BRONZE_PRODUCTS_UPSERT,
-    CUSTOMER_FIELDS,
-    LINE_FIELDS,
-    ORDER_FIELDS,
-    PRODUCT_FIELDS,
-    latest,
-)
+from tillhouse.bronze.sql import CUSTOMER_FIELDS, LINE_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS, latest, upserted
 
 BRONZE_ONLY = """
 customer_versions AS (SELECT * EXCLUDE (_operation) FROM bronze_customers),
@@ -165,18 +158,22 @@ FROM int_customer_orders_summary LEFT JOIN stg_orders USING (customer_id) LEFT J
 GROUP BY ALL
 """
 
-DIM_PRODUCTS_SCD1 = f"""
-SELECT product_id, new.* EXCLUDE (product_id, _loaded_at), CASE
-    WHEN old._updated_at IS NULL THEN 'INSERT'
-    WHEN (new.product_name, new.category, new.subcategory, new.unit_price)
-         IS DISTINCT FROM (old.product_name, old.category, old.subcategory, old.unit_price) THEN 'UPDATE'
-    ELSE 'NONE'
-END AS change
-FROM ({BRONZE_PRODUCTS_UPSERT}) new
-LEFT JOIN {latest("bronze_products", "product_id", PRODUCT_FIELDS)} old USING (product_id)
+
+def _overwritten(bronze: str, feed: str, key: str, fields: str) -> str:
+    stored = f"(SELECT {key}, {fields}, _loaded_at, _updated_at FROM {bronze})"
+    differs = " OR ".join(f"new.{name} IS DISTINCT FROM old.{name}" for name in fields.split(", "))
+    return f"""
+SELECT {key}, new.* EXCLUDE ({key}, _loaded_at),
+       CASE WHEN old._updated_at IS NULL THEN 'INSERT' WHEN {differs} THEN 'UPDATE' ELSE 'NONE' END AS change
+FROM ({upserted(stored, feed, key, fields)}) new LEFT JOIN {latest(stored, key, fields)} old USING ({key})
 """
 
 
+DIM_CUSTOMERS_SCD1 = _overwritten("bronze_customers", "customer_feed", "customer_id", CUSTOMER_FIELDS)
+
+DIM_PRODUCTS_SCD1 = _overwritten("bronze_products", "product_feed", "product_id", PRODUCT_FIELDS)
+
+
 def periods(versions: str, key: str, fields: str) -> str:
     """A subquery for each key's versions with their validity."""
     return f"""(

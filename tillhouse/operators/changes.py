@@ -13,7 +13,7 @@ PREVIOUS = "_previous"
 
 
 def differs_in(columns: Sequence[str]) -> Column:
-    """Whether one of the structs ``old`` and ``new`` is null, or they differ in one of ``columns``. Null equals null."""
+    """Whether the struct ``old`` or ``new`` is null, or the two differ in one of ``columns``. Null equals null."""
     tests = ["old IS NULL", "new IS NULL", *(f"old.{name} IS DISTINCT FROM new.{name}" for name in columns)]
     return F.expr(" OR ".join(tests))
 

@@ -23,7 +23,7 @@ ID_BLOCK_BITS = 18
 
 def busy_keys(rows: DataFrame, key: str, busy_above: int = BUSY_ABOVE) -> DataFrame:
     """The keys with the most rows, marked ``_busy`` and ready to broadcast."""
-    counts = rows.groupBy(key).count().where(F.col("count") > busy_above)
+    counts = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > busy_above)
     return F.broadcast(counts.orderBy(F.desc("count"), key).limit(MAX_BUSY_KEYS).selectExpr(key, "true AS _busy"))
 
 

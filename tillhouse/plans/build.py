@@ -40,17 +40,18 @@ def refresh_model(warehouse: Warehouse, model: Model, run_time: datetime, full_r
     """
     table = model.table(warehouse)
     done = table.progress
-    inputs = [_open_input(warehouse, name, done.get("inputs", {}).get(name, 0)) for name in model.inputs]
-    progress = {
+    inputs = open_inputs(warehouse, model)
+    due = {
         "inputs": {name: source.version for name, source in zip(model.inputs, inputs)},
         "as_of": run_time.date().isoformat() if model.ages else None,
     }
+    progress = {**due, "run_time": run_time.isoformat()}
     target = Target(table, run_time, progress, partial(model.compute, run_time=run_time))
 
     if full_refresh or "inputs" not in done:
         log.info("building %s in full", model.name)
         table.replace(target.compute(*(source.now() for source in inputs)), **progress)
-    elif progress.items() <= done.items():
+    elif due.items() <= done.items():
         log.info("%s is up to date", model.name)
     elif model.update is None or any(source.table.replaced_since(source.seen) for source in inputs):
         log.info("rebuilding %s", model.name)
@@ -61,6 +62,12 @@ def refresh_model(warehouse: Warehouse, model: Model, run_time: datetime, full_r
     return table
 
 
+def open_inputs(warehouse: Warehouse, model: Model) -> list[Input]:
+    """The model's inputs, each with the version of it that the stored model reflects."""
+    seen = model.table(warehouse).progress.get("inputs", {})
+    return [_open_input(warehouse, name, seen.get(name, 0)) for name in model.inputs]
+
+
 def _open_input(warehouse: Warehouse, name: str, seen: int) -> Input:
     if name in MODELS:
         return Input(MODELS[name].table(warehouse), seen)

@@ -1,0 +1,42 @@
+"""Keeping the tables cheap to read, and finding the folders that no job needs any more."""
+
+from collections import defaultdict
+
+from tillhouse.bronze.tables import Bronze
+from tillhouse.entities import ENTITIES
+from tillhouse.models.history import Snapshot
+from tillhouse.plans.catalog import MODELS
+from tillhouse.sources.landing import landing_table
+from tillhouse.storage.warehouse import Warehouse
+
+
+def compact_warehouse(warehouse: Warehouse, keep_versions: int) -> list[str]:
+    """Compact every table, and list the folders that the operator may remove. Nothing is removed here.
+
+    Each table keeps its last ``keep_versions`` versions for running readers, and reaches back as far as any table
+    that has yet to catch up with it.
+    """
+    in_use = _versions_in_use(warehouse)
+    unused = []
+    for table in warehouse.tables():
+        newest = table.compact().version
+        oldest = min([newest - keep_versions + 1, *in_use[table.path]])
+        unused += table.unused_folders(newest - oldest + 1)
+    return unused
+
+
+def _versions_in_use(warehouse: Warehouse) -> dict[str, list[int]]:
+    """By path, the versions of a table that other tables have recorded as the last they took."""
+    in_use = defaultdict(list)
+    inputs = {name: model.table(warehouse) for name, model in MODELS.items()}
+    for entity in ENTITIES:
+        bronze = Bronze(warehouse, entity)
+        inputs[entity.bronze] = bronze.table
+        in_use[bronze.archive.path].append(bronze.table.progress.get("archive_version", 0))
+        for follower in (bronze.table, Snapshot(warehouse, entity).table):
+            if "landing_version" in follower.progress:
+                in_use[landing_table(warehouse, entity).path].append(follower.progress["landing_version"])
+    for follower in warehouse.tables():
+        for name, version in follower.progress.get("inputs", {}).items():
+            in_use[inputs[name].path].append(version)
+    return in_use

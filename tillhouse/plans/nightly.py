@@ -1,7 +1,7 @@
 """The nightly run: extract and land, merge into bronze, build silver and gold, test and gate."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -81,9 +81,10 @@ class NightlyJob:
             _catch_up(bronze.table, landing, partial(bronze.merge_newer, load_time=run_time))
 
 
-def _catch_up(table: Table, landing: Table, apply) -> None:
+def _catch_up(table: Table, landing: Table, apply: Callable[..., object]) -> None:
     """Apply to a table the rows that have landed since it last took any."""
     merged, landed = table.progress.get("landing_version", 0), landing.version
     if landed > merged:
         log.info("merging landed rows into %s", table.path)
-        apply(landing.changes_between(merged, landed).drop("run_no"), landing_version=landed)
+        rows = landing.changes_between(merged, landed) if merged else landing.read(landed)
+        apply(rows.drop("run_no"), landing_version=landed)

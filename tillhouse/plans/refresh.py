@@ -15,7 +15,7 @@ from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table
 
 # Columns that say when a row was computed. A row that differs in nothing else is not written again.
-RUN_STAMPS = ("built_at", "run_started_at")
+RUN_STAMPS = ("built_at", "run_started_at", "metric_calculated_at")
 
 
 class States(NamedTuple):
@@ -108,7 +108,7 @@ class Target:
         self._merge_difference(before, now)
 
     def revise(self, scope: DataFrame, fresh: DataFrame) -> None:
-        """Make the stored rows that match ``scope`` equal to ``fresh``: for rows that cost less to read than to redo."""
+        """Make the stored rows that match ``scope`` equal to ``fresh``, where reading them beats redoing them."""
         self._merge_difference(self.table.read(within=scope), fresh)
 
     def replace(self, rows: DataFrame) -> None:

@@ -1,38 +1,36 @@
 """Publishing metrics, reports and forecasts from a warehouse's stored tables, for dashboards to read."""
 
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from tillhouse.analytics import customers, metrics, products, revenue
 from tillhouse.analytics.attribution import attribute_orders
 from tillhouse.analytics.identity import identity_clusters
+from tillhouse.analytics.orders import status_durations
+from tillhouse.entities import ORDERS
+from tillhouse.functions.statuses import is_completed
 from tillhouse.learning.forecasts import CHURN, LOG_SPEND
 from tillhouse.learning.jobs import forecast_ahead, segment_customers
-from tillhouse.plans.verification import read_stored
-from tillhouse.sources.campaigns import Campaigns
+from tillhouse.models.intermediate import buyer_summary, fanout_totals
+from tillhouse.models.marts import completed_order_fact
+from tillhouse.plans.stored import Stored
 from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import Warehouse
-
-
-class Stored:
-    """What a report may use: the stored tables by name, and the date it is made for."""
-
-    def __init__(self, warehouse: Warehouse, as_of: date):
-        self.warehouse = warehouse
-        self.as_of = as_of
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return Campaigns(self.warehouse).contacts.read() if name == "campaigns" else read_stored(self.warehouse, name)
-
 
 REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "total_revenue": lambda on: metrics.compute_metric(metrics.TOTAL_REVENUE, on["fct_orders"]),
+    "completed_revenue": lambda on: metrics.compute_metric(
+        metrics.TOTAL_REVENUE, on["fct_orders"].where(is_completed())
+    ),
     "order_count": lambda on: metrics.compute_metric(metrics.ORDER_COUNT, on["fct_orders"]),
     "avg_order_value": lambda on: metrics.compute_metric(metrics.AVG_ORDER_VALUE, on["fct_orders"]),
     "monthly_revenue": lambda on: revenue.monthly_revenue(on["fct_orders"], on.as_of),
     "order_value_quantiles": lambda on: revenue.order_value_quantiles(on["fct_orders"]),
+    "completed_orders": lambda on: completed_order_fact(on["stg_orders"], on["dim_customers"], on.run_time),
+    "status_durations": lambda on: status_durations(on.feed(ORDERS)),
+    "buyers": lambda on: buyer_summary(on["stg_customers"], on["stg_orders"], on.as_of),
+    "customer_totals": lambda on: fanout_totals(on["stg_customers"], on["stg_orders"], on["stg_order_items"]),
     "customer_dashboard": lambda on: customers.status_groups(on["int_customer_orders_summary"]),
     "rfm_scores": lambda on: customers.score_rfm(customers.rfm_profile(on["stg_orders"], on.as_of)),
     "cohorts": lambda on: customers.cohort_values(on["stg_orders"], on.as_of),
@@ -44,13 +42,13 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "top_products": lambda on: products.top_products(on["fct_order_items"], on["dim_customers"], on["dim_products"]),
     "category_sales": lambda on: products.category_sales(on["fct_order_items"]),
     "product_pairs": lambda on: products.products_bought_together(on["stg_order_items"], on["stg_orders"]),
-    "campaign_attribution": lambda on: attribute_orders(on["campaigns"], on["stg_orders"]),
+    "campaign_attribution": lambda on: attribute_orders(on.contacts(), on["stg_orders"]),
     "customer_segments": lambda on: segment_customers(on.warehouse, on["stg_orders"], on.as_of),
     "churn_forecast": lambda on: forecast_ahead(on.warehouse, CHURN, on["stg_orders"], on.as_of),
     "spend_forecast": lambda on: forecast_ahead(on.warehouse, LOG_SPEND, on["stg_orders"], on.as_of),
 }
 
 
-def publish_report(warehouse: Warehouse, name: str, as_of: date) -> Table:
+def publish_report(stored: Stored, name: str) -> Table:
     """Replace the table ``reports/<name>``. Readers see the earlier report until the new one is complete."""
-    return warehouse.table("reports", name).replace(REPORTS[name](Stored(warehouse, as_of)))
+    return stored.warehouse.table("reports", name).replace(REPORTS[name](stored))

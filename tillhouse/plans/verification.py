@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.bronze.tables import Bronze
-from tillhouse.entities import BY_BRONZE_NAME, CUSTOMERS, ORDERS, Entity
-from tillhouse.plans.catalog import MODELS
+from tillhouse.entities import CUSTOMERS, ORDERS, Entity
+from tillhouse.plans.stored import read_stored
 from tillhouse.quality.gates import check_freshness, gate_orders
 from tillhouse.quality.runner import run_suite
 from tillhouse.quality.suites import SUITES
@@ -16,14 +16,6 @@ from tillhouse.session import in_parallel
 from tillhouse.storage.warehouse import Warehouse
 
 
-def read_stored(warehouse: Warehouse, name: str) -> DataFrame:
-    """A stored model, or a bronze table with its archive. Attached versions are shown raw."""
-    if name in MODELS:
-        return MODELS[name].table(warehouse).read()
-    bronze = Bronze(warehouse, BY_BRONZE_NAME[name])
-    return bronze.current() if bronze.table.keys else bronze.versions()
-
-
 def verify_warehouse(warehouse: Warehouse, run_time: datetime, feeds: Mapping[Entity, DataFrame]) -> bool:
     """Run all suites, the order gates and the freshness check to their end. True if none of them failed."""
     read = partial(read_stored, warehouse)

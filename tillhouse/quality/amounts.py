@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import Entity
+from tillhouse.entities import ENTITIES, Entity, RowsOf
 from tillhouse.functions.money import discount_rate, money_total
-from tillhouse.operators.frames import one_row_each, record
+from tillhouse.operators.frames import one_row_each, record, union_labelled
 from tillhouse.rules import DISCOUNT_RATE_RANGE, ORDER_AMOUNT_RANGE
+from tillhouse.session import in_parallel
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -23,8 +24,14 @@ def range_violations(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", findings).where("side IS NOT NULL")
 
 
-def check_not_negative(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> DataFrame:
-    """Store the raw rows with any negative money column, and summarise them in one row per money column."""
+def check_not_negative(warehouse: Warehouse, bronze: RowsOf) -> DataFrame:
+    """Store the raw rows with any negative money column, and summarise them in one row per table and such column."""
+    priced = {entity.bronze: entity for entity in ENTITIES if entity.money_columns}
+    reports = in_parallel(warehouse.spark, lambda each: _negatives(warehouse, each, bronze(each)), priced.values())
+    return union_labelled("table_name", dict(zip(priced, reports)))
+
+
+def _negatives(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> DataFrame:
     failing = rows.where(" OR ".join(f"{name} < 0" for name in entity.money_columns))
     stored = warehouse.table("failures", f"{entity.bronze}_negative_amounts").replace(failing).read()
     negatives = {name: F.expr(f"IF({name} < 0, {name}, NULL)") for name in entity.money_columns}

@@ -5,15 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.entities import ENTITIES, RowsOf
 from tillhouse.functions.dates import arrived_late, time_literal
+from tillhouse.operators.frames import union_labelled
 from tillhouse.operators.joins import lookup, restrict
 from tillhouse.operators.latest import has_key
 from tillhouse.operators.ordered import greatest_before
 from tillhouse.rules import FIRST_CHECKPOINT
 
 
-def merge_outcomes(bronze: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row that splits the feed's rows by what a merge would do with them."""
+def merge_outcomes(bronze: RowsOf, feed: RowsOf) -> DataFrame:
+    """One row per feed that splits its rows by what a merge into bronze would do with them."""
+    return union_labelled("feed_name", {each.feed: _outcomes(bronze(each), feed(each), each.keys) for each in ENTITIES})
+
+
+def _outcomes(bronze: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     offered = feed.groupBy(*keys).agg(F.count("*").alias("copies"), F.max("_updated_at").alias("offered_at"))
     stored = restrict(bronze, offered.select(*keys)).groupBy(*keys).agg(F.max("_updated_at").alias("stored_at"))
     return (

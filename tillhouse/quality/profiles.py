@@ -1,38 +1,17 @@
-"""Cheap early warnings: one scan and fixed-size sketches per table, with no shuffle of its rows."""
+"""Cheap early warnings on the raw tables, to look at before the exact tests."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# 2**14 registers give distinct counts a standard error of 0.8%.
-SKETCH_BITS = 14
+from tillhouse.entities import ENTITIES, ORDER_ITEMS, ORDERS, RowsOf
+from tillhouse.operators.frames import union_labelled
+from tillhouse.operators.sketches import column_profile, hot_keys
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """Per column: exact counts of rows and nulls, and an estimate of the number of different values."""
-    profiles = [
-        f"""named_struct(
-            'column_name', '{name}',
-            'row_count', count(*),
-            'null_count', count(*) - count({name}),
-            'distinct_estimate',
-            hll_sketch_estimate(hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {SKETCH_BITS}))
-        )"""
-        for name in rows.columns
-    ]
-    return rows.selectExpr(f"array({', '.join(profiles)}) AS profiles").select(F.inline("profiles"))
+def profile_columns(bronze: RowsOf) -> DataFrame:
+    """Nulls and estimated distinct values of every bronze column."""
+    return union_labelled("table_name", {entity.bronze: column_profile(bronze(entity)) for entity in ENTITIES})
 
 
-def hot_keys(rows: DataFrame, column: str, one_in: int = 1000) -> DataFrame:
-    """The values on at least one in ``one_in`` of the non-null rows, and none on less than half that share.
-
-    The sketch tracks enough values to miscount by less than a quarter of the share, so cutting at three quarters
-    of it separates the two.
-    """
-    sketched = rows.where(F.isnotnull(column)).selectExpr(
-        f"approx_top_k({column}, {2 * one_in}, {20 * one_in}) AS frequent", "count(*) AS total_rows"
-    )
-    return (
-        sketched.selectExpr("inline(frequent) AS (key_value, rows_estimate)", "total_rows")
-        .where(f"rows_estimate * {4 * one_in} >= total_rows * 3")
-        .selectExpr(f"'{column}' AS key_name", "*")
-    )
+def hot_references(bronze: RowsOf) -> DataFrame:
+    """The products and accounts that hold at least a thousandth of the raw lines or orders, and so skew joins."""
+    return hot_keys(bronze(ORDER_ITEMS), "product_id").unionByName(hot_keys(bronze(ORDERS), "customer_id"))

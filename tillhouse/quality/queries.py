@@ -5,27 +5,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.dataset import AS_OF, LAST_RUN, NEXT_RUN, Dataset
-from tillhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, Entity
+from tillhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS
 from tillhouse.models.marts import with_customer_history, with_order_figures
 from tillhouse.models.staging import is_valid_customer
-from tillhouse.operators.frames import union_labelled
-from tillhouse.plans.verification import read_stored
+from tillhouse.plans.stored import read_stored
 from tillhouse.quality import amounts, feeds, profiles, reconciliation
 from tillhouse.quality.anomalies import volume_anomalies
 from tillhouse.quality.gates import check_freshness, gate_orders
 from tillhouse.quality.runner import run_suite, store_failures
 from tillhouse.quality.suites import SUITES
-from tillhouse.session import in_parallel
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
-# Each relation's child and parent. The child refers to the parent by the parent's key.
-RELATIONS = {
-    "order_customer": (ORDERS, CUSTOMERS),
-    "line_order": (ORDER_ITEMS, ORDERS),
-    "line_product": (ORDER_ITEMS, PRODUCTS),
-}
-
 
 def source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results of the declared tests on the raw customers and orders."""
@@ -84,21 +75,13 @@ def order_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negative_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The negative values in every money column of bronze."""
-    dataset, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    priced = [entity for entity in ENTITIES if entity.money_columns]
-    reports = in_parallel(spark, lambda each: amounts.check_not_negative(warehouse, each, dataset.bronze(each)), priced)
-    return union_labelled("table_name", {entity.bronze: report for entity, report in zip(priced, reports)})
+    return amounts.check_not_negative(Warehouse.temporary(spark), Dataset(spark, data_dir).bronze)
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, orders and products that bronze rows refer to but bronze lacks."""
     dataset = Dataset(spark, data_dir)
-
-    def orphans(child: Entity, parent: Entity) -> DataFrame:
-        (key,) = parent.keys
-        return reconciliation.missing_parents(dataset.bronze(child), key, dataset.bronze(parent), dataset.feed(parent))
-
-    return union_labelled("relation", {name: orphans(*tables) for name, tables in RELATIONS.items()})
+    return reconciliation.orphans(dataset.bronze, dataset.feed)
 
 
 def customer_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,10 +126,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_outcome_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging each feed would do to its bronze table."""
     dataset = Dataset(spark, data_dir)
-    return union_labelled(
-        "feed_name",
-        {each.feed: feeds.merge_outcomes(dataset.bronze(each), dataset.feed(each), each.keys) for each in ENTITIES},
-    )
+    return feeds.merge_outcomes(dataset.bronze, dataset.feed)
 
 
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,15 +141,12 @@ def daily_order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and estimated distinct values of every bronze column."""
-    dataset = Dataset(spark, data_dir)
-    return union_labelled("table_name", {one.bronze: profiles.column_profile(dataset.bronze(one)) for one in ENTITIES})
+    return profiles.profile_columns(Dataset(spark, data_dir).bronze)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products and accounts that hold at least a thousandth of the raw lines or orders."""
-    dataset = Dataset(spark, data_dir)
-    products = profiles.hot_keys(dataset.bronze(ORDER_ITEMS), "product_id")
-    return products.unionByName(profiles.hot_keys(dataset.bronze(ORDERS), "customer_id"))
+    return profiles.hot_references(Dataset(spark, data_dir).bronze)
 
 
 def _results_on_stored_models(dataset: Dataset, suite: str) -> DataFrame:

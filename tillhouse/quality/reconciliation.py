@@ -3,17 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ORDERS
+from tillhouse.entities import ORDERS, RELATIONS, RowsOf
 from tillhouse.functions.money import money_total, or_zero
 from tillhouse.functions.text import first_label, labels_that_apply
 from tillhouse.models.staging import customer_defects
+from tillhouse.operators.frames import union_labelled
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest_rows
 from tillhouse.rules import VOID_STATUSES
 
 
-def missing_parents(children: DataFrame, key: str, parents: DataFrame, parent_feed: DataFrame) -> DataFrame:
-    """The ids that children use and no parent has. ``in_feed`` tells a parent that is late from one that is lost."""
+def orphans(bronze: RowsOf, feed: RowsOf) -> DataFrame:
+    """Per relation, the ids that children use and no parent has. ``in_feed`` tells a late parent from a lost one."""
+    missing = {
+        name: _missing_parents(bronze(child), *parent.keys, bronze(parent), feed(parent))
+        for name, (child, parent) in RELATIONS.items()
+    }
+    return union_labelled("relation", missing)
+
+
+def _missing_parents(children: DataFrame, key: str, parents: DataFrame, parent_feed: DataFrame) -> DataFrame:
     used = children.where(F.isnotnull(key)).groupBy(key)
     announced = parent_feed.select(key).distinct().withColumn("in_feed", F.lit(True))
     return (

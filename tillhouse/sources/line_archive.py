@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import ID, TEXT, TIME, schema_of
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.files import Files
-from tillhouse.storage.scratch import scratch_path
+from tillhouse.storage.scratch import materialize, scratch_path
 
 LINE_SCHEMA = schema_of(file_name=TEXT, line_no=ID, modified_at=TIME, line_text=TEXT)
 
@@ -45,12 +45,13 @@ class RestoredFile:
 def restore_files(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> list[RestoredFile]:
     """Write out every file of the table, and list them oldest first. Only the listing leaves the executors."""
     location = scratch_path(lines.sparkSession)
-    listing = lines.groupBy("file_name").agg(
+    per_file = lines.groupBy("file_name").agg(
         F.expr("sha2(file_name, 256) AS file_id"),
         F.expr("max(modified_at) AS file_time"),
         F.expr("double(min(line_no)) AS first_line"),
         F.expr(f"(double(max(line_no)) - min(line_no) + 1) / ceil(count(*) / {lines_per_part}) AS part_span"),
     )
+    listing = materialize(per_file)
     (
         lookup(lines, listing, "file_name")
         .withColumn("part", F.expr("format_string('%s-%09d', file_id, floor((line_no - first_line) / part_span))"))

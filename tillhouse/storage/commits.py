@@ -7,6 +7,8 @@ rows and the checkpoint together, or neither.
 
 from dataclasses import asdict, dataclass, field
 
+from pyspark.sql.types import StructType
+
 from tillhouse.storage.files import Files
 
 
@@ -35,6 +37,10 @@ class Commit:
     replaced_at: int = 0
     progress: dict = field(default_factory=dict)
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
 
 class Commits:
     """The commits in ``folder``. ``unborn`` describes the table until it has one."""

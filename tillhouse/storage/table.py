@@ -27,6 +27,8 @@ from tillhouse.storage.schema_guard import require_columns
 MAX_PATCHES = 32
 # If by then they are this large, as a share of the rest, it compacts the table instead.
 COMPACT_AT_SHARE = 0.25
+# Appended folders below this size are worth gathering.
+SMALL_PART_BYTES = 128 * 2**20
 # A patch row knows the version that wrote it, and hides its key's rows of versions before ``_hides_before``.
 PATCH_COLUMNS = StructType().add(DELETED, "boolean").add("_version", "long").add("_hides_before", "long")
 
@@ -62,7 +64,7 @@ class Table:
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromJson(self._existing().schema)
+        return self._existing().columns
 
     @property
     def progress(self) -> dict:
@@ -81,23 +83,12 @@ class Table:
         apply before the patches do. A bucketed table is not shuffled to find the rows of some of its keys.
         """
         commit = self._commits.at(version) if version else self._existing()
-        schema = StructType.fromJson(commit.schema)
-        stored = StructType([*schema, *PATCH_COLUMNS]) if commit.patches else schema
-
-        def live(rows: DataFrame, bucketed: bool = False) -> DataFrame:
-            rows = rows.where(where) if where else rows
-            if within is not None and sorted(within.columns) == sorted(commit.keys) and not commit.grouped:
-                rows = rows.join(within.hint("shuffle_hash") if bucketed else within, commit.keys, "semi")
-            elif within is not None:
-                rows = restrict(rows, within)
-            if commit.patches:
-                rows = self._not_hidden(commit, rows.where(f"{DELETED} IS NOT TRUE"))
-            return rows.selectExpr(*(f"`{name}`" for name in schema.names))
-
+        schema = _stored_schema(commit)
         if not commit.buckets:
-            return live(self._scan(commit, [*commit.parts, *commit.patches], stored))
-        part = read_bucketed(self.spark, self._location(commit.parts[0]), stored, commit.keys, commit.buckets)
-        return live(part, bucketed=True).unionByName(live(self._scan(commit, commit.patches, stored)))
+            return self._live(commit, self._scan(commit, [*commit.parts, *commit.patches], schema), within, where)
+        part = read_bucketed(self.spark, self._location(commit.parts[0]), schema, commit.keys, commit.buckets)
+        patched = self._live(commit, self._scan(commit, commit.patches, schema), within, where)
+        return self._live(commit, part, within, where).unionByName(patched)
 
     def replaced_since(self, version: int) -> bool:
         """Whether content was replaced or attached after ``version``, so that any row may have changed."""
@@ -116,7 +107,7 @@ class Table:
         """
         head, schema, folders = self._existing(), self.schema, self._change_folders(after, through)
         keys = keys or head.keys
-        steps = self._scan(head, folders, StructType([*schema, *PATCH_COLUMNS]).add(PREVIOUS, schema)).selectExpr(
+        steps = self._scan(head, folders, _stored_schema(head).add(PREVIOUS, schema)).selectExpr(
             *keys,
             f"{PREVIOUS} AS old",
             f"IF({DELETED}, NULL, struct({', '.join(schema.names)})) AS new",
@@ -142,11 +133,16 @@ class Table:
         return self._start_over(self._accepting(rows.schema), rows, progress)
 
     def compact(self) -> "Table":
-        """Fold all folders into one, leaving the rows as they are. A large table of unique keys is bucketed."""
+        """Make the table cheaper to read, leaving its rows as they are.
+
+        A table with keys is folded into one folder, and bucketed if it is large and its keys are unique. Of a table
+        without keys, only the small folders are rewritten.
+        """
         head = self._existing()
+        if not head.keys:
+            return self._gather_small_parts(head)
         folders = [*head.parts, *head.patches]
-        by_key = head.keys and not head.grouped and not head.partition_by
-        buckets = buckets_for(self.spark, self._size(folders)) if by_key else 0
+        buckets = 0 if head.grouped or head.partition_by else buckets_for(self.spark, self._size(folders))
         if len(folders) <= 1 and bool(buckets) == bool(head.buckets):
             return self
         return self._start_over(replace(head, buckets=buckets), self.read(), {})
@@ -207,12 +203,32 @@ class Table:
     def _with_fewer_patches(self, head: Commit) -> Commit:
         if self._size(head.patches) >= COMPACT_AT_SHARE * self._size(head.parts):
             return self.compact()._existing()
-        patches = self._scan(head, head.patches, StructType([*self.schema, *PATCH_COLUMNS]))
+        patches = self._scan(head, head.patches, _stored_schema(head))
         return replace(head, patches=[self._write(head, self._not_hidden(head, patches))])
 
+    def _gather_small_parts(self, head: Commit) -> "Table":
+        small = [part for part in head.parts if self._size([part]) < SMALL_PART_BYTES]
+        if len(small) <= 1:
+            return self
+        gathered = self._write(head, self._scan(head, small, self.schema).hint("rebalance"))
+        return self._commit(head, {}, parts=[*sorted(set(head.parts) - set(small)), gathered])
+
+    def _live(self, commit: Commit, rows: DataFrame, within: DataFrame | None, where: str | None) -> DataFrame:
+        """The stored rows that are asked for and still in force, with the table's own columns."""
+        if where:
+            rows = rows.where(where)
+        if within is not None and sorted(within.columns) == sorted(commit.keys) and not commit.grouped:
+            # Unique keys cannot be hot, so this join may share the buckets or the shuffle of the one below.
+            rows = rows.join(within.hint("shuffle_hash") if commit.buckets else within, commit.keys, "semi")
+        elif within is not None:
+            rows = restrict(rows, within)
+        if commit.patches:
+            rows = self._not_hidden(commit, rows.where(f"{DELETED} IS NOT TRUE"))
+        return rows.selectExpr(*(f"`{name}`" for name in commit.columns.names))
+
     def _not_hidden(self, commit: Commit, rows: DataFrame) -> DataFrame:
         """The rows that no later patch has replaced or deleted."""
-        marks = self._scan(commit, commit.patches, StructType([*StructType.fromJson(commit.schema), *PATCH_COLUMNS]))
+        marks = self._scan(commit, commit.patches, _stored_schema(commit))
         marks = marks.selectExpr(*(f"{key} AS _patched_{key}" for key in commit.keys), "_hides_before AS _patched_at")
         hidden = [*(f"{key} = _patched_{key}" for key in commit.keys), "coalesce(_version, 0) < _patched_at"]
         return rows.join(marks, F.expr(" AND ".join(hidden)), "anti")
@@ -230,7 +246,7 @@ class Table:
             raise ValueError(f"{self.path}: tables with keys are merged into, tables without are appended to")
         if not head.version:
             return replace(head, schema=schema.jsonValue())
-        require_columns(self.path, StructType.fromJson(head.schema), schema)
+        require_columns(self.path, head.columns, schema)
         return head
 
     def _commit(self, head: Commit, progress: dict, changes: str | None = None, **fields) -> "Table":
@@ -269,6 +285,11 @@ class Table:
         return union_all(reader.parquet(path) for path in paths) if commit.partition_by else reader.parquet(*paths)
 
 
+def _stored_schema(commit: Commit) -> StructType:
+    """The table's columns and those of a patch, which are null in files that lack them."""
+    return StructType([*commit.columns, *PATCH_COLUMNS])
+
+
 def _next_version(commit: Commit) -> Column:
     return F.lit(commit.version + 1).cast("long")
 

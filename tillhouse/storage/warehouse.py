@@ -5,6 +5,7 @@ from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.entities import TEXT, TIME, schema_of
 from tillhouse.functions.dates import utc_now
@@ -56,3 +57,8 @@ class Warehouse:
         if not Files(self.spark, folder).exists(folder):
             return no_rows(self.spark, RUN_LOG_SCHEMA)
         return self.spark.read.schema(RUN_LOG_SCHEMA).json(folder)
+
+    def last_attempts(self) -> DataFrame:
+        """The run log's newest row for each job."""
+        newest = F.max_by(F.struct(*RUN_LOG_SCHEMA.names), "recorded_at")
+        return self.run_log().groupBy("job").agg(newest.alias("newest")).select("newest.*")
