@@ -43,7 +43,8 @@ STATED_AUDITS = {
 @pytest.fixture
 def run(spark, warehouse, monkeypatch):
     monkeypatch.setattr(cli, "build_session", spark.newSession)
-    return lambda run_time, *words: cli.main(["--warehouse", warehouse.root, "--run-time", run_time, *words])
+    common = ["--warehouse", warehouse.root, "--line-end", "lf"]
+    return lambda run_time, *words: cli.main([*common, "--run-time", run_time, *words])
 
 
 def test_a_nightly_run_on_dirty_data_builds_everything_and_exits_with_failure(run, odd, warehouse):
@@ -87,6 +88,11 @@ def test_sql_sees_the_stored_tables_and_can_save_its_result(run, odd, warehouse)
     assert_matches_sql(warehouse.table("reports", "catalog").read(), DIM_PRODUCTS, odd.folder)
 
 
+def test_a_job_that_cannot_finish_is_told_apart_from_failed_checks(run, caplog):
+    assert run("2026-01-01", "build") == 2
+    assert "no table at" in caplog.text and "Traceback" not in caplog.text
+
+
 def test_the_status_follows_only_the_last_attempt_at_each_job(run, warehouse):
     assert run("2026-01-01", "status") == 0
     for succeeded, status in ((False, 1), (True, 0)):

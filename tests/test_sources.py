@@ -1,4 +1,7 @@
-"""Extracts and file loads take everything once, also when stopped or repeated."""
+"""Extracts and file loads take everything once, also when stopped or repeated.
+
+The CSV lines, broken ones included, are made up for the tests.
+"""
 
 import os
 from datetime import datetime, timedelta, timezone
@@ -96,6 +99,13 @@ def test_files_in_parts_and_splits_load_like_whole_ones(spark, odd, tmp_path):
     assert_matches_sql(campaigns.rejects.read(), sql.CAMPAIGN_REJECTS, odd.folder)
 
 
+def test_files_with_different_line_ends_load_side_by_side(warehouse, inbox):
+    for name, line_end in (("unix.csv", "\n"), ("windows.csv", "\r\n")):
+        put(inbox / name, JANUARY[0], HEADER, "1,2,ad,0.5,2026-01-02 00:00:00", "", line_end=line_end)
+    contacts = Campaigns(warehouse).load_new(str(inbox)).contacts.read().select("file_name", "created_at")
+    assert_same_rows(contacts, [("unix.csv", JANUARY[1]), ("windows.csv", JANUARY[1])])
+
+
 def test_other_line_ends_can_be_declared(spark, warehouse, inbox):
     put(inbox / "a.csv", JANUARY[0], HEADER, "1,2,ad,0.5,2026-01-02 00:00:00", "", line_end="\r\n")
     campaigns = Campaigns(warehouse).load(read_lines(spark, str(inbox), line_end="\r\n"))

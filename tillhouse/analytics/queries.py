@@ -32,27 +32,42 @@ def metric_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_avg_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean order value by day, month and year."""
+    """The mean order value by day, month and year.
+
+    Every order weighs the same at each grain: a month's figure is not the mean of its days.
+    """
     return metrics.compute_metric(metrics.AVG_ORDER_VALUE, Dataset(spark, data_dir).order_figures())
 
 
 def revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue dashboard's rows: one per country and month."""
+    """The revenue dashboard's rows: one per country and month.
+
+    Each has the month before, the same month a year earlier, the year so far and the country's share beside it.
+    """
     return revenue.monthly_revenue(Dataset(spark, data_dir).order_figures(), AS_OF)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme order values per country and year."""
+    """Typical and extreme order values per country and year.
+
+    A few huge orders distort the mean. The median and upper percentiles do not move with them.
+    """
     return revenue.order_value_quantiles(Dataset(spark, data_dir).order_figures())
 
 
 def customer_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer dashboard's rows: one per country and status."""
+    """The customer dashboard's rows: one per country and status.
+
+    Each tells the group's size and share, its buyers and repeat buyers, and its total and median spend.
+    """
     return customers.status_groups(Dataset(spark, data_dir).customer_summary())
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every buyer's scores from 1 to 5 on recency, frequency and money."""
+    """Every buyer's scores from 1 to 5 on recency, frequency and money.
+
+    A score is the fifth of all buyers that the customer falls into, so campaigns can pick groups by rule.
+    """
     return customers.score_rfm(customers.rfm_profile(Dataset(spark, data_dir).table("stg_orders"), AS_OF))
 
 
@@ -73,7 +88,10 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account with the cluster of accounts that shared addresses and phones tie it to."""
+    """Every account with the cluster of accounts that shared addresses and phones tie it to.
+
+    Someone who registered several times counts as several customers, which deduplication by id cannot see.
+    """
     return identity_clusters(Dataset(spark, data_dir).bronze(CUSTOMERS))
 
 
@@ -89,13 +107,19 @@ def category_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that were bought together in at least three orders."""
+    """The products that were bought together in at least three orders.
+
+    A lift above 1 means that they meet more often than their own popularity explains.
+    """
     dataset = Dataset(spark, data_dir)
     return products.products_bought_together(dataset.latest(ORDER_ITEMS, "product_id"), dataset.table("stg_orders"))
 
 
 def orders_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order, feeds included, with its customer's details as they were on the order date."""
+    """Every order, feeds included, with its customer's details as they were on the order date.
+
+    Joining to the dimension instead would move old sales to wherever the customer lives now.
+    """
     dataset = Dataset(spark, data_dir)
     latest = latest_rows(dataset.bronze_and_feed(ORDERS), ORDERS.keys, ["customer_id", "order_date", "order_amount"])
     return orders.orders_with_customer_then(latest, dataset.bronze_and_feed(CUSTOMERS))
@@ -107,5 +131,8 @@ def order_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each campaign's cost against the orders that followed its contacts."""
+    """Each campaign's cost against the orders that followed its contacts.
+
+    An order is credited once, to the last contact that reached its customer in the seven days before.
+    """
     return attribute_orders(campaign_load(spark, data_dir), Dataset(spark, data_dir).table("stg_orders"))

@@ -19,13 +19,20 @@ def bronze_customers_create(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze customers after the feed was merged, and merged once more as a retry would."""
+    """Bronze customers after the feed was merged, and merged once more as a retry would.
+
+    Only a strictly later change replaces a customer, so late and repeated records do no harm. ``_operation`` tells
+    whether a row was last inserted or updated.
+    """
     dataset = Dataset(spark, data_dir)
     return _merged(dataset, CUSTOMERS).merge_newer(dataset.feed(CUSTOMERS), NEXT_RUN).table.read()
 
 
 def bronze_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze orders after the feed was merged."""
+    """Bronze orders after the feed was merged.
+
+    A strictly later change replaces the whole row. No order is filtered here, whatever its status or amount.
+    """
     return _merged(Dataset(spark, data_dir), ORDERS).table.read()
 
 
@@ -40,12 +47,18 @@ def bronze_products_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw order's latest row, with the number of rows that it was chosen from."""
+    """Each raw order's latest row, with the number of rows that it was chosen from.
+
+    Retries leave repeats and outdated versions in bronze, which would count twice in any total.
+    """
     return latest_rows_counted(Dataset(spark, data_dir).bronze(ORDERS), ORDERS.keys)
 
 
 def bronze_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each tier holds, by month of loading, after old rows were moved out of copies of the bronze tables."""
+    """What each tier holds, by month of loading, after old rows were moved out of copies of the bronze tables.
+
+    The archive can lie on cheaper storage. Models read both tiers, so the move changes none of their results.
+    """
     dataset, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
 
     def archived_copy(entity: Entity) -> Bronze:

@@ -1,6 +1,7 @@
 """The command line: ``python -m tillhouse --warehouse PATH COMMAND``, or ``spark-submit tillhouse/__main__.py``.
 
-The exit status is 0 on success and 1 when a test errs or a gate fails, so a scheduler can alert and retry.
+The exit status is 0 on success, 1 when a test errs or a gate fails, and 2 when the job could not finish. A scheduler
+should alert on both, and retry only on 2.
 """
 
 import argparse
@@ -10,6 +11,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tillhouse.bronze.archive import archive_old_rows, tier_report
@@ -32,12 +34,16 @@ from tillhouse.session import build_session, in_parallel
 from tillhouse.sources.csv_files import read_lines
 from tillhouse.sources.landing import Capture
 from tillhouse.sources.seeds import load_seed
+from tillhouse.storage.schema_guard import SchemaChangeError
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import loads, orders, summaries
 from tillhouse.streaming.runtime import drain, read_feed
 
+log = logging.getLogger(__name__)
+
 CAPTURES = {"change-time": Capture.CHANGE_TIME, "arrival-time": Capture.ARRIVAL_TIME}
+LINE_ENDS = {"any": None, "lf": "\n", "crlf": "\r\n"}
 
 # Each streaming job, from the warehouse and a function that opens an entity's feed as a stream.
 FEED_STREAMS = {
@@ -60,7 +66,15 @@ def import_history(warehouse: Warehouse, args: Namespace) -> None:
 def nightly(warehouse: Warehouse, args: Namespace) -> bool:
     """Extract, land, merge into bronze, build the models, test and gate."""
     feeds = _feeds(warehouse, args.source)
-    job = NightlyJob(warehouse, feeds, args.campaigns, CAPTURES[args.capture], args.full_refresh, args.snapshots)
+    job = NightlyJob(
+        warehouse,
+        feeds,
+        campaign_inbox=args.campaigns,
+        campaign_line_end=LINE_ENDS[args.line_end],
+        capture=CAPTURES[args.capture],
+        full_refresh=args.full_refresh,
+        snapshots=args.snapshots,
+    )
     passed = job.run(args.run_time, args.through)
     _show(control_totals(warehouse))
     return passed
@@ -113,7 +127,7 @@ def status(warehouse: Warehouse, args: Namespace) -> bool:
 
 def seed(warehouse: Warehouse, args: Namespace) -> None:
     """Load a folder's hand-kept CSV file as a typed table."""
-    _show(load_seed(warehouse, args.name, args.folder).read(), rows=10)
+    _show(load_seed(warehouse, args.name, args.folder, line_end=LINE_ENDS[args.line_end]).read(), rows=10)
 
 
 def archive(warehouse: Warehouse, args: Namespace) -> None:
@@ -133,7 +147,8 @@ def stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a streaming job on the files that appear in an inbox."""
     spark = warehouse.spark
     if args.job == "campaigns":
-        writer = loads.ingest_campaigns(warehouse, read_lines(spark, args.inbox, stream=True))
+        lines = read_lines(spark, args.inbox, stream=True, line_end=LINE_ENDS[args.line_end])
+        writer = loads.ingest_campaigns(warehouse, lines)
     else:
         writer = FEED_STREAMS[args.job](warehouse, lambda each: read_feed(spark, each, f"{args.inbox}/{each.feed}"))
     if args.every:
@@ -146,6 +161,7 @@ def parser() -> argparse.ArgumentParser:
     root = argparse.ArgumentParser(prog="tillhouse", description="Jobs of a retailer's bronze/silver/gold warehouse.")
     root.add_argument("--warehouse", required=True, help="the folder that holds all tables")
     root.add_argument("--run-time", type=_utc_time, default=utc_now(), help="the run's time (default: now, in UTC)")
+    root.add_argument("--line-end", choices=LINE_ENDS, default="any", help="what ends a line of a CSV file")
     commands = root.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run) -> argparse.ArgumentParser:
@@ -211,7 +227,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    passed = args.run(Warehouse(build_session(), args.warehouse), args)
+    try:
+        passed = args.run(Warehouse(build_session(), args.warehouse), args)
+    except (AnalysisException, FileNotFoundError, SchemaChangeError) as refusal:
+        log.error("%s", refusal)
+        return 2
+    except Exception:
+        log.exception("the job stopped; it is safe to run it again")
+        return 2
     return 1 if passed is False else 0
 
 

@@ -9,17 +9,26 @@ from tillhouse.storage.warehouse import Warehouse
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every buyer with one of five segments learned from recency, frequency and money."""
+    """Every buyer with one of five segments learned from recency, frequency and money.
+
+    The scaling and the centres are stored, so that later runs can place customers in the same segments.
+    """
     return segment_customers(Warehouse.temporary(spark), Dataset(spark, data_dir).table("stg_orders"), AS_OF)
 
 
 def customer_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each buyer was to place no order in the last 90 days, beside whether they did not."""
+    """How likely each buyer was to place no order in the last 90 days, beside whether they did not.
+
+    The model learns from the 90 days before those, so the comparison shows how well it predicts unseen outcomes.
+    """
     scored = backtest(Warehouse.temporary(spark), CHURN, Dataset(spark, data_dir).table("stg_orders"), AS_OF)
     return scored.select("customer_id", "recency_days", "churned", "churn_probability")
 
 
 def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each buyer was expected to spend in the last 90 days, beside what they spent."""
+    """What each buyer was expected to spend in the last 90 days, beside what they spent.
+
+    The model learns from the 90 days before those, and is stored with its error beside that of a simple rule.
+    """
     scored = backtest(Warehouse.temporary(spark), LOG_SPEND, Dataset(spark, data_dir).table("stg_orders"), AS_OF)
     return scored.select("customer_id", "past_spend", "actual_spend", "predicted_spend")

@@ -12,12 +12,19 @@ from tillhouse.storage.warehouse import Warehouse
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One cleaned row per valid customer."""
+    """One cleaned row per valid customer.
+
+    A customer is valid if their latest version has both names, an e-mail address and a country that we trade in.
+    """
     return Dataset(spark, data_dir).store("stg_customers")
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per live order of a valid customer."""
+    """One row per live order of a valid customer.
+
+    An order is live if its latest version has a positive amount and was neither cancelled nor returned. All sales
+    figures start from this table.
+    """
     return Dataset(spark, data_dir).store("stg_orders")
 
 
@@ -32,13 +39,20 @@ def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def int_customer_orders_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's order totals, recency and status."""
+    """Every customer's order totals, recency and status.
+
+    Marketing uses the status to find who is slipping away: Active up to 30 days after the last order, At Risk up to
+    90, and Inactive after that or without any order.
+    """
     dataset = Dataset(spark, data_dir)
     return dataset.store("int_customer_orders_summary", dataset.customer_summary())
 
 
 def int_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product's sales and reach."""
+    """Every product's sales and reach.
+
+    Reach is the number of different orders and customers. Unsold products stay, with zeros.
+    """
     return Dataset(spark, data_dir).store("int_product_performance")
 
 
@@ -53,12 +67,18 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar from the first order date to the last."""
+    """The calendar from the first order date to the last.
+
+    Joining to it gives reports a row for days on which nothing was sold.
+    """
     return Dataset(spark, data_dir).store("dim_date")
 
 
 def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order fact, with customer and product details, money figures, order sequence and running spend."""
+    """The order fact, with customer and product details, money figures, order sequence and running spend.
+
+    It has one row per staged order, so analysts can add it up without joins and without counting twice.
+    """
     dataset = Dataset(spark, data_dir)
     dataset.store("stg_orders")
     return dataset.store("fct_orders")
@@ -70,7 +90,10 @@ def fct_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fct_orders_completed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lean fact of completed orders."""
+    """The lean fact of completed orders.
+
+    Sequence and running spend count completed orders only, so an order that is still open cannot move them.
+    """
     dataset = Dataset(spark, data_dir)
     return completed_order_fact(dataset.store("stg_orders"), dataset.table("dim_customers"), LAST_RUN)
 
@@ -82,7 +105,11 @@ def customer_summary_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fanout_safe_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's orders, lines and spend, beside the inflated figures that counting per line gives."""
+    """Each customer's orders, lines and spend, beside the inflated figures that counting per line gives.
+
+    Joining orders to their lines repeats each order once per line. The gap between the two sets of figures shows how
+    wrong a report that does so would be.
+    """
     dataset = Dataset(spark, data_dir)
     lines = dataset.bronze(ORDER_ITEMS).select(*ORDER_ITEMS.keys).dropna().distinct()
     return fanout_totals(dataset.table("stg_customers"), dataset.live_orders(), lines)
@@ -99,7 +126,10 @@ def dim_products_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every customer with its period: the history of bronze, revised by the feed."""
+    """Every version of every customer with its period: the history of bronze, revised by the feed.
+
+    The dimension shows only the present. This table tells where a customer lived or could be reached at any time.
+    """
     return _snapshot(Dataset(spark, data_dir), CUSTOMERS)
 
 

@@ -39,6 +39,7 @@ class NightlyJob:
     capture: Capture = Capture.CHANGE_TIME
     full_refresh: bool = False
     snapshots: bool = False
+    campaign_line_end: str | None = None
 
     def run(self, run_time: datetime, last_stage: str = STAGES[-1]) -> bool:
         """Run the stages in order, through ``last_stage``. False if a test errs or a gate fails.
@@ -64,7 +65,7 @@ class NightlyJob:
     def _land(self) -> None:
         loads = [partial(land, self.warehouse, entity, feed, self.capture) for entity, feed in self.feeds.items()]
         if self.campaign_inbox:
-            loads.append(partial(Campaigns(self.warehouse).load_new, self.campaign_inbox))
+            loads.append(partial(Campaigns(self.warehouse).load_new, self.campaign_inbox, self.campaign_line_end))
         in_parallel(self.warehouse.spark, lambda load: load(), loads)
 
     def _merge(self, entity: Entity, run_time: datetime) -> None:

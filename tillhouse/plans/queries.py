@@ -21,7 +21,7 @@ from tillhouse.plans.nightly import NightlyJob
 from tillhouse.plans.refresh import RUN_STAMPS
 from tillhouse.session import in_parallel
 from tillhouse.sources.landing import Capture
-from tillhouse.sources.line_archive import restore_folder
+from tillhouse.sources.line_archive import LINE_END, restore_folder
 from tillhouse.storage.warehouse import Warehouse
 
 EVE_OF_NEXT_RUN = datetime(2026, 1, 31)
@@ -29,16 +29,24 @@ LAST_QUARTER = (date(2025, 10, 1), date(2025, 12, 31))
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals of all landing, bronze, silver and gold tables after one whole nightly run."""
+    """Control totals of all landing, bronze, silver and gold tables after one whole nightly run.
+
+    The run extracts the feeds and campaign files, merges them into bronze, builds the models, and runs all tests and
+    gates. A failed test marks the run as failed in the run log, and leaves the tables as they were built.
+    """
     dataset = Dataset(spark, data_dir)
     warehouse = _with_imported_bronze(dataset)
     feeds = {entity: dataset.feed(entity) for entity in ENTITIES}
-    NightlyJob(warehouse, feeds, campaign_inbox=restore_folder(dataset.campaign_lines())).run(NEXT_RUN)
+    inbox = restore_folder(dataset.campaign_lines())
+    NightlyJob(warehouse, feeds, campaign_inbox=inbox, campaign_line_end=LINE_END).run(NEXT_RUN)
     return control_totals(warehouse)
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals after two incremental runs, the second of which stops after bronze and is started again."""
+    """Control totals after two incremental runs, the second of which stops after bronze and is started again.
+
+    The restart knows nothing but what is stored, and must neither lose nor double a row.
+    """
     dataset = Dataset(spark, data_dir)
     warehouse = _with_imported_bronze(dataset)
     build_models(warehouse, LAST_RUN, full_refresh=True)
@@ -51,12 +59,18 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_refresh_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals of all models after rebuilding them from bronze, layer by layer."""
+    """Control totals of all models after rebuilding them from bronze, layer by layer.
+
+    This is the way to recover after a model or a business rule has changed.
+    """
     return control_totals(Dataset(spark, data_dir).warehouse_with(*MODELS), MODELS)
 
 
 def backfill_orders_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main columns of the order fact after late changes to the last quarter's orders were backfilled."""
+    """The main columns of the order fact after late changes to the last quarter's orders were backfilled.
+
+    A change that arrives behind the nightly checkpoint is never extracted. A backfill takes it in without a rebuild.
+    """
     dataset = Dataset(spark, data_dir)
     warehouse = dataset.warehouse_with("fct_orders")
     backfill_orders(warehouse, dataset.feed(ORDERS), *LAST_QUARTER, NEXT_RUN)
@@ -83,14 +97,20 @@ def stg_customers_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers on which a table kept by high-water mark disagrees with a full refresh."""
+    """The customers on which a table kept by high-water mark disagrees with a full refresh.
+
+    A mark misses late records and never removes anyone. The size of this list tells when a full refresh is due.
+    """
     customers = latest_rows(Dataset(spark, data_dir).bronze_and_feed(CUSTOMERS), CUSTOMERS.keys)
     rebuilt = stage_customers(customers, NEXT_RUN)
     return drift(stg_customers_incremental(spark, data_dir), rebuilt, CUSTOMERS.keys, ignore=RUN_STAMPS)
 
 
 def stg_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver orders after an incremental update for changed orders and customers."""
+    """Silver orders after an incremental update for changed orders and customers.
+
+    An unchanged order also enters or leaves with its customer, so that the table equals a rebuild.
+    """
     return _updated_by_feeds(spark, data_dir, "stg_orders")
 
 
@@ -105,12 +125,18 @@ def stg_products_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer summary after totalling only the touched customers again."""
+    """The customer summary after totalling only the touched customers again.
+
+    Their totals cover their whole history. Everyone's recency and status move on to the new date.
+    """
     return _updated_by_feeds(spark, data_dir, "int_customer_orders_summary")
 
 
 def fct_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order fact after an incremental update that keeps sequences and running spend right."""
+    """The order fact after an incremental update that keeps sequences and running spend right.
+
+    A late, corrected or cancelled order shifts its customer's later orders, so those are computed again too.
+    """
     return _updated_by_feeds(spark, data_dir, "fct_orders")
 
 

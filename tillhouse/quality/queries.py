@@ -19,7 +19,10 @@ from tillhouse.storage.warehouse import Warehouse
 
 
 def source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Results of the declared tests on the raw customers and orders."""
+    """Results of the declared tests on the raw customers and orders.
+
+    The source enforces no keys or references, so these show what staging will have to drop.
+    """
     return run_suite(Warehouse.temporary(spark), "source", Dataset(spark, data_dir).table, LAST_RUN).results
 
 
@@ -51,14 +54,20 @@ def stored_order_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Negative, future and orphaned orders, before and after cleaning."""
+    """Negative, future and orphaned orders, before and after cleaning.
+
+    Any of them in gold fails the run. The counts for bronze show how much the cleaning removed.
+    """
     dataset = Dataset(spark, data_dir)
     tables = dataset.latest(ORDERS), dataset.order_figures(), dataset.table("dim_customers")
     return gate_orders(Warehouse.temporary(spark), *tables, LAST_RUN).results
 
 
 def freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold tables and feeds that are stale when the next run starts."""
+    """The gold tables and feeds that are stale when the next run starts.
+
+    A feed that has stalled breaks no other test, so only its age gives it away.
+    """
     dataset = Dataset(spark, data_dir)
     loads = {
         "dim_customers": dataset.latest(CUSTOMERS).where(is_valid_customer()),
@@ -79,13 +88,19 @@ def negative_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers, orders and products that bronze rows refer to but bronze lacks."""
+    """The customers, orders and products that bronze rows refer to but bronze lacks.
+
+    One that is waiting in its feed will come with the next merge. Any other has to be asked for at the source.
+    """
     dataset = Dataset(spark, data_dir)
     return reconciliation.orphans(dataset.bronze, dataset.feed)
 
 
 def customer_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored quarantine of customers that staging drops."""
+    """The stored quarantine of customers that staging drops.
+
+    Each comes with all reasons and with the orders lost along with them, so the costliest can be repaired first.
+    """
     dataset = Dataset(spark, data_dir)
     orders = dataset.latest(ORDERS, "customer_id", "order_amount")
     rejected = reconciliation.rejected_customers(dataset.latest(CUSTOMERS), orders)
@@ -100,7 +115,10 @@ def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that several staged customers share, each with the list of those customers."""
+    """The addresses that several staged customers share, each with the list of those customers.
+
+    These are the failures of the uniqueness test on the address.
+    """
     return reconciliation.shared_email_lists(Dataset(spark, data_dir).table("stg_customers"))
 
 
@@ -110,7 +128,10 @@ def duplicate_email_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw orders that disagree with their lines."""
+    """The raw orders that disagree with their lines.
+
+    Revenue by order and revenue by product add up to the same total only if this list is empty.
+    """
     dataset = Dataset(spark, data_dir)
     return reconciliation.order_line_mismatches(
         dataset.latest(ORDERS, "order_amount", "item_count"), dataset.latest(ORDER_ITEMS, "line_total")
@@ -118,13 +139,19 @@ def order_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw order row and dollar, by month and by its fate on the way to silver."""
+    """Every raw order row and dollar, by month and by its fate on the way to silver.
+
+    The counts add up to the raw table, so nothing can go missing unexplained.
+    """
     dataset = Dataset(spark, data_dir)
     return reconciliation.order_outcomes(dataset.bronze(ORDERS), dataset.table("stg_customers"))
 
 
 def merge_outcome_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What merging each feed would do to its bronze table."""
+    """What merging each feed would do to its bronze table.
+
+    Many replays or stale keys point to a source that is resending old data.
+    """
     dataset = Dataset(spark, data_dir)
     return feeds.merge_outcomes(dataset.bronze, dataset.feed)
 
@@ -135,17 +162,26 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's order volume against the four weeks before it."""
+    """Each day's order volume against the four weeks before it.
+
+    A sharp drop usually means an outage, and a spike a sale or a doubled load.
+    """
     return volume_anomalies(Dataset(spark, data_dir).latest(ORDERS, "order_date"), AS_OF)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls and estimated distinct values of every bronze column."""
+    """Nulls and estimated distinct values of every bronze column.
+
+    It takes one scan and no shuffle of the rows, so it can warn before the exact tests are paid for.
+    """
     return profiles.profile_columns(Dataset(spark, data_dir).bronze)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products and accounts that hold at least a thousandth of the raw lines or orders."""
+    """The products and accounts that hold at least a thousandth of the raw lines or orders.
+
+    These are the best sellers and shared accounts, and the keys on which joins become skewed.
+    """
     return profiles.hot_references(Dataset(spark, data_dir).bronze)
 
 

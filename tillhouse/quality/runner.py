@@ -1,5 +1,6 @@
 """Running a suite of declared tests, and storing its failing rows, its results and its verdict."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -16,6 +17,8 @@ from tillhouse.session import in_parallel
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -30,6 +33,8 @@ def conclude(warehouse: Warehouse, job: str, results: DataFrame, fails_when: str
     stored = warehouse.table("quality", job).replace(results).read()
     passed = stored.where(fails_when).isEmpty()
     warehouse.record(job, run_time, passed)
+    if not passed:
+        log.info("%s failed; the results are in quality_%s", job, job)
     return Outcome(stored, passed)
 
 

@@ -23,15 +23,20 @@ NOT_BLANK = "trim(line_text) != ''"
 
 
 def read_lines(
-    spark: SparkSession, folder: str, modified_after: datetime | None = None, stream: bool = False, line_end: str = "\n"
+    spark: SparkSession,
+    folder: str,
+    modified_after: datetime | None = None,
+    stream: bool = False,
+    line_end: str | None = None,
 ) -> DataFrame:
     """The lines of the files in a folder, with ``file_name``, the time it was ``modified`` and their ``split``.
 
     A subfolder counts as one file that was written in parts, and names are percent-decoded. Modification times
-    are compared in whole seconds; older files are left out while listing and never opened.
+    are compared in whole seconds; older files are left out while listing and never opened. A line ends at
+    LF, CRLF or CR, unless ``line_end`` names the only sequence that ends one.
     """
     reader = spark.readStream if stream else spark.read
-    lines = reader.options(recursiveFileLookup=True, lineSep=line_end).text(folder)
+    lines = reader.text(folder, lineSep=line_end, recursiveFileLookup=True)
     modified = F.date_trunc("second", "_metadata.file_modification_time")
     if modified_after:
         lines = lines.where(modified > F.expr(f"TIMESTAMP_LTZ '{modified_after.isoformat()}Z'"))

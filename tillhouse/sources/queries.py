@@ -11,7 +11,7 @@ from tillhouse.functions.dates import time_literal
 from tillhouse.sources.campaigns import CONTACT_SCHEMA, Campaigns
 from tillhouse.sources.csv_files import describe_files, read_lines
 from tillhouse.sources.landing import checkpoint_of, land, landing_table
-from tillhouse.sources.line_archive import restore_folder
+from tillhouse.sources.line_archive import LINE_END, restore_folder
 from tillhouse.sources.seeds import load_seed
 from tillhouse.storage.warehouse import Warehouse
 
@@ -19,13 +19,19 @@ MID_MONTH = datetime(2026, 1, 16)
 
 
 def extract_since_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer changes that a first extract takes, each with the checkpoint that it leaves behind."""
+    """The customer changes that a first extract takes, each with the checkpoint that it leaves behind.
+
+    The checkpoint is the newest change taken, not the clock's time, so a change made during the run is not skipped.
+    """
     landing = land(Warehouse.temporary(spark), CUSTOMERS, Dataset(spark, data_dir).feed(CUSTOMERS))
     return landing.read().drop("run_no").withColumn("next_checkpoint", time_literal(checkpoint_of(landing)))
 
 
 def landing_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order landing table after three extracts: one in mid-month, and two that see the whole feed."""
+    """The order landing table after three extracts: one in mid-month, and two that see the whole feed.
+
+    Each extract starts where the last one ended, so no row lands twice and the third finds nothing.
+    """
     warehouse = Warehouse.temporary(spark)
     feed = Dataset(spark, data_dir).feed(ORDERS)
     early = feed.where(F.col("_loaded_at") < time_literal(MID_MONTH))
@@ -35,18 +41,27 @@ def landing_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The campaign files that reached the store after the last run, with their header and size."""
+    """The campaign files that reached the store after the last run, with their header and size.
+
+    Older files are told by their listing and never opened, so the cost follows the new files only.
+    """
     inbox = restore_folder(Dataset(spark, data_dir).campaign_lines())
-    return describe_files(read_lines(spark, inbox, modified_after=LAST_RUN), CONTACT_SCHEMA)
+    return describe_files(read_lines(spark, inbox, modified_after=LAST_RUN, line_end=LINE_END), CONTACT_SCHEMA)
 
 
 def campaign_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed contacts of all campaign files."""
+    """The typed contacts of all campaign files.
+
+    A file is loaded as a unit: sending it again replaces that campaign and leaves the others alone.
+    """
     return _loaded_campaigns(spark, data_dir).contacts.read()
 
 
 def campaign_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The campaign lines that could not be loaded, each with the reason."""
+    """The campaign lines that could not be loaded, each with the reason.
+
+    They are kept unchanged, so that the sender can repair them. Loaded and rejected lines add up to the file.
+    """
     return _loaded_campaigns(spark, data_dir).rejects.read()
 
 
@@ -54,8 +69,9 @@ def seed_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept lookup file as a typed table."""
     file = {"file_name": F.lit("lookup.csv"), "modified_at": time_literal(LAST_RUN)}
     folder = restore_folder(Dataset(spark, data_dir).lookup_lines().withColumns(file))
-    return load_seed(Warehouse.temporary(spark), "lookup", folder).read()
+    return load_seed(Warehouse.temporary(spark), "lookup", folder, line_end=LINE_END).read()
 
 
 def _loaded_campaigns(spark: SparkSession, data_dir: str) -> Campaigns:
-    return Campaigns(Warehouse.temporary(spark)).load_new(restore_folder(Dataset(spark, data_dir).campaign_lines()))
+    inbox = restore_folder(Dataset(spark, data_dir).campaign_lines())
+    return Campaigns(Warehouse.temporary(spark)).load_new(inbox, LINE_END)

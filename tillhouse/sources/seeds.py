@@ -10,12 +10,14 @@ from tillhouse.storage.warehouse import Warehouse
 SEED_SCHEMA = schema_of(id=ID, amount=MONEY, created_at=TIME)
 
 
-def load_seed(warehouse: Warehouse, name: str, folder: str, schema: StructType = SEED_SCHEMA) -> Table:
+def load_seed(
+    warehouse: Warehouse, name: str, folder: str, schema: StructType = SEED_SCHEMA, line_end: str | None = None
+) -> Table:
     """Replace the table ``seeds/<name>`` with the CSV files of a folder, and quarantine the lines that do not fit.
 
     Fields are taken by position. The header is skipped unchecked, as people quote and spell it freely.
     """
-    _, records = parse_files(read_lines(warehouse.spark, folder), schema, check_header=False)
+    _, records = parse_files(read_lines(warehouse.spark, folder, line_end=line_end), schema, check_header=False)
     rejects = records.where("reason IS NOT NULL").select("file_name", "line_text", "reason")
     warehouse.table("quarantine", f"seed_{name}").replace(rejects)
     return warehouse.table("seeds", name).replace(records.where("reason IS NULL").select(*schema.names))

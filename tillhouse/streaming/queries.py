@@ -10,7 +10,7 @@ from tillhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, Entity
 from tillhouse.plans.catalog import Model
 from tillhouse.sources.campaigns import Campaigns
 from tillhouse.sources.csv_files import read_lines
-from tillhouse.sources.line_archive import restore_files
+from tillhouse.sources.line_archive import LINE_END, restore_files
 from tillhouse.storage.files import Files
 from tillhouse.storage.scratch import scratch_path
 from tillhouse.storage.warehouse import Warehouse
@@ -24,7 +24,7 @@ def stream_campaign_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, inbox = Warehouse.temporary(spark), scratch_path(spark)
     Files(spark, inbox).make_folder(inbox)
     files = restore_files(Dataset(spark, data_dir).campaign_lines())
-    job = loads.ingest_campaigns(warehouse, read_lines(spark, inbox, stream=True))
+    job = loads.ingest_campaigns(warehouse, read_lines(spark, inbox, stream=True, line_end=LINE_END))
     for delivery in (files[: len(files) // 2], files[len(files) // 2 :]):
         for file in delivery:
             file.deliver(inbox)
@@ -41,7 +41,10 @@ def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order change that arrived on time, once."""
+    """Each order change that arrived on time, once.
+
+    Redeliveries are dropped. Rows without a key or more than a day late wait in a side table for a backfill.
+    """
     warehouse = Warehouse.temporary(spark)
     replay(_feeds(Dataset(spark, data_dir), ORDERS), partial(orders.deduplicate_changes, warehouse), stateful=True)
     return orders.OrderTables(warehouse).changes.read().select(*orders.CHANGE_COLUMNS)
@@ -68,7 +71,10 @@ def stream_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_order_line_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newly placed orders paired with the lines that arrived within a day of them."""
+    """Newly placed orders paired with the lines that arrived within a day of them.
+
+    Orders and lines come in separate feeds, and either may be first.
+    """
     warehouse = Warehouse.temporary(spark)
     feeds = _feeds(Dataset(spark, data_dir), ORDERS, ORDER_ITEMS)
     replay(feeds, partial(orders.pair_orders_with_lines, warehouse), stateful=True)
@@ -76,7 +82,10 @@ def stream_order_line_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order feed's volume, delay and bad rows over a sliding day."""
+    """The order feed's volume, delay and bad rows over a sliding day.
+
+    A window warns on any bad row and errs on more than ten, hours before the nightly tests would.
+    """
     warehouse = Warehouse.temporary(spark)
     replay(_feeds(Dataset(spark, data_dir), ORDERS), partial(orders.monitor_feed, warehouse), stateful=True)
     return orders.OrderTables(warehouse).monitor.read()
