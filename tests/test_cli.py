@@ -43,8 +43,7 @@ STATED_AUDITS = {
 @pytest.fixture
 def run(spark, warehouse, monkeypatch):
     monkeypatch.setattr(cli, "build_session", spark.newSession)
-    common = ["--warehouse", warehouse.root, "--line-end", "lf"]
-    return lambda run_time, *words: cli.main([*common, "--run-time", run_time, *words])
+    return lambda run_time, *words: cli.main(["--warehouse", warehouse.root, "--run-time", run_time, *words])
 
 
 def test_a_nightly_run_on_dirty_data_builds_everything_and_exits_with_failure(run, odd, warehouse):
@@ -93,6 +92,15 @@ def test_a_job_that_cannot_finish_is_told_apart_from_failed_checks(run, caplog):
     assert "no table at" in caplog.text and "Traceback" not in caplog.text
 
 
+def test_files_with_different_line_ends_can_be_loaded_side_by_side(run, warehouse, tmp_path):
+    # Made-up seed files, one from each kind of editor.
+    (tmp_path / "rates").mkdir()
+    (tmp_path / "rates" / "unix.csv").write_bytes(b"id,amount,created_at\n1,1,\n")
+    (tmp_path / "rates" / "windows.csv").write_bytes(b"id,amount,created_at\r\n2,2,\r\n")
+    assert run("2026-01-01", "--line-end", "any", "seed", "rates", str(tmp_path / "rates")) == 0
+    assert_same_rows(warehouse.table("seeds", "rates").read(), [(1, 1, None), (2, 2, None)])
+
+
 def test_the_status_follows_only_the_last_attempt_at_each_job(run, warehouse):
     assert run("2026-01-01", "status") == 0
     for succeeded, status in ((False, 1), (True, 0)):

@@ -1,15 +1,19 @@
 """Plans stay balanced when one key holds a third of the rows and nothing is small enough to broadcast."""
 
+import gzip
 import re
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tillhouse.dataset import Dataset
-from tillhouse.entities import ORDERS
+from tillhouse.entities import ID, ORDERS, schema_of
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest_rows, latest_rows_counted
 from tillhouse.operators.ordered import greatest_before, running_totals, with_next
+from tillhouse.sources.csv_files import parse_files, read_lines
 from tillhouse.storage.table import Table
 
 ROWS = 150_000
@@ -120,6 +124,13 @@ def test_a_hot_group_is_never_put_in_one_bucket(cluster, skewed, tmp_path):
     assert per_file.agg(F.max("count")).first()[0] < ROWS / 5
 
 
+def test_a_csv_file_that_cannot_be_split_is_parsed_by_many_tasks(cluster, tmp_path):
+    (tmp_path / "ids.csv.gz").write_bytes(gzip.compress("\n".join(["id", *map(str, range(ROWS))]).encode()))
+    _, records = parse_files(read_lines(cluster, str(tmp_path)), schema_of(id=ID))
+    assert records.selectExpr("count(DISTINCT id)", "count(*)").first() == (ROWS, ROWS)
+    assert max(pq.read_metadata(urlparse(file).path).num_rows for file in records.inputFiles()) < ROWS / 5
+
+
 def test_the_order_fact_broadcasts_nothing_but_the_bounded_list_of_busy_customers(cluster, odd, capsys):
     Dataset(cluster, odd.folder).table("fct_orders").explain()
     plan = capsys.readouterr().out

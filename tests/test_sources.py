@@ -102,7 +102,8 @@ def test_files_in_parts_and_splits_load_like_whole_ones(spark, odd, tmp_path):
 def test_files_with_different_line_ends_load_side_by_side(warehouse, inbox):
     for name, line_end in (("unix.csv", "\n"), ("windows.csv", "\r\n")):
         put(inbox / name, JANUARY[0], HEADER, "1,2,ad,0.5,2026-01-02 00:00:00", "", line_end=line_end)
-    contacts = Campaigns(warehouse).load_new(str(inbox)).contacts.read().select("file_name", "created_at")
+    campaigns = Campaigns(warehouse).load_new(str(inbox), line_end=None)
+    contacts = campaigns.contacts.read().select("file_name", "created_at")
     assert_same_rows(contacts, [("unix.csv", JANUARY[1]), ("windows.csv", JANUARY[1])])
 
 

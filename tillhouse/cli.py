@@ -43,7 +43,7 @@ from tillhouse.streaming.runtime import drain, read_feed
 log = logging.getLogger(__name__)
 
 CAPTURES = {"change-time": Capture.CHANGE_TIME, "arrival-time": Capture.ARRIVAL_TIME}
-LINE_ENDS = {"any": None, "lf": "\n", "crlf": "\r\n"}
+LINE_ENDS = {"lf": "\n", "crlf": "\r\n", "any": None}
 
 # Each streaming job, from the warehouse and a function that opens an entity's feed as a stream.
 FEED_STREAMS = {
@@ -161,7 +161,7 @@ def parser() -> argparse.ArgumentParser:
     root = argparse.ArgumentParser(prog="tillhouse", description="Jobs of a retailer's bronze/silver/gold warehouse.")
     root.add_argument("--warehouse", required=True, help="the folder that holds all tables")
     root.add_argument("--run-time", type=_utc_time, default=utc_now(), help="the run's time (default: now, in UTC)")
-    root.add_argument("--line-end", choices=LINE_ENDS, default="any", help="what ends a line of a CSV file")
+    root.add_argument("--line-end", choices=LINE_ENDS, default="lf", help="what ends a line of a CSV file")
     commands = root.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run) -> argparse.ArgumentParser:

@@ -106,8 +106,8 @@ def with_order_figures(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def products_per_order(lines: DataFrame, products: DataFrame) -> DataFrame:
     """For each order with lines: how many catalog products it has, and their sorted names and categories.
 
-    The lists keep an element per line, so aggregating before the shuffle would shrink nothing. Shuffling the plain
-    lines first takes half the bytes and time.
+    The lists keep an element per line, so a task gathers no more than the row that it writes, and aggregating
+    before the shuffle would shrink nothing. Shuffling the plain lines first takes half the bytes and time.
     """
     catalog = products.selectExpr("product_id", "product_id AS known_id", *ORDER_FACT_PRODUCT_COLUMNS)
     return (

@@ -4,12 +4,11 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.bronze.tables import Bronze
 from tillhouse.entities import ENTITIES, ORDER_ITEMS, ORDERS
 from tillhouse.functions.money import TOTAL
-from tillhouse.operators.frames import literal_rows, union_labelled
+from tillhouse.operators.frames import union_labelled
 from tillhouse.plans.catalog import MODELS
 from tillhouse.sources.campaigns import Campaigns
 from tillhouse.sources.landing import landing_table
@@ -27,8 +26,10 @@ class Listed:
     table: Table
     amount: str | None
 
-    def amounts(self) -> DataFrame:
-        return self.table.read().selectExpr(f"CAST({self.amount or 'NULL'} AS {TOTAL}) AS amount")
+    def totals(self) -> DataFrame:
+        total = f"sum({self.amount})" if self.amount else "NULL"
+        figures = "count(*) AS row_count", f"CAST({total} AS {TOTAL}) AS amount_total"
+        return self.table.read().selectExpr(f"'{self.layer}' AS layer", *figures)
 
 
 def nightly_tables(warehouse: Warehouse) -> dict[str, Listed]:
@@ -46,9 +47,4 @@ def control_totals(warehouse: Warehouse, names: Iterable[str] | None = None) ->
     names = [name for name, listed in tables.items() if listed.table.exists()] if names is None else list(names)
     if not names:
         raise FileNotFoundError(f"no tables in {warehouse.root}")
-    rows = union_labelled("table_name", {name: tables[name].amounts() for name in names})
-    totals = rows.groupBy("table_name").agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount_total"))
-    listing = literal_rows(warehouse.spark, [(name, tables[name].layer) for name in names], ["table_name", "layer"])
-    return listing.join(totals, "table_name", "left").selectExpr(
-        "table_name", "layer", "coalesce(row_count, 0) AS row_count", f"CAST(amount_total AS {TOTAL}) AS amount_total"
-    )
+    return union_labelled("table_name", {name: tables[name].totals() for name in names})

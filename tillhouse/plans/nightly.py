@@ -39,7 +39,7 @@ class NightlyJob:
     capture: Capture = Capture.CHANGE_TIME
     full_refresh: bool = False
     snapshots: bool = False
-    campaign_line_end: str | None = None
+    campaign_line_end: str | None = "\n"
 
     def run(self, run_time: datetime, last_stage: str = STAGES[-1]) -> bool:
         """Run the stages in order, through ``last_stage``. False if a test errs or a gate fails.

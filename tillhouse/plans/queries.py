@@ -21,7 +21,7 @@ from tillhouse.plans.nightly import NightlyJob
 from tillhouse.plans.refresh import RUN_STAMPS
 from tillhouse.session import in_parallel
 from tillhouse.sources.landing import Capture
-from tillhouse.sources.line_archive import LINE_END, restore_folder
+from tillhouse.sources.line_archive import restore_folder
 from tillhouse.storage.warehouse import Warehouse
 
 EVE_OF_NEXT_RUN = datetime(2026, 1, 31)
@@ -38,7 +38,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _with_imported_bronze(dataset)
     feeds = {entity: dataset.feed(entity) for entity in ENTITIES}
     inbox = restore_folder(dataset.campaign_lines())
-    NightlyJob(warehouse, feeds, campaign_inbox=inbox, campaign_line_end=LINE_END).run(NEXT_RUN)
+    NightlyJob(warehouse, feeds, campaign_inbox=inbox).run(NEXT_RUN)
     return control_totals(warehouse)
 
 

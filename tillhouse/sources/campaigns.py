@@ -49,7 +49,7 @@ class Campaigns:
         self.files.merge(files, listed_at=listed_at.isoformat())
         return self
 
-    def load_new(self, inbox: str, line_end: str | None = None) -> "Campaigns":
+    def load_new(self, inbox: str, line_end: str | None = "\n") -> "Campaigns":
         """Load the files modified since the last load, without opening the others."""
         lines = read_lines(self.spark, inbox, modified_after=self._loaded_through(), line_end=line_end)
         return self if self.files.exists() and lines.isEmpty() else self.load(lines)

@@ -20,6 +20,7 @@ from tillhouse.storage.scratch import materialize
 # One field and the comma after it: quoted with inner quotes doubled, or free of quotes and commas.
 FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 NOT_BLANK = "trim(line_text) != ''"
+LINES_PER_RUN = 2000
 
 
 def read_lines(
@@ -27,13 +28,13 @@ def read_lines(
     folder: str,
     modified_after: datetime | None = None,
     stream: bool = False,
-    line_end: str | None = None,
+    line_end: str | None = "\n",
 ) -> DataFrame:
     """The lines of the files in a folder, with ``file_name``, the time it was ``modified`` and their ``split``.
 
     A subfolder counts as one file that was written in parts, and names are percent-decoded. Modification times
-    are compared in whole seconds; older files are left out while listing and never opened. A line ends at
-    LF, CRLF or CR, unless ``line_end`` names the only sequence that ends one.
+    are compared in whole seconds; older files are left out while listing and never opened. Only ``line_end`` ends
+    a line; with None, each of LF, CRLF and CR does.
     """
     reader = spark.readStream if stream else spark.read
     lines = reader.text(folder, lineSep=line_end, recursiveFileLookup=True)
@@ -65,8 +66,12 @@ def parse_files(lines: DataFrame, schema: StructType, check_header: bool = True)
 
     A record's ``reason`` is null if it fits. Otherwise it is the first of 'header', 'field_count' (which covers
     bad quoting) or the name of a field in the wrong format. The files themselves are read only once.
+
+    Parsing costs far more than reading, so the lines are first dealt out in runs. All tasks then share the work on
+    a huge file, even a compressed one that only one task can read.
     """
-    parsed = materialize(_with_fields(_with_position(lines), schema))
+    spread = _with_position(lines).repartition(F.expr(f"position DIV {LINES_PER_RUN}"))
+    parsed = materialize(_with_fields(spread, schema))
     files = materialize(_headers(parsed, schema))
     records = lookup(parsed, files.select("file_name", "header_position", "header_ok"), "file_name", "inner")
     records = records.where(f"position != header_position AND {NOT_BLANK}")

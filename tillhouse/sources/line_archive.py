@@ -15,8 +15,6 @@ from tillhouse.storage.scratch import materialize, scratch_path
 
 LINE_SCHEMA = schema_of(file_name=TEXT, line_no=ID, modified_at=TIME, line_text=TEXT)
 
-# Only this ends a line of a restored file. A carriage return in it belongs to the line's text.
-LINE_END = "\n"
 # A single file has a single writer. A longer one is therefore restored as a folder of consecutive parts.
 LINES_PER_PART = 250_000
 
@@ -61,7 +59,7 @@ def restore_files(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> lis
         .sortWithinPartitions("part", "line_no")
         .select("part", "line_text")
         .write.partitionBy("part")
-        .text(location, lineSep=LINE_END)
+        .text(location)
     )
     files = Files(lines.sparkSession, location)
     folders = defaultdict(list)

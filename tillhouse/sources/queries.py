@@ -11,7 +11,7 @@ from tillhouse.functions.dates import time_literal
 from tillhouse.sources.campaigns import CONTACT_SCHEMA, Campaigns
 from tillhouse.sources.csv_files import describe_files, read_lines
 from tillhouse.sources.landing import checkpoint_of, land, landing_table
-from tillhouse.sources.line_archive import LINE_END, restore_folder
+from tillhouse.sources.line_archive import restore_folder
 from tillhouse.sources.seeds import load_seed
 from tillhouse.storage.warehouse import Warehouse
 
@@ -46,7 +46,7 @@ def campaign_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     Older files are told by their listing and never opened, so the cost follows the new files only.
     """
     inbox = restore_folder(Dataset(spark, data_dir).campaign_lines())
-    return describe_files(read_lines(spark, inbox, modified_after=LAST_RUN, line_end=LINE_END), CONTACT_SCHEMA)
+    return describe_files(read_lines(spark, inbox, modified_after=LAST_RUN), CONTACT_SCHEMA)
 
 
 def campaign_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +69,9 @@ def seed_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept lookup file as a typed table."""
     file = {"file_name": F.lit("lookup.csv"), "modified_at": time_literal(LAST_RUN)}
     folder = restore_folder(Dataset(spark, data_dir).lookup_lines().withColumns(file))
-    return load_seed(Warehouse.temporary(spark), "lookup", folder, line_end=LINE_END).read()
+    return load_seed(Warehouse.temporary(spark), "lookup", folder).read()
 
 
 def _loaded_campaigns(spark: SparkSession, data_dir: str) -> Campaigns:
     inbox = restore_folder(Dataset(spark, data_dir).campaign_lines())
-    return Campaigns(Warehouse.temporary(spark)).load_new(inbox, LINE_END)
+    return Campaigns(Warehouse.temporary(spark)).load_new(inbox)

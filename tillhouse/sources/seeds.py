@@ -11,7 +11,7 @@ SEED_SCHEMA = schema_of(id=ID, amount=MONEY, created_at=TIME)
 
 
 def load_seed(
-    warehouse: Warehouse, name: str, folder: str, schema: StructType = SEED_SCHEMA, line_end: str | None = None
+    warehouse: Warehouse, name: str, folder: str, schema: StructType = SEED_SCHEMA, line_end: str | None = "\n"
 ) -> Table:
     """Replace the table ``seeds/<name>`` with the CSV files of a folder, and quarantine the lines that do not fit.
 

@@ -118,12 +118,15 @@ def validate_changes(warehouse: Warehouse, changes: DataFrame) -> DataStreamWrit
     return for_each_batch(changes, warehouse, "order_validation", handle)
 
 
-def pair_orders_with_lines(warehouse: Warehouse, order_changes: DataFrame, line_changes: DataFrame) -> DataStreamWriter:
+def pair_orders_with_lines(
+    warehouse: Warehouse, order_changes: DataFrame, line_changes: DataFrame, groups: int = PAIRING_GROUPS
+) -> DataStreamWriter:
     """Append each pending order with each of its lines, whichever arrives first.
 
     Exact repeats are dropped before the join, so they never multiply. A line belongs to one span of time and one
     group, and an order goes to every group of the two spans that its window touches. That splits an order which is
     hot in either feed. Rows leave the state once the other feed has moved on too far for them to match.
+    More ``groups`` split further but keep more copies of each order; the number must stay the same across restarts.
     """
     window = F.lit(PAIRING_WINDOW)
     placed = order_changes.where("status = 'PENDING' AND order_id IS NOT NULL")
@@ -132,7 +135,7 @@ def pair_orders_with_lines(warehouse: Warehouse, order_changes: DataFrame, line_
         .withColumnRenamed("_loaded_at", "order_loaded_at")
         .dropDuplicates()
         .withColumn("span", F.explode(F.array(*(_span(F.col("order_arrival") + edge) for edge in (-window, window)))))
-        .withColumn("group", F.expr(f"explode(sequence(0, {PAIRING_GROUPS - 1}))"))
+        .withColumn("group", F.expr(f"explode(sequence(0, {groups - 1}))"))
     )
     lines = line_changes.where("order_id IS NOT NULL AND item_sequence IS NOT NULL").drop("unit_price", "_updated_at")
     lines = (
@@ -140,7 +143,7 @@ def pair_orders_with_lines(warehouse: Warehouse, order_changes: DataFrame, line_
         .withColumnsRenamed({"_loaded_at": "line_loaded_at", "order_id": "line_order_id"})
         .dropDuplicates()
         .withColumn("line_span", _span(F.col("line_arrival")))
-        .withColumn("line_group", F.expr(f"pmod(hash(item_sequence, line_loaded_at), {PAIRING_GROUPS})"))
+        .withColumn("line_group", F.expr(f"pmod(hash(item_sequence, line_loaded_at), {groups})"))
     )
     together = F.expr("order_id = line_order_id AND span = line_span AND group = line_group")
     near = F.col("line_arrival").between(F.col("order_arrival") - window, F.col("order_arrival") + window)
