@@ -15,7 +15,8 @@ def order_totals(orders: DataFrame) -> DataFrame:
     """How often, how much and how recently each buyer ordered. ``orders`` has one row per order."""
     return orders.groupBy("customer_id").agg(
         F.count("*").alias("total_orders"),
-        F.count_distinct("order_date").alias("distinct_order_days"),
+        # A set of days is bounded by the calendar, and saves the extra shuffle of a distinct count.
+        F.size(F.collect_set("order_date")).cast("long").alias("distinct_order_days"),
         F.sum("order_amount").alias("total_spent"),
         ratio("sum(order_amount)", "count(order_amount)").alias("avg_order_value"),
         F.max("order_amount").alias("max_order_value"),
