@@ -53,12 +53,16 @@ class Files:
         finally:
             stream.close()
 
-    def publish_json(self, path: str, document: dict) -> None:
-        """Write a small new document that appears whole or not at all."""
-        draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
-        stream = self._system.create(self._path(draft), False)
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small new file."""
+        stream = self._system.create(self._path(path), False)
         try:
-            stream.write(json.dumps(document).encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_json(self, path: str, document: dict) -> None:
+        """Write a small new document that appears whole or not at all."""
+        draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
+        self.write_bytes(draft, json.dumps(document).encode())
         self.move(draft, path)
