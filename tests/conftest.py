@@ -4,7 +4,7 @@ from tests import made_up_export
 from tests.support import sample_dir
 from tillhouse.dataset import Dataset
 from tillhouse.session import build_session
-from tillhouse.storage import buckets
+from tillhouse.storage import table
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -33,9 +33,9 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture
-def every_table_is_large(monkeypatch):
-    """Make compaction bucket tables of any size."""
-    monkeypatch.setattr(buckets, "BUCKET_ABOVE_BYTES", 0)
+def narrow_key_ranges(monkeypatch):
+    """Divide even small tables into several partitions."""
+    monkeypatch.setattr(table, "IDS_PER_RANGE", 25)
 
 
 @pytest.fixture(scope="session")

@@ -134,6 +134,10 @@ def _campaign_lines(chance) -> list[dict]:
         "swapped.csv": (last_run + timedelta(seconds=1), ["customer_id,id,channel,amount,created_at", *contacts(5)]),
         "header_only.csv": (last_run + DAY, [HEADER]),
         "blank.csv": (last_run + DAY, ["", "  "]),
+        "plain.csv.gz": (last_run + DAY, [HEADER, "1,1,ad,1,"]),
+        "春" * 120 + "/.csv": (last_run + 20 * DAY, [HEADER, "2,1,ad,1,"]),
+        "marked.csv": (last_run + DAY, [f"\ufeff{HEADER}", "3,1,ad,1,"]),
+        "unnamed.csv": (last_run - 40 * DAY, ["id,", "4,x"]),
     }
     rows = [
         {"file_name": name, "line_no": number, "modified_at": time - (number - 1) * DAY, "line_text": text}

@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -29,6 +30,8 @@ SPARK_TYPE_NAMES = {
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the exports sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -57,7 +60,7 @@ def stopping_at_commit(table_name: str, committed: bool = False):
     publish = Files.publish_json
 
     def publish_unless_stopped(files, path, document):
-        stops = f"/{table_name}/commits/" in path
+        stops = path.endswith(f"/{table_name}/current.json")
         if committed or not stops:
             publish(files, path, document)
         if stops:
@@ -67,6 +70,18 @@ def stopping_at_commit(table_name: str, committed: bool = False):
         yield
 
 
+@contextmanager
+def corrupted(files: Iterable[Path]):
+    """Corrupt some files on purpose while the enclosed job runs, so that any read of them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"not Parquet")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()

@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, frame, order, stopping_at_commit
+from tests.support import assert_matches_sql, assert_same_rows, corrupted, frame, order, stopping_at_commit
 from tillhouse.bronze import sql
-from tillhouse.bronze.archive import archive_old_rows
+from tillhouse.bronze.archive import archive_old_rows, tier_rows
 from tillhouse.bronze.tables import Bronze
 from tillhouse.dataset import AS_OF, LAST_RUN, NEXT_RUN
 from tillhouse.entities import CUSTOMERS, ORDERS, schema_of
+from tillhouse.handover import revisions_since
 from tillhouse.operators.latest import latest_rows
 from tillhouse.storage.schema_guard import SchemaChangeError
 from tillhouse.storage.warehouse import Warehouse
@@ -25,7 +26,7 @@ def test_inserts_take_defaults_land_in_their_load_date_and_replace_nothing(spark
     bronze.create().insert(named((1, "Other"), (2, "Bo"), (None, "Nobody")), NEXT_RUN)
     stored = bronze.table.read().select("customer_id", "first_name", "_loaded_at", "_updated_at", "_operation")
     assert_same_rows(stored, [(1, "Ann", LAST_RUN, LAST_RUN, "INSERT"), (2, "Bo", NEXT_RUN, NEXT_RUN, "INSERT")])
-    folders = {path.name for path in Path(bronze.table.path).glob("data/*/load_date=*")}
+    folders = {path.name for path in Path(bronze.table.path).glob("data/load_date=*")}
     assert folders == {"load_date=2026-01-01", "load_date=2026-02-01"}
 
 
@@ -34,8 +35,8 @@ def test_a_stopped_merge_loses_nothing_and_a_repeated_one_writes_nothing(odd, wa
     with stopping_at_commit("bronze_orders"):
         bronze.merge_newer(odd.feed(ORDERS))
     assert_same_rows(bronze.current(), odd.latest(ORDERS))
-    version = bronze.merge_newer(odd.feed(ORDERS)).table.version
-    assert bronze.merge_newer(odd.feed(ORDERS)).table.changes_between(version, bronze.table.version).isEmpty()
+    folders = bronze.merge_newer(odd.feed(ORDERS)).table.folders
+    assert bronze.merge_newer(odd.feed(ORDERS)).table.folders == folders
     assert_matches_sql(bronze.current(), sql.BRONZE_ORDERS_UPSERT, odd.folder)
 
 
@@ -58,7 +59,7 @@ def test_attached_files_show_the_same_revisions_as_an_imported_table(odd, wareho
     attached = Bronze(Warehouse(warehouse.spark, str(tmp_path / "attached")), ORDERS).attach(odd.path("bronze_orders"))
     for bronze in (imported, attached):
         bronze.merge_latest(odd.feed(ORDERS).where("day(_loaded_at) < 12")).merge_latest(odd.feed(ORDERS))
-    assert_same_rows(attached.table.revisions_between(2, 4, ORDERS.keys), imported.table.revisions_between(2, 4))
+    assert_same_rows(*(revisions_since(bronze.table, 1, ORDERS.keys) for bronze in (attached, imported)))
 
 
 def test_an_outdated_version_does_not_match_a_search_by_attribute(spark, warehouse, tmp_path):
@@ -80,13 +81,25 @@ def test_a_stopped_archive_run_is_finished_by_the_next(odd, warehouse, rerun_dat
     bronze = Bronze(warehouse, ORDERS).attach(odd.path("bronze_orders"))
     with stopping_at_commit("bronze/bronze_orders"):
         archive_old_rows(bronze, AS_OF)
-    assert_same_rows(bronze.versions(), odd.bronze(ORDERS))
+    assert_same_rows(bronze.table.read(), odd.bronze(ORDERS))
 
     archive_old_rows(bronze, rerun_date)
-    assert_same_rows(bronze.table.read().unionByName(bronze.archive.read()), odd.bronze(ORDERS))
-    versions = bronze.table.version, bronze.archive.version
+    assert_same_rows(bronze.table.read(), odd.bronze(ORDERS))
+    is_old = f"datediff('{rerun_date}', _loaded_at) > 90"
+    assert_same_rows(tier_rows(bronze, "archive"), odd.bronze(ORDERS).where(is_old))
+    folders = bronze.table.folders
     archive_old_rows(bronze, rerun_date)
-    assert (bronze.table.version, bronze.archive.version) == versions
+    assert bronze.table.folders == folders
+
+
+def test_a_later_archive_run_opens_only_the_months_that_are_due(odd, warehouse):
+    bronze = Bronze(warehouse, ORDERS).import_history(odd.bronze(ORDERS))
+    archive_old_rows(bronze, AS_OF)
+    others = [folder for folder in bronze.table.folders if "load_month=2025-10" not in folder]
+    with corrupted(file for folder in others for file in Path(folder).glob("*.parquet")):
+        archive_old_rows(bronze, date(2026, 1, 20))
+    assert_same_rows(tier_rows(bronze, "hot"), odd.latest(ORDERS).where("_loaded_at >= '2025-10-22'"))
+    assert_same_rows(bronze.current(), odd.latest(ORDERS))
 
 
 def test_an_archived_row_still_outranks_an_older_replay(spark, warehouse):
@@ -97,3 +110,4 @@ def test_an_archived_row_still_outranks_an_older_replay(spark, warehouse):
     changes = [order(1, older, NEXT_RUN, status="CANCELLED"), order(2, NEXT_RUN, status="SHIPPED")]
     bronze.merge_newer(frame(spark, changes, ORDERS.feed_schema))
     assert_same_rows(bronze.current(), [stored[0], changes[1]])
+    assert_same_rows(tier_rows(bronze, "archive"), stored[:1])

@@ -1,22 +1,25 @@
 """The command line, from an import to published reports."""
 
 import shutil
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from tests.support import assert_matches_sql, assert_same_rows
 from tillhouse import cli
 from tillhouse.analytics import sql as report_sql
+from tillhouse.entities import CUSTOMERS
 from tillhouse.models import staging
-from tillhouse.models.sql import DIM_PRODUCTS
+from tillhouse.models.history import Snapshot
+from tillhouse.models.sql import DIM_PRODUCTS, SNAPSHOT_CUSTOMERS
 from tillhouse.plans.audits import AUDITS
 from tillhouse.plans.catalog import MODELS
 from tillhouse.plans.control_totals import control_totals
 from tillhouse.plans.reports import REPORTS
 from tillhouse.plans.sql import DAILY_RUN
 from tillhouse.quality import sql as audit_sql
-from tillhouse.sources.line_archive import restore_folder
+from tillhouse.sources.landing import landing_table
+from tillhouse.sources.line_archive import STORED_NAME, RestoredFiles
 from tillhouse.streaming.orders import OrderTables
 from tillhouse.streaming.sql import STREAM_FEED_MONITOR
 
@@ -48,20 +51,25 @@ def run(spark, warehouse, monkeypatch):
 
 def test_a_nightly_run_on_dirty_data_builds_everything_and_exits_with_failure(run, odd, warehouse):
     assert run("2026-01-01T02:00", "import-history", "--source", odd.folder) == 0
-    inbox = restore_folder(odd.campaign_lines())
+    inbox = RestoredFiles(odd.campaign_lines()).deliver().inbox
     assert run("2026-02-01T03:00+01:00", "nightly", "--source", odd.folder, "--campaigns", inbox) == 1
-    assert run("2026-02-01T02:00", "compact") == 0
+    for command in ("archive", "compact", "unused"):
+        assert run("2026-02-01T02:00", command) == 0
     assert_matches_sql(control_totals(warehouse), DAILY_RUN, odd.folder)
     assert run("2026-02-01T02:00", "status") == 1
 
 
-def test_reports_and_audits_are_published_from_the_stored_models_even_after_archiving(run, odd, warehouse):
-    inbox = restore_folder(odd.campaign_lines())
+def test_reports_and_audits_are_published_from_the_stored_models_even_after_archiving(run, odd, warehouse, tmp_path):
+    export = str(shutil.copytree(odd.folder, tmp_path / "export", ignore=shutil.ignore_patterns("campaign_lines*")))
+    lines = odd.campaign_lines()
+    as_delivered = lines.selectExpr(STORED_NAME, *lines.columns[1:]).toDF(*lines.columns)
+    as_delivered.write.parquet(f"{export}/campaign_lines.parquet")
+    inbox = RestoredFiles(lines).deliver().inbox
     loads = [["import-history", "--source", odd.folder], ["stream", "campaigns", "--inbox", inbox]]
     for command in [*loads, ["archive"], ["build"], ["report", *REPORTS], ["audit", *AUDITS, "--source", odd.folder]]:
         assert run("2026-01-01T02:00", *command) == 0
     for name, sql in STATED_REPORTS.items():
-        assert_matches_sql(warehouse.table("reports", name).read(), sql, odd.folder)
+        assert_matches_sql(warehouse.table("reports", name).read(), sql, export)
     for name, sql in STATED_AUDITS.items():
         assert_matches_sql(warehouse.table("audits", name).read(), sql, odd.folder)
     assert_same_rows(warehouse.table("audits", "model_drift").read(), [(name, 0, 0, 0) for name in MODELS])
@@ -113,3 +121,54 @@ def test_a_stream_catches_up_with_its_inbox(run, odd, warehouse, tmp_path):
     shutil.copy(odd.path("order_feed"), tmp_path / "order_feed")
     assert run("2026-02-01", "stream", "feed-monitor", "--inbox", str(tmp_path)) == 0
     assert_matches_sql(OrderTables(warehouse).monitor.read(), STREAM_FEED_MONITOR, odd.folder)
+
+
+def test_the_nightly_snapshot_continues_the_imported_history(run, odd, warehouse):
+    run("2026-01-01", "import-history", "--source", odd.folder)
+    switches = "--snapshots", "--capture", "arrival-time", "--through", "bronze"
+    run("2026-02-01", "nightly", "--source", odd.folder, *switches)
+    assert_matches_sql(Snapshot(warehouse, CUSTOMERS).read().drop("ended_by_deletion"), SNAPSHOT_CUSTOMERS, odd.folder)
+
+
+def test_a_first_checkpoint_counts_only_while_none_is_stored(run, odd, warehouse):
+    extract = "nightly", "--source", odd.folder, "--through", "landing"
+    for checkpoint in ("2025-12-20", "2000-01-01"):
+        run("2026-02-01", "--set", f"first_checkpoint={checkpoint}", *extract)
+        landed = landing_table(warehouse, CUSTOMERS).read().drop("run_no")
+        assert_same_rows(landed, odd.feed(CUSTOMERS).where("_updated_at > '2025-12-20'"))
+
+
+def test_thresholds_hold_for_one_run_only(run, odd, warehouse):
+    def outcomes(*settings: str) -> tuple:
+        run("2026-01-01", *settings, "build", "--model", "int_customer_orders_summary", "--upstream")
+        run("2026-01-01", *settings, "audit", "amount_ranges")
+        summary = MODELS["int_customer_orders_summary"].table(warehouse).read()
+        amounts = warehouse.table("audits", "amount_ranges").read().where("check_name = 'order_amount'")
+        least_too_high = amounts.where("side = 'high'").selectExpr("double(min(observed))").first()[0]
+        return summary.where("customer_status = 'Active'").isEmpty(), least_too_high
+
+    run("2026-01-01", "import-history", "--source", odd.folder)
+    assert outcomes("--set", "active_customer_days=-1000", "--set", "max_order_amount=150") == (True, 200)
+    assert outcomes() == (False, 100000.01)
+    for wrong in ("colour=red", "max_order_amount=much", "active_customer_days=91"):
+        with pytest.raises(SystemExit):
+            run("2026-01-01", "--set", wrong, "status")
+
+
+@pytest.mark.parametrize(
+    "switches, content", [([], "a,b\nEUR,2026-01-02"), (["--by-name"], "since,code\n2026-01-02,EUR")]
+)
+def test_a_seed_may_have_other_columns(run, warehouse, tmp_path, switches, content):
+    (tmp_path / "rates").mkdir()
+    (tmp_path / "rates" / "rates.csv").write_text(content)
+    columns = "--columns", "code string, since date"
+    assert run("2026-01-01", "seed", "rates", str(tmp_path / "rates"), *columns, *switches) == 0
+    assert warehouse.table("seeds", "rates").read().select("code", "since").collect() == [("EUR", date(2026, 1, 2))]
+
+
+def test_one_metric_is_answered_at_a_declared_grain_only(run, odd, warehouse, capsys, caplog):
+    MODELS["fct_orders"].table(warehouse).replace(odd.order_figures())
+    assert run("2026-01-01", "metric", "total_revenue", "--grain", "year", "--by", "customer_country") == 0
+    assert "|period_start|customer_country|metric_value" in capsys.readouterr().out
+    assert run("2026-01-01", "metric", "order_count", "--grain", "year") == 2
+    assert "the grain 'year' is not declared" in caplog.text

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame
 from tillhouse.functions.dates import from_instant, to_instant
 from tillhouse.functions.money import average_item_price, discount_rate
-from tillhouse.operators.changes import drift, patch_between
+from tillhouse.operators.changes import drift, revisions_between
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import exclude, lookup, restrict, restrict_to_any
 from tillhouse.operators.latest import latest_rows, latest_rows_counted
-from tillhouse.operators.ordered import as_of_day, greatest_before, running_totals, with_next, with_previous
+from tillhouse.operators.ordered import as_of_day, busy_keys, greatest_before, running_totals, with_next, with_previous
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.ranks import medians
 
@@ -67,8 +67,8 @@ def test_patch_and_drift_name_only_real_differences(spark):
     schema = "id long, name string, stamp int"
     old = frame(spark, [(1, None, 1), (2, "same", 1), (3, None, 1), (4, "gone", 1)], schema)
     new = frame(spark, [(1, None, 2), (2, "same", 2), (3, "", 2), (5, None, 2)], schema)
-    expected = [(3, "", 2, False, (3, None, 1)), (4, None, None, True, (4, "gone", 1)), (5, None, 2, False, None)]
-    assert_same_rows(patch_between(old, new, ["id"], ignore=["stamp"]), expected)
+    expected = [(3, (3, None, 1), (3, "", 2)), (4, (4, "gone", 1), None), (5, None, (5, None, 2))]
+    assert_same_rows(revisions_between(old, new, ["id"], ignore=["stamp"]), expected)
     expected = [(3, "different", ["name"]), (4, "extra", []), (5, "missing", [])]
     assert_same_rows(drift(old, new, ["id"], ignore=["stamp"]), expected)
 
@@ -87,10 +87,11 @@ def test_running_totals(spark, chance, busy_above):
         total = sum(value for other_day, _, value in own if other_day <= (day or date.min))
         expected.append((key, day, row_id, amount, sequence, total))
     orders = frame(spark, rows, "owner long, day date, id long, amount long")
-    assert_same_rows(running_totals(orders, "owner", "day", "id", "amount", busy_above, block_bits=5), expected)
+    busy = busy_keys(orders, "owner", busy_above)
+    assert_same_rows(running_totals(orders, "owner", "day", "id", "amount", busy, block_bits=5), expected)
 
 
-def test_neighbours_are_found_within_and_across_hours(spark, chance):
+def test_neighbours_are_found_within_and_across_slices(spark, chance):
     times = {key: sorted(chance.sample(range(900), count)) for key, count in enumerate([200, 20, 2, 1])}
     rows = [(key, START + minute * MINUTE, minute) for key in times for minute in times[key]]
     events = frame(spark, rows, "id long, at timestamp_ntz, minute int")

@@ -9,31 +9,30 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, frame, order, stopping_at_commit
+from tests.support import assert_matches_sql, assert_same_rows, corrupted, frame, order, stopping_at_commit
 from tillhouse.bronze.archive import archive_old_rows
 from tillhouse.bronze.tables import Bronze
 from tillhouse.dataset import LAST_RUN, NEXT_RUN
 from tillhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS
+from tillhouse.handover import last_batch, revisions_since, unused_revisions
 from tillhouse.models import sql as model_sql
 from tillhouse.models.history import Snapshot
 from tillhouse.plans.backfill import backfill_orders
 from tillhouse.plans.build import build_models, refresh_model
 from tillhouse.plans.catalog import MODELS, with_upstream
 from tillhouse.plans.high_water import stage_customers_from_mark
-from tillhouse.plans.housekeeping import compact_warehouse
 from tillhouse.plans.nightly import NightlyJob
 from tillhouse.plans.refresh import RUN_STAMPS
 from tillhouse.plans.sql import WITH_UPDATED_MODELS
-from tillhouse.session import in_parallel
+from tillhouse.plans.verification import verify_warehouse
 from tillhouse.sources.landing import Capture, checkpoint_of, landing_table
 from tillhouse.storage.schema_guard import SchemaChangeError
-from tillhouse.storage.table import Table
 
 EVENING = NEXT_RUN - timedelta(hours=6)
 
 
-def versions(warehouse) -> dict[str, int]:
-    return {name: model.table(warehouse).version for name, model in MODELS.items()}
+def batches(warehouse) -> dict[str, int]:
+    return {name: last_batch(model.table(warehouse)) for name, model in MODELS.items()}
 
 
 def assert_models_equal_a_rebuild(warehouse, export) -> None:
@@ -71,17 +70,16 @@ def test_a_nightly_run_stopped_at_every_stage_still_ends_equal_to_a_rebuild(odd,
     assert_models_equal_a_rebuild(warehouse, odd)
     assert_same_rows(landing_table(warehouse, ORDERS).read().drop("run_no"), feeds[ORDERS])
     assert_same_rows(warehouse.run_log().where("job = 'nightly'").select("status"), [("failed",)] * (len(stops) + 1))
-    settled = versions(warehouse)
+    settled = batches(warehouse)
     job.run(NEXT_RUN, last_stage="marts")
-    assert versions(warehouse) == settled
+    assert batches(warehouse) == settled
 
 
-@pytest.mark.usefixtures("every_table_is_large")
-def test_bucketed_models_catch_up_on_several_merges_at_once(odd, warehouse):
+@pytest.mark.usefixtures("narrow_key_ranges")
+def test_divided_models_catch_up_on_several_merges_at_once(odd, warehouse):
     for entity in ENTITIES:
         Bronze(warehouse, entity).import_history(odd.bronze(entity))
     build_models(warehouse, LAST_RUN)
-    in_parallel(warehouse.spark, Table.compact, warehouse.tables())
     for day, last_stage in (("2026-01-10", "bronze"), ("2026-01-20", "staging"), ("2026-02-01", "marts")):
         arrived = {entity: odd.feed(entity).where(f"to_date(_loaded_at) <= '{day}'") for entity in ENTITIES}
         NightlyJob(warehouse, arrived, capture=Capture.ARRIVAL_TIME).run(NEXT_RUN, last_stage)
@@ -103,9 +101,9 @@ def test_a_backfill_rewrites_only_the_later_orders_of_the_same_customer(spark, w
     long_ago = datetime(2025, 11, 15)
     late = [order(9, long_ago, NEXT_RUN, order_date=long_ago.date()), order(10, long_ago, NEXT_RUN, order_date=None)]
     for written in ([(2, 4, 40), (9, 3, 30)], []):
-        version = fact.version
+        batch = last_batch(fact)
         backfill_orders(warehouse, frame(spark, late, ORDERS.feed_schema), date(2025, 11, 1), long_ago.date(), NEXT_RUN)
-        changes = fact.changes_between(version, fact.version)
+        changes = revisions_since(fact, batch, fact.keys).select("new.*")
         assert_same_rows(changes.select("order_id", "customer_order_sequence", "customer_cumulative_spend"), written)
     assert checkpoint_of(landing_table(warehouse, ORDERS)) == EVENING
 
@@ -114,7 +112,7 @@ def test_one_layer_can_be_built_alone(odd, warehouse):
     for entity in ENTITIES:
         Bronze(warehouse, entity).attach(odd.path(entity.bronze))
     build_models(warehouse, LAST_RUN, layers=["staging"])
-    assert {name for name, version in versions(warehouse).items() if version} == {n for n in MODELS if "stg_" in n}
+    assert {name for name, batch in batches(warehouse).items() if batch} == {n for n in MODELS if "stg_" in n}
 
 
 def test_the_summary_ages_without_any_change_in_its_inputs(warehouse, clean_feeds):
@@ -137,17 +135,12 @@ def test_only_a_full_refresh_may_change_columns_and_what_follows_is_rebuilt(odd)
     assert_matches_sql(dimension, f"{WITH_UPDATED_MODELS} SELECT * FROM dim_products", odd.folder)
 
 
-def test_a_row_by_row_update_reads_neither_its_input_nor_its_own_table(odd, warehouse):
+def test_a_row_by_row_update_does_not_read_its_input(odd, warehouse):
     bronze, staged = Bronze(warehouse, CUSTOMERS).import_history(odd.bronze(CUSTOMERS)), MODELS["stg_customers"]
     table = refresh_model(warehouse, staged, LAST_RUN)
-    earlier_files = {file: file.read_bytes() for file in Path(warehouse.root).rglob("*.parquet")}
     bronze.merge_latest(odd.feed(CUSTOMERS))
-    # Corrupted on purpose, so that any read of them fails.
-    for file in earlier_files:
-        file.write_bytes(b"not Parquet")
-    refresh_model(warehouse, staged, NEXT_RUN)
-    for file, content in earlier_files.items():
-        file.write_bytes(content)
+    with corrupted(Path(bronze.table.path).glob("data/**/*.parquet")):
+        refresh_model(warehouse, staged, NEXT_RUN)
     rebuilt = f"{WITH_UPDATED_MODELS} SELECT * EXCLUDE (built_at) FROM stg_customers"
     assert_matches_sql(table.read().drop("built_at"), rebuilt, odd.folder)
 
@@ -160,7 +153,7 @@ def test_removing_the_listed_folders_harms_neither_the_archive_nor_a_model_that_
     for day, last_stage in (("2026-01-05", "bronze"), ("2026-01-15", "bronze"), ("2026-02-01", "landing")):
         arrived = {PRODUCTS: odd.feed(PRODUCTS).where(f"to_date(_loaded_at) <= '{day}'")}
         NightlyJob(warehouse, arrived, capture=Capture.ARRIVAL_TIME).run(NEXT_RUN, last_stage)
-    unused = compact_warehouse(warehouse, keep_versions=1)
+    unused = [folder for table in warehouse.tables() for folder in (*table.unused_folders(), *unused_revisions(table))]
     assert unused
     for folder in unused:
         shutil.rmtree(folder)
@@ -189,6 +182,57 @@ def test_the_mark_moves_only_with_a_finished_merge_and_a_full_refresh_ignores_it
 
 def test_a_snapshot_takes_versions_in_any_order_and_any_number_of_times(odd, warehouse):
     snapshot = Snapshot(warehouse, CUSTOMERS).apply(odd.feed(CUSTOMERS)).apply(odd.bronze(CUSTOMERS))
-    version = snapshot.table.version
-    assert snapshot.apply(odd.feed(CUSTOMERS)).table.changes_between(version, snapshot.table.version).isEmpty()
-    assert_matches_sql(snapshot.read(), model_sql.SNAPSHOT_CUSTOMERS, odd.folder)
+    folders = snapshot.table.folders
+    assert snapshot.apply(odd.feed(CUSTOMERS)).table.folders == folders
+    assert_matches_sql(snapshot.read().drop("ended_by_deletion"), model_sql.SNAPSHOT_CUSTOMERS, odd.folder)
+
+
+@pytest.mark.usefixtures("narrow_key_ranges")
+def test_a_new_order_opens_no_older_partition_of_the_orders_or_lines(spark, warehouse, clean_feeds):
+    facts = with_upstream("fct_orders", "fct_order_items")
+
+    def add_order(order_id: int, **columns) -> None:
+        line = order_id, 1, 7, 1, None, None, NEXT_RUN, NEXT_RUN
+        for entity, row in ((ORDERS, order(order_id, NEXT_RUN, **columns)), (ORDER_ITEMS, line)):
+            Bronze(warehouse, entity).merge_latest(frame(spark, [row], entity.feed_schema))
+        build_models(warehouse, NEXT_RUN, names=facts)
+
+    NightlyJob(warehouse, clean_feeds).run(NEXT_RUN, last_stage="bronze")
+    add_order(50, customer_id=2)
+    unread = "*_order_items", "bronze_orders", "stg_orders"
+    with corrupted(file for name in unread for file in Path(warehouse.root).glob(f"*/{name}/data/**/*.parquet")):
+        add_order(100, order_date=date(2025, 10, 2))
+    fact = MODELS["fct_orders"].table(warehouse).read().where("customer_id = 1")
+    expected = [(0, 1, ["Tea"]), (100, 2, ["Tea"]), (1, 3, ["Tea"]), (2, 4, ["Tea"])]
+    assert_same_rows(fact.select("order_id", "customer_order_sequence", "product_names"), expected)
+    assert MODELS["fct_order_items"].table(warehouse).read().count() == 8
+
+
+def test_a_stale_dimension_leaves_a_fact_row_per_staged_order_and_fails_the_gate(spark, warehouse, clean_feeds):
+    first_customer = clean_feeds | {CUSTOMERS: clean_feeds[CUSTOMERS].where("customer_id = 1")}
+    NightlyJob(warehouse, first_customer).run(NEXT_RUN, last_stage="marts")
+    Bronze(warehouse, CUSTOMERS).merge_latest(clean_feeds[CUSTOMERS])
+    build_models(warehouse, NEXT_RUN, names=["stg_customers", "stg_orders", "fct_orders"])
+    assert MODELS["fct_orders"].table(warehouse).read().count() == 6
+    assert not verify_warehouse(warehouse, NEXT_RUN, {})
+    orphans = warehouse.table("failures", "orphaned_orders").read()
+    assert_same_rows(orphans.select("order_id", "email"), [(3, None), (4, None), (5, None)])
+
+
+def test_a_deletion_reaches_the_models_and_the_history_and_outlasts_a_late_change(spark, warehouse, clean_feeds):
+    hours = [NEXT_RUN + timedelta(hours=count) for count in range(5)]
+    feed = clean_feeds[CUSTOMERS].withColumn("_operation", F.lit("INSERT"))
+
+    def buyers_after(*changes: tuple) -> list[int]:
+        rows = [(2, "Ann", "Lee", "ann2@shop.test", None, "US", *change) for change in changes]
+        feeds = clean_feeds | {CUSTOMERS: feed.union(frame(spark, rows, feed.schema))}
+        NightlyJob(warehouse, feeds, capture=Capture.ARRIVAL_TIME, snapshots=True).run(NEXT_RUN, last_stage="staging")
+        return sorted({row.customer_id for row in MODELS["stg_orders"].table(warehouse).read().collect()})
+
+    assert buyers_after() == [1, 2]
+    assert buyers_after((hours[1], hours[1], "DELETE")) == [1]
+    assert buyers_after((hours[2], hours[0], "UPDATE")) == [1]
+    assert buyers_after((hours[3], hours[3], "INSERT"), (hours[3], hours[3], "DELETE")) == [1, 2]
+    versions = Snapshot(warehouse, CUSTOMERS).read().where("customer_id = 2")
+    periods = versions.select("valid_from", "valid_to", "ended_by_deletion")
+    assert_same_rows(periods, [(EVENING, hours[0], False), (hours[0], hours[1], True), (hours[3], None, False)])

@@ -38,7 +38,7 @@ def test_a_rerun_replaces_the_failures_of_tests_that_now_pass(spark, warehouse):
     checks = SUITES["source"]["bronze_orders"]
     broken = [order(1, LAST_RUN, status="LOST"), order(1, LAST_RUN, customer_id=2)]
     failures = store_failures(warehouse, "bronze_orders", checks, raw_tables(spark, broken), AS_OF)
-    folders = {path.name.partition("=")[2] for path in Path(failures.path).glob("data/*/check_name=*")}
+    folders = {path.name.partition("=")[2] for path in Path(failures.path).glob("data/check_name=*")}
     assert folders == {"accepted_values_status", "relationships_customer_id", "unique_order_id"}
     assert failures.read(where="check_name = 'unique_order_id'").count() == 2
     store_failures(warehouse, "bronze_orders", checks, raw_tables(spark, [order(1, LAST_RUN)]), AS_OF)

@@ -2,6 +2,7 @@
 
 import gzip
 import re
+from functools import partial
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.dataset import Dataset
 from tillhouse.entities import ID, ORDERS, schema_of
+from tillhouse.models import marts
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest_rows, latest_rows_counted
-from tillhouse.operators.ordered import greatest_before, running_totals, with_next
-from tillhouse.sources.csv_files import parse_files, read_lines
-from tillhouse.storage.table import Table
+from tillhouse.operators.ordered import busy_keys, greatest_before, running_totals, with_next
+from tillhouse.sources.csv_files import list_files, open_files, typed_by_position
+from tillhouse.storage.table import Table, by_key_range
 
 ROWS = 150_000
 
@@ -37,12 +39,12 @@ def cluster(spark):
 
 @pytest.fixture
 def skewed(cluster):
-    """Key 0 has every third row, all on one day."""
+    """Key 0 has every third row, all within one hour."""
     return cluster.range(ROWS, numPartitions=16).selectExpr(
         "IF(id % 3 = 0, 0, id DIV 9) AS key",
         "id * 64 AS id",
         "DATE '2025-01-01' AS day",
-        "TIMESTAMP_NTZ '2025-01-01' + id * INTERVAL 5 SECOND AS _updated_at",
+        "TIMESTAMP_NTZ '2025-01-01' + id * INTERVAL '0.02' SECOND AS _updated_at",
         "TIMESTAMP_NTZ '2025-02-01' AS _loaded_at",
         "xxhash64(id) % 1000 AS amount",
     )
@@ -73,7 +75,7 @@ def test_a_lookup_splits_the_hot_key_where_a_plain_join_does_not(skewed, how, ca
 @pytest.mark.parametrize(
     "operator",
     [
-        lambda rows: running_totals(rows, "key", "day", "id", "amount"),
+        lambda rows: running_totals(rows, "key", "day", "id", "amount", busy_keys(rows, "key")),
         lambda rows: with_next(rows, ["key"], "_updated_at", ["amount"]),
         lambda rows: greatest_before(rows, "key", "_updated_at", "amount"),
     ],
@@ -100,39 +102,35 @@ def test_latest_rows_read_only_the_columns_that_can_matter(spark, odd, capsys):
     assert "PushedFilters: [IsNotNull(order_id)]" in plan
 
 
-def test_reading_a_few_keys_of_a_patched_table_does_not_shuffle_it(spark, warehouse, capsys):
-    table = warehouse.table("bronze", "large", ["id"]).replace(spark.range(ROWS)).merge(spark.range(10))
-    assert "Exchange hashpartitioning" not in executed_plan(table.read(within=spark.range(5, 15)), capsys)
+def test_reading_a_few_keys_prunes_partitions_and_does_not_shuffle_the_table(spark, warehouse, capsys):
+    table = warehouse.table("bronze", "large", ["id"], by_key_range("id")).replace(spark.range(0, ROWS * 50, 50))
+    plan = executed_plan(table.merge(spark.range(10)).read(within=spark.range(5, 15)), capsys)
+    assert "Exchange hashpartitioning" not in plan and re.search(r"PartitionFilters: \[.*key_range#\d+L = 0", plan)
 
 
-@pytest.mark.usefixtures("every_table_is_large")
-def test_a_batch_too_large_to_broadcast_is_matched_without_shuffling_a_compacted_table(cluster, tmp_path, capsys):
-    table = Table(cluster, str(tmp_path), ["id"]).replace(cluster.range(ROWS).selectExpr("id", "-id AS stored"))
-    batch = cluster.range(5, 15).selectExpr("id DIV 2 AS id").distinct()
-    shuffled_scan = re.compile(r"Exchange hash.*(\n.*(Filter|Project|ColumnarToRow).*)*\n.*FileScan")
-    assert shuffled_scan.search(executed_plan(table.read(within=batch), capsys))
-    plan = executed_plan(table.compact().read(within=batch), capsys)
-    assert not shuffled_scan.search(plan) and "Bucketed: true" in plan and "Sort" not in plan
-
-
-@pytest.mark.usefixtures("every_table_is_large")
-def test_a_hot_group_is_never_put_in_one_bucket(cluster, skewed, tmp_path):
-    table = Table(cluster, str(tmp_path), ["key"])
-    for _ in range(2):
-        table.replace_groups(skewed.select("key").distinct(), skewed)
-    per_file = table.compact().read().groupBy(F.input_file_name()).count()
+def test_a_hot_partition_is_written_by_many_tasks(cluster, skewed, tmp_path):
+    table = Table(cluster, str(tmp_path), partition_by={"is_hot": "key = 0"}).replace(skewed)
+    per_file = table.read().groupBy(F.input_file_name()).count()
     assert per_file.agg(F.max("count")).first()[0] < ROWS / 5
 
 
 def test_a_csv_file_that_cannot_be_split_is_parsed_by_many_tasks(cluster, tmp_path):
     (tmp_path / "ids.csv.gz").write_bytes(gzip.compress("\n".join(["id", *map(str, range(ROWS))]).encode()))
-    _, records = parse_files(read_lines(cluster, str(tmp_path)), schema_of(id=ID))
+    (files,) = open_files(list_files(cluster, str(tmp_path)))
+    records = files.records(partial(typed_by_position, schema=schema_of(id=ID)))
     assert records.selectExpr("count(DISTINCT id)", "count(*)").first() == (ROWS, ROWS)
     assert max(pq.read_metadata(urlparse(file).path).num_rows for file in records.inputFiles()) < ROWS / 5
 
 
-def test_the_order_fact_broadcasts_nothing_but_the_bounded_list_of_busy_customers(cluster, odd, capsys):
-    Dataset(cluster, odd.folder).table("fct_orders").explain()
+@pytest.mark.parametrize("busy_above, scans, shuffles", [(10_000, 4, 6), (0, 6, 10)], ids=["calm", "busy"])
+def test_the_order_fact_forces_no_broadcast_and_scans_each_input_once(
+    cluster, odd, capsys, monkeypatch, busy_above, scans, shuffles
+):
+    monkeypatch.setattr(marts, "busy_keys", partial(busy_keys, busy_above=busy_above))
+    dataset = Dataset(cluster, odd.folder)
+    for name in ("stg_orders", "dim_customers", "stg_order_items", "dim_products"):
+        dataset.store(name)
+    dataset.table("fct_orders").explain()
     plan = capsys.readouterr().out
-    assert plan.count("BroadcastExchange") == plan.count("TakeOrderedAndProject") > 0
-    assert not re.search("CartesianProduct|NestedLoop|Python|SinglePartition", plan)
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (scans, shuffles)
+    assert not re.search("Broadcast|CartesianProduct|NestedLoop|Python|SinglePartition", plan)

@@ -3,6 +3,7 @@
 The CSV lines, broken ones included, are made up for the tests.
 """
 
+import gzip
 import os
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
@@ -11,14 +12,16 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_matches_sql, assert_same_rows, frame, order, stopping_at_commit
+from tillhouse.dataset import Dataset
 from tillhouse.entities import ORDERS
-from tillhouse.sources import queries, sql
+from tillhouse.sources import csv_files, queries, sql
 from tillhouse.sources.campaigns import Campaigns
-from tillhouse.sources.csv_files import read_lines
 from tillhouse.sources.landing import Capture, checkpoint_of, land, landing_table
-from tillhouse.sources.line_archive import restore_folder
-from tillhouse.sources.seeds import load_seed
+from tillhouse.sources.line_archive import RestoredFiles
+from tillhouse.sources.seeds import Seeds, load_seed
 from tillhouse.storage.warehouse import Warehouse
+from tillhouse.streaming.loads import ingest_campaigns
+from tillhouse.streaming.runtime import drain
 
 JANUARY = [datetime(2026, 1, 1) + timedelta(days=days) for days in range(10)]
 HEADER = "id,customer_id,channel,amount,created_at"
@@ -31,7 +34,21 @@ def inbox(tmp_path):
     return folder
 
 
+@pytest.fixture(params=["batch", "stream"])
+def load(request, warehouse, inbox):
+    """Takes up the inbox's new files, by the nightly load or by the stream."""
+
+    def run() -> Campaigns:
+        if request.param == "batch":
+            return Campaigns(warehouse).load_new(str(inbox))
+        drain(ingest_campaigns(warehouse, str(inbox)))
+        return Campaigns(warehouse)
+
+    return run
+
+
 def put(path: Path, modified_at: datetime, *lines: str, line_end: str = "\n") -> None:
+    path.parent.mkdir(exist_ok=True)
     path.write_bytes(line_end.join(lines).encode())
     os.utime(path, (0, modified_at.replace(tzinfo=timezone.utc).timestamp()))
 
@@ -69,17 +86,38 @@ def test_reloading_a_campaign_replaces_it_and_opens_no_older_file(warehouse, inb
     put(inbox / "c.csv", JANUARY[1], HEADER, "3,1,ad,1,")
     Campaigns(warehouse).load_new(str(inbox))
 
-    put(inbox / "a.csv", JANUARY[0], "this content must not be seen")
+    put(inbox / "a.csv", JANUARY[0], "this content must not be seen".ljust((inbox / "a.csv").stat().st_size))
     put(inbox / "b.csv", JANUARY[2], HEADER, "2,1,ad,1,", "22,1,ad,1,")
     put(inbox / "c.csv", JANUARY[2], "wrong,header", "3,1,ad,1,")
     campaigns = Campaigns(warehouse).load_new(str(inbox))
     expected = [("a.csv", 1), ("a.csv", 1), ("b.csv", 2), ("b.csv", 22)]
     assert_same_rows(campaigns.contacts.read().select("file_name", "id"), expected)
     expected = [("a.csv", "cut short", "field_count"), ("c.csv", "3,1,ad,1,", "header")]
-    assert_same_rows(campaigns.rejects.read(), expected)
+    assert_same_rows(campaigns.rejects.read().drop("folder"), expected)
+
+    folders = campaigns.contacts.folders
+    assert campaigns.load_new(str(inbox)).contacts.folders == folders
 
-    version = campaigns.contacts.version
-    assert campaigns.load_new(str(inbox)).contacts.version == version
+
+def test_files_that_arrive_one_by_one_in_subfolders_are_each_checked_and_all_kept(load, inbox):
+    put(inbox / "jan" / "a.csv", JANUARY[5], HEADER, "1,1,ad,1,")
+    load()
+    put(inbox / "jan" / "b.csv", JANUARY[6], "customer_id,id,channel,amount,created_at", "1,2,ad,1,")
+    load()
+    put(inbox / "jan" / "c [50%20 + é*].csv", JANUARY[7], HEADER, "3,1,ad,1,", HEADER)
+    put(inbox / "year=2020" / "a.csv", datetime(2020, 1, 1), HEADER, "4,1,ad,2,")
+    expected = [("jan", "a.csv", 1, "loaded", 1, 1, 0), ("jan", "b.csv", 2, "refused", 0, 0, 1)]
+    expected += [("jan", "c [50%20 + é*].csv", 3, "loaded", 1, 1, 1), ("year=2020", "a.csv", 3, "loaded", 1, 2, 0)]
+    assert_same_rows(load().accounts(), expected)
+
+
+def test_unreadable_files_are_recorded_by_name_and_stop_nothing(load, inbox, monkeypatch):
+    monkeypatch.setattr(csv_files, "FILES_AT_ONCE", 2)
+    content = "\n".join([HEADER, *(f"{number},1,ad,1," for number in range(20_000))]).encode()
+    for name, data in {"cut": gzip.compress(content)[:-900], "good": gzip.compress(content), "plain": content}.items():
+        (inbox / f"{name}.csv.gz").write_bytes(data)
+    expected = [("cut.csv.gz", "unreadable", 0), ("good.csv.gz", "loaded", 20_000), ("plain.csv.gz", "unreadable", 0)]
+    assert_same_rows(load().accounts().select("file_name", "outcome", "loaded_rows"), expected)
 
 
 def test_a_campaign_load_that_stops_halfway_is_completed_by_the_next(warehouse, inbox):
@@ -90,13 +128,13 @@ def test_a_campaign_load_that_stops_halfway_is_completed_by_the_next(warehouse,
     assert (campaigns.contacts.read().count(), campaigns.rejects.read().count()) == (1, 1)
 
 
-def test_files_in_parts_and_splits_load_like_whole_ones(spark, odd, tmp_path):
+def test_files_in_splits_load_like_whole_ones(spark, odd, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 7000)
-    inbox = restore_folder(odd.campaign_lines(), lines_per_part=13)
-    campaigns = Campaigns(Warehouse(session, str(tmp_path))).load_new(inbox)
-    assert_matches_sql(campaigns.contacts.read(), sql.CAMPAIGN_LOAD, odd.folder)
-    assert_matches_sql(campaigns.rejects.read(), sql.CAMPAIGN_REJECTS, odd.folder)
+    files = RestoredFiles(Dataset(session, odd.folder).campaign_lines()).deliver()
+    campaigns = Campaigns(Warehouse(session, str(tmp_path))).load_new(files.inbox)
+    for table, expected in ((campaigns.contacts, sql.CAMPAIGN_LOAD), (campaigns.rejects, sql.CAMPAIGN_REJECTS)):
+        assert_matches_sql(files.with_real_names(table.read()).drop("folder"), expected, odd.folder)
 
 
 def test_files_with_different_line_ends_load_side_by_side(warehouse, inbox):
@@ -107,10 +145,10 @@ def test_files_with_different_line_ends_load_side_by_side(warehouse, inbox):
     assert_same_rows(contacts, [("unix.csv", JANUARY[1]), ("windows.csv", JANUARY[1])])
 
 
-def test_other_line_ends_can_be_declared(spark, warehouse, inbox):
+def test_other_line_ends_can_be_declared(warehouse, inbox):
     put(inbox / "a.csv", JANUARY[0], HEADER, "1,2,ad,0.5,2026-01-02 00:00:00", "", line_end="\r\n")
-    campaigns = Campaigns(warehouse).load(read_lines(spark, str(inbox), line_end="\r\n"))
-    assert campaigns.contacts.read().collect() == [("a.csv", 1, 2, "ad", Decimal("0.50"), JANUARY[1])]
+    campaigns = Campaigns(warehouse).load_new(str(inbox), line_end="\r\n")
+    assert campaigns.contacts.read().collect() == [("", "a.csv", 1, 2, "ad", Decimal("0.50"), JANUARY[1])]
 
 
 def test_a_seed_replaces_its_table_and_its_quarantine(warehouse, inbox):
@@ -120,3 +158,17 @@ def test_a_seed_replaces_its_table_and_its_quarantine(warehouse, inbox):
     put(inbox / "rates.csv", JANUARY[0], "id,amount,created_at", "2,2,")
     assert load_seed(warehouse, "rates", str(inbox)).read().collect() == [(2, 2, None)]
     assert warehouse.table("quarantine", "seed_rates").read().isEmpty()
+
+
+def test_each_seed_has_the_columns_of_its_own_header(warehouse, inbox):
+    put(inbox / "a.csv", JANUARY[0], 'note,"id"', '"x, y",007', ",x")
+    put(inbox / "b.csv", JANUARY[0], "amount,ID,odd.name", "1.5,007,")
+    put(inbox / "c.csv", JANUARY[0], "id,id", "1,1")
+    seeds = Seeds(warehouse, "lookups").load(str(inbox))
+    put(inbox / "b.csv", JANUARY[0], "amount,ID,odd.name", "2.5,007,")
+    seeds.load(str(inbox))
+    assert [row.asDict() for row in seeds.read("a.csv").collect()] == [{"note": "x, y", "id": 7}]
+    assert [row.asDict() for row in seeds.read("b.csv").collect()] == [{"amount": 2.5, "ID": "007", "odd.name": None}]
+    assert_same_rows(seeds.rejects.read().drop("folder"), [("a.csv", ",x", "id"), ("c.csv", "1,1", "header")])
+    with pytest.raises(FileNotFoundError):
+        seeds.read("c.csv")

@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, stopping_at_commit
-from tillhouse.operators.changes import patch_between
-from tillhouse.storage import table as table_module
-from tillhouse.storage.commits import ConcurrentWriteError
+from tillhouse import handover
+from tillhouse.operators.changes import revisions_between
+from tillhouse.storage.files import Files
 from tillhouse.storage.schema_guard import SchemaChangeError
 from tillhouse.storage.scratch import scratch_path
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import Table, by_key_range
 
 SCHEMA = "id long, name string"
 START = [(1, "a"), (2, "b"), (3, None)]
@@ -24,95 +24,75 @@ def people(spark, warehouse):
     return warehouse.table("silver", "people", ["id"]).replace(frame(spark, START, SCHEMA), mark=1)
 
 
-def changes(spark, *rows):
-    return frame(spark, list(rows), f"{SCHEMA}, _deleted boolean")
+def becoming(table, rows):
+    return revisions_between(table.read(), frame(table.spark, rows, SCHEMA), ["id"])
 
 
-def test_merges_update_insert_delete_and_revive(spark, people):
-    people.merge(changes(spark, (1, "A", False), (2, None, True), (4, "d", False)))
-    people.merge(changes(spark, (2, "back", False), (4, None, True), (9, None, True)))
-    reopened = Table(spark, people.path)
-    assert_same_rows(reopened.read(), [(1, "A"), (2, "back"), (3, None)])
-    assert_same_rows(reopened.read(version=1), START)
-    assert_same_rows(reopened.changes_between(2, 3).select("id"), [(2,), (4,), (9,)])
+def test_revisions_update_insert_delete_and_revive(spark, people):
+    for rows in ([(1, "A"), (3, None), (4, "d")], [(1, "A"), (2, "back"), (3, None)], []):
+        people.revise(becoming(people, rows))
+        assert_same_rows(Table(spark, people.path).read(), rows)
 
 
-def test_a_filtered_read_never_shows_a_row_that_a_patch_replaced(spark, people):
+def test_a_filtered_read_never_shows_a_row_that_a_merge_replaced(spark, people):
     people.merge(frame(spark, [(1, "z"), (3, "a")], SCHEMA))
     assert_same_rows(people.read(within=frame(spark, [("a",)], "name string")), [(3, "a")])
     assert_same_rows(people.read(where="name = 'a'"), [(3, "a")])
 
 
-def test_a_merge_writes_only_the_changes(spark, people):
-    before = set(people.read().inputFiles())
-    added = set(people.merge(frame(spark, [(1, "A")], SCHEMA)).read().inputFiles()) - before
-    assert spark.read.parquet(*added).count() == 1
+@pytest.mark.usefixtures("narrow_key_ranges")
+def test_a_merge_rewrites_only_the_partitions_of_its_keys(spark, tmp_path):
+    rows = [(key, "old") for key in (-30, 1, 2, 30, 2**62 + 100)]
+    table = Table(spark, str(tmp_path / "it's here"), ["id"], by_key_range("id")).replace(frame(spark, rows, SCHEMA))
+    before = set(table.folders)
+    table.merge(frame(spark, [(2, "new"), (60, "new")], SCHEMA))
+    assert_same_rows(table.read(), (dict(rows) | {2: "new", 60: "new"}).items())
+    assert [Path(folder).parent.name for folder in before - set(table.folders)] == ["key_range=0"]
+    assert set(table.unused_folders()) == before - set(table.folders)
 
 
-def test_patches_are_folded_in_without_losing_rows_or_the_record_of_changes(spark, people, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PATCHES", 2)
-    for key in (1, 4, 5):
-        people.merge(frame(spark, [(key, "new")], SCHEMA))
-    assert_same_rows(people.read(), [(1, "new"), (2, "b"), (3, None), (4, "new"), (5, "new")])
-    assert_same_rows(people.changes_between(1, people.version).select("id"), [(1,), (4,), (5,)])
-    assert not people.replaced_since(1)
-    assert len(people.unused_folders(keep_versions=1)) == 3
-    assert people.unused_folders(keep_versions=people.version) == []
+def test_a_row_moves_between_partitions_and_an_emptied_one_goes(spark, warehouse):
+    table = warehouse.table("silver", "named", ["id"], {"initial": "coalesce(name, 'none')"})
+    table.replace(frame(spark, START, SCHEMA)).revise(becoming(table, [(1, "b"), *START[1:]]))
+    assert table.partitions == {"initial=b", "initial=none"}
+    assert_same_rows(table.read_partitions(["initial=b"]), [(1, "b"), (2, "b")])
 
 
-def test_revisions_span_several_merges_without_reading_the_table(spark, people):
+def test_handed_over_revisions_span_several_batches_without_reading_the_table(people, monkeypatch):
     for rows in ([(1, "A"), (2, "b"), (3, None), (4, "d"), (5, "e")], [(1, "AA"), (3, None), (4, "d")]):
-        people.merge(patch_between(people.read(), frame(spark, rows, SCHEMA), ["id"]))
-    revisions = people.revisions_between(1, 3)
+        handover.apply_and_hand_over(people, becoming(people, rows))
+    revisions = handover.revisions_since(people, 0, ["id"])
     assert_same_rows(revisions, [(1, (1, "a"), (1, "AA")), (2, (2, "b"), None), (4, None, (4, "d")), (5, None, None)])
-    assert not set(revisions.inputFiles()) & set(people.read(version=1).inputFiles())
-    assert_same_rows(people.revisions_between(2, 3).where("id = 1"), [(1, (1, "A"), (1, "AA"))])
-    assert people.revisions_between(3, 3).isEmpty()
-
-
-def test_many_small_patches_are_gathered_without_rewriting_the_table(spark, people, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PATCHES", 3)
-    monkeypatch.setattr(table_module, "COMPACT_AT_SHARE", 1000)
-    start = set(people.read().inputFiles())
-    for row in ((1, "x", False), (2, None, True), (1, "y", False), (4, "d", False)):
-        people.merge(changes(spark, row))
-    assert_same_rows(people.read(), [(1, "y"), (3, None), (4, "d")])
-    files = set(people.read().inputFiles())
-    assert start <= files and len({Path(file).parent for file in files}) == 3
-
-
-@pytest.mark.usefixtures("every_table_is_large")
-def test_a_bucketed_table_holds_the_same_rows_and_leaves_the_catalog_alone(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "it's here"), ["id"]).replace(frame(spark, START, SCHEMA)).compact()
-    assert table.compact().version == 2
-    table.merge(changes(spark, (1, "A", False), (2, None, True), (4, "d", False)))
-    assert_same_rows(table.read(), [(1, "A"), (3, None), (4, "d")])
-    assert_same_rows(table.read(within=frame(spark, [(1,), (2,), (3,)], "id long")), [(1, "A"), (3, None)])
-    assert_same_rows(table.replace(frame(spark, START, SCHEMA)).read(), START)
-    assert table.replace(frame(spark, [], SCHEMA)).read().isEmpty()
-    assert spark.catalog.listTables() == []
-
-
-def test_compacting_an_appended_table_rewrites_only_its_small_folders(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(table_module, "SMALL_PART_BYTES", 50_000)
-    table = warehouse.table("landing", "numbers").append(spark.range(100_000))
-    large = set(table.read().inputFiles())
-    for start in (-1, -2, -3):
-        table.append(spark.range(start, start + 1))
-    files = set(table.compact().read().inputFiles())
-    assert large < files and len(files - large) == 1
-    assert table.read().selectExpr("count(*)", "count(DISTINCT id)").first() == (100_003, 100_003)
-    assert_same_rows(table.changes_between(2, table.version), [(-2,), (-3,)])
-    assert table.compact().version == 5
-
-
-def test_replacing_a_group_leaves_the_other_groups(spark, warehouse):
-    table = warehouse.table("landing", "groups", ["id"])
-    table.replace_groups(frame(spark, [(1,), (2,), (3,)], "id long"), frame(spark, [*START, *START], SCHEMA))
-    table.replace_groups(frame(spark, [(1,), (2,)], "id long"), frame(spark, [(1, "x"), (1, "x"), (1, "y")], SCHEMA))
+    assert not any("/data/" in file for file in revisions.inputFiles())
+    assert_same_rows(handover.revisions_since(people, 1, ["id"]).where("id = 1"), [(1, (1, "A"), (1, "AA"))])
+    assert handover.revisions_since(people, 2, ["id"]).isEmpty()
+
+    monkeypatch.setattr(handover, "BATCHES_KEPT", 1)
+    handover.apply_and_hand_over(people, becoming(people, []))
+    assert handover.revisions_since(people, 1, ["id"]) is None and len(handover.unused_revisions(people)) == 2
+
+
+def test_replacing_partitions_leaves_the_others(spark, warehouse):
+    table = warehouse.table("landing", "groups", partition_by={"id": "id"}).append(frame(spark, 2 * START, SCHEMA))
+    table.replace_partitions({"id=1", "id=2"}, frame(spark, [(1, "x"), (1, "x"), (1, "y")], SCHEMA))
     assert_same_rows(table.read(), [(1, "x"), (1, "x"), (1, "y"), (3, None), (3, None)])
 
 
+def test_a_held_table_keeps_its_rows_while_another_job_writes(spark, people):
+    held = people.held()
+    people.replace(frame(spark, [], SCHEMA), mark=2)
+    assert_same_rows(held.read(), START)
+    assert held.progress == {"mark": 1}
+
+
+def test_a_pointer_is_replaced_where_a_plain_rename_refuses_to(spark, tmp_path):
+    files, path = Files(spark, str(tmp_path)), str(tmp_path / "current.json")
+    files.publish_json(path, {"mark": 1})
+    files._system = Mock(wraps=files._system, **{"rename.return_value": False})
+    files.publish_json(path, {"mark": 2})
+    assert files.read_json(path) == {"mark": 2}
+
+
 def test_a_failed_write_leaves_rows_and_progress_as_they_were(spark, people):
     failing = spark.range(4).selectExpr("id", "IF(id = 3, raise_error('broken input'), 'x') AS name")
     with pytest.raises(Exception, match="broken input"):
@@ -127,29 +107,16 @@ def test_a_failed_write_leaves_rows_and_progress_as_they_were(spark, people):
 def test_other_columns_are_refused_by_name_but_another_order_is_fine(spark, people):
     with pytest.raises(SchemaChangeError, match=r"new \['label'\], missing \['name'\], retyped \['id'\]"):
         people.merge(frame(spark, [(1, "A")], "id int, label string"))
-    assert people.version == 1
+    assert not people.unused_folders()
     people.merge(frame(spark, [("A", 1)], "name string, id long"))
     assert_same_rows(people.read(), [(1, "A"), *START[1:]])
 
 
-def test_the_slower_of_two_writers_is_refused(spark, people, monkeypatch):
-    write = people._write
-
-    def write_while_a_rival_commits(*arguments):
-        Table(spark, people.path).merge(frame(spark, [(1, "rival")], SCHEMA))
-        return write(*arguments)
-
-    monkeypatch.setattr(people, "_write", write_while_a_rival_commits)
-    with pytest.raises(ConcurrentWriteError):
-        people.merge(frame(spark, [(1, "slow")], SCHEMA))
-    assert_same_rows(people.read(), [(1, "rival"), *START[1:]])
-
-
 def test_a_partition_can_be_read_alone(spark, warehouse):
     table = warehouse.table("bronze", "divided", ["id"], {"parity": "id % 2"}).replace(frame(spark, START, SCHEMA))
     table.merge(frame(spark, [(3, "c")], SCHEMA))
     # Corrupted on purpose, so that any read of them fails.
-    for file in Path(table.path).glob("data/*/parity=0/*.parquet"):
+    for file in Path(table.path).glob("data/parity=0/*/*.parquet"):
         file.write_bytes(b"not Parquet")
     assert_same_rows(table.read(where="parity = 1"), [(1, "a"), (3, "c")])
 

@@ -8,6 +8,7 @@ import pytest
 from tests.support import assert_matches_sql, assert_same_rows, frame, order, stopping_at_commit
 from tillhouse.bronze.sql import BRONZE_CUSTOMERS_UPSERT
 from tillhouse.entities import ORDER_ITEMS, ORDERS
+from tillhouse.session import in_parallel
 from tillhouse.streaming import orders, queries, sql
 from tillhouse.streaming.replay import replay
 from tillhouse.streaming.runtime import append_once, drain, read_feed
@@ -56,9 +57,8 @@ def test_streamed_customers_equal_one_batch_merge(spark, request, data):
     [
         (orders.deduplicate_changes, [ORDERS], "changes", sql.STREAM_ORDER_DEDUP),
         (orders.pair_orders_with_lines, [ORDERS, ORDER_ITEMS], "placed_lines", sql.STREAM_ORDER_LINE_JOIN),
-        (orders.monitor_feed, [ORDERS], "monitor", sql.STREAM_FEED_MONITOR),
     ],
-    ids=["dedup", "join", "monitor"],
+    ids=["dedup", "join"],
 )
 def test_many_small_batches_give_the_same_rows_while_state_expires(odd, warehouse, job, entities, table, expected):
     runs = replay({each: odd.feed(each) for each in entities}, partial(job, warehouse), deliveries=9, stateful=True)
@@ -67,6 +67,36 @@ def test_many_small_batches_give_the_same_rows_while_state_expires(odd, warehous
     assert min(forgotten_rows(runs)) > 0
 
 
+def test_the_monitor_gives_the_same_rows_for_many_small_batches_and_keeps_no_state(odd, warehouse):
+    runs = replay({ORDERS: odd.feed(ORDERS)}, partial(orders.monitor_feed, warehouse), deliveries=9)
+    assert_matches_sql(orders.OrderTables(warehouse).monitor.read(), sql.STREAM_FEED_MONITOR, odd.folder)
+    assert forgotten_rows(runs) == []
+
+
+def test_deliveries_out_of_order_are_all_accounted_for(spark, warehouse, inbox, tmp_path):
+    lines, tables = Inbox(spark, tmp_path / "lines", ORDER_ITEMS), orders.OrderTables(warehouse)
+    jobs = [job(warehouse, inbox.stream) for job in (orders.deduplicate_changes, orders.monitor_feed)]
+    jobs.append(orders.pair_orders_with_lines(warehouse, inbox.stream, lines.stream))
+    for day in (10, 11, 7):
+        inbox.deliver(order(day, JANUARY[day]))
+        lines.deliver((day, 1, 7, 1, None, None, JANUARY[day], JANUARY[day]))
+        in_parallel(spark, drain, jobs)
+    for table in (tables.changes, tables.placed_lines):
+        assert_same_rows(table.read().select("order_id"), [(10,), (11,)])
+    for table in (tables.diverted, tables.straggling_orders, tables.straggling_lines):
+        assert_same_rows(table.read().select("order_id"), [(7,)])
+    assert_same_rows(tables.monitor.read().select("row_count"), 3 * 4 * [(1,)])
+
+
+def test_the_monitor_counts_a_batch_once_even_if_it_stops_just_after_storing_it(warehouse, inbox):
+    inbox.deliver(order(1, JANUARY[5]))
+    job = orders.monitor_feed(warehouse, inbox.stream)
+    with stopping_at_commit("order_feed_monitor", committed=True):
+        drain(job)
+    drain(job)
+    assert_same_rows(orders.OrderTables(warehouse).monitor.read().select("row_count"), 4 * [(1,)])
+
+
 def test_a_stop_between_two_sinks_loses_and_doubles_nothing(warehouse, inbox):
     timely, late, keyless = order(1, JANUARY[5]), order(2, JANUARY[0], JANUARY[5]), order(None, JANUARY[5])
     inbox.deliver(timely, timely, late, keyless)

@@ -1,6 +1,7 @@
 """Declared metrics over the order fact, by time grain and dimension."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -12,30 +13,68 @@ from tillhouse.operators.frames import one_row_each, record
 
 @dataclass(frozen=True)
 class Metric:
-    """``sums`` are per-order SQL expressions that add up; ``figures`` are SQL expressions over their totals."""
+    """``sums`` are per-order SQL expressions that add up; ``figures`` are SQL expressions over their totals.
 
-    sums: dict[str, str]
-    figures: dict[str, str]
+    ``value`` is the one SQL aggregate over orders that a request gets. A metric that does not add up, such as a
+    distinct count, has only that.
+    """
+
+    value: str
     grains: tuple[str, ...]
     dimensions: tuple[str, ...] = ()
+    sums: dict[str, str] = field(default_factory=dict)
+    figures: dict[str, str] = field(default_factory=dict)
+
+
+class UndeclaredError(ValueError):
+    """A request names a metric, grain or dimension that is not declared. ``kind`` tells which of the three."""
+
+    def __init__(self, kind: str, name: str, declared: Sequence[str]):
+        super().__init__(f"the {kind} {name!r} is not declared; choose from {list(declared)}")
+        self.kind = kind
 
 
 TOTAL_REVENUE = Metric(
+    value="sum(total_order_value)",
     sums={"value": "total_order_value"},
     figures={"total_revenue": "CAST(value AS decimal(20,2))"},
     grains=("day", "week", "month", "quarter", "year"),
     dimensions=("customer_country", "order_year", "order_month"),
 )
 ORDER_COUNT = Metric(
+    value="count(*)",
     sums={"orders": "1", "completed": "is_completed_flag"},
     figures={"order_count": "orders", "completed_count": "completed"},
     grains=("day", "week", "month"),
 )
 AVG_ORDER_VALUE = Metric(
+    value="try_divide(double(sum(total_order_value)), count(total_order_value))",
     sums={"value": "total_order_value", "valued": "IF(total_order_value IS NULL, 0, 1)"},
     figures={"valued_orders": "valued", "avg_order_value": "try_divide(double(value), valued)"},
     grains=("day", "month", "year"),
 )
+METRICS = {"total_revenue": TOTAL_REVENUE, "order_count": ORDER_COUNT, "avg_order_value": AVG_ORDER_VALUE}
+
+
+def answer_request(
+    order_fact: DataFrame,
+    name: str,
+    grain: str,
+    dimensions: Sequence[str] = (),
+    metrics: Mapping[str, Metric] = METRICS,
+) -> DataFrame:
+    """One metric over the dated orders, as a ``metric_value`` per ``period_start`` and just the given dimensions."""
+    if name not in metrics:
+        raise UndeclaredError("metric", name, list(metrics))
+    metric = metrics[name]
+    if grain not in metric.grains:
+        raise UndeclaredError("grain", grain, metric.grains)
+    for dimension in dimensions:
+        if dimension not in metric.dimensions:
+            raise UndeclaredError("dimension", dimension, metric.dimensions)
+    period = period_start("order_date", grain).alias("period_start")
+    value = F.expr(metric.value).cast("double").alias("metric_value")
+    return order_fact.where("order_date IS NOT NULL").groupBy(period, *dimensions).agg(value)
 
 
 def compute_metric(metric: Metric, order_fact: DataFrame) -> DataFrame:

@@ -10,10 +10,21 @@ from tillhouse.analytics.identity import identity_clusters
 from tillhouse.dataset import AS_OF, Dataset
 from tillhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS
 from tillhouse.functions.statuses import is_completed
+from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.operators.latest import latest_rows
 from tillhouse.sources.queries import campaign_load
+from tillhouse.storage.scratch import materialize
 
 LAST_YEAR = (date(2025, 1, 1), date(2025, 12, 31))
+BUYER_COUNT = metrics.Metric("count(DISTINCT customer_id)", ("month", "quarter"), ("customer_country",))
+METRIC_REQUESTS = (
+    ("total_revenue", "quarter", ["customer_country"]),
+    ("order_count", "week", []),
+    ("avg_order_value", "year", []),
+    ("buyer_count", "quarter", ["customer_country"]),
+    ("order_count", "year", []),
+    ("avg_order_value", "month", ["customer_country"]),
+)
 
 
 def metric_total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +147,27 @@ def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     An order is credited once, to the last contact that reached its customer in the seven days before.
     """
     return attribute_orders(campaign_load(spark, data_dir), Dataset(spark, data_dir).table("stg_orders"))
+
+
+def metric_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to numbered requests for one metric each, among them one that the caller declares.
+
+    A request for an undeclared grain or dimension gets a single row with the ``refusal``, and stops no other.
+    """
+    needed = "order_date", "customer_id", "customer_country", "total_order_value"
+    fact = materialize(Dataset(spark, data_dir).order_figures().select(*needed))
+
+    def answer(request: tuple) -> DataFrame:
+        try:
+            return metrics.answer_request(fact, *request, metrics=metrics.METRICS | {"buyer_count": BUYER_COUNT})
+        except metrics.UndeclaredError as refusal:
+            return literal_rows(spark, [(refusal.kind,)], ["refusal"])
+
+    answers = enumerate(map(answer, METRIC_REQUESTS), start=1)
+    return union_all((rows.selectExpr(f"{number} AS request_no", "*") for number, rows in answers), pad=True)
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the feeds' late and corrected records change the revenue already reported for each month and country."""
+    dataset = Dataset(spark, data_dir)
+    return revenue.restatement(dataset.order_figures(), dataset.order_figures(with_feeds=True), before=AS_OF)

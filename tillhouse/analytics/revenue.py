@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import TOTAL, money_total, ratio
+from tillhouse.operators.frames import one_row_each, record
 
 # Quantile estimates are off by at most one part in this many of a group's orders.
 QUANTILE_ACCURACY = 2000
@@ -39,3 +40,36 @@ def order_value_quantiles(order_fact: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("order_count"), quantiles.alias("at"))
         .selectExpr("country", "order_year", "order_count", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
     )
+
+
+def restatement(reported: DataFrame, restated: DataFrame, before: date) -> DataFrame:
+    """Per month and country, the steps from the revenue of one order fact to that of a later one.
+
+    Only orders dated ``before`` count, and a missing value counts as zero. An order is ``added`` or ``removed`` if only
+    one side has it, moves out and in if its month or country changed, and is otherwise ``revalued``.
+    """
+
+    def side(fact: DataFrame, name: str) -> DataFrame:
+        cell = F.struct(F.trunc("order_date", "month").alias("month_start"), "customer_country")
+        booking = record(cell=cell, value=F.coalesce("total_order_value", F.lit(0)))
+        return fact.where(F.col("order_date") < before).select("order_id", booking.alias(name))
+
+    pairs = side(reported, "old").join(side(restated, "new"), "order_id", "full")
+    bookings = pairs.select(
+        one_row_each(
+            record(is_restated=own == "new", own=F.col(own), other=F.col(other))
+            for own, other in (("old", "new"), ("new", "old"))
+        )
+    )
+    steps = {
+        "reported_revenue": "IF(NOT is_restated, own.value, 0)",
+        "added": "IF(is_restated AND other IS NULL, own.value, 0)",
+        "removed": "IF(NOT is_restated AND other IS NULL, own.value, 0)",
+        "moved_in": "IF(is_restated AND own.cell != other.cell, own.value, 0)",
+        "moved_out": "IF(NOT is_restated AND own.cell != other.cell, own.value, 0)",
+        "revalued": "IF(is_restated AND own.cell = other.cell, own.value - other.value, 0)",
+        "restated_revenue": "IF(is_restated, own.value, 0)",
+    }
+    changed = "count_if(NOT own.cell <=> other.cell OR is_restated AND own.value != other.value) AS changed_orders"
+    cells = bookings.where("own IS NOT NULL").groupBy("own.cell.month_start", "own.cell.customer_country")
+    return cells.agg(*(money_total(F.expr(amount)).alias(name) for name, amount in steps.items()), F.expr(changed))

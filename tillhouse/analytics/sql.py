@@ -203,3 +203,40 @@ SELECT file_name, count(*) AS contacts, count(DISTINCT customer_id) AS customers
            AS attributed_amount
 FROM (SELECT DISTINCT * FROM campaigns) GROUP BY file_name
 """
+
+METRIC_REQUESTS = f"""{WITH_MODELS}
+SELECT 1 AS request_no, period_start, customer_country, sum(total_order_value)::DOUBLE AS metric_value,
+       NULL::VARCHAR AS refusal
+FROM {_periods(["quarter"])} GROUP BY ALL
+UNION ALL SELECT 2, period_start, NULL, count(*), NULL FROM {_periods(["week"])} GROUP BY ALL
+UNION ALL SELECT 3, period_start, NULL, avg(total_order_value), NULL FROM {_periods(["year"])} GROUP BY ALL
+UNION ALL SELECT 4, period_start, customer_country, count(DISTINCT customer_id), NULL
+FROM {_periods(["quarter"])} GROUP BY ALL
+UNION ALL VALUES (5, NULL, NULL, NULL, 'grain'), (6, NULL, NULL, NULL, 'dimension')
+"""
+
+BOOKINGS = """
+SELECT order_id, date_trunc('month', order_date)::DATE AS month_start, customer_country,
+       coalesce(total_order_value, 0) AS value
+FROM fct_orders WHERE order_date < DATE '2026-01-01'"""
+
+RESTATEMENT_STEPS = ", ".join(
+    f"sum(IF(step = '{step}', value, 0))::DECIMAL(20, 2) AS {step}"
+    for step in ("reported_revenue", "added", "removed", "moved_in", "moved_out", "revalued", "restated_revenue")
+)
+
+REVENUE_RESTATEMENT = f"""
+WITH reported AS ({WITH_MODELS} {BOOKINGS}), restated AS ({with_models(BRONZE_AND_FEEDS)} {BOOKINGS}),
+steps AS (
+    SELECT *, 'reported_revenue' AS step FROM reported
+    UNION ALL SELECT *, 'restated_revenue' FROM restated
+    UNION ALL SELECT *, IF(order_id IN (SELECT order_id FROM reported), 'moved_in', 'added')
+    FROM restated ANTI JOIN reported USING (order_id, month_start, customer_country)
+    UNION ALL SELECT *, IF(order_id IN (SELECT order_id FROM restated), 'moved_out', 'removed')
+    FROM reported ANTI JOIN restated USING (order_id, month_start, customer_country)
+    UNION ALL SELECT order_id, month_start, customer_country, restated.value - reported.value, 'revalued'
+    FROM reported JOIN restated USING (order_id, month_start, customer_country) WHERE restated.value != reported.value
+)
+SELECT month_start, customer_country, {RESTATEMENT_STEPS}, count(*) FILTER (step NOT LIKE '%revenue') AS changed_orders
+FROM steps GROUP BY ALL
+"""

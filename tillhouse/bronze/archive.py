@@ -1,51 +1,58 @@
-"""Moving old bronze rows to a cheaper tier."""
+"""Moving old bronze rows to a cheaper tier.
 
-from datetime import date, datetime, time, timedelta
+The tiers are partitions of one table, below ``data/tier=hot`` and ``data/tier=archive``, so that each can have its own
+storage policy. Every row lies in exactly one of them, and readers and merges need not know which.
+"""
+
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.bronze.tables import Bronze
-from tillhouse.functions.dates import time_literal
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import union_labelled
 from tillhouse.rules import HOT_TIER_DAYS
 
+TIERS = ("hot", "archive")
+
 
 def archive_old_rows(bronze: Bronze, as_of: date, hot_days: int = HOT_TIER_DAYS) -> None:
-    """Move the rows loaded more than ``hot_days`` before ``as_of`` to the archive, unchanged.
+    """Move the rows loaded more than ``hot_days`` before ``as_of`` to the archive, unchanged and all at once.
 
-    Rows are written to the archive before they leave the hot tier, and the hot tier records the archive version
-    that it has caught up with. A run that stopped in between is finished by the next, whatever its date.
-    Merges and models read both tiers, so the move changes none of their results.
+    The first move also divides the hot tier by month of loading. Later ones touch only the months that are due.
     """
-    hot, archive = bronze.table, bronze.archive
-    cutoff = datetime.combine(as_of - timedelta(days=hot_days), time.min)
-    settled = hot.progress.get("archive_version", 0)
-    interrupted = archive.version > settled
-    if interrupted:
-        cutoff = max(cutoff, datetime.fromisoformat(archive.progress["cutoff"]))
-
-    rows = hot.read()
-    is_old = F.col("_loaded_at") < time_literal(cutoff)
-    old = rows.where(is_old)
-    if old.isEmpty():
+    table, cutoff = bronze.table, as_of - timedelta(days=hot_days)
+    is_old = f"_loaded_at < TIMESTAMP_NTZ '{cutoff}'"
+    due = {name for name in table.partitions if _may_hold_hot_rows_before(name, cutoff)}
+    rows = table.read_partitions(due)
+    if rows.where(is_old).isEmpty():
         return
-    if interrupted:
-        old = old.exceptAll(archive.changes_between(settled, archive.version))
-    archive.append(old, cutoff=cutoff.isoformat())
-    hot.rewrite(rows.where(~is_old), archive_version=archive.version)
+    tiers = {
+        "tier": f"IF({is_old}, 'archive', 'hot')",
+        "load_month": f"IF({is_old}, 'earlier', string(trunc(to_date(_loaded_at), 'month')))",
+    }
+    table.replace_partitions(due, rows, partition_by=tiers | table.partition_by | tiers)
+
+
+def tier_rows(bronze: Bronze, tier: str) -> DataFrame:
+    """The rows of one tier. Until the first move, all are hot."""
+    return bronze.table.read(where=f"'{tier}' = " + ("tier" if "tier" in bronze.table.partition_by else "'hot'"))
 
 
 def tier_report(tables: list[Bronze]) -> DataFrame:
     """Rows and load times per bronze table, tier and month of loading."""
-    loads = union_all(
-        table.read().selectExpr(f"'{bronze.entity.bronze}' AS table_name", f"'{tier}' AS tier", "_loaded_at")
-        for bronze in tables
-        for tier, table in (("hot", bronze.table), ("archive", bronze.archive))
-        if table.exists()
-    )
+
+    def loads_of(bronze: Bronze) -> DataFrame:
+        return union_labelled("tier", {tier: tier_rows(bronze, tier).select("_loaded_at") for tier in TIERS})
+
+    loads = union_labelled("table_name", {bronze.entity.bronze: loads_of(bronze) for bronze in tables})
     return loads.groupBy("table_name", "tier", F.trunc(F.to_date("_loaded_at"), "month").alias("load_month")).agg(
         F.count("*").alias("row_count"),
         F.min("_loaded_at").alias("first_loaded_at"),
         F.max("_loaded_at").alias("last_loaded_at"),
     )
+
+
+def _may_hold_hot_rows_before(partition: str, cutoff: date) -> bool:
+    values = dict(step.split("=") for step in partition.split("/") if step)
+    return values.get("tier") != "archive" and values.get("load_month", "") < cutoff.isoformat()

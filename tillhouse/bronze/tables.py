@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
 from tillhouse.functions.dates import time_literal
-from tillhouse.operators.changes import PREVIOUS
-from tillhouse.operators.joins import exclude, restrict
+from tillhouse.handover import after_rebuild, apply_and_hand_over, last_batch
+from tillhouse.operators.changes import OPERATION, is_deletion
+from tillhouse.operators.joins import restrict
 from tillhouse.operators.latest import has_key, latest_rows, precedence
 from tillhouse.storage.schema_guard import require_columns
+from tillhouse.storage.table import by_key_range
 from tillhouse.storage.warehouse import Warehouse
 
 BY_LOAD_DATE = {"load_date": "to_date(_loaded_at)"}
@@ -18,67 +20,59 @@ BY_LOAD_DATE = {"load_date": "to_date(_loaded_at)"}
 
 def column_defaults(run_time: datetime) -> dict[str, Column]:
     """What an inserted row holds in the bookkeeping columns that it does not bring."""
-    return {"_loaded_at": time_literal(run_time), "_updated_at": time_literal(run_time), "_operation": F.lit("INSERT")}
+    return {"_loaded_at": time_literal(run_time), "_updated_at": time_literal(run_time), OPERATION: F.lit("INSERT")}
 
 
 class Bronze:
     """An entity's raw records, in one of two forms.
 
     A table that was created or imported here is merged into and holds one row per key. A table that attaches
-    existing files holds every version they have, and readers pick the latest. Rows are never deleted.
+    existing files holds every version they have, and readers pick the latest.
+
+    Changes may carry an ``_operation``. 'DELETE' removes the key if its row is strictly older. The time of each key's
+    last deletion is kept in ``deletions``, so that no older version which arrives late brings the record back.
     """
 
     def __init__(self, warehouse: Warehouse, entity: Entity):
         self.entity = entity
         self.keys = list(entity.keys)
         self.table = warehouse.table("bronze", entity.bronze)
-        self.archive = warehouse.table("archive", entity.bronze)
+        self.deletions = warehouse.table("bronze", f"deleted_{entity.name}", self.keys, by_key_range(self.keys[0]))
         self._warehouse = warehouse
 
     def create(self, by_load_date: bool | None = None) -> "Bronze":
         """Create the table empty, with the declared types, unless it exists.
 
-        By default it is divided by load date if merges leave a row's load time alone. Elsewhere the load time
-        moves with every update, and the table is better left free to be bucketed by key.
+        By default it is divided by load date if merges leave a row's load time alone, and else by ranges of its key.
         """
-        divided = self.entity.tags_operation if by_load_date is None else by_load_date
-        table = self._warehouse.table("bronze", self.entity.bronze, self.keys, BY_LOAD_DATE if divided else None)
-        table.create(self.entity.bronze_schema)
+        dated = self.entity.tags_operation if by_load_date is None else by_load_date
+        partition_by = BY_LOAD_DATE if dated else by_key_range(self.keys[0])
+        self._warehouse.table("bronze", self.entity.bronze, self.keys, partition_by).create(self.entity.bronze_schema)
         return self
 
     def import_history(self, versions: DataFrame) -> "Bronze":
-        """Start from the latest rows of an existing raw table. A table that has rows already keeps the later ones.
-
-        Years of history are not divided by load date: merges look rows up by key, and every read would have to
-        list hundreds of folders.
-        """
+        """Start from the latest rows of an existing raw table. A table that has rows already keeps the later ones."""
         require_columns(self.table.path, self.entity.bronze_schema, versions.schema)
-        if self.create(by_load_date=False).table.version > 1:
+        if last_batch(self.create(by_load_date=False).table):
             return self.merge_latest(versions.select(*self.entity.feed_schema.names))
-        self.table.replace(latest_rows(versions.select(*self.table.schema.names), self.keys))
+        latest = latest_rows(versions.select(*self.entity.bronze_schema.names), self.keys)
+        self.table.replace(latest, **after_rebuild(self.table))
         return self
 
     def attach(self, location: str) -> "Bronze":
         """Add the versions in existing Parquet files without copying them."""
-        self.table.create(self.entity.bronze_schema).attach(location)
+        self.table.create(self.entity.bronze_schema).attach(location, **after_rebuild(self.table))
         return self
 
-    def versions(self, within: DataFrame | None = None, version: int | None = None) -> DataFrame:
-        """The stored rows of both tiers: all of them, or those that match ``within``."""
-        version = version or self.table.version
-        rows = self.table.read(version, within)
-        archived = self.table.progress_at(version).get("archive_version")
-        return rows.unionByName(self.archive.read(archived, within)) if archived else rows
-
-    def current(self, within: DataFrame | None = None, version: int | None = None) -> DataFrame:
-        """The latest row of every key, or those of them that match ``within``."""
-        rows = self.versions(within, version)
-        if self.table.keys and not self.archive.exists():
+    def current(self, within: DataFrame | None = None) -> DataFrame:
+        """The latest row of every key, in whichever tier, or those of them that match ``within``."""
+        rows = self.table.read(within)
+        if self.table.keys:
             return rows
         if within is None or set(within.columns) <= set(self.keys):
             return latest_rows(rows, self.keys)
         # A row that matches on an attribute may be outdated by one that does not.
-        return restrict(self.current(self._keys_of(rows), version), within).select(*rows.columns)
+        return restrict(self.current(self._keys_of(rows)), within).select(*rows.columns)
 
     def insert(self, rows: DataFrame, run_time: datetime) -> "Bronze":
         """Insert the keys that the table lacks. Bookkeeping columns that ``rows`` leaves out take their defaults."""
@@ -86,9 +80,8 @@ class Bronze:
         left_out = set(schema.names) - set(rows.columns)
         rows = rows.withColumns({name: value for name, value in column_defaults(run_time).items() if name in left_out})
         require_columns(self.table.path, schema, rows.schema)
-        present = self.versions(within=self._keys_of(rows)).select(*self.keys)
-        self.table.merge(exclude(latest_rows(rows.select(*schema.names), self.keys), present))
-        return self
+        pairs = latest_rows(rows.select(*schema.names), self.keys).join(self._stored_for(rows), self.keys, "left")
+        return self._revise(pairs, rows, outranks=F.lit(False))
 
     def merge_newer(self, changes: DataFrame, load_time: datetime | None = None, **progress) -> "Bronze":
         """Insert new keys, and replace the rows for which ``changes`` has a strictly later ``_updated_at``.
@@ -96,11 +89,11 @@ class Bronze:
         Null keys are dropped, and merging the same changes again has no effect. Where the entity tags operations,
         ``_loaded_at`` tells when the key first came: an update keeps it, and an insert sets it to ``load_time``.
         """
-        winners = self._beside_stored(changes).where(f"{PREVIOUS} IS NULL OR _updated_at > {PREVIOUS}._updated_at")
+        pairs = self._beside_stored(changes)
         if self.entity.tags_operation:
             first_load = time_literal(load_time) if load_time else F.col("_loaded_at")
-            winners = winners.withColumn("_loaded_at", F.coalesce(f"{PREVIOUS}._loaded_at", first_load))
-        return self._store(winners, progress)
+            pairs = pairs.withColumn("_loaded_at", F.coalesce("old._loaded_at", first_load))
+        return self._revise(pairs, changes, F.expr("_updated_at > old._updated_at"), **progress)
 
     def merge_latest(self, changes: DataFrame, **progress) -> "Bronze":
         """Keep each key's latest row over the table and ``changes`` together, stamps and all.
@@ -108,24 +101,40 @@ class Bronze:
         Unlike ``merge_newer`` this also settles equal ``_updated_at`` by the usual precedence, so the outcome
         does not depend on how the changes are cut into batches or in which order those come.
         """
-        outranks = precedence(self.entity.attributes) > precedence(self.entity.attributes, of=PREVIOUS)
-        return self._store(self._beside_stored(changes).where(F.isnull(PREVIOUS) | outranks), progress)
+        outranks = precedence(self.entity.attributes) > precedence(self.entity.attributes, of="old")
+        return self._revise(self._beside_stored(changes), changes, outranks, **progress)
 
     def _keys_of(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.keys).where(has_key(self.keys)).distinct()
 
-    def _beside_stored(self, changes: DataFrame) -> DataFrame:
-        """Each key's latest change, with the row it would replace in ``_previous``.
+    def _stored_for(self, changes: DataFrame) -> DataFrame:
+        """The table is first cut down to the batch's keys, so that only the matching rows are shuffled."""
+        return self.current(within=self._keys_of(changes)).selectExpr(*self.keys, "struct(*) AS old")
 
-        The table is first cut down to the batch's keys, so that only the matching rows are shuffled.
-        """
+    def _beside_stored(self, changes: DataFrame) -> DataFrame:
+        """Each changed key's latest version, if it has one, beside the ``old`` row. Deletions are noted on the way."""
         schema = self.entity.feed_schema
-        require_columns(self.table.path, schema, changes.schema)
-        matches = self.current(within=self._keys_of(changes)).selectExpr(*self.keys, f"struct(*) AS {PREVIOUS}")
-        return latest_rows(changes.select(*schema.names), self.keys).join(matches, self.keys, "left")
-
-    def _store(self, winners: DataFrame, progress: dict) -> "Bronze":
-        tagged = winners.withColumn("_operation", F.expr(f"IF({PREVIOUS} IS NULL, 'INSERT', 'UPDATE')"))
-        write = self.table.merge if self.table.keys else self.table.append
-        write(tagged.select(*self.entity.bronze_schema.names, PREVIOUS), **progress)
+        require_columns(self.table.path, schema, changes.drop(OPERATION).schema)
+        may_delete = OPERATION in changes.columns
+        if may_delete:
+            self._remember_deletions(changes.where(is_deletion(changes) & has_key(self.keys)))
+        versions = latest_rows(changes.where(~is_deletion(changes)).select(*schema.names), self.keys)
+        pairs = versions.join(self._stored_for(changes), self.keys, "full" if may_delete else "left")
+        return pairs.withColumn(OPERATION, F.expr("IF(old IS NULL, 'INSERT', 'UPDATE')"))
+
+    def _remember_deletions(self, deletions: DataFrame) -> None:
+        if not self.table.keys:
+            raise ValueError(f"{self.table.path} keeps attached files as they are; import them to apply deletions")
+        times = deletions.selectExpr(*self.keys, "_updated_at AS deleted_at")
+        known = self.deletions.create(times.schema).read(within=self._keys_of(times))
+        self.deletions.merge(times.unionByName(known).groupBy(*self.keys).agg(F.max("deleted_at").alias("deleted_at")))
+
+    def _revise(self, pairs: DataFrame, changes: DataFrame, outranks: Column, **progress) -> "Bronze":
+        wins = F.isnotnull("_updated_at") & (F.isnull("old") | outranks)
+        winner = F.when(wins, F.struct(*self.entity.bronze_schema.names)).otherwise(F.col("old"))
+        revisions = pairs.select(*self.keys, "old", winner.alias("new"))
+        if self.deletions.exists():
+            revisions = revisions.join(self.deletions.read(within=self._keys_of(changes)), self.keys, "left")
+            revisions = revisions.selectExpr(*self.keys, "old", "IF(deleted_at > new._updated_at, NULL, new) AS new")
+        apply_and_hand_over(self.table, revisions.where("old IS DISTINCT FROM new"), **progress)
         return self

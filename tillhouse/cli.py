@@ -13,27 +13,29 @@ from datetime import date, datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from tillhouse.analytics.metrics import UndeclaredError, answer_request
 from tillhouse.bronze.archive import archive_old_rows, tier_report
 from tillhouse.bronze.tables import Bronze
 from tillhouse.dataset import Dataset
 from tillhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, Entity
 from tillhouse.functions.dates import utc_now
+from tillhouse.handover import unused_revisions
 from tillhouse.plans.audits import AUDITS, publish_audit
 from tillhouse.plans.backfill import backfill_orders
 from tillhouse.plans.build import build_models
 from tillhouse.plans.catalog import LAYERS, MODELS, with_upstream
 from tillhouse.plans.control_totals import control_totals
-from tillhouse.plans.housekeeping import compact_warehouse
 from tillhouse.plans.nightly import STAGES, NightlyJob
 from tillhouse.plans.reports import REPORTS, publish_report
-from tillhouse.plans.stored import Stored, register_views
+from tillhouse.plans.stored import Stored, read_stored, register_views
+from tillhouse.plans.takeover import import_warehouse
 from tillhouse.plans.verification import verify_warehouse
-from tillhouse.rules import HOT_TIER_DAYS
+from tillhouse.rules import HOT_TIER_DAYS, Settings
 from tillhouse.session import build_session, in_parallel
-from tillhouse.sources.csv_files import read_lines
 from tillhouse.sources.landing import Capture
-from tillhouse.sources.seeds import load_seed
+from tillhouse.sources.seeds import SEED_SCHEMA, Seeds, load_seed
 from tillhouse.storage.schema_guard import SchemaChangeError
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
@@ -57,15 +59,14 @@ FEED_STREAMS = {
 
 
 def import_history(warehouse: Warehouse, args: Namespace) -> None:
-    """Start the bronze tables from existing raw tables."""
-    source = Dataset(warehouse.spark, args.source)
-    in_parallel(warehouse.spark, lambda each: Bronze(warehouse, each).import_history(source.bronze(each)), ENTITIES)
+    """Start the bronze tables and the customers' history from existing raw tables."""
+    import_warehouse(warehouse, Dataset(warehouse.spark, args.source).bronze)
     _show(control_totals(warehouse))
 
 
 def nightly(warehouse: Warehouse, args: Namespace) -> bool:
     """Extract, land, merge into bronze, build the models, test and gate."""
-    feeds = _feeds(warehouse, args.source)
+    feeds = _feeds(warehouse, args.source, args.deletions)
     job = NightlyJob(
         warehouse,
         feeds,
@@ -104,6 +105,11 @@ def report(warehouse: Warehouse, args: Namespace) -> None:
     _publish(publish_report, Stored(warehouse, args.run_time), args.name)
 
 
+def metric(warehouse: Warehouse, args: Namespace) -> None:
+    """Compute one declared metric at one grain, by the chosen dimensions."""
+    _show(answer_request(read_stored(warehouse, "fct_orders"), args.name, args.grain, args.by), args.rows)
+
+
 def audit(warehouse: Warehouse, args: Namespace) -> None:
     """Find out what staging dropped, what disagrees and what came late, and store the findings under audits/."""
     _publish(publish_audit, Stored(warehouse, args.run_time, _feeds(warehouse, args.source)), args.name)
@@ -126,8 +132,13 @@ def status(warehouse: Warehouse, args: Namespace) -> bool:
 
 
 def seed(warehouse: Warehouse, args: Namespace) -> None:
-    """Load a folder's hand-kept CSV file as a typed table."""
-    _show(load_seed(warehouse, args.name, args.folder, line_end=LINE_ENDS[args.line_end]).read(), rows=10)
+    """Load a folder's hand-kept CSV files as a typed table."""
+    types, line_end = StructType.fromDDL(args.columns) if args.columns else SEED_SCHEMA, LINE_ENDS[args.line_end]
+    if args.by_name:
+        table = Seeds(warehouse, args.name, types).load(args.folder, line_end).rows
+    else:
+        table = load_seed(warehouse, args.name, args.folder, types, line_end)
+    _show(table.read(), rows=10)
 
 
 def archive(warehouse: Warehouse, args: Namespace) -> None:
@@ -138,17 +149,24 @@ def archive(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def compact(warehouse: Warehouse, args: Namespace) -> None:
-    """Fold the tables' patches in, bucket the large tables, and list the folders that are no longer needed."""
-    for folder in compact_warehouse(warehouse, args.keep_versions):
-        print(folder)
+    """Rewrite the tables that appends have left with more folders than partitions."""
+    for table in warehouse.tables():
+        if len(table.folders) > len(table.partitions):
+            table.replace(table.read().hint("rebalance"))
+
+
+def unused(warehouse: Warehouse, args: Namespace) -> None:
+    """List the folders that no table needs any more. They may be removed while no job is running."""
+    for table in warehouse.tables():
+        for folder in (*table.unused_folders(), *unused_revisions(table)):
+            print(folder)
 
 
 def stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a streaming job on the files that appear in an inbox."""
     spark = warehouse.spark
     if args.job == "campaigns":
-        lines = read_lines(spark, args.inbox, stream=True, line_end=LINE_ENDS[args.line_end])
-        writer = loads.ingest_campaigns(warehouse, lines)
+        writer = loads.ingest_campaigns(warehouse, args.inbox, LINE_ENDS[args.line_end])
     else:
         writer = FEED_STREAMS[args.job](warehouse, lambda each: read_feed(spark, each, f"{args.inbox}/{each.feed}"))
     if args.every:
@@ -162,6 +180,8 @@ def parser() -> argparse.ArgumentParser:
     root.add_argument("--warehouse", required=True, help="the folder that holds all tables")
     root.add_argument("--run-time", type=_utc_time, default=utc_now(), help="the run's time (default: now, in UTC)")
     root.add_argument("--line-end", choices=LINE_ENDS, default="lf", help="what ends a line of a CSV file")
+    settings = f"a setting for this run only: {', '.join(vars(Settings()))}"
+    root.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help=settings)
     commands = root.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run) -> argparse.ArgumentParser:
@@ -179,6 +199,7 @@ def parser() -> argparse.ArgumentParser:
     options.add_argument("--campaigns", help="the folder in which campaign CSV files arrive")
     options.add_argument("--capture", choices=CAPTURES, default="change-time", help="the stamp that extracts follow")
     options.add_argument("--through", choices=STAGES, default=STAGES[-1], help="the last stage to run")
+    options.add_argument("--deletions", action="store_true", help="the feeds mark deletions by _operation = 'DELETE'")
     options.add_argument("--snapshots", action="store_true", help="also keep the customers' full history")
     options.add_argument("--full-refresh", **full_refresh)
 
@@ -197,6 +218,12 @@ def parser() -> argparse.ArgumentParser:
 
     command(report).add_argument("name", nargs="+", choices=REPORTS)
 
+    options = command(metric)
+    options.add_argument("name")
+    options.add_argument("--grain", required=True, help="such as day, week or month")
+    options.add_argument("--by", action="append", default=[], metavar="DIMENSION")
+    options.add_argument("--rows", type=int, default=200, help="how many rows to print")
+
     options = command(audit)
     options.add_argument("name", nargs="+", choices=AUDITS)
     options.add_argument("--source", help="audit the feeds in this folder instead of the rows that have landed")
@@ -211,10 +238,13 @@ def parser() -> argparse.ArgumentParser:
     options = command(seed)
     options.add_argument("name")
     options.add_argument("folder")
+    options.add_argument("--columns", help="names and types, such as 'code string, rate decimal(6,4), since date'")
+    options.add_argument("--by-name", action="store_true", help="take each file's columns from its header")
 
     command(archive).add_argument("--hot-days", type=int, default=HOT_TIER_DAYS)
 
-    command(compact).add_argument("--keep-versions", type=int, default=10)
+    command(compact)
+    command(unused)
 
     options = command(stream)
     options.add_argument("job", choices=["campaigns", *FEED_STREAMS])
@@ -224,12 +254,17 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = parser().parse_args(argv)
+    arguments = parser()
+    args = arguments.parse_args(argv)
+    try:
+        settings = Settings.parse(args.set)
+    except ValueError as refusal:
+        arguments.error(str(refusal))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
-        passed = args.run(Warehouse(build_session(), args.warehouse), args)
-    except (AnalysisException, FileNotFoundError, SchemaChangeError) as refusal:
+        passed = args.run(Warehouse(build_session(), args.warehouse, settings), args)
+    except (AnalysisException, FileNotFoundError, SchemaChangeError, UndeclaredError) as refusal:
         log.error("%s", refusal)
         return 2
     except Exception:
@@ -238,8 +273,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 1 if passed is False else 0
 
 
-def _feeds(warehouse: Warehouse, source: str | None) -> dict[Entity, DataFrame]:
-    return {entity: Dataset(warehouse.spark, source).feed(entity) for entity in ENTITIES} if source else {}
+def _feeds(warehouse: Warehouse, source: str | None, deletions: bool = False) -> dict[Entity, DataFrame]:
+    return {entity: Dataset(warehouse.spark, source).feed(entity, deletions) for entity in ENTITIES} if source else {}
 
 
 def _publish(publish: Callable[[Stored, str], Table], stored: Stored, names: list[str]) -> None:

@@ -10,10 +10,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.bronze.tables import Bronze
-from tillhouse.entities import BY_BRONZE_NAME, ID, ORDERS, TEXT, Entity, schema_of
+from tillhouse.entities import BY_BRONZE_NAME, CUSTOMERS, ID, ORDERS, TEXT, Entity, schema_of
 from tillhouse.functions.statuses import is_live_order
 from tillhouse.models.intermediate import customer_orders_summary
 from tillhouse.models.marts import with_order_figures
+from tillhouse.models.staging import stage_customers
+from tillhouse.operators.changes import OPERATION
 from tillhouse.operators.latest import latest_rows
 from tillhouse.plans.build import build_models
 from tillhouse.plans.catalog import MODELS, with_upstream
@@ -40,8 +42,10 @@ class Dataset:
     def bronze(self, entity: Entity) -> DataFrame:
         return self.spark.read.schema(entity.bronze_schema).parquet(self.path(entity.bronze))
 
-    def feed(self, entity: Entity) -> DataFrame:
-        return self.spark.read.schema(entity.feed_schema).parquet(self.path(entity.feed))
+    def feed(self, entity: Entity, with_operation: bool = False) -> DataFrame:
+        """A change feed. ``with_operation`` also reads the column that marks deletions, null if it is absent."""
+        schema = entity.feed_schema.add(OPERATION, TEXT) if with_operation else entity.feed_schema
+        return self.spark.read.schema(schema).parquet(self.path(entity.feed))
 
     def bronze_and_feed(self, entity: Entity) -> DataFrame:
         return self.spark.read.schema(entity.feed_schema).parquet(self.path(entity.bronze), self.path(entity.feed))
@@ -79,9 +83,14 @@ class Dataset:
         """
         return self.latest(ORDERS).where(is_live_order())
 
-    def order_figures(self) -> DataFrame:
-        """The order fact's rows, without the product and history columns that make it expensive."""
-        return with_order_figures(self.live_orders(), self.table("stg_customers"))
+    def order_figures(self, with_feeds: bool = False) -> DataFrame:
+        """The order fact's rows, without the product and history columns that make it expensive.
+
+        The inner join does the work of staging here: it leaves out the orders of customers who are not valid.
+        """
+        versions = self.bronze_and_feed if with_feeds else self.bronze
+        orders, customers = (latest_rows(versions(entity), entity.keys) for entity in (ORDERS, CUSTOMERS))
+        return with_order_figures(orders.where(is_live_order()), stage_customers(customers, LAST_RUN), "inner")
 
     def customer_summary(self) -> DataFrame:
         """The rows of ``int_customer_orders_summary``."""

@@ -36,11 +36,6 @@ def day_number(day: Column | str) -> Column:
     return F.coalesce(F.unix_date(day), F.lit(BEFORE_ALL_DAYS))
 
 
-def hour_number(moment: str) -> Column:
-    """Whole hours since the epoch."""
-    return F.expr(f"unix_date(to_date({moment})) * 24L + hour({moment})")
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """Elapsed seconds, exact to the microsecond."""
     return (end - start).cast("decimal(19,6)")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.rules import ACTIVE_DAYS, AT_RISK_DAYS, ERROR_ABOVE, VOID_STATUSES
+from tillhouse.rules import DEFAULTS, ERROR_ABOVE, VOID_STATUSES, Settings
 
 
 def is_live_order() -> Column:
@@ -15,11 +15,11 @@ def is_completed() -> Column:
     return F.col("status") == "COMPLETED"
 
 
-def customer_status(days_since_last_order: Column) -> Column:
+def customer_status(days_since_last_order: Column, settings: Settings = DEFAULTS) -> Column:
     """Active, At Risk or Inactive. A customer who never ordered is Inactive."""
     return (
-        F.when(days_since_last_order <= ACTIVE_DAYS, "Active")
-        .when(days_since_last_order <= AT_RISK_DAYS, "At Risk")
+        F.when(days_since_last_order <= settings.active_customer_days, "Active")
+        .when(days_since_last_order <= settings.at_risk_customer_days, "At Risk")
         .otherwise("Inactive")
     )
 

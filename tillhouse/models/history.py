@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
-from tillhouse.operators.changes import patch_between
+from tillhouse.operators.changes import is_deletion, revisions_between
 from tillhouse.operators.frames import one_row_each, record
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest_rows
 from tillhouse.operators.ordered import as_of_day, with_next, with_previous
-from tillhouse.storage.table import Table
+from tillhouse.storage.scratch import materialize
+from tillhouse.storage.table import Table, by_key_range
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -36,42 +37,50 @@ def distinct_versions(entity: Entity, rows: DataFrame) -> DataFrame:
     return latest_rows(rows.select(*entity.feed_schema.names), [*entity.keys, "_updated_at"])
 
 
-def version_periods(entity: Entity, rows: DataFrame) -> DataFrame:
-    """Type 2: each version with the period in which it was in force. Periods have no gaps and no overlaps."""
-    return with_next(distinct_versions(entity, rows), entity.keys, "_updated_at", ["_updated_at"]).selectExpr(
-        *entity.columns,
-        "_updated_at AS valid_from",
-        "next._updated_at AS valid_to",
-        "next IS NULL AS is_current",
-        "_loaded_at",
-    )
-
-
 class Snapshot:
-    """An entity's stored type 2 history. It keeps each version's arrival time, to settle later redeliveries."""
+    """An entity's stored type 2 history: each version with the period in which it was in force.
+
+    A deletion is stored as a period of its own, which ends the version before it. Arrival times are kept too, to settle
+    later redeliveries.
+    """
 
     def __init__(self, warehouse: Warehouse, entity: Entity):
         self.entity = entity
-        self.table = warehouse.table("snapshots", f"snapshot_{entity.name}", keys=[*entity.keys, "valid_from"])
+        keys = [*entity.keys, "valid_from"]
+        self.table = warehouse.table("snapshots", f"snapshot_{entity.name}", keys, by_key_range(keys[0]))
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("_loaded_at")
+        """The versions, with ``valid_from``, ``valid_to``, ``is_current`` and ``ended_by_deletion``."""
+        return self.table.read(where="NOT is_deletion").drop("_loaded_at", "is_deletion")
 
     def apply(self, changes: DataFrame, **progress) -> "Snapshot":
-        """Add versions in any order. A late one takes its place in time and shortens the one before it.
+        """Add versions and deletions in any order. A late one takes its place in time and shortens the one before it.
 
-        Only the histories of the keys in ``changes`` are worked out again, and only rows that differ are written.
+        Only the histories of the keys in ``changes`` are worked out again.
         """
-        changes = changes.select(*self.entity.feed_schema.names)
+        events = changes.select(*self.entity.feed_schema.names, is_deletion(changes).alias("is_deletion"))
         if not self.table.exists():
-            self.table.replace(version_periods(self.entity, changes), **progress)
+            self.table.replace(self._periods(events), **progress)
             return self
-        stored = self.table.read(within=changes.select(*self.entity.keys).distinct())
-        known = stored.withColumnRenamed("valid_from", "_updated_at").select(*changes.columns)
-        revised = version_periods(self.entity, known.unionByName(changes))
-        self.table.merge(patch_between(stored, revised, self.table.keys), **progress)
+        stored = self.table.read(within=events.select(*self.entity.keys).distinct())
+        known = stored.withColumnRenamed("valid_from", "_updated_at").select(*events.columns)
+        revised = self._periods(known.unionByName(events))
+        self.table.revise(materialize(revisions_between(stored, revised, self.table.keys)), **progress)
         return self
 
+    def _periods(self, events: DataFrame) -> DataFrame:
+        """Periods have no gaps and no overlaps. A deletion at the very time of a version gives way to it."""
+        moments = latest_rows(events, [*self.entity.keys, "_updated_at"], ranked_first_by=["is_deletion"])
+        return with_next(moments, self.entity.keys, "_updated_at", ["_updated_at", "is_deletion"]).selectExpr(
+            *self.entity.columns,
+            "_updated_at AS valid_from",
+            "next._updated_at AS valid_to",
+            "next IS NULL AS is_current",
+            "next.is_deletion IS TRUE AS ended_by_deletion",
+            "_loaded_at",
+            "is_deletion",
+        )
+
 
 def attribute_changes(entity: Entity, rows: DataFrame) -> DataFrame:
     """One row per version and attribute that differs from the key's previous version, with both values as text."""

@@ -9,6 +9,7 @@ from tillhouse.functions.dates import time_literal
 from tillhouse.functions.money import TOTAL, or_zero, ratio
 from tillhouse.functions.statuses import customer_status
 from tillhouse.operators.joins import lookup
+from tillhouse.rules import DEFAULTS, Settings
 
 
 def order_totals(orders: DataFrame) -> DataFrame:
@@ -27,13 +28,15 @@ def order_totals(orders: DataFrame) -> DataFrame:
     )
 
 
-def recency(last_order_day: Column, as_of: date) -> dict[str, Column]:
+def recency(last_order_day: Column, as_of: date, settings: Settings = DEFAULTS) -> dict[str, Column]:
     """The columns that change with the calendar even when no order does."""
     days = F.datediff(F.lit(as_of), last_order_day)
-    return {"days_since_last_order": days, "customer_status": customer_status(days)}
+    return {"days_since_last_order": days, "customer_status": customer_status(days, settings)}
 
 
-def customer_orders_summary(customers: DataFrame, orders: DataFrame, run_time: datetime) -> DataFrame:
+def customer_orders_summary(
+    customers: DataFrame, orders: DataFrame, run_time: datetime, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every staged customer with their order totals, zero without orders, and their status on the run's date."""
     totals = order_totals(orders)
     measures = [name for name in totals.columns if name not in ("customer_id", "last_order_date")]
@@ -42,23 +45,23 @@ def customer_orders_summary(customers: DataFrame, orders: DataFrame, run_time: d
         .join(totals, "customer_id", "left")
         .withColumns({name: or_zero(name) for name in measures})
     )
-    return with_current_recency(summary, run_time).withColumn("metric_calculated_at", time_literal(run_time))
+    return with_current_recency(summary, run_time, settings).withColumn("metric_calculated_at", time_literal(run_time))
 
 
-def with_current_recency(summary: DataFrame, run_time: datetime) -> DataFrame:
+def with_current_recency(summary: DataFrame, run_time: datetime, settings: Settings) -> DataFrame:
     """Bring a summary's recency up to the run's date. Without a dated order, the run time stands in for the last."""
     last_day = F.expr("IF(distinct_order_days > 0, to_date(last_order_date), NULL)")
     last_order = F.coalesce(last_day.cast("timestamp_ntz"), time_literal(run_time))
-    return summary.withColumns({"last_order_date": last_order, **recency(last_day, run_time.date())})
+    return summary.withColumns({"last_order_date": last_order, **recency(last_day, run_time.date(), settings)})
 
 
-def buyer_summary(customers: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
+def buyer_summary(customers: DataFrame, orders: DataFrame, as_of: date, settings: Settings = DEFAULTS) -> DataFrame:
     """Spend, recency and status of only the customers who have a staged order."""
     totals = order_totals(orders).select(
         "customer_id", "total_orders", "total_spent", "avg_order_value", "last_order_date"
     )
     buyers = customers.select("customer_id", "email", "country").join(totals, "customer_id")
-    return buyers.withColumns(recency(F.col("last_order_date"), as_of))
+    return buyers.withColumns(recency(F.col("last_order_date"), as_of, settings))
 
 
 def fanout_totals(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:

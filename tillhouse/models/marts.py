@@ -11,7 +11,7 @@ from tillhouse.functions.dates import each_day
 from tillhouse.functions.statuses import is_completed
 from tillhouse.models.staging import built_at
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import running_totals
+from tillhouse.operators.ordered import busy_keys, running_totals
 
 # What each fact copies from its other inputs. A change to any other column leaves the fact as it is.
 ORDER_FACT_CUSTOMER_COLUMNS = ("first_name", "last_name", "email", "country")
@@ -76,18 +76,41 @@ def date_dimension(orders: DataFrame) -> DataFrame:
 
 def with_customer_history(orders: DataFrame) -> DataFrame:
     """Number each customer's orders by date and id, and total their spend through each order's date."""
-    totals = running_totals(orders, key="customer_id", day="order_date", row_id="order_id", amount="order_amount")
-    return totals.selectExpr(
+    return _with_history(orders, busy_keys(orders, "customer_id"))
+
+
+def with_order_figures(orders: DataFrame, customers: DataFrame, how: str = "left") -> DataFrame:
+    """Add the order fact's columns that need only the order and its customer: all that most reports use.
+
+    An order whose customer is missing stays, without a name, so that the orphan gate can see it.
+    """
+    return _with_figures(lookup(orders, _buyers(customers), "customer_id", how))
+
+
+def _with_history_and_figures(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Both of the above. Unless a customer is measured to be busy, the join shares the shuffle of the history."""
+    busy = busy_keys(orders, "customer_id")
+    sequenced = _with_history(orders, busy)
+    if busy is None:
+        return _with_figures(sequenced.join(_buyers(customers), "customer_id", "left"))
+    return with_order_figures(sequenced, customers)
+
+
+def _with_history(orders: DataFrame, busy: DataFrame | None) -> DataFrame:
+    return running_totals(orders, "customer_id", "order_date", "order_id", "order_amount", busy).selectExpr(
         *orders.columns,
         "sequence AS customer_order_sequence",
         f"CAST(running_total AS {money.TOTAL}) AS customer_cumulative_spend",
     )
 
 
-def with_order_figures(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add the order fact's columns that need only the order and its customer: all that most reports use."""
-    buyers = customers.select("customer_id", *ORDER_FACT_CUSTOMER_COLUMNS)
-    return lookup(orders, buyers.withColumnRenamed("country", "customer_country"), "customer_id", "inner").withColumns(
+def _buyers(customers: DataFrame) -> DataFrame:
+    shown = customers.select("customer_id", *ORDER_FACT_CUSTOMER_COLUMNS)
+    return shown.withColumnRenamed("country", "customer_country")
+
+
+def _with_figures(orders: DataFrame) -> DataFrame:
+    return orders.withColumns(
         {
             "order_year": F.year("order_date"),
             "order_month": F.month("order_date"),
@@ -128,23 +151,18 @@ def order_fact(
     orders: DataFrame, customers: DataFrame, lines: DataFrame, products: DataFrame, run_time: datetime
 ) -> DataFrame:
     """One wide row per staged order. The history is computed first, while the rows are still narrow."""
-    return widen_orders(with_customer_history(orders), customers, lines, products, run_time)
+    return widen_orders(_with_history_and_figures(orders, customers), products_per_order(lines, products), run_time)
 
 
-def widen_orders(
-    sequenced: DataFrame, customers: DataFrame, lines: DataFrame, products: DataFrame, run_time: datetime
-) -> DataFrame:
-    """The order fact's rows for orders that already carry their customer history."""
-    return (
-        with_order_figures(sequenced, customers)
-        .join(products_per_order(lines, products), "order_id", "left")
-        .select(*ORDER_FACT_COLUMNS, built_at(run_time), F.lit(f"{run_time:%Y-%m-%d %H:%M:%S}").alias("run_started_at"))
-    )
+def widen_orders(orders: DataFrame, product_lists: DataFrame, run_time: datetime) -> DataFrame:
+    """The order fact's rows for orders that already carry their customer history and figures."""
+    started = F.lit(f"{run_time:%Y-%m-%d %H:%M:%S}").alias("run_started_at")
+    return orders.join(product_lists, "order_id", "left").select(*ORDER_FACT_COLUMNS, built_at(run_time), started)
 
 
 def completed_order_fact(orders: DataFrame, customers: DataFrame, run_time: datetime) -> DataFrame:
     """A lean fact of completed orders, whose sequence and running spend count completed orders only."""
-    return with_order_figures(with_customer_history(orders.where(is_completed())), customers).select(
+    return _with_history_and_figures(orders.where(is_completed()), customers).select(
         "order_id",
         "customer_id",
         "first_name",

@@ -151,4 +151,4 @@ def _overwritten(dataset: Dataset, entity: Entity) -> DataFrame:
 
 def _snapshot(dataset: Dataset, entity: Entity) -> DataFrame:
     snapshot = Snapshot(Warehouse.temporary(dataset.spark), entity)
-    return snapshot.apply(dataset.bronze(entity)).apply(dataset.feed(entity)).read()
+    return snapshot.apply(dataset.bronze(entity)).apply(dataset.feed(entity)).read().drop("ended_by_deletion")

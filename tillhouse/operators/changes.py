@@ -1,4 +1,7 @@
-"""Comparing two states of a table that has one row per key."""
+"""Comparing two states of a table that has one row per key.
+
+A *revision* is a key with its ``old`` and ``new`` row as structs, null for the side that lacks the key.
+"""
 
 from collections.abc import Sequence
 
@@ -7,9 +10,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import labels_that_apply
 
-# What a patch row has beside the table's columns: whether it removes its key, and the row that it replaces.
-DELETED = "_deleted"
-PREVIOUS = "_previous"
+# The column in which a change record may say what it does.
+OPERATION = "_operation"
+
+
+def is_deletion(changes: DataFrame) -> Column:
+    return F.col(OPERATION).eqNullSafe("DELETE") if OPERATION in changes.columns else F.lit(False)
 
 
 def differs_in(columns: Sequence[str]) -> Column:
@@ -18,21 +24,19 @@ def differs_in(columns: Sequence[str]) -> Column:
     return F.expr(" OR ".join(tests))
 
 
-def differing_rows(old: DataFrame, new: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
-    """The keys that only one side has, or whose ``compared`` columns differ.
-
-    The two rows come along as the structs ``old`` and ``new``, null for the side that lacks the key.
-    """
+def revisions_between(old: DataFrame, new: DataFrame, keys: Sequence[str], ignore: Sequence[str] = ()) -> DataFrame:
+    """The fewest revisions that turn ``old`` into ``new``, apart from the ignored columns."""
     before, after = old.selectExpr(*keys, "struct(*) AS old"), new.selectExpr(*keys, "struct(*) AS new")
+    compared = [name for name in new.columns if name not in (*keys, *ignore)]
     return before.join(after, list(keys), "full").where(differs_in(compared))
 
 
-def patch_between(old: DataFrame, new: DataFrame, keys: Sequence[str], ignore: Sequence[str] = ()) -> DataFrame:
-    """The fewest upserts and deletes that turn ``old`` into ``new``, apart from the ignored columns."""
-    values = [name for name in new.columns if name not in keys]
-    pairs = differing_rows(old, new, keys, [name for name in values if name not in ignore])
-    marks = f"new IS NULL AS {DELETED}", f"old AS {PREVIOUS}"
-    return pairs.selectExpr(*keys, *(f"new.{name}" for name in values), *marks)
+def old_rows(revisions: DataFrame) -> DataFrame:
+    return revisions.where("old IS NOT NULL").select("old.*")
+
+
+def new_rows(revisions: DataFrame) -> DataFrame:
+    return revisions.where("new IS NOT NULL").select("new.*")
 
 
 def drift(kept: DataFrame, rebuilt: DataFrame, keys: Sequence[str], ignore: Sequence[str] = ()) -> DataFrame:
@@ -41,7 +45,7 @@ def drift(kept: DataFrame, rebuilt: DataFrame, keys: Sequence[str], ignore: Sequ
     kind = F.expr("CASE WHEN old IS NULL THEN 'missing' WHEN new IS NULL THEN 'extra' ELSE 'different' END")
     differs = {name: F.expr(f"drift = 'different' AND old.{name} IS DISTINCT FROM new.{name}") for name in compared}
     return (
-        differing_rows(kept, rebuilt, keys, compared)
+        revisions_between(kept, rebuilt, keys, ignore)
         .withColumn("drift", kind)
         .select(*keys, "drift", labels_that_apply(differs).alias("differing_columns"))
     )

@@ -25,8 +25,10 @@ def precedence(attributes: Sequence[str], of: str | None = None) -> Column:
     return F.expr(f"struct({', '.join(fields)})")
 
 
-def latest_rows(versions: DataFrame, keys: Sequence[str], needed: Sequence[str] | None = None) -> DataFrame:
-    """One row per non-null key: its latest.
+def latest_rows(
+    versions: DataFrame, keys: Sequence[str], needed: Sequence[str] | None = None, ranked_first_by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per non-null key: its latest, among those that are least in the columns ``ranked_first_by``.
 
     Spark keeps each task's first row per key before the shuffle (a partial ``WindowGroupLimit``), so a hot key
     arrives once per task. With ``needed``, only the keys and those columns are returned, and attributes after the
@@ -36,7 +38,8 @@ def latest_rows(versions: DataFrame, keys: Sequence[str], needed: Sequence[str]
     attributes = _attributes(versions, keys)
     while attributes and attributes[-1] not in wanted:
         attributes.pop()
-    latest_first = Window.partitionBy(*keys).orderBy(F.desc("_updated_at"), "_loaded_at", *map(F.desc, attributes))
+    order = *ranked_first_by, F.desc("_updated_at"), "_loaded_at", *map(F.desc, attributes)
+    latest_first = Window.partitionBy(*keys).orderBy(*order)
     ranked = versions.where(has_key(keys)).withColumn("_rank", F.row_number().over(latest_first))
     return ranked.where("_rank = 1").selectExpr(*wanted)
 

@@ -10,21 +10,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_number, hour_number
+from tillhouse.functions.dates import day_number
+from tillhouse.operators.joins import lookup, restrict
+from tillhouse.storage.scratch import materialize
 
 # A key with more rows than this is sliced.
 BUSY_ABOVE = 10_000
-# The bound that makes the list of busy keys safe to broadcast. A key beyond it is computed just as exactly,
-# in one slice, and holds less than 1/250,000 of the rows.
-MAX_BUSY_KEYS = 250_000
 # A slice of a busy key spans one day and 2**18 consecutive ids, so it never has more rows than that.
 ID_BLOCK_BITS = 18
+# Slices by time have equal numbers of rows. They are dealt to tasks by hash, so each task gets several.
+SLICES_PER_TASK = 4
 
 
-def busy_keys(rows: DataFrame, key: str, busy_above: int = BUSY_ABOVE) -> DataFrame:
-    """The keys with the most rows, marked ``_busy`` and ready to broadcast."""
-    counts = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > busy_above)
-    return F.broadcast(counts.orderBy(F.desc("count"), key).limit(MAX_BUSY_KEYS).selectExpr(key, "true AS _busy"))
+def busy_keys(rows: DataFrame, key: str, busy_above: int = BUSY_ABOVE) -> DataFrame | None:
+    """All keys with more than ``busy_above`` rows, or None if there is no such key."""
+    counts = rows.where(F.isnotnull(key)).groupBy(key).count()
+    busy = materialize(counts.where(F.col("count") > busy_above).select(key))
+    return None if busy.isEmpty() else busy
 
 
 def running_totals(
@@ -33,25 +35,38 @@ def running_totals(
     day: str,
     row_id: str,
     amount: str,
-    busy_above: int = BUSY_ABOVE,
+    busy: DataFrame | None,
     block_bits: int = ID_BLOCK_BITS,
 ) -> DataFrame:
     """Add each row's ``sequence`` within its key, and the key's ``running_total`` through the row's whole day.
 
-    Rows are ordered by day, undated first, and then by the unique integer ``row_id``. Ordinary keys take one
-    shuffle and one window; only busy keys pay for slicing. Finding those reads a few columns of ``rows`` twice
-    more, so it should be stored.
+    Rows are ordered by day, undated first, and then by the unique integer ``row_id``. Without ``busy`` keys that takes
+    one shuffle and one window. With them, ``rows`` is read once more to total their slices, so it should be stored.
     """
-    busy = busy_keys(rows, key, busy_above)
-    position = {"_day": day_number(day), "_block": F.shiftright(row_id, block_bits)}
-    slice_columns = [key, *position]
-
-    blocks = (
-        rows.join(busy, key)
-        .withColumns(position)
-        .groupBy(*slice_columns)
-        .agg(F.count("*").alias("_rows"), F.sum(amount).alias("_amount"))
+    position = {"_day": day_number(day), "_block": F.shiftright(row_id, block_bits)} if busy else {}
+    in_slice = Window.partitionBy(key, *position)
+    sequence = F.row_number().over(in_slice.orderBy(day, row_id)).cast("long")
+    running_total = F.sum(amount).over(in_slice.orderBy(day))
+    if busy is None:
+        return rows.withColumns({"sequence": sequence, "running_total": running_total})
+
+    offsets = materialize(_slice_offsets(restrict(rows, busy).withColumns(position), key, amount))
+    totals = {
+        "sequence": F.coalesce("_rows_before", F.lit(0)) + sequence,
+        "running_total": F.coalesce("_through_day", running_total),
+    }
+    return (
+        lookup(rows, busy.withColumn("_busy", F.lit(True)), key)
+        .withColumns({name: F.when(F.col("_busy"), value).otherwise(0) for name, value in position.items()})
+        .join(offsets, [key, *position], "left")
+        .withColumns(totals)
+        .select(*rows.columns, *totals)
     )
+
+
+def _slice_offsets(sliced: DataFrame, key: str, amount: str) -> DataFrame:
+    """For each slice, the key's rows before it and the key's total through its day."""
+    blocks = sliced.groupBy(key, "_day", "_block").agg(F.count("*").alias("_rows"), F.sum(amount).alias("_amount"))
     by_day = Window.partitionBy(key).orderBy("_day")
     days = (
         blocks.groupBy(key, "_day")
@@ -64,21 +79,8 @@ def running_totals(
         )
     )
     before_in_day = F.sum("_rows").over(Window.partitionBy(key, "_day").orderBy("_block")) - F.col("_rows")
-    offsets = blocks.join(days, [key, "_day"]).select(
-        *slice_columns, (F.col("_rows_before_day") + before_in_day).alias("_rows_before"), "_through_day"
-    )
-
-    in_slice = Window.partitionBy(*slice_columns)
-    totals = {
-        "sequence": F.coalesce("_rows_before", F.lit(0)) + F.row_number().over(in_slice.orderBy(day, row_id)),
-        "running_total": F.coalesce("_through_day", F.sum(amount).over(in_slice.orderBy(day))),
-    }
-    return (
-        rows.join(busy, key, "left")
-        .withColumns({name: F.when(F.col("_busy"), value).otherwise(0) for name, value in position.items()})
-        .join(offsets, slice_columns, "left")
-        .withColumns(totals)
-        .select(*rows.columns, *totals)
+    return blocks.join(days, [key, "_day"]).select(
+        key, "_day", "_block", (F.col("_rows_before_day") + before_in_day).alias("_rows_before"), "_through_day"
     )
 
 
@@ -95,15 +97,15 @@ def with_next(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence
 def _with_neighbour(
     rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], name: str, ascending: bool
 ) -> DataFrame:
-    """Find neighbours within each hour, then among only the first and last rows of the key's hours."""
+    """Find neighbours within each slice, then among only the first and last rows of the key's slices."""
     order = F.asc(time) if ascending else F.desc(time)
     neighbour = F.lag(F.struct(*columns))
-    in_hour = Window.partitionBy(*keys, "_hour").orderBy(order)
-    among_edges = Window.partitionBy(*keys, "_inner_hour").orderBy(order)
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(order)
+    among_edges = Window.partitionBy(*keys, "_inner_slice").orderBy(order)
     return (
-        rows.withColumn("_hour", hour_number(time))
-        .withColumns({name: neighbour.over(in_hour), "_beyond": F.lead(time).over(in_hour)})
-        .withColumn("_inner_hour", F.expr(f"IF({name} IS NULL OR _beyond IS NULL, NULL, _hour)"))
+        _sliced_by_time(rows, keys, time)
+        .withColumns({name: neighbour.over(in_slice), "_beyond": F.lead(time).over(in_slice)})
+        .withColumn("_inner_slice", F.expr(f"IF({name} IS NULL OR _beyond IS NULL, NULL, _slice)"))
         .withColumn(name, F.coalesce(name, neighbour.over(among_edges)))
         .select(*rows.columns, name)
     )
@@ -111,19 +113,26 @@ def _with_neighbour(
 
 def greatest_before(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Per key and time, ``greatest_before``: the greatest ``value`` among the key's strictly earlier rows."""
-    moments = rows.groupBy(key, time).agg(F.max(value).alias(value)).withColumn("_hour", hour_number(time))
-    earlier_hours = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    # Stored, because both uses below must see the same slices.
+    moments = materialize(_sliced_by_time(rows.groupBy(key, time).agg(F.max(value).alias(value)), [key], time))
+    earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        moments.groupBy(key, "_hour")
+        moments.groupBy(key, "_slice")
         .agg(F.max(value).alias(value))
-        .select(key, "_hour", F.max(value).over(earlier_hours).alias("_carried"))
+        .select(key, "_slice", F.max(value).over(earlier_slices).alias("_carried"))
     )
-    earlier_in_hour = Window.partitionBy(key, "_hour").orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
-    return moments.join(carried, [key, "_hour"]).select(
-        key, time, F.greatest("_carried", F.max(value).over(earlier_in_hour)).alias("greatest_before")
+    earlier_in_slice = Window.partitionBy(key, "_slice").orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
+    return moments.join(carried, [key, "_slice"]).select(
+        key, time, F.greatest("_carried", F.max(value).over(earlier_in_slice)).alias("greatest_before")
     )
 
 
+def _sliced_by_time(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Cut the order by key and time into slices of equal size, however closely a key's rows follow each other."""
+    slices = SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(slices, *keys, time).withColumn("_slice", F.spark_partition_id())
+
+
 def as_of_day(probes: DataFrame, events: DataFrame, key: str, day: str) -> DataFrame:
     """Add to each probe the greatest ``event`` of its key dated on or before its day, or null.
 

@@ -20,7 +20,7 @@ from tillhouse.storage.table import Table
 def model_drift(stored: Stored) -> DataFrame:
     """Per stored model, how many rows it lacks, has too many or has wrong, compared with a rebuild.
 
-    Each model is rebuilt from the input versions that it reflects, so changes that it has yet to take do not count.
+    Each model is rebuilt from the input batches that it reflects, so changes that it has yet to take do not count.
     Any drift means that the model or a rule was changed, and calls for a full refresh.
     """
     built = {name: model for name, model in MODELS.items() if model.table(stored.warehouse).exists()}
@@ -32,9 +32,11 @@ def model_drift(stored: Stored) -> DataFrame:
 
 def _drift(stored: Stored, model: Model) -> DataFrame:
     table = model.table(stored.warehouse)
-    inputs = [source.whole().before for source in open_inputs(stored.warehouse, model)]
+    sources = open_inputs(stored.warehouse, model)
+    inputs = [source.now() if source.revisions is None else source.whole().before for source in sources]
     run_time = datetime.fromisoformat(table.progress["run_time"])
-    return drift(table.read(), model.compute(*inputs, run_time=run_time), model.keys, ignore=RUN_STAMPS)
+    rebuilt = model.compute(*inputs, run_time=run_time, settings=stored.warehouse.settings)
+    return drift(table.read(), rebuilt, model.keys, ignore=RUN_STAMPS)
 
 
 AUDITS: dict[str, Callable[[Stored], DataFrame]] = {
@@ -44,10 +46,10 @@ AUDITS: dict[str, Callable[[Stored], DataFrame]] = {
     "order_lines": lambda on: reconciliation.order_line_mismatches(on.latest(ORDERS), on.latest(ORDER_ITEMS)),
     "orphans": lambda on: reconciliation.orphans(on.bronze, on.feed),
     "shared_emails": lambda on: reconciliation.shared_email_accounts(on["stg_customers"]),
-    "amount_ranges": lambda on: amounts.range_violations(on.latest(ORDERS)),
+    "amount_ranges": lambda on: amounts.range_violations(on.latest(ORDERS), on.warehouse.settings),
     "negative_amounts": lambda on: amounts.check_not_negative(on.warehouse, on.bronze),
     "order_volume": lambda on: volume_anomalies(on.latest(ORDERS), on.as_of),
-    "late_arrivals": lambda on: feeds.late_arrivals(on.feed(ORDERS)),
+    "late_arrivals": lambda on: feeds.late_arrivals(on.feed(ORDERS), on.warehouse.settings),
     "merge_outcomes": lambda on: feeds.merge_outcomes(on.bronze, on.feed),
     "column_profile": lambda on: profiles.profile_columns(on.bronze),
     "hot_keys": lambda on: profiles.hot_references(on.bronze),

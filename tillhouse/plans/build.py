@@ -8,7 +8,7 @@ from functools import partial
 from tillhouse.bronze.tables import Bronze
 from tillhouse.entities import BY_BRONZE_NAME
 from tillhouse.plans.catalog import LAYERS, MODELS, Model
-from tillhouse.plans.refresh import BronzeInput, Input, Target
+from tillhouse.plans.refresh import Input, Target
 from tillhouse.session import in_parallel
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
@@ -35,27 +35,29 @@ def build_models(
 def refresh_model(warehouse: Warehouse, model: Model, run_time: datetime, full_refresh: bool = False) -> Table:
     """Bring one model up to date with its stored inputs.
 
-    A model remembers the input versions that it reflects, in the same commit as its rows. So this does nothing
+    A model remembers the input batches that it reflects, in the same pointer as its rows. So this does nothing
     when repeated, and catches up on everything after a stop. Only a full refresh may change a model's columns.
     """
     table = model.table(warehouse)
     done = table.progress
     inputs = open_inputs(warehouse, model)
+    settings = warehouse.settings
+    recency = [run_time.date().isoformat(), settings.active_customer_days, settings.at_risk_customer_days]
     due = {
-        "inputs": {name: source.version for name, source in zip(model.inputs, inputs)},
-        "as_of": run_time.date().isoformat() if model.ages else None,
+        "inputs": {name: source.batch for name, source in zip(model.inputs, inputs)},
+        "as_of": recency if model.ages else None,
     }
-    progress = {**due, "run_time": run_time.isoformat()}
-    target = Target(table, run_time, progress, partial(model.compute, run_time=run_time))
+    compute = partial(model.compute, run_time=run_time, settings=settings)
+    target = Target(table, run_time, settings, {**due, "run_time": run_time.isoformat()}, compute)
 
     if full_refresh or "inputs" not in done:
         log.info("building %s in full", model.name)
-        table.replace(target.compute(*(source.now() for source in inputs)), **progress)
+        target.start_over(compute(*(source.now() for source in inputs)))
     elif due.items() <= done.items():
         log.info("%s is up to date", model.name)
-    elif model.update is None or any(source.table.replaced_since(source.seen) for source in inputs):
+    elif model.update is None or any(source.revisions is None for source in inputs):
         log.info("rebuilding %s", model.name)
-        target.replace(target.compute(*(source.now() for source in inputs)))
+        target.replace(compute(*(source.now() for source in inputs)))
     else:
         log.info("updating %s", model.name)
         model.update(target, *inputs)
@@ -63,12 +65,15 @@ def refresh_model(warehouse: Warehouse, model: Model, run_time: datetime, full_r
 
 
 def open_inputs(warehouse: Warehouse, model: Model) -> list[Input]:
-    """The model's inputs, each with the version of it that the stored model reflects."""
+    """The model's inputs, each with the batch of it that the stored model reflects."""
     seen = model.table(warehouse).progress.get("inputs", {})
     return [_open_input(warehouse, name, seen.get(name, 0)) for name in model.inputs]
 
 
 def _open_input(warehouse: Warehouse, name: str, seen: int) -> Input:
     if name in MODELS:
-        return Input(MODELS[name].table(warehouse), seen)
-    return BronzeInput(Bronze(warehouse, BY_BRONZE_NAME[name]), seen)
+        table = MODELS[name].table(warehouse).held()
+        return Input(table, table.keys, table.read, seen)
+    bronze = Bronze(warehouse, BY_BRONZE_NAME[name])
+    bronze.table = bronze.table.held()
+    return Input(bronze.table, bronze.keys, bronze.current, seen)

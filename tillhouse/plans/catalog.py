@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from tillhouse.models import intermediate, marts, staging
 from tillhouse.plans import incremental
-from tillhouse.storage.table import Table
+from tillhouse.rules import DEFAULTS, Settings
+from tillhouse.storage.table import Table, by_key_range
 from tillhouse.storage.warehouse import Warehouse
 
 AREA_OF_LAYER = {"staging": "silver", "intermediate": "silver", "marts": "gold"}
@@ -20,8 +21,9 @@ class Model:
     """A stored table that is computed from bronze tables and other models.
 
     ``function`` takes one DataFrame per input, and the run time if the model is ``stamped``. Without an
-    ``update`` the model is rebuilt whenever an input changes. A model that ``ages`` also changes with the date.
-    ``amount`` names the money column that control totals add up.
+    ``update`` the model is rebuilt whenever an input changes. A model that ``ages`` also changes with the date,
+    and its function takes the run's settings. A ``divided`` model is stored by ranges of its first key, so that an
+    update rewrites only some of them. ``amount`` names the money column that control totals add up.
     """
 
     name: str
@@ -32,13 +34,17 @@ class Model:
     update: Callable[..., None] | None = incremental.update_row_by_row
     stamped: bool = True
     ages: bool = False
+    divided: bool = True
     amount: str | None = None
 
-    def compute(self, *inputs: DataFrame, run_time: datetime) -> DataFrame:
+    def compute(self, *inputs: DataFrame, run_time: datetime, settings: Settings = DEFAULTS) -> DataFrame:
+        if self.ages:
+            return self.function(*inputs, run_time, settings)
         return self.function(*inputs, run_time) if self.stamped else self.function(*inputs)
 
     def table(self, warehouse: Warehouse) -> Table:
-        return warehouse.table(AREA_OF_LAYER[self.layer], self.name, self.keys)
+        partition_by = by_key_range(self.keys[0]) if self.divided else None
+        return warehouse.table(AREA_OF_LAYER[self.layer], self.name, self.keys, partition_by)
 
 
 _DECLARED = (
@@ -69,6 +75,7 @@ _DECLARED = (
         function=intermediate.customer_orders_summary,
         update=incremental.update_customer_summary,
         ages=True,
+        divided=False,
         amount="total_spent",
     ),
     Model(
@@ -79,11 +86,21 @@ _DECLARED = (
         function=intermediate.product_performance,
         update=None,
         stamped=False,
+        divided=False,
         amount="revenue",
     ),
     Model("dim_customers", "marts", ("customer_id",), ("stg_customers",), marts.customer_dimension),
     Model("dim_products", "marts", ("product_id",), ("stg_products",), marts.product_dimension),
-    Model("dim_date", "marts", ("date_day",), ("stg_orders",), marts.date_dimension, update=None, stamped=False),
+    Model(
+        "dim_date",
+        "marts",
+        keys=("date_day",),
+        inputs=("stg_orders",),
+        function=marts.date_dimension,
+        update=None,
+        stamped=False,
+        divided=False,
+    ),
     Model(
         "fct_orders",
         "marts",

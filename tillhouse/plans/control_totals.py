@@ -5,10 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillhouse.bronze.archive import TIERS, tier_rows
 from tillhouse.bronze.tables import Bronze
 from tillhouse.entities import ENTITIES, ORDER_ITEMS, ORDERS
 from tillhouse.functions.money import TOTAL
-from tillhouse.operators.frames import union_labelled
+from tillhouse.operators.frames import union_all
 from tillhouse.plans.catalog import MODELS
 from tillhouse.sources.campaigns import Campaigns
 from tillhouse.sources.landing import landing_table
@@ -26,10 +27,20 @@ class Listed:
     table: Table
     amount: str | None
 
-    def totals(self) -> DataFrame:
-        total = f"sum({self.amount})" if self.amount else "NULL"
-        figures = "count(*) AS row_count", f"CAST({total} AS {TOTAL}) AS amount_total"
-        return self.table.read().selectExpr(f"'{self.layer}' AS layer", *figures)
+
+def totals_of(rows: DataFrame, table_name: str, layer: str, amount: str | None = None) -> DataFrame:
+    """One row of control totals."""
+    figures = "count(*) AS row_count", f"CAST({f'sum({amount})' if amount else 'NULL'} AS {TOTAL}) AS amount_total"
+    return rows.selectExpr(f"'{table_name}' AS table_name", f"'{layer}' AS layer", *figures)
+
+
+def tier_totals(warehouse: Warehouse) -> DataFrame:
+    """Control totals of the bronze tables, with a row for each tier in place of the layer."""
+    return union_all(
+        totals_of(tier_rows(Bronze(warehouse, entity), tier), entity.bronze, tier, RAW_AMOUNTS.get(entity))
+        for entity in ENTITIES
+        for tier in TIERS
+    )
 
 
 def nightly_tables(warehouse: Warehouse) -> dict[str, Listed]:
@@ -42,9 +53,12 @@ def nightly_tables(warehouse: Warehouse) -> dict[str, Listed]:
 
 
 def control_totals(warehouse: Warehouse, names: Iterable[str] | None = None) -> DataFrame:
-    """One row per named table, or per existing one, with its ``row_count`` and ``amount_total``."""
+    """One row per named table, or per existing one, with its ``row_count`` and ``amount_total``.
+
+    A bronze table counts with both of its tiers.
+    """
     tables = nightly_tables(warehouse)
     names = [name for name, listed in tables.items() if listed.table.exists()] if names is None else list(names)
     if not names:
         raise FileNotFoundError(f"no tables in {warehouse.root}")
-    return union_labelled("table_name", {name: tables[name].totals() for name in names})
+    return union_all(totals_of(tables[one].table.read(), one, tables[one].layer, tables[one].amount) for one in names)

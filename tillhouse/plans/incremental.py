@@ -1,25 +1,26 @@
 """How each model follows changes in its inputs, so that the result equals a full rebuild.
 
 Every update first finds the keys that the changes can affect and then computes those keys from their complete
-history. Computing over the changed rows alone would restart sequences and truncate totals. Updates follow changes
-in the data only: after a change to a model or a business rule, run a full refresh.
+history. Computing over the changed rows alone would restart sequences and truncate totals. Tables are divided by key
+range, so a read for some orders opens only their partitions. Updates follow changes in the data only: after a change
+to a model or a business rule, run a full refresh.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import BEFORE_ALL_DAYS, day_number
+from tillhouse.entities import ORDERS
 from tillhouse.models import marts
 from tillhouse.models.intermediate import with_current_recency
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import exclude, lookup, restrict, restrict_to_any
+from tillhouse.operators.joins import lookup, restrict_to_any
 from tillhouse.plans.refresh import Input, Target
 from tillhouse.storage.schema_guard import require_columns
 from tillhouse.storage.scratch import materialize
 
 
 def update_row_by_row(target: Target, source: Input) -> None:
-    """For models in which each row comes from the one input row with the same key. Only the batch is read."""
+    """For models in which each row comes from the one input row with the same key. The input itself is not read."""
     target.follow(source.changed())
 
 
@@ -37,47 +38,49 @@ def update_customer_summary(target: Target, customers: Input, orders: Input) ->
     scope = affected_keys(["customer_id"], customers.touched(), orders.old_rows(), orders.new_rows())
     recomputed = target.compute(customers.now(scope), orders.now(scope))
     require_columns(target.table.path, target.table.schema, recomputed.schema)
-    target.replace(with_current_recency(exclude(target.table.read(), scope), target.run_time).unionByName(recomputed))
+    others = target.table.read().join(scope, "customer_id", "anti")
+    target.replace(with_current_recency(others, target.run_time, target.settings).unionByName(recomputed))
 
 
 def update_order_fact(target: Target, orders: Input, customers: Input, lines: Input, products: Input) -> None:
-    """Changed orders, their customers' later orders, and orders that show a changed customer, line or product."""
-    scope = affected_keys(
-        ["order_id"],
-        orders.touched(),
-        _orders_affected_through_customer(orders, customers),
-        lines.touched(),
-        lines.now(products.altered(*marts.ORDER_FACT_PRODUCT_COLUMNS).select("product_id")),
-    )
-    history = materialize(orders.now(orders.now(scope).select("customer_id").distinct()))
-    sequenced = restrict(marts.with_customer_history(history), scope)
-    fresh = marts.widen_orders(sequenced, customers.now(), lines.now(scope), products.now(), target.run_time)
-    target.revise(scope, fresh)
+    """Changed orders, their customers' other orders, and orders that show a changed customer, line or product.
+
+    The stored fact supplies the unchanged orders, so the staged ones are not read. It also supplies the product lists,
+    so lines are read only for orders that are new or have a changed line or product.
+    """
+    renamed = customers.altered(*marts.ORDER_FACT_CUSTOMER_COLUMNS)
+    buyers = affected_keys(["customer_id"], orders.old_rows(), orders.new_rows(), renamed)
+    relabelled = lines.now(products.altered(*marts.ORDER_FACT_PRODUCT_COLUMNS).select("product_id"))
+    arrived = orders.revisions.where("old IS NULL")
+    baskets = materialize(affected_keys(["order_id"], arrived, lines.touched(), relabelled))
+
+    marked = lookup(target.table.read(), buyers.withColumn("of_buyer", F.lit(True)), "customer_id")
+    marked = marked.join(baskets.withColumn("relisted", F.lit(True)), "order_id", "left")
+    stale = materialize(marked.where("of_buyer OR relisted"))
+
+    stored = stale.withColumnRenamed("gross_order_amount", "order_amount")
+    unchanged = stored.where("of_buyer").join(orders.touched(), "order_id", "anti")
+    of_buyers = union_all(each.select(*ORDERS.columns) for each in (unchanged, orders.new_rows()))
+    resequenced = marts.with_customer_history(of_buyers)
+    sequenced = resequenced.unionByName(stored.where("of_buyer IS NULL").select(*resequenced.columns))
+    relisted = marts.products_per_order(lines.now(baskets), products.now())
+    lists = relisted.unionByName(stored.where("relisted IS NULL").select(*relisted.columns))
+    fresh = marts.widen_orders(marts.with_order_figures(sequenced, customers.now()), lists, target.run_time)
+    target.revise(stale.select(*target.table.schema.names), fresh)
 
 
 def update_line_fact(target: Target, lines: Input, orders: Input, products: Input) -> None:
     """Changed lines, and the lines of orders and products that came, went or changed in a copied column."""
     altered_orders = orders.altered(*marts.LINE_FACT_ORDER_COLUMNS).select("order_id")
     altered_products = products.altered(*marts.LINE_FACT_PRODUCT_COLUMNS).select("product_id")
-    affected = lines.changed(along_with=restrict_to_any(lines.now(), altered_orders, altered_products))
-    their_orders = orders.now(union_all(affected).select("order_id").distinct())
+    if altered_products.isEmpty():
+        affected = lines.changed(along_with=lines.now(altered_orders))
+    else:  # A product's lines can lie in any partition.
+        affected = lines.changed(along_with=restrict_to_any(lines.now(), altered_orders, altered_products))
+    their_orders = orders.now(affected_keys(["order_id"], *affected))
     target.follow(affected, orders.changed(along_with=their_orders), products.whole())
 
 
 def affected_keys(keys: list[str], *causes: DataFrame) -> DataFrame:
-    """The keys of all causes together. They are stored: an update uses them several times, and plans by their size."""
-    return materialize(union_all(cause.select(*keys) for cause in causes).distinct())
-
-
-def _orders_affected_through_customer(orders: Input, customers: Input) -> DataFrame:
-    """A changed customer's orders, and any customer's from the day on which an order came, went or changed amount."""
-    shifts = orders.altered("customer_id", "order_date", "order_amount").selectExpr("inline(array(old, new))")
-    renamed = customers.altered(*marts.ORDER_FACT_CUSTOMER_COLUMNS)
-    first_days = (
-        shifts.select("customer_id", day_number("order_date").alias("day"))
-        .unionByName(renamed.select("customer_id", F.lit(BEFORE_ALL_DAYS).alias("day")))
-        .groupBy("customer_id")
-        .agg(F.min("day").alias("first_day"))
-    )
-    theirs = lookup(orders.now(), first_days, "customer_id", "inner")
-    return theirs.where(day_number("order_date") >= F.col("first_day"))
+    """The keys of all causes together."""
+    return union_all(cause.select(*keys) for cause in causes).distinct()

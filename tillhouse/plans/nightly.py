@@ -16,7 +16,7 @@ from tillhouse.plans.catalog import LAYERS
 from tillhouse.plans.verification import verify_warehouse
 from tillhouse.session import in_parallel
 from tillhouse.sources.campaigns import Campaigns
-from tillhouse.sources.landing import Capture, land, landing_table
+from tillhouse.sources.landing import Capture, land, landing_table, runs_between
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
@@ -29,7 +29,7 @@ STAGES = ("landing", "bronze", *LAYERS, "checks")
 class NightlyJob:
     """The job's sources and switches.
 
-    ``feeds`` holds, per entity, what the source can deliver. Every table keeps its own progress in the same commit
+    ``feeds`` holds, per entity, what the source can deliver. Every table keeps its own progress in the same pointer
     as its rows, so the job itself has no state: after a stop at any point, run it again.
     """
 
@@ -74,7 +74,7 @@ class NightlyJob:
         if self.snapshots and entity is CUSTOMERS:
             snapshot = Snapshot(self.warehouse, entity)
             if not snapshot.table.exists():
-                snapshot.apply(bronze.versions())
+                snapshot.apply(bronze.table.read())
             _catch_up(snapshot.table, landing, snapshot.apply)
         if self.capture is Capture.ARRIVAL_TIME:
             _catch_up(bronze.table, landing, bronze.merge_latest)
@@ -84,8 +84,7 @@ class NightlyJob:
 
 def _catch_up(table: Table, landing: Table, apply: Callable[..., object]) -> None:
     """Apply to a table the rows that have landed since it last took any."""
-    merged, landed = table.progress.get("landing_version", 0), landing.version
+    merged, landed = table.progress.get("landed_run", 0), landing.progress.get("run_no", 0)
     if landed > merged:
         log.info("merging landed rows into %s", table.path)
-        rows = landing.changes_between(merged, landed) if merged else landing.read(landed)
-        apply(rows.drop("run_no"), landing_version=landed)
+        apply(landing.read_partitions(runs_between(merged, landed)).drop("run_no"), landed_run=landed)

@@ -1,31 +1,49 @@
 """The builds and the nightly job, run from scratch on an exported folder of raw tables."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.bronze.archive import archive_old_rows
 from tillhouse.bronze.tables import Bronze
-from tillhouse.dataset import LAST_RUN, NEXT_RUN, Dataset
+from tillhouse.dataset import AS_OF, LAST_RUN, NEXT_RUN, Dataset
 from tillhouse.entities import CUSTOMERS, ENTITIES, ORDERS
 from tillhouse.functions.dates import time_literal
+from tillhouse.models.history import Snapshot
 from tillhouse.models.staging import stage_customers
 from tillhouse.operators.changes import drift
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.latest import latest_rows
 from tillhouse.plans.backfill import backfill_orders
 from tillhouse.plans.build import build_models
 from tillhouse.plans.catalog import MODELS, with_upstream
-from tillhouse.plans.control_totals import control_totals
+from tillhouse.plans.control_totals import control_totals, tier_totals, totals_of
 from tillhouse.plans.high_water import stage_customers_from_mark
 from tillhouse.plans.nightly import NightlyJob
 from tillhouse.plans.refresh import RUN_STAMPS
+from tillhouse.plans.settings_impact import settings_impact
+from tillhouse.plans.stored import read_stored
+from tillhouse.plans.takeover import import_warehouse
+from tillhouse.quality.gates import gate_orders
+from tillhouse.rules import Settings
 from tillhouse.session import in_parallel
 from tillhouse.sources.landing import Capture
-from tillhouse.sources.line_archive import restore_folder
+from tillhouse.sources.line_archive import RestoredFiles
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 EVE_OF_NEXT_RUN = datetime(2026, 1, 31)
 LAST_QUARTER = (date(2025, 10, 1), date(2025, 12, 31))
+STRICTER_SETTINGS = Settings(
+    first_checkpoint=datetime(2025, 12, 1),
+    active_customer_days=14,
+    at_risk_customer_days=60,
+    min_order_amount=Decimal("5"),
+    max_order_amount=Decimal("1000"),
+    max_discount_rate=Decimal("0.2"),
+)
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +53,9 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     gates. A failed test marks the run as failed in the run log, and leaves the tables as they were built.
     """
     dataset = Dataset(spark, data_dir)
-    warehouse = _with_imported_bronze(dataset)
+    warehouse = import_warehouse(Warehouse.temporary(spark), dataset.bronze, with_history=False)
     feeds = {entity: dataset.feed(entity) for entity in ENTITIES}
-    inbox = restore_folder(dataset.campaign_lines())
+    inbox = RestoredFiles(dataset.campaign_lines()).deliver().inbox
     NightlyJob(warehouse, feeds, campaign_inbox=inbox).run(NEXT_RUN)
     return control_totals(warehouse)
 
@@ -48,7 +66,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     The restart knows nothing but what is stored, and must neither lose nor double a row.
     """
     dataset = Dataset(spark, data_dir)
-    warehouse = _with_imported_bronze(dataset)
+    warehouse = import_warehouse(Warehouse.temporary(spark), dataset.bronze, with_history=False)
     build_models(warehouse, LAST_RUN, full_refresh=True)
     feeds = {entity: dataset.feed(entity) for entity in ENTITIES}
     early = {entity: feed.where(F.col("_loaded_at") < time_literal(EVE_OF_NEXT_RUN)) for entity, feed in feeds.items()}
@@ -145,10 +163,63 @@ def fct_order_items_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     return _updated_by_feeds(spark, data_dir, "fct_order_items")
 
 
-def _with_imported_bronze(dataset: Dataset) -> Warehouse:
-    warehouse = Warehouse.temporary(dataset.spark)
-    in_parallel(dataset.spark, lambda each: Bronze(warehouse, each).import_history(dataset.bronze(each)), ENTITIES)
-    return warehouse
+def late_dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's customer details while the customer dimension lagged behind staging, and after it caught up.
+
+    The fact keeps the orders of customers that the dimension lacks, and the gate fails on them. Refreshing the
+    dimension then repairs just those customers' rows.
+    """
+    dataset = Dataset(spark, data_dir)
+    warehouse, needed = dataset.warehouse_with("fct_orders"), with_upstream("fct_orders")
+    in_parallel(spark, lambda entity: Bronze(warehouse, entity).merge_latest(dataset.feed(entity)), (CUSTOMERS, ORDERS))
+
+    def built_and_gated(names: set[str]) -> DataFrame:
+        build_models(warehouse, NEXT_RUN, names=names)
+        fact, customers = read_stored(warehouse, "fct_orders"), read_stored(warehouse, "dim_customers")
+        gates = gate_orders(warehouse, Bronze(warehouse, ORDERS).current(), fact, customers, NEXT_RUN).results
+        orphans = gates.where("layer = 'gold' AND gate = 'orphaned_orders'").first().violations
+        return fact.selectExpr("order_id", "customer_id", "email", "customer_country", f"{orphans}L AS orphans")
+
+    stale = materialize(built_and_gated(needed - {"dim_customers"})).alias("stale")
+    return built_and_gated(needed).alias("now").join(stale, "order_id", "left").selectExpr(
+        "order_id",
+        "now.customer_id",
+        "stale.customer_country IS NULL AS was_orphan",
+        "stale.email AS stale_email",
+        "stale.customer_country AS stale_country",
+        "now.email",
+        "now.customer_country",
+        "stale.orphans AS orphans_before",
+        "now.orphans AS orphans_after",
+    )
+
+
+def warehouse_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of both bronze tiers, the models and the customer history after taking over a warehouse.
+
+    The raw tables are imported and their old rows archived. A nightly run then takes every change, however old and
+    whichever tier its record is in, and what has grown old since is archived too.
+    """
+    dataset, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+
+    def archive(as_of: date) -> None:
+        in_parallel(spark, lambda entity: archive_old_rows(Bronze(warehouse, entity), as_of), ENTITIES)
+
+    import_warehouse(warehouse, dataset.bronze)
+    archive(AS_OF)
+    from_the_start = Warehouse(spark, warehouse.root, Settings(first_checkpoint=datetime.min))
+    feeds = {entity: dataset.feed(entity) for entity in ENTITIES}
+    NightlyJob(from_the_start, feeds, snapshots=True).run(NEXT_RUN, last_stage="marts")
+    archive(NEXT_RUN.date())
+    history = totals_of(Snapshot(warehouse, CUSTOMERS).read(), "snapshot_customers", "snapshot")
+    return union_all([tier_totals(warehouse), control_totals(warehouse, MODELS), history])
+
+
+def run_settings_impact(spark: SparkSession, data_dir: str, settings: Settings = STRICTER_SETTINGS) -> DataFrame:
+    """How many changes, customers and orders are judged otherwise under a run's settings than under the defaults."""
+    dataset = Dataset(spark, data_dir)
+    orders = dataset.latest(ORDERS, "order_amount", "discount_amount")
+    return settings_impact(settings, dataset.feed(CUSTOMERS), dataset.customer_summary(), orders)
 
 
 def _updated_by_feeds(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What an incremental update of a model has to work with: its inputs' changes, and its own stored rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -8,13 +8,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillhouse.bronze.tables import Bronze
-from tillhouse.operators.changes import differs_in, patch_between
+from tillhouse.handover import after_rebuild, apply_and_hand_over, last_batch, revisions_since
+from tillhouse.operators.changes import differs_in, new_rows, old_rows, revisions_between
+from tillhouse.rules import Settings
 from tillhouse.storage.schema_guard import require_columns
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table
 
-# Columns that say when a row was computed. A row that differs in nothing else is not written again.
+# Columns that say when a row was computed. A row that differs in nothing else stays as it is.
 RUN_STAMPS = ("built_at", "run_started_at", "metric_calculated_at")
 
 
@@ -26,25 +27,23 @@ class States(NamedTuple):
 
 
 class Input:
-    """A table that a model reads, held at its present version, and the version that the model last saw.
+    """A held table that a model reads, and the batch of it that the model has ``seen``.
 
-    What changed in between comes from the merged batches alone. Only ``now`` and ``whole`` read the table itself.
+    ``now`` gives its one row per key, or only those that match a frame of values. What has changed is known from the
+    handed-over revisions alone.
     """
 
-    def __init__(self, table: Table, seen: int):
+    def __init__(self, table: Table, keys: Sequence[str], now: Callable[..., DataFrame], seen: int):
         self.table = table
-        self.keys = table.keys
+        self.keys = list(keys)
+        self.now = now
         self.seen = seen
-        self.version = table.version
-
-    def now(self, within: DataFrame | None = None) -> DataFrame:
-        """One row per key, or only the rows that match ``within``."""
-        return self._rows_at(self.version, within)
+        self.batch = last_batch(table)
 
     @cached_property
-    def revisions(self) -> DataFrame:
-        """Each key that was written or deleted in between, with its ``old`` and ``new`` row."""
-        return self.table.revisions_between(self.seen, self.version, self.keys)
+    def revisions(self) -> DataFrame | None:
+        """Each changed key with its ``old`` and ``new`` row; None if the model must be rebuilt instead."""
+        return revisions_since(self.table, self.seen, self.keys)
 
     def touched(self) -> DataFrame:
         """Just those keys."""
@@ -55,16 +54,14 @@ class Input:
         return self.revisions.where(differs_in(columns))
 
     def new_rows(self) -> DataFrame:
-        """The present rows of the touched keys."""
-        return self.revisions.where("new IS NOT NULL").select("new.*")
+        return new_rows(self.revisions)
 
     def old_rows(self) -> DataFrame:
-        """The rows that the touched keys had when the model last saw them."""
-        return self.revisions.where("old IS NOT NULL").select("old.*")
+        return old_rows(self.revisions)
 
     def whole(self) -> States:
         """Both states of the whole table."""
-        return States(self._rows_at(self.seen), self.now())
+        return States(self.old_rows().unionByName(self.now().join(self.touched(), self.keys, "anti")), self.now())
 
     def changed(self, along_with: DataFrame | None = None) -> States:
         """Both states of the touched keys. The present rows ``along_with`` are added to both, unless touched."""
@@ -73,49 +70,35 @@ class Input:
         untouched = materialize(along_with.join(self.touched(), self.keys, "anti"))
         return States(self.old_rows().unionByName(untouched), self.new_rows().unionByName(untouched))
 
-    def _rows_at(self, version: int, within: DataFrame | None = None) -> DataFrame:
-        return self.table.read(version, within)
-
-
-class BronzeInput(Input):
-    """A bronze table, seen as each key's latest row over both tiers."""
-
-    def __init__(self, bronze: Bronze, seen: int):
-        super().__init__(bronze.table, seen)
-        self.bronze = bronze
-        self.keys = bronze.keys
-
-    def _rows_at(self, version: int, within: DataFrame | None = None) -> DataFrame:
-        return self.bronze.current(within, version)
-
 
 @dataclass(frozen=True)
 class Target:
-    """The stored model under update. Every write also records the input versions that it reflects."""
+    """The stored model under update. Every write also records the input batches that it reflects."""
 
     table: Table
     run_time: datetime
+    settings: Settings
     progress: dict
     compute: Callable[..., DataFrame]
 
     def has_aged(self) -> bool:
-        """Whether the model was last computed for another date."""
+        """Whether the model was last computed for another date, or with other limits on recency."""
         return self.table.progress["as_of"] != self.progress["as_of"]
 
     def follow(self, *inputs: States) -> None:
-        """Compute the model on both states of its inputs and merge the difference. The stored rows are not read."""
-        before, now = (self.compute(*state) for state in zip(*inputs))
-        self._merge_difference(before, now)
+        """Compute the model on both states of its inputs, and apply the difference."""
+        self.revise(*(self.compute(*state) for state in zip(*inputs)))
 
-    def revise(self, scope: DataFrame, fresh: DataFrame) -> None:
-        """Make the stored rows that match ``scope`` equal to ``fresh``, where reading them beats redoing them."""
-        self._merge_difference(self.table.read(within=scope), fresh)
+    def revise(self, stale: DataFrame, fresh: DataFrame) -> None:
+        """Put ``fresh`` in the place of the stored rows ``stale``. Partitions without a difference are left alone."""
+        require_columns(self.table.path, self.table.schema, fresh.schema)
+        apply_and_hand_over(self.table, revisions_between(stale, fresh, self.table.keys, RUN_STAMPS), **self.progress)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows, keeping the columns."""
         require_columns(self.table.path, self.table.schema, rows.schema)
-        self.table.replace(rows, **self.progress)
+        self.start_over(rows)
 
-    def _merge_difference(self, stale: DataFrame, fresh: DataFrame) -> None:
-        require_columns(self.table.path, self.table.schema, fresh.schema)
-        self.table.merge(patch_between(stale, fresh, self.table.keys, ignore=RUN_STAMPS), **self.progress)
+    def start_over(self, rows: DataFrame) -> None:
+        """Replace all rows, and the columns with them."""
+        self.table.replace(rows, **self.progress, **after_rebuild(self.table))

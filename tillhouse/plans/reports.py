@@ -29,7 +29,7 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "order_value_quantiles": lambda on: revenue.order_value_quantiles(on["fct_orders"]),
     "completed_orders": lambda on: completed_order_fact(on["stg_orders"], on["dim_customers"], on.run_time),
     "status_durations": lambda on: status_durations(on.feed(ORDERS)),
-    "buyers": lambda on: buyer_summary(on["stg_customers"], on["stg_orders"], on.as_of),
+    "buyers": lambda on: buyer_summary(on["stg_customers"], on["stg_orders"], on.as_of, on.warehouse.settings),
     "customer_totals": lambda on: fanout_totals(on["stg_customers"], on["stg_orders"], on["stg_order_items"]),
     "customer_dashboard": lambda on: customers.status_groups(on["int_customer_orders_summary"]),
     "rfm_scores": lambda on: customers.score_rfm(customers.rfm_profile(on["stg_orders"], on.as_of)),

@@ -1,13 +1,28 @@
 """What the build and nightly queries return, stated in plain DuckDB SQL. The tests compare the two."""
 
-from tillhouse.bronze.sql import CUSTOMER_FIELDS, LINE_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS, upserted
-from tillhouse.models.sql import BRONZE_AND_FEEDS, BRONZE_ONLY, STG_CUSTOMERS, WITH_MODELS, with_models
+from tillhouse.bronze.sql import (
+    BRONZE_CUSTOMERS_UPSERT,
+    CUSTOMER_FIELDS,
+    LINE_FIELDS,
+    ORDER_FIELDS,
+    PRODUCT_FIELDS,
+    upserted,
+)
+from tillhouse.models.sql import (
+    BRONZE_AND_FEEDS,
+    BRONZE_ONLY,
+    DISCOUNT_RATE,
+    SNAPSHOT_CUSTOMERS,
+    STG_CUSTOMERS,
+    WITH_MODELS,
+    with_models,
+)
 from tillhouse.sources.sql import CAMPAIGN_TABLES
 
 WITH_UPDATED_MODELS = with_models(BRONZE_AND_FEEDS, "2026-02-01")
 
 
-def _totals(layer: str, prefix: str = "", **amounts: str) -> str:
+def totals(layer: str, prefix: str = "", **amounts: str) -> str:
     return " UNION ALL ".join(
         f"""SELECT '{name}' AS table_name, '{layer}' AS layer, count(*) AS row_count,
                    sum({amount})::DECIMAL(20, 2) AS amount_total FROM {prefix}{name}"""
@@ -16,15 +31,15 @@ def _totals(layer: str, prefix: str = "", **amounts: str) -> str:
 
 
 MODEL_TOTALS = f"""
-{_totals("staging", stg_customers="NULL", stg_orders="order_amount", stg_order_items="line_total", stg_products="NULL")}
-UNION ALL {_totals("intermediate", int_customer_orders_summary="total_spent", int_product_performance="revenue")}
-UNION ALL {_totals("marts", dim_customers="NULL", dim_products="NULL", dim_date="NULL")}
-UNION ALL {_totals("marts", fct_orders="total_order_value", fct_order_items="line_total")}
+{totals("staging", stg_customers="NULL", stg_orders="order_amount", stg_order_items="line_total", stg_products="NULL")}
+UNION ALL {totals("intermediate", int_customer_orders_summary="total_spent", int_product_performance="revenue")}
+UNION ALL {totals("marts", dim_customers="NULL", dim_products="NULL", dim_date="NULL")}
+UNION ALL {totals("marts", fct_orders="total_order_value", fct_order_items="line_total")}
 """
 
 FULL_REFRESH_BUILD = f"{WITH_MODELS} {MODEL_TOTALS}"
 
-DAILY_RUN_RESTART = f"{WITH_UPDATED_MODELS} {MODEL_TOTALS} UNION ALL {_totals('landing', order_feed='order_amount')}"
+DAILY_RUN_RESTART = f"{WITH_UPDATED_MODELS} {MODEL_TOTALS} UNION ALL {totals('landing', order_feed='order_amount')}"
 
 LANDED_AND_MERGED = f"""
 landed_customer_feed AS (FROM customer_feed WHERE _updated_at > TIMESTAMP '2026-01-01'),
@@ -46,11 +61,11 @@ product_versions AS (FROM merged_bronze_products)"""
 DAILY_RUN = f"""
 {with_models(LANDED_AND_MERGED, "2026-02-01")}, {CAMPAIGN_TABLES}
 {MODEL_TOTALS}
-UNION ALL {_totals("bronze", "merged_", bronze_customers="NULL", bronze_products="NULL")}
-UNION ALL {_totals("bronze", "merged_", bronze_orders="order_amount", bronze_order_items="line_total")}
-UNION ALL {_totals("landing", "landed_", customer_feed="NULL", product_feed="NULL")}
-UNION ALL {_totals("landing", "landed_", order_feed="order_amount", order_item_feed="line_total")}
-UNION ALL {_totals("landing", campaigns="amount")}
+UNION ALL {totals("bronze", "merged_", bronze_customers="NULL", bronze_products="NULL")}
+UNION ALL {totals("bronze", "merged_", bronze_orders="order_amount", bronze_order_items="line_total")}
+UNION ALL {totals("landing", "landed_", customer_feed="NULL", product_feed="NULL")}
+UNION ALL {totals("landing", "landed_", order_feed="order_amount", order_item_feed="line_total")}
+UNION ALL {totals("landing", campaigns="amount")}
 """
 
 BACKFILLED_VERSIONS = BRONZE_ONLY.replace(
@@ -131,3 +146,54 @@ SELECT * REPLACE (
 )
 FROM ({WITH_UPDATED_MODELS} SELECT * FROM int_customer_orders_summary)
 """
+
+LATE_DIMENSION_REPAIR = f"""
+WITH stale AS ({WITH_MODELS} SELECT * FROM dim_customers), fact AS ({WITH_UPDATED_MODELS} SELECT * FROM fct_orders)
+SELECT order_id, customer_id, stale.built_at IS NULL AS was_orphan, stale.email AS stale_email,
+       stale.country AS stale_country, fact.email, customer_country,
+       (SELECT count(DISTINCT customer_id) FROM fact ANTI JOIN stale USING (customer_id)) AS orphans_before,
+       0::BIGINT AS orphans_after
+FROM fact LEFT JOIN stale USING (customer_id)
+"""
+
+FULLY_MERGED = LANDED_AND_MERGED.replace(" WHERE _updated_at > TIMESTAMP '2026-01-01'", "")
+
+TOTALS_PER_TIER = " UNION ALL ".join(
+    f"""SELECT '{name}', '{tier}', count(*), sum({amount})::DECIMAL(20, 2)
+        FROM {rows} WHERE _loaded_at {side} TIMESTAMP '2025-11-03'"""
+    for tier, side in (("hot", ">="), ("archive", "<"))
+    for name, rows, amount in (
+        ("bronze_customers", f"({BRONZE_CUSTOMERS_UPSERT})", "NULL"),
+        ("bronze_orders", "merged_bronze_orders", "order_amount"),
+        ("bronze_order_items", "merged_bronze_order_items", "line_total"),
+        ("bronze_products", "merged_bronze_products", "NULL"),
+    )
+)
+
+WAREHOUSE_TAKEOVER = f"""
+{with_models(FULLY_MERGED, "2026-02-01")}, snapshot_customers AS ({SNAPSHOT_CUSTOMERS})
+{MODEL_TOTALS} UNION ALL {TOTALS_PER_TIER} UNION ALL {totals("snapshot", snapshot_customers="NULL")}
+"""
+
+
+def _side(value: str, least: str, most: str) -> str:
+    return f"CASE WHEN {value} < {least} THEN 'low' WHEN {value} > {most} THEN 'high' ELSE 'ok' END"
+
+
+RUN_SETTINGS_IMPACT = f"""{WITH_MODELS}
+SELECT *, count(*) AS row_count FROM (
+    SELECT 'extract' AS subject, IF(_updated_at > TIMESTAMP '2026-01-01', 'taken', 'skipped') AS default_outcome,
+           IF(_updated_at > TIMESTAMP '2025-12-01', 'taken', 'skipped') AS given_outcome
+    FROM customer_feed
+    UNION ALL
+    SELECT 'customer_status', customer_status,
+           IF(days_since_last_order <= 14, 'Active', IF(days_since_last_order <= 60, 'At Risk', 'Inactive'))
+    FROM int_customer_orders_summary
+    UNION ALL
+    SELECT 'order_amount', {_side("order_amount", "0.01", "100000")}, {_side("order_amount", "5", "1000")}
+    FROM latest_orders
+    UNION ALL
+    SELECT 'discount_rate', {_side(DISCOUNT_RATE, "0", "1")}, {_side(DISCOUNT_RATE, "0", "0.2")} FROM latest_orders
+)
+GROUP BY ALL
+"""

@@ -3,12 +3,13 @@
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.bronze.tables import Bronze
 from tillhouse.entities import BY_BRONZE_NAME, Entity
+from tillhouse.operators.changes import is_deletion
 from tillhouse.operators.frames import no_rows
 from tillhouse.plans.catalog import MODELS
 from tillhouse.sources.campaigns import Campaigns
@@ -23,8 +24,7 @@ def read_stored(warehouse: Warehouse, name: str) -> DataFrame:
     """A stored model, or a bronze table with its archive. Attached versions are shown raw."""
     if name in MODELS:
         return MODELS[name].table(warehouse).read()
-    bronze = Bronze(warehouse, BY_BRONZE_NAME[name])
-    return bronze.current() if bronze.table.keys else bronze.versions()
+    return Bronze(warehouse, BY_BRONZE_NAME[name]).table.read()
 
 
 def register_views(warehouse: Warehouse, only: Collection[str] | None = None) -> list[str]:
@@ -32,8 +32,7 @@ def register_views(warehouse: Warehouse, only: Collection[str] | None = None) ->
     readers = {"run_log": warehouse.run_log}
     for table in warehouse.tables():
         *_, area, name = table.path.split("/")
-        view = name if area in MAIN_AREAS else f"{area}_{name}"
-        readers[view] = partial(read_stored, warehouse, view) if view in BY_BRONZE_NAME else table.read
+        readers[name if area in MAIN_AREAS else f"{area}_{name}"] = table.read
     views = sorted(view for view in readers if only is None or view in only)
     for view in views:
         readers[view]().createOrReplaceTempView(f"`{view}`")
@@ -66,7 +65,10 @@ class Stored:
         if entity in self.feeds:
             return self.feeds[entity]
         landing = landing_table(self.warehouse, entity)
-        return landing.read().drop("run_no") if landing.exists() else no_rows(self.warehouse.spark, entity.feed_schema)
+        landed = landing.read() if landing.exists() else no_rows(self.warehouse.spark, entity.feed_schema)
+        return landed.where(~is_deletion(landed)).select(*entity.feed_schema.names)
 
     def contacts(self) -> DataFrame:
-        return Campaigns(self.warehouse).contacts.read()
+        """The campaign contacts. A campaign in a subfolder is named by its path below the inbox."""
+        path = F.expr("concat_ws('/', nullif(folder, ''), file_name)")
+        return Campaigns(self.warehouse).contacts.read().withColumn("file_name", path).drop("folder")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from tillhouse.bronze.tables import Bronze
 from tillhouse.entities import CUSTOMERS, ORDERS, Entity
 from tillhouse.plans.stored import read_stored
-from tillhouse.quality.gates import check_freshness, gate_orders
-from tillhouse.quality.runner import run_suite
+from tillhouse.quality.gates import check_freshness, gate_orders, recent_or_all
+from tillhouse.quality.runner import Outcome, run_suite
 from tillhouse.quality.suites import SUITES
 from tillhouse.session import in_parallel
 from tillhouse.storage.warehouse import Warehouse
@@ -20,15 +20,19 @@ def verify_warehouse(warehouse: Warehouse, run_time: datetime, feeds: Mapping[En
     """Run all suites, the order gates and the freshness check to their end. True if none of them failed."""
     read = partial(read_stored, warehouse)
     orders, customers = read("fct_orders"), read("dim_customers")
-    raw_orders = Bronze(warehouse, ORDERS)
-    loads = {
-        "dim_customers": Bronze(warehouse, CUSTOMERS).current(within=customers.select("customer_id")),
-        "fct_orders": raw_orders.current(within=orders.select("order_id")),
-        **{entity.feed: feed for entity, feed in feeds.items()},
-    }
+    raw_orders, raw_customers = (Bronze(warehouse, entity).current() for entity in (ORDERS, CUSTOMERS))
+
+    def freshness(check_time: datetime) -> Outcome:
+        behind_gold = {
+            "dim_customers": raw_customers.join(customers.select("customer_id"), "customer_id"),
+            "fct_orders": raw_orders.join(orders.select("order_id"), "order_id"),
+        }
+        loads = {name: recent_or_all(rows, check_time, warehouse.settings) for name, rows in behind_gold.items()}
+        return check_freshness(warehouse, loads | {entity.feed: feed for entity, feed in feeds.items()}, check_time)
+
     checks = [
         *(partial(run_suite, warehouse, suite, read) for suite in SUITES),
-        partial(gate_orders, warehouse, raw_orders.current(), orders, customers),
-        partial(check_freshness, warehouse, loads),
+        partial(gate_orders, warehouse, raw_orders, orders, customers),
+        freshness,
     ]
     return all(outcome.passed for outcome in in_parallel(warehouse.spark, lambda check: check(run_time), checks))

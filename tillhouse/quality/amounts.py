@@ -1,27 +1,32 @@
 """Tests on money: plausible ranges, and the shared rule that no amount is negative."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ENTITIES, Entity, RowsOf
 from tillhouse.functions.money import discount_rate, money_total
 from tillhouse.operators.frames import one_row_each, record, union_labelled
-from tillhouse.rules import DISCOUNT_RATE_RANGE, ORDER_AMOUNT_RANGE
+from tillhouse.rules import DEFAULTS, Settings
 from tillhouse.session import in_parallel
 from tillhouse.storage.warehouse import Warehouse
 
 
-def range_violations(orders: DataFrame) -> DataFrame:
-    """One row per order and range that it leaves, with the observed value and the side. Nulls leave no range."""
+def range_findings(settings: Settings) -> dict[str, Column]:
+    """For each range, a struct of an order's ``observed`` value and the ``side`` on which it leaves it, if any."""
+    amount = F.col("order_amount").cast("decimal(15,4)")
     ranges = {
-        "order_amount": (F.col("order_amount").cast("decimal(15,4)"), *ORDER_AMOUNT_RANGE),
-        "discount_rate": (discount_rate(), *DISCOUNT_RATE_RANGE),
+        "order_amount": (amount, settings.min_order_amount, settings.max_order_amount),
+        "discount_rate": (discount_rate(), settings.min_discount_rate, settings.max_discount_rate),
     }
-    findings = one_row_each(
-        record(check_name=name, observed=value, side=F.when(value < least, "low").when(value > most, "high"))
+    return {
+        name: record(check_name=name, observed=value, side=F.when(value < least, "low").when(value > most, "high"))
         for name, (value, least, most) in ranges.items()
-    )
-    return orders.select("order_id", findings).where("side IS NOT NULL")
+    }
+
+
+def range_violations(orders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per order and range that it leaves, with the observed value and the side. Nulls leave no range."""
+    return orders.select("order_id", one_row_each(range_findings(settings).values())).where("side IS NOT NULL")
 
 
 def check_not_negative(warehouse: Warehouse, bronze: RowsOf) -> DataFrame:

@@ -1,5 +1,6 @@
 """The kinds of test that can be declared on a column, and the rows that fail them. Only ``not_null`` fails on nulls."""
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import first_label, labels_that_apply
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
-from tillhouse.rules import ERROR_ABOVE
+from tillhouse.rules import DEFAULTS, ERROR_ABOVE, Settings
 from tillhouse.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Check:
-    """One test on one column. ``rule`` is SQL that must not be false of any row, and may use ``{as_of}``."""
+    """One test on one column. ``rule`` is SQL that must not be false of any row, and may use ``{as_of}`` and the
+    names of the run's settings, such as ``{max_discount_rate}``.
+    """
 
     column: str
     test: str
@@ -28,6 +31,10 @@ class Check:
     def name(self) -> str:
         return f"{self.test}_{self.column}"
 
+    def rule_for(self, as_of: date, settings: Settings) -> str:
+        values = {"as_of": f"DATE '{as_of}'", **vars(settings)}
+        return re.sub(r"\{(\w+)}", lambda mention: str(values.get(mention[1], mention[0])), self.rule)
+
 
 def not_null(*columns: str) -> list[Check]:
     return [Check(column, "not_null", f"{column} IS NOT NULL") for column in columns]
@@ -52,13 +59,19 @@ def expression(column: str, condition: str, error_above: int = ERROR_ABOVE) -> C
     return Check(column, "expression", f"{column} {condition}", error_above=error_above)
 
 
-def failing_rows(rows: DataFrame, checks: Sequence[Check], read: Callable[[str], DataFrame], as_of: date) -> DataFrame:
+def failing_rows(
+    rows: DataFrame,
+    checks: Sequence[Check],
+    read: Callable[[str], DataFrame],
+    as_of: date,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """Each row once per check that it fails, under that ``check_name``. ``read`` supplies parent tables by name.
 
     The checks that compare rows first find their offending values from the one column they test. Those are stored,
     so that Spark knows their size, and while they are few the whole rows are read once and never shuffled.
     """
-    broken = {check.name: ~F.expr(check.rule.replace("{as_of}", f"DATE '{as_of}'")) for check in checks if check.rule}
+    broken = {check.name: ~F.expr(check.rule_for(as_of, settings)) for check in checks if check.rule}
     comparing = [check for check in checks if not check.rule]
     marked = rows
     if comparing:

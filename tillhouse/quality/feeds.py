@@ -11,7 +11,7 @@ from tillhouse.operators.frames import union_labelled
 from tillhouse.operators.joins import lookup, restrict
 from tillhouse.operators.latest import has_key
 from tillhouse.operators.ordered import greatest_before
-from tillhouse.rules import FIRST_CHECKPOINT
+from tillhouse.rules import DEFAULTS, Settings
 
 
 def merge_outcomes(bronze: RowsOf, feed: RowsOf) -> DataFrame:
@@ -37,7 +37,7 @@ def _outcomes(bronze: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFr
     )
 
 
-def late_arrivals(order_feed: DataFrame) -> DataFrame:
+def late_arrivals(order_feed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per day of arrival: the rows that came late, came after a newer version, or lie behind the checkpoint.
 
     The checkpoint is where a daily extract by change time would stand that morning. ``backfill_from`` is the
@@ -48,7 +48,7 @@ def late_arrivals(order_feed: DataFrame) -> DataFrame:
     )
     # This window sees one row per calendar day.
     earlier_days = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
-    checkpoint = F.greatest(F.max(F.max("_updated_at")).over(earlier_days), time_literal(FIRST_CHECKPOINT))
+    checkpoint = F.greatest(F.max(F.max("_updated_at")).over(earlier_days), time_literal(settings.first_checkpoint))
     checkpoints = changes.groupBy("load_date").agg(checkpoint.alias("checkpoint"))
     seen = greatest_before(changes.where("order_id IS NOT NULL"), "order_id", "_loaded_at", "_updated_at")
     return (

@@ -1,17 +1,20 @@
 """The gates that decide whether a run's gold tables may be used: order sanity and freshness."""
 
 from collections.abc import Mapping
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
 from tillhouse.operators.frames import union_labelled
+from tillhouse.operators.joins import exclude
 from tillhouse.quality.runner import Outcome, conclude
-from tillhouse.rules import FRESHNESS_HOURS
+from tillhouse.rules import DEFAULTS, Settings
 from tillhouse.storage.warehouse import Warehouse
 
+ORPHANS_IN_GOLD = "layer = 'gold' AND gate = 'orphaned_orders' AND NOT passed"
+
 
 def order_gates(orders: DataFrame, amount: str, customers: DataFrame, as_of: date) -> DataFrame:
     """Three rows: how many orders are negative, how many lie in the future, and how many buyers are unknown."""
@@ -29,27 +32,40 @@ def order_gates(orders: DataFrame, amount: str, customers: DataFrame, as_of: dat
 def gate_orders(
     warehouse: Warehouse, raw_orders: DataFrame, order_fact: DataFrame, customers: DataFrame, run_time: datetime
 ) -> Outcome:
-    """Run the order gates before and after cleaning. Only gold decides; bronze shows what cleaning removed."""
+    """Run the order gates before and after cleaning. Only gold decides; bronze shows what cleaning removed.
+
+    The fact's rows of unknown customers replace the table ``failures/orphaned_orders``.
+    """
     layers = {
         "bronze": order_gates(raw_orders, "order_amount", customers, run_time.date()),
         "gold": order_gates(order_fact, "gross_order_amount", customers, run_time.date()),
     }
     results = union_labelled("layer", layers)
-    return conclude(warehouse, "order_gates", results, "layer = 'gold' AND NOT passed", run_time)
+    outcome = conclude(warehouse, "order_gates", results, "layer = 'gold' AND NOT passed", run_time)
+    has_orphans = not outcome.passed and not outcome.results.where(ORPHANS_IN_GOLD).isEmpty()
+    orphans = exclude(order_fact.where("customer_id IS NOT NULL"), customers.select("customer_id"))
+    warehouse.table("failures", "orphaned_orders").replace(orphans.where(F.lit(has_orphans)))
+    return outcome
+
+
+def recent_or_all(rows: DataFrame, check_time: datetime, settings: Settings) -> DataFrame:
+    """The rows to judge freshness by. One recent row proves a table fresh, so all are searched only if it is stale."""
+    recent = rows.where(F.col("_loaded_at") >= time_literal(check_time - timedelta(hours=settings.freshness_hours)))
+    return rows if recent.isEmpty() else recent
 
 
-def stale_tables(loads: Mapping[str, DataFrame], check_time: datetime, max_hours: int = FRESHNESS_HOURS) -> DataFrame:
-    """The tables whose newest ``_loaded_at`` is more than ``max_hours`` whole hours old. Empty ones are not listed."""
+def stale_tables(loads: Mapping[str, DataFrame], check_time: datetime, settings: Settings = DEFAULTS) -> DataFrame:
+    """The tables whose newest ``_loaded_at`` is more whole hours old than allowed. Empty ones are not listed."""
     return (
         union_labelled("table_name", {name: rows.select("_loaded_at") for name, rows in loads.items()})
         .groupBy("table_name")
         .agg(F.max("_loaded_at").alias("last_update"))
         .withColumn("age", time_literal(check_time) - F.col("last_update"))
         .selectExpr("table_name", "last_update", "age DIV INTERVAL 1 HOUR AS hours_since_update")
-        .where(F.col("hours_since_update") > max_hours)
+        .where(F.col("hours_since_update") > settings.freshness_hours)
     )
 
 
 def check_freshness(warehouse: Warehouse, loads: Mapping[str, DataFrame], run_time: datetime) -> Outcome:
     """Fail if any table is stale. A gold table is as fresh as the raw rows behind it, so pass those."""
-    return conclude(warehouse, "freshness", stale_tables(loads, run_time), "true", run_time)
+    return conclude(warehouse, "freshness", stale_tables(loads, run_time, warehouse.settings), "true", run_time)

@@ -47,7 +47,8 @@ def store_failures(
     warehouse: Warehouse, table_name: str, checks: Sequence[Check], read: Callable[[str], DataFrame], as_of: date
 ) -> Table:
     """Replace a table's stored failures as a whole, so that a test which now passes leaves none behind."""
-    return failures_table(warehouse, table_name).replace(failing_rows(read(table_name), checks, read, as_of))
+    failing = failing_rows(read(table_name), checks, read, as_of, warehouse.settings)
+    return failures_table(warehouse, table_name).replace(failing)
 
 
 def run_suite(warehouse: Warehouse, suite: str, read: Callable[[str], DataFrame], run_time: datetime) -> Outcome:

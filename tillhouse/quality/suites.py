@@ -1,7 +1,7 @@
 """The declared tests: suites of tables, each with its checks."""
 
 from tillhouse.quality.checks import Check, accepted_values, expression, not_null, relationships, unique
-from tillhouse.rules import COUNTRIES, DISCOUNT_RATE_RANGE, EMAIL_SHAPE, LIVE_STATUSES, ORDER_STATUSES
+from tillhouse.rules import COUNTRIES, EMAIL_SHAPE, LIVE_STATUSES, ORDER_STATUSES
 
 SUITES: dict[str, dict[str, list[Check]]] = {
     "source": {
@@ -52,7 +52,7 @@ SUITES: dict[str, dict[str, list[Check]]] = {
             expression("order_date", "<= {as_of}"),
             expression("gross_order_amount", "> 0"),
             expression("total_order_value", ">= net_order_amount"),
-            expression("discount_rate", "BETWEEN {} AND {}".format(*DISCOUNT_RATE_RANGE)),
+            expression("discount_rate", "BETWEEN {min_discount_rate} AND {max_discount_rate}"),
             expression("customer_order_sequence", ">= 1"),
             expression("customer_cumulative_spend", ">= gross_order_amount"),
         ],

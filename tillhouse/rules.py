@@ -1,5 +1,7 @@
 """Business rules shared by the models, the tests and the reports."""
 
+from collections.abc import Iterable
+from dataclasses import dataclass, fields
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -11,10 +13,6 @@ LIVE_STATUSES = ("PENDING", "PROCESSING", "SHIPPED", "DELIVERED", "COMPLETED")
 VOID_STATUSES = ("CANCELLED", "RETURNED")
 ORDER_STATUSES = LIVE_STATUSES + VOID_STATUSES
 
-# Plausible values, both bounds included.
-ORDER_AMOUNT_RANGE = (Decimal("0.01"), Decimal("100000"))
-DISCOUNT_RATE_RANGE = (Decimal("0"), Decimal("1"))
-
 # A usable e-mail address, as a LIKE pattern: an @ with a dot somewhere after it.
 EMAIL_SHAPE = "%@%.%"
 
@@ -25,14 +23,51 @@ AT_RISK_DAYS = 90
 # A test warns on any failure and errs on more than this many.
 ERROR_ABOVE = 10
 
-# A table is stale when its newest load is more than this many whole hours old.
-FRESHNESS_HOURS = 24
-
 # A change is late when it arrives more than this long after the source made it.
 LATE_AFTER = timedelta(hours=24)
 
 # Bronze rows stay in the hot tier for this many days after their load.
 HOT_TIER_DAYS = 90
 
-# Where an extract by change time starts when no checkpoint is stored yet.
-FIRST_CHECKPOINT = datetime(2026, 1, 1)
+
+@dataclass(frozen=True)
+class Settings:
+    """The thresholds that can be set for one run. They are not stored, so they never affect a later one."""
+
+    # Where an extract by change time starts while no checkpoint is stored.
+    first_checkpoint: datetime = datetime(2026, 1, 1)
+    active_customer_days: int = ACTIVE_DAYS
+    at_risk_customer_days: int = AT_RISK_DAYS
+    # Plausible values, both bounds included.
+    min_order_amount: Decimal = Decimal("0.01")
+    max_order_amount: Decimal = Decimal("100000")
+    min_discount_rate: Decimal = Decimal("0")
+    max_discount_rate: Decimal = Decimal("1")
+    # A table is stale when its newest load is more than this many whole hours old.
+    freshness_hours: int = 24
+
+    def __post_init__(self):
+        for low, high in (
+            ("active_customer_days", "at_risk_customer_days"),
+            ("min_order_amount", "max_order_amount"),
+            ("min_discount_rate", "max_discount_rate"),
+        ):
+            if getattr(self, low) > getattr(self, high):
+                raise ValueError(f"{low} must not exceed {high}")
+
+    @classmethod
+    def parse(cls, assignments: Iterable[str]) -> "Settings":
+        """Settings from texts such as ``max_order_amount=1000``. Those not given keep their defaults."""
+        readers = {one.name: datetime.fromisoformat if one.type is datetime else one.type for one in fields(cls)}
+        given = {}
+        for name, _, text in (assignment.partition("=") for assignment in assignments):
+            if name not in readers:
+                raise ValueError(f"there is no setting {name!r}; choose from {', '.join(readers)}")
+            try:
+                given[name] = readers[name](text)
+            except (ArithmeticError, ValueError) as error:
+                raise ValueError(f"{text!r} is no value for {name}") from error
+        return cls(**given)
+
+
+DEFAULTS = Settings()

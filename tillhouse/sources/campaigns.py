@@ -1,59 +1,82 @@
-"""Loading marketing campaigns, which arrive as one CSV file of contacts each."""
-
-from datetime import datetime, timedelta
+"""Loading marketing campaigns, which arrive as one CSV file of contacts each, anywhere below an inbox."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ID, MONEY, TEXT, TIME, schema_of
-from tillhouse.functions.dates import utc_now
+from tillhouse.entities import ID, INTEGER, MONEY, TEXT, TIME, schema_of
+from tillhouse.functions.money import TOTAL, or_zero
 from tillhouse.session import in_parallel
-from tillhouse.sources.csv_files import parse_files, read_lines
+from tillhouse.sources.csv_files import BY_FILE, FILE_KEY, CsvFiles, list_files, open_files, typed_by_position
 from tillhouse.storage.warehouse import Warehouse
 
 CONTACT_COLUMNS = {"id": ID, "customer_id": ID, "channel": TEXT, "amount": MONEY, "created_at": TIME}
 CONTACT_SCHEMA = schema_of(**CONTACT_COLUMNS)
-
-# A file may appear in a listing a little after its modification time, so the mark stays this far behind the clock.
-LISTING_DELAY = timedelta(minutes=10)
+HEADER_IS_RIGHT = f"header <=> '{','.join(CONTACT_COLUMNS)}'"
+OUTCOME = f"""
+CASE WHEN NOT is_readable THEN 'unreadable' WHEN header IS NULL THEN 'empty'
+     WHEN {HEADER_IS_RIGHT} THEN 'loaded' ELSE 'refused' END"""
 
 
 class Campaigns:
-    """The loaded contacts, the quarantined lines and the list of files seen, each replaced file by file."""
+    """The loaded ``contacts`` and the quarantined ``rejects``, with a partition per file, and a ``ledger`` of files.
+
+    A file is known by its ``folder`` below the inbox and its ``file_name``.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
-        self.contacts = warehouse.table("landing", "campaigns", keys=["file_name"])
-        self.rejects = warehouse.table("quarantine", "campaign_lines", keys=["file_name"])
-        self.files = warehouse.table("landing", "campaign_files", keys=["file_name"])
+        self.contacts = warehouse.table("landing", "campaigns", partition_by=BY_FILE, clustered=True)
+        self.rejects = warehouse.table("quarantine", "campaign_lines", partition_by=BY_FILE, clustered=True)
+        self.ledger = warehouse.table("landing", "campaign_files", keys=FILE_KEY)
 
     def create(self) -> "Campaigns":
-        self.contacts.create(schema_of(file_name=TEXT, **CONTACT_COLUMNS))
-        self.rejects.create(schema_of(file_name=TEXT, line_text=TEXT, reason=TEXT))
+        file = dict.fromkeys(FILE_KEY, TEXT)
+        self.contacts.create(schema_of(**file, **CONTACT_COLUMNS))
+        self.rejects.create(schema_of(**file, line_text=TEXT, reason=TEXT))
+        self.ledger.create(schema_of(**file, modified_at=TIME, size=ID, run_no=INTEGER, outcome=TEXT, data_lines=ID))
         return self
 
-    def load(self, lines: DataFrame) -> "Campaigns":
-        """Load whole files, as ``read_lines`` gives them. Bad lines and files with a wrong header are quarantined.
+    def load_new(self, inbox: str, line_end: str | None = "\n", run_no: int | None = None) -> "Campaigns":
+        return self.load(list_files(self.spark, inbox), line_end, run_no)
 
-        Loading a file again replaces what it brought before and leaves the other campaigns alone. A file is
-        listed in ``files`` last, once its lines are safe.
+    def load(self, listing: DataFrame, line_end: str | None = "\n", run_no: int | None = None) -> "Campaigns":
+        """Load the listed files that the ledger does not have with the same time and size, however old they are.
+
+        Bad lines and files with a wrong header are quarantined, and a file that cannot be read is recorded as such.
+        Loading a file again replaces what it brought before and touches no other. A file enters the ledger last, once
+        its lines are safe. Unless the caller numbers its runs, ``run_no`` follows the last run that found a file.
         """
-        listed_at = utc_now()
-        files, records = parse_files(lines, CONTACT_SCHEMA)
-        names = files.select("file_name")
-        contents = {
-            self.contacts: records.where("reason IS NULL").select("file_name", *CONTACT_COLUMNS),
-            self.rejects: records.where("reason IS NOT NULL").select("file_name", "line_text", "reason"),
-        }
-        in_parallel(self.spark, lambda table: table.replace_groups(names, contents[table]), contents)
-        self.files.merge(files, listed_at=listed_at.isoformat())
+        run_no = run_no or self.ledger.progress.get("run_no", 0) + 1
+        new = listing.join(self.create().ledger.read(), [*FILE_KEY, "modified_at", "size"], "anti")
+        for files in open_files(new, line_end):
+            self._store_lines(files)
+            entries = files.described.withColumns({"run_no": F.lit(run_no), "outcome": F.expr(OUTCOME)})
+            self.ledger.merge(entries.select(*self.ledger.schema.names), run_no=run_no)
         return self
 
-    def load_new(self, inbox: str, line_end: str | None = "\n") -> "Campaigns":
-        """Load the files modified since the last load, without opening the others."""
-        lines = read_lines(self.spark, inbox, modified_after=self._loaded_through(), line_end=line_end)
-        return self if self.files.exists() and lines.isEmpty() else self.load(lines)
+    def accounts(self) -> DataFrame:
+        """The ledger, with what each file has in the other two tables."""
+        loaded = self.contacts.read().groupBy(*FILE_KEY).agg(F.expr("count(*) loaded"), F.expr("sum(amount) amount"))
+        rejected = self.rejects.read().groupBy(*FILE_KEY).agg(F.count("*").alias("rejected"))
+        counted = self.ledger.read().join(loaded, FILE_KEY, "left").join(rejected, FILE_KEY, "left")
+        return counted.select(
+            *FILE_KEY,
+            "run_no",
+            "outcome",
+            or_zero("loaded").alias("loaded_rows"),
+            or_zero("amount").cast(TOTAL).alias("amount_total"),
+            or_zero("rejected").alias("rejected_rows"),
+        )
+
+    def _store_lines(self, files: CsvFiles) -> None:
+        def parse(lines: DataFrame) -> DataFrame:
+            typed = typed_by_position(lines, CONTACT_SCHEMA)
+            return typed.withColumn("reason", F.expr(f"IF({HEADER_IS_RIGHT}, reason, 'header')"))
 
-    def _loaded_through(self) -> datetime | None:
-        newest = self.files.read().agg(F.max("modified_at")).first()[0] if self.files.exists() else None
-        return newest and min(newest, datetime.fromisoformat(self.files.progress["listed_at"]) - LISTING_DELAY)
+        records = files.records(parse)
+        contents = {
+            self.contacts: records.where("reason IS NULL").select(*FILE_KEY, *CONTACT_COLUMNS),
+            self.rejects: records.where("reason IS NOT NULL").select(*FILE_KEY, "line_text", "reason"),
+        }
+        partitions = self.contacts.partitions_of(files.described.where("is_readable"))
+        in_parallel(self.spark, lambda table: table.replace_partitions(partitions, contents[table]), contents)

@@ -1,132 +1,149 @@
-"""Strict reading of CSV files against a declared schema, one record per line.
+"""Strict reading of CSV files against declared types, one record per line.
 
 Spark's CSV reader repairs what it can: it pads short lines, tolerates stray quotes and trims decimals, and it
 cannot say why a line is bad. A load that must account for every line needs the opposite. So files are read as
 splittable text, and built-in expressions cut, check and type the fields.
 """
 
-from datetime import datetime
+from collections.abc import Callable, Iterator
+from itertools import islice
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, LongType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, DateType, DecimalType, LongType, StringType, StructType, TimestampNTZType
 
+from tillhouse.entities import ID, TEXT, schema_of
 from tillhouse.functions.dates import from_instant
 from tillhouse.functions.text import first_label
+from tillhouse.operators.frames import no_rows
 from tillhouse.operators.joins import lookup
-from tillhouse.storage.files import Files
+from tillhouse.storage.files import ANY_FILE_AGE, Files, literally
 from tillhouse.storage.scratch import materialize
 
+FILE_KEY = ["folder", "file_name"]
+BY_FILE = {"file_id": "md5(folder || '/' || file_name)"}
+
 # One field and the comma after it: quoted with inner quotes doubled, or free of quotes and commas.
 FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
-NOT_BLANK = "trim(line_text) != ''"
+UNSPLITTABLE = (".gz", ".deflate", ".lz4", ".snappy", ".zst")
 LINES_PER_RUN = 2000
+FILES_AT_ONCE = 10_000
 
 
-def read_lines(
-    spark: SparkSession,
-    folder: str,
-    modified_after: datetime | None = None,
-    stream: bool = False,
-    line_end: str | None = "\n",
-) -> DataFrame:
-    """The lines of the files in a folder, with ``file_name``, the time it was ``modified`` and their ``split``.
+def list_files(spark: SparkSession, root: str, stream: bool = False) -> DataFrame:
+    """Each file below ``root``, unopened: its ``path``, ``folder``, ``file_name``, ``modified_at`` and ``size``.
 
-    A subfolder counts as one file that was written in parts, and names are percent-decoded. Modification times
-    are compared in whole seconds; older files are left out while listing and never opened. Only ``line_end`` ends
-    a line; with None, each of LF, CRLF and CR does.
+    As always in Spark, files without a byte, and names that begin with a dot or an underscore, are taken to be
+    unfinished uploads and are not listed.
     """
-    reader = spark.readStream if stream else spark.read
-    lines = reader.text(folder, lineSep=line_end, recursiveFileLookup=True)
-    modified = F.date_trunc("second", "_metadata.file_modification_time")
-    if modified_after:
-        lines = lines.where(modified > F.expr(f"TIMESTAMP_LTZ '{modified_after.isoformat()}Z'"))
-    steps = Files(spark, folder).qualified(folder).rstrip("/").count("/") + 2
-    entry = F.substring_index(F.substring_index("_metadata.file_path", "/", steps), "/", -1)
-    # The path is a URI, which encodes the name once more.
-    name = F.when(entry.contains("%"), _percent_decoded(_percent_decoded(entry))).otherwise(entry)
-    return lines.select(
-        name.alias("file_name"),
-        modified.alias("modified"),
-        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line_text"),
+    reader = (spark.readStream if stream else spark.read).format("binaryFile")
+    reader = reader.schema("path string, modificationTime timestamp, length long, content binary")
+    relative = F.substr("path", F.lit(len(Files(spark, root).qualified(root).rstrip("/")) + 2))
+    return reader.load(literally(root), recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE).select(
+        "path",
+        F.regexp_extract(relative, "(?s)^(.*)/", 1).alias("folder"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        from_instant("modificationTime").alias("modified_at"),
+        F.col("length").alias("size"),
     )
 
 
-def describe_files(lines: DataFrame, schema: StructType) -> DataFrame:
-    """One row per file: its time, its header, whether that names the schema's columns, and how many lines follow.
+class CsvFiles:
+    """Some listed files. Only ``line_end`` ends a line; with None, each of LF, CRLF and CR does.
 
-    Blank lines count nowhere, so the header is the first line with more than spaces.
+    ``described`` is the listing with each file's ``header``, its number of ``data_lines``, and whether it
+    ``is_readable``. Blank lines count nowhere, so the header is the first line with more than spaces.
     """
-    return _headers(_with_position(lines), schema).drop("header_position")
-
-
-def parse_files(lines: DataFrame, schema: StructType, check_header: bool = True) -> tuple[DataFrame, DataFrame]:
-    """The files as ``describe_files`` gives them, and their lines after the header as typed records.
-
-    A record's ``reason`` is null if it fits. Otherwise it is the first of 'header', 'field_count' (which covers
-    bad quoting) or the name of a field in the wrong format. The files themselves are read only once.
-
-    Parsing costs far more than reading, so the lines are first dealt out in runs. All tasks then share the work on
-    a huge file, even a compressed one that only one task can read.
-    """
-    spread = _with_position(lines).repartition(F.expr(f"position DIV {LINES_PER_RUN}"))
-    parsed = materialize(_with_fields(spread, schema))
-    files = materialize(_headers(parsed, schema))
-    records = lookup(parsed, files.select("file_name", "header_position", "header_ok"), "file_name", "inner")
-    records = records.where(f"position != header_position AND {NOT_BLANK}")
-    reason = "IF(header_ok, reason, 'header') AS reason" if check_header else "reason"
-    return files.drop("header_position"), records.selectExpr("file_name", "line_text", reason, *schema.names)
-
 
-def _percent_decoded(name: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
-
-
-def _with_position(lines: DataFrame) -> DataFrame:
-    """Number the lines. The numbers rise within a split, so split and number together give the file's order."""
-    return lines.withColumn("position", F.monotonically_increasing_id())
-
-
-def _headers(lines: DataFrame, schema: StructType) -> DataFrame:
-    files = lines.groupBy("file_name").agg(
-        from_instant(F.max("modified")).alias("modified_at"),
-        F.expr(f"min(struct(split, position, line_text)) FILTER (WHERE {NOT_BLANK}) AS first_line"),
-        F.expr(f"count_if({NOT_BLANK}) AS lines"),
-    )
-    return files.selectExpr(
-        "file_name",
-        "modified_at",
-        "first_line.line_text AS header",
-        "greatest(lines - 1, 0) AS data_lines",
-        f"first_line.line_text <=> '{','.join(schema.names)}' AS header_ok",
-        "first_line.position AS header_position",
-    )
-
-
-def _with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the typed fields and the ``reason`` why they do not fit, if any."""
-    has_quotes = F.col("line_text").contains('"')
-    quoted_fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(FIELD))
-    cut = lines.withColumn("_fields", F.when(has_quotes, quoted_fields).otherwise(F.split("line_text", ",")))
-    badly_quoted = has_quotes & (F.array_join("_fields", ",") != F.col("line_text"))
-    texts = {f"_{name}": _unquoted(f"get(_fields, {index})") for index, name in enumerate(schema.names)}
-    values = {field.name: _typed(F.col(f"_{field.name}"), field.dataType) for field in schema}
-    problems = {
-        "field_count": (F.size("_fields") != len(schema)) | badly_quoted,
-        **{name: F.expr(f"_{name} IS NOT NULL AND {name} IS NULL") for name in schema.names},
-    }
-    typed = cut.withColumns(texts).withColumns(values)
-    return typed.select(*lines.columns, *values, first_label(problems).alias("reason"))
-
-
-def _unquoted(field: str) -> Column:
+    def __init__(self, listing: DataFrame, paths: list[str], line_end: str | None):
+        self._spark, self._line_end, self._paths = listing.sparkSession, line_end, paths
+        self.described = _unless_unreadable(lambda: self._describe(listing, paths))
+        if self.described is None:
+            self._paths = self._readable(paths)
+            self.described = self._describe(listing, paths)
+
+    def records(self, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The lines after the headers, parsed once and stored.
+
+        ``parse`` gets each ``line_text`` with its file's key and ``header``, and adds its fields and the ``reason`` why
+        it does not fit, if any. The text is kept only for lines with a reason.
+        """
+        lines = self._lines(self._paths).drop("split")
+        if any(path.endswith(UNSPLITTABLE) for path in self._paths):
+            # Only one task can read such a file, but parsing costs far more than reading and can be shared.
+            lines = lines.repartition(F.expr(f"position DIV {LINES_PER_RUN}"))
+        parsed = parse(lookup(lines, self.described.select("path", *FILE_KEY, "header"), "path", "inner"))
+        kept = {
+            "position": F.expr("IF(line_text = header, position, NULL)"),
+            "line_text": F.expr("IF(reason IS NULL, NULL, line_text)"),
+        }
+        parsed = materialize(parsed.withColumns(kept).drop("path", "header"))
+
+        # A header may recur as a line. All its copies are alike, so any one of them can be left out.
+        copies = parsed.where("position IS NOT NULL")
+        headers = copies.groupBy(*FILE_KEY).agg(F.min("position").alias("position")).select("position")
+        return parsed.where("position IS NULL").unionByName(copies.join(headers, "position", "anti")).drop("position")
+
+    def _describe(self, listing: DataFrame, paths: list[str]) -> DataFrame:
+        first_line = F.expr("min(struct(split, position, line_text)).line_text AS header")
+        headers = self._lines(self._paths).groupBy("path").agg(first_line, F.expr("count(*) - 1 AS data_lines"))
+        found = {
+            "data_lines": F.coalesce("data_lines", F.lit(0)),
+            "is_readable": ~F.col("path").isin(sorted(set(paths) - set(self._paths))),
+        }
+        return materialize(listing.join(headers, "path", "left").withColumns(found))
+
+    def _readable(self, paths: list[str]) -> list[str]:
+        """Halve a list that has unreadable files in it, until each of them stands alone."""
+        if _unless_unreadable(self._lines(paths).count) is not None:
+            return paths
+        half = len(paths) // 2
+        return self._readable(paths[:half]) + self._readable(paths[half:]) if half else []
+
+    def _lines(self, paths: list[str]) -> DataFrame:
+        """The lines that are not blank. Positions rise within a split, so the two together give a file's order."""
+        if not paths:
+            return no_rows(self._spark, schema_of(path=TEXT, split=ID, position=ID, line_text=TEXT))
+        reader = self._spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        lines = reader.text(list(map(literally, paths)), lineSep=self._line_end).where("trim(value) != ''")
+        uri = F.col("_metadata.file_path")
+        path = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+        lines = lines.select(path, "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
+        return lines.toDF("path", "split", "position", "line_text")
+
+
+def open_files(listing: DataFrame, line_end: str | None = "\n") -> Iterator[CsvFiles]:
+    """The listed files, in portions whose paths and plans stay small."""
+    listing = materialize(listing)
+    waiting = (row.path for row in listing.select("path").coalesce(1).sortWithinPartitions("path").toLocalIterator())
+    while paths := list(islice(waiting, FILES_AT_ONCE)):
+        yield CsvFiles(listing.where(F.col("path").between(paths[0], paths[-1])), paths, line_end)
+
+
+def open_together(listing: DataFrame, line_end: str | None = "\n") -> list[CsvFiles]:
+    """All portions at once. There is one even without files, so that results have their columns."""
+    return list(open_files(listing, line_end)) or [CsvFiles(listing.limit(0), [], line_end)]
+
+
+def split_fields(line: Column) -> Column:
+    """A line's fields as they are written, quotes included."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+
+
+def is_badly_quoted(line: Column, fields: Column) -> Column:
+    return line.contains('"') & (F.array_join(fields, ",") != line)
+
+
+def unquoted(field: Column) -> Column:
     """A field's text; null if it is empty."""
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return F.expr(f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN {field} LIKE '"%' THEN {inner} ELSE {field} END""")
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def _typed(text: Column, data_type: DataType) -> Column:
+def typed(text: Column, data_type: DataType) -> Column:
     """The value that a text spells in the one accepted format of its type, or null."""
     match data_type:
         case StringType():
@@ -135,8 +152,33 @@ def _typed(text: Column, data_type: DataType) -> Column:
             shape = r"\d{1,18}"
         case DecimalType(precision=precision, scale=scale):
             shape = rf"-?\d{{1,{precision - scale}}}" + (rf"(\.\d{{1,{scale}}})?" if scale else "")
+        case DateType():
+            shape = r"(?!0000)\d{4}-\d\d-\d\d"
         case TimestampNTZType():
             shape = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
         case _:
             raise TypeError(f"no CSV format is defined for {data_type.simpleString()}")
     return F.when(text.rlike(rf"\A{shape}\z"), text.try_cast(data_type))
+
+
+def typed_by_position(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add the typed fields and a ``reason``: 'field_count', which covers bad quoting, or the first misspelt field."""
+    cut = lines.withColumn("_fields", split_fields(F.col("line_text")))
+    texts = {f"_{name}": unquoted(F.get("_fields", index)) for index, name in enumerate(schema.names)}
+    values = {field.name: typed(F.col(f"_{field.name}"), field.dataType) for field in schema}
+    problems = {
+        "field_count": (F.size("_fields") != len(schema)) | is_badly_quoted(F.col("line_text"), F.col("_fields")),
+        **{name: F.expr(f"_{name} IS NOT NULL AND {name} IS NULL") for name in schema.names},
+    }
+    with_values = cut.withColumns(texts).withColumns(values)
+    return with_values.select(*lines.columns, *values, first_label(problems).alias("reason"))
+
+
+def _unless_unreadable(read: Callable):
+    """What ``read`` returns, or None if it fails on a file that cannot be decoded. Other failures are raised."""
+    try:
+        return read()
+    except (Py4JJavaError, PySparkException) as failure:
+        if "FAILED_READ_FILE.NO_HINT" not in str(failure):
+            raise
+        return None

@@ -6,9 +6,10 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import INTEGER, Entity
+from tillhouse.entities import INTEGER, TEXT, Entity
 from tillhouse.functions.dates import time_literal
-from tillhouse.rules import FIRST_CHECKPOINT
+from tillhouse.operators.changes import OPERATION
+from tillhouse.rules import DEFAULTS, Settings
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
@@ -26,15 +27,22 @@ class Capture(Enum):
 
 def landing_table(warehouse: Warehouse, entity: Entity) -> Table:
     """The feed's rows as they were extracted, each with the ``run_no`` of the extract that took it."""
-    return warehouse.table("landing", entity.feed)
+    return warehouse.table("landing", entity.feed, partition_by={"run_no": "run_no"}, clustered=True)
 
 
-def checkpoint_of(landing: Table, capture: Capture = Capture.CHANGE_TIME) -> datetime | None:
+def runs_between(after: int, through: int) -> set[str]:
+    """The partitions of a landing table that hold the rows of those runs."""
+    return {f"run_no={run_no}" for run_no in range(after + 1, through + 1)}
+
+
+def checkpoint_of(
+    landing: Table, capture: Capture = Capture.CHANGE_TIME, settings: Settings = DEFAULTS
+) -> datetime | None:
     """The greatest stamp landed so far. Before the first extract by arrival time there is none."""
     stored = landing.progress.get(capture.value)
     if stored:
         return datetime.fromisoformat(stored)
-    return FIRST_CHECKPOINT if capture is Capture.CHANGE_TIME else None
+    return settings.first_checkpoint if capture is Capture.CHANGE_TIME else None
 
 
 def land(
@@ -50,9 +58,10 @@ def land(
     they are written, so a run that stops at any point can simply be repeated. Unless the caller numbers its runs,
     ``run_no`` follows that of the last run that landed anything.
     """
-    landing = landing_table(warehouse, entity).create(entity.feed_schema.add("run_no", INTEGER))
+    schema = entity.feed_schema.add(OPERATION, TEXT) if OPERATION in feed.columns else entity.feed_schema
+    landing = landing_table(warehouse, entity).create(schema.add("run_no", INTEGER))
     stamp = F.col(capture.value)
-    checkpoint = checkpoint_of(landing, capture)
+    checkpoint = checkpoint_of(landing, capture, warehouse.settings)
     fresh = feed.where(stamp > time_literal(checkpoint)) if checkpoint else feed
     newest = fresh.agg(F.max(stamp)).first()[0]
     if newest is None:

@@ -1,11 +1,12 @@
-"""Restoring text files from a table that keeps them line by line, so that they can be loaded again."""
+"""Restoring text files from a table that keeps them line by line, so that they can be loaded again.
 
-from collections import defaultdict
-from dataclasses import dataclass
-from datetime import datetime
-from urllib.parse import quote
+A name from the table may be too long for a file system, or look hidden or compressed. So each file is stored under a
+neutral name, and ``with_real_names`` puts the real one back into what was loaded.
+"""
 
-from pyspark.sql import DataFrame
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ID, TEXT, TIME, schema_of
@@ -14,71 +15,45 @@ from tillhouse.storage.files import Files
 from tillhouse.storage.scratch import materialize, scratch_path
 
 LINE_SCHEMA = schema_of(file_name=TEXT, line_no=ID, modified_at=TIME, line_text=TEXT)
-
-# A single file has a single writer. A longer one is therefore restored as a folder of consecutive parts.
-LINES_PER_PART = 250_000
-
-
-@dataclass(frozen=True)
-class RestoredFile:
-    """A file that is written and waits in scratch space, one folder per part."""
-
-    name: str
-    modified_at: datetime
-    folders: list[str]
-    files: Files
-
-    def deliver(self, inbox: str) -> None:
-        """Move the file into a folder in one step, with its name and modification time."""
-        parts = [f"{folder}/{name}" for folder in self.folders for name in self.files.names_in(folder)]
-        for part in parts:
-            self.files.set_modified(part, self.modified_at)
-        whole = parts[0]
-        if len(parts) > 1:
-            whole = f"{self.folders[0]}-whole"
-            self.files.make_folder(whole)
-            for index, part in enumerate(parts):
-                self.files.move(part, f"{whole}/part-{index:09d}")
-        self.files.move(whole, f"{inbox}/{_stored_name(self.name)}")
-
-
-def restore_files(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> list[RestoredFile]:
-    """Write out every file of the table, and list them oldest first. Only the listing leaves the executors."""
-    location = scratch_path(lines.sparkSession)
-    per_file = lines.groupBy("file_name").agg(
-        F.expr("sha2(file_name, 256) AS file_id"),
-        F.expr("max(modified_at) AS file_time"),
-        F.expr("double(min(line_no)) AS first_line"),
-        F.expr(f"(double(max(line_no)) - min(line_no) + 1) / ceil(count(*) / {lines_per_part}) AS part_span"),
-    )
-    listing = materialize(per_file)
-    (
-        lookup(lines, listing, "file_name")
-        .withColumn("part", F.expr("format_string('%s-%09d', file_id, floor((line_no - first_line) / part_span))"))
-        .repartition("part")
-        .sortWithinPartitions("part", "line_no")
-        .select("part", "line_text")
-        .write.partitionBy("part")
-        .text(location)
-    )
-    files = Files(lines.sparkSession, location)
-    folders = defaultdict(list)
-    for name in files.names_in(location):
-        folders[name.removeprefix("part=").partition("-")[0]].append(f"{location}/{name}")
-    oldest_first = sorted(listing.select("file_time", "file_name", "file_id").collect())
-    return [RestoredFile(name, time, folders[file_id], files) for time, name, file_id in oldest_first]
-
-
-def restore_folder(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> str:
-    """A new folder in scratch space that holds every file of the table."""
-    inbox = scratch_path(lines.sparkSession)
-    Files(lines.sparkSession, inbox).make_folder(inbox)
-    for file in restore_files(lines, lines_per_part):
-        file.deliver(inbox)
-    return inbox
-
-
-def _stored_name(name: str) -> str:
-    """Percent-encode what paths cannot hold, and a first character that would hide the file from Spark."""
-    encoded = quote(name, safe="")
-    return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded.startswith(("_", ".")) else encoded
+STORED_NAME = "sha2(file_name, 256) || '.csv' AS stored_name"
+
+
+class RestoredFiles:
+    """Writes out every file of the table. They wait in scratch space until they are delivered to ``inbox``."""
+
+    def __init__(self, lines: DataFrame):
+        spark = lines.sparkSession
+        self.inbox, self._waiting = scratch_path(spark), scratch_path(spark)
+        self._files = Files(spark, self.inbox)
+        self._files.make_folder(self.inbox)
+        times = lines.groupBy("file_name").agg(F.max("modified_at").alias("modified_at"))
+        self.listing = materialize(times.selectExpr("*", STORED_NAME))
+
+        # A blank first line, which counts nowhere, stops the text reader from taking a byte-order mark off the header.
+        blanks = self.listing.selectExpr("stored_name", "NULL AS line_no", "'' AS line_text")
+        (
+            lines.selectExpr(STORED_NAME, "line_no", "line_text")
+            .unionByName(blanks)
+            .repartition("stored_name")
+            .sortWithinPartitions("stored_name", "line_no")
+            .drop("line_no")
+            .write.partitionBy("stored_name")
+            .text(self._waiting)
+        )
+
+    def deliver(self, chosen: Column | str = "true", folder: str = "''") -> "RestoredFiles":
+        """Move the chosen files of ``listing`` into the inbox, with their times. ``folder`` is SQL for a subfolder."""
+
+        def move(file: Row) -> None:
+            (written,) = self._files.matching(self._waiting, f"stored_name={file.stored_name}/part-*")
+            self._files.set_modified(f"{self._waiting}/{written}", file.modified_at)
+            self._files.make_folder(f"{self.inbox}/{file.folder}")
+            self._files.move(f"{self._waiting}/{written}", f"{self.inbox}/{file.folder}/{file.stored_name}")
+
+        with ThreadPoolExecutor(8) as pool:
+            list(pool.map(move, self.listing.where(chosen).withColumn("folder", F.expr(folder)).toLocalIterator()))
+        return self
+
+    def with_real_names(self, loaded: DataFrame) -> DataFrame:
+        names = self.listing.selectExpr("stored_name AS file_name", "file_name AS real_name")
+        return lookup(loaded, names, "file_name").withColumn("file_name", F.col("real_name")).select(*loaded.columns)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tillhouse.dataset import LAST_RUN, Dataset
 from tillhouse.entities import CUSTOMERS, ORDERS
 from tillhouse.functions.dates import time_literal
-from tillhouse.sources.campaigns import CONTACT_SCHEMA, Campaigns
-from tillhouse.sources.csv_files import describe_files, read_lines
+from tillhouse.operators.frames import union_all
+from tillhouse.sources.campaigns import HEADER_IS_RIGHT, Campaigns
+from tillhouse.sources.csv_files import list_files, open_together
 from tillhouse.sources.landing import checkpoint_of, land, landing_table
-from tillhouse.sources.line_archive import restore_folder
-from tillhouse.sources.seeds import load_seed
+from tillhouse.sources.line_archive import RestoredFiles
+from tillhouse.sources.seeds import Seeds, load_seed
 from tillhouse.storage.warehouse import Warehouse
 
 MID_MONTH = datetime(2026, 1, 16)
@@ -45,8 +46,10 @@ def campaign_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Older files are told by their listing and never opened, so the cost follows the new files only.
     """
-    inbox = restore_folder(Dataset(spark, data_dir).campaign_lines())
-    return describe_files(read_lines(spark, inbox, modified_after=LAST_RUN), CONTACT_SCHEMA)
+    files = _campaign_files(spark, data_dir).deliver()
+    new = list_files(spark, files.inbox).where(F.col("modified_at") > time_literal(LAST_RUN))
+    described = files.with_real_names(union_all(portion.described for portion in open_together(new)))
+    return described.selectExpr("file_name", "modified_at", "header", "data_lines", f"{HEADER_IS_RIGHT} AS header_ok")
 
 
 def campaign_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +57,9 @@ def campaign_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A file is loaded as a unit: sending it again replaces that campaign and leaves the others alone.
     """
-    return _loaded_campaigns(spark, data_dir).contacts.read()
+    files = _campaign_files(spark, data_dir).deliver()
+    campaigns = Campaigns(Warehouse.temporary(spark)).load_new(files.inbox)
+    return files.with_real_names(campaigns.contacts.read()).drop("folder")
 
 
 def campaign_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,16 +67,37 @@ def campaign_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They are kept unchanged, so that the sender can repair them. Loaded and rejected lines add up to the file.
     """
-    return _loaded_campaigns(spark, data_dir).rejects.read()
+    files = _campaign_files(spark, data_dir).deliver()
+    campaigns = Campaigns(Warehouse.temporary(spark)).load_new(files.inbox)
+    return files.with_real_names(campaigns.rejects.read()).drop("folder")
+
+
+def campaign_prefix_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of campaign files in monthly subfolders, after three runs.
+
+    The first run sees only the second half of each month, so the second finds older files beside loaded ones, and
+    the third finds nothing.
+    """
+    files, warehouse = _campaign_files(spark, data_dir), Warehouse.temporary(spark)
+    for run_no, arriving in enumerate(["day(modified_at) >= 16", "day(modified_at) < 16", "false"], start=1):
+        files.deliver(arriving, folder="left(string(modified_at), 7)")
+        Campaigns(warehouse).load_new(files.inbox, run_no=run_no)
+    return files.with_real_names(Campaigns(warehouse).accounts())
 
 
 def seed_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept lookup file as a typed table."""
     file = {"file_name": F.lit("lookup.csv"), "modified_at": time_literal(LAST_RUN)}
-    folder = restore_folder(Dataset(spark, data_dir).lookup_lines().withColumns(file))
+    folder = RestoredFiles(Dataset(spark, data_dir).lookup_lines().withColumns(file)).deliver().inbox
     return load_seed(Warehouse.temporary(spark), "lookup", folder).read()
 
 
-def _loaded_campaigns(spark: SparkSession, data_dir: str) -> Campaigns:
-    inbox = restore_folder(Dataset(spark, data_dir).campaign_lines())
-    return Campaigns(Warehouse.temporary(spark)).load_new(inbox)
+def seeds_by_column_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign files loaded as seeds: each with the columns of its own header, typed by their names."""
+    files = _campaign_files(spark, data_dir).deliver()
+    seeds = Seeds(Warehouse.temporary(spark), "campaigns").load(files.inbox)
+    return files.with_real_names(seeds.rows.read()).drop("folder")
+
+
+def _campaign_files(spark: SparkSession, data_dir: str) -> RestoredFiles:
+    return RestoredFiles(Dataset(spark, data_dir).campaign_lines())

@@ -1,9 +1,13 @@
-"""Loading small hand-kept CSV files as typed tables."""
+"""Loading hand-kept CSV files as typed tables."""
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.entities import ID, MONEY, TIME, schema_of
-from tillhouse.sources.csv_files import parse_files, read_lines
+from tillhouse.functions.text import first_label
+from tillhouse.operators.frames import union_all
+from tillhouse.sources import csv_files as csv
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
@@ -15,9 +19,81 @@ def load_seed(
 ) -> Table:
     """Replace the table ``seeds/<name>`` with the CSV files of a folder, and quarantine the lines that do not fit.
 
-    Fields are taken by position. The header is skipped unchecked, as people quote and spell it freely.
+    Fields are taken by position. The header is skipped unchecked, as people quote and spell it freely. If a file
+    cannot be read, the table stays as it was.
     """
-    _, records = parse_files(read_lines(warehouse.spark, folder, line_end=line_end), schema, check_header=False)
+    portions = csv.open_together(csv.list_files(warehouse.spark, folder), line_end)
+    if unreadable := union_all(files.described for files in portions).where("NOT is_readable").first():
+        raise OSError(f"cannot read {unreadable.path}")
+    records = union_all(files.records(lambda lines: csv.typed_by_position(lines, schema)) for files in portions)
     rejects = records.where("reason IS NOT NULL").select("file_name", "line_text", "reason")
     warehouse.table("quarantine", f"seed_{name}").replace(rejects)
     return warehouse.table("seeds", name).replace(records.where("reason IS NULL").select(*schema.names))
+
+
+class Seeds:
+    """A set of seeds that each name their own columns in their header.
+
+    A column that is named in ``types`` gets that type wherever it stands, and any other stays text. The seeds share the
+    table ``rows``, with a partition each, so that one job loads any number of them; ``read`` gives one seed alone.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, types: StructType = SEED_SCHEMA):
+        self.types = types
+        self.rows = warehouse.table("seeds", name, partition_by=csv.BY_FILE, clustered=True)
+        self.rejects = warehouse.table("quarantine", f"seed_{name}", partition_by=csv.BY_FILE, clustered=True)
+        self.files = warehouse.table("seeds", f"{name}_files", keys=csv.FILE_KEY)
+
+    def load(self, folder: str, line_end: str | None = "\n") -> "Seeds":
+        """Load every file below a folder, replacing what it brought before.
+
+        A header with bad quoting, or an empty or repeated name, refuses its file. Its lines go to ``rejects``, as do
+        lines with another number of fields or a misspelt value. ``files`` has each file's columns, null if refused.
+        """
+        for files in csv.open_together(csv.list_files(self.rows.spark, folder), line_end):
+            records, readable = files.records(self._typed_by_name), files.described.where("is_readable")
+            partitions = self.rows.partitions_of(readable)
+            rejects = records.where("reason IS NOT NULL").select(*csv.FILE_KEY, "line_text", "reason")
+            self.rejects.replace_partitions(partitions, rejects)
+            self.rows.replace_partitions(partitions, records.where("reason IS NULL").drop("line_text", "reason"))
+            self.files.merge(files.described.select(*csv.FILE_KEY, "is_readable", _column_names().alias("columns")))
+        return self
+
+    def read(self, file_name: str, folder: str = "") -> DataFrame:
+        """One seed with its own columns, in the order of its header."""
+        is_wanted = (F.col("folder") == folder) & (F.col("file_name") == file_name)
+        entry = self.files.read().where(is_wanted & F.isnotnull("columns"))
+        if not (found := entry.first()):
+            raise FileNotFoundError(f"no seed {file_name!r} in {self.rows.path}")
+        others = [name for name in found.columns if name not in self.types.names]
+        texts = {name: F.col("other_values")[index].alias(name) for index, name in enumerate(others)}
+        columns = (texts.get(name, name) for name in found.columns)
+        return self.rows.read_partitions(self.rows.partitions_of(entry)).select(*columns)
+
+    def _typed_by_name(self, lines: DataFrame) -> DataFrame:
+        line, names, fields = F.col("line_text"), F.col("_names"), F.col("_fields")
+        place = {name: F.array_position(names, name).cast("int") - 1 for name in self.types.names}
+        texts = {f"_{name}": csv.unquoted(F.get(fields, index)) for name, index in place.items()}
+        values = {field.name: csv.typed(F.col(f"_{field.name}"), field.dataType) for field in self.types}
+        problems = {
+            "header": names.isNull(),
+            "field_count": (F.size(fields) != F.size(names)) | csv.is_badly_quoted(line, fields),
+            **{name: F.expr(f"_{name} IS NOT NULL AND {name} IS NULL") for name in values},
+        }
+        other_fields = F.filter(fields, lambda _, index: ~F.get(names, index).isin(*values))
+        cut = lines.withColumns({"_names": _column_names(), "_fields": csv.split_fields(line)})
+        return cut.withColumns(texts).withColumns(values).select(
+            *lines.columns,
+            *values,
+            F.array_except(names, F.lit(list(values))).alias("other_names"),
+            F.transform(other_fields, csv.unquoted).alias("other_values"),
+            first_label(problems).alias("reason"),
+        )
+
+
+def _column_names() -> Column:
+    """The names in a ``header``; null if it cannot be used."""
+    fields = csv.split_fields(F.col("header"))
+    names = F.transform(fields, csv.unquoted)
+    are_different = F.size(F.array_distinct(F.array_compact(names))) == F.size(fields)
+    return F.when(are_different & ~csv.is_badly_quoted(F.col("header"), fields), names)

@@ -82,3 +82,45 @@ FROM (
     WHERE well_formed AND (NOT regexp_full_match(id, '[0-9]{{1,18}}') OR {BAD_AMOUNT} OR {BAD_TIME}) IS NOT TRUE
 )
 """
+
+CAMPAIGN_PREFIX_SYNC = f"""
+WITH {CAMPAIGN_TABLES},
+files AS (
+    SELECT file_name, max(modified_at) AS time,
+           arg_min(line_text, line_no) FILTER (trim(line_text, ' ') != '') AS header
+    FROM campaign_lines GROUP BY file_name
+)
+SELECT strftime(time, '%Y-%m') AS folder, file_name, IF(day(time) >= 16, 1, 2) AS run_no,
+       CASE WHEN header IS NULL THEN 'empty' WHEN header = 'id,customer_id,channel,amount,created_at' THEN 'loaded'
+            ELSE 'refused' END AS outcome,
+       (SELECT count(*) FROM campaigns c WHERE c.file_name = f.file_name) AS loaded_rows,
+       coalesce((SELECT sum(amount) FROM campaigns c WHERE c.file_name = f.file_name), 0)::DECIMAL(20, 2)
+           AS amount_total,
+       (SELECT count(reason) FROM judged_lines j WHERE j.file_name = f.file_name) AS rejected_rows
+FROM files f
+"""
+
+ONE_FIELD = '("(?:[^"]|"")*"|[^",]*),'
+
+SEEDS_BY_COLUMN_NAME = f"""
+WITH cut AS (
+    SELECT file_name, line_no, regexp_full_match(line_text || ',', '(?:{ONE_FIELD})+') AS well_formed,
+           [nullif(IF(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
+            FOR field IN regexp_extract_all(line_text || ',', '{ONE_FIELD}', 1)] AS fields
+    FROM campaign_lines WHERE trim(line_text, ' ') != ''
+),
+named AS (
+    SELECT *, first(fields) OVER file AS names FROM cut WINDOW file AS (PARTITION BY file_name ORDER BY line_no)
+    QUALIFY first(well_formed) OVER file AND row_number() OVER file > 1
+),
+records AS (
+    SELECT *, fields[list_position(names, 'id')] AS id, fields[list_position(names, 'amount')] AS amount,
+           fields[list_position(names, 'created_at')] AS created_at,
+           [name NOT IN ('id', 'amount', 'created_at') FOR name IN names] AS is_other
+    FROM named WHERE well_formed AND len(fields) = len(names) AND list_unique(names) = len(names)
+)
+SELECT file_name, TRY_CAST(id AS BIGINT) AS id, TRY_CAST(amount AS DECIMAL(10, 2)) AS amount,
+       TRY_CAST(created_at AS TIMESTAMP) AS created_at, list_where(names, is_other) AS other_names,
+       list_where(fields, is_other) AS other_values
+FROM (FROM records WHERE (NOT regexp_full_match(id, '[0-9]{{1,18}}') OR {BAD_AMOUNT} OR {BAD_TIME}) IS NOT TRUE)
+"""

@@ -1,18 +1,33 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
 import json
+import re
 from datetime import datetime, timezone
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Stores on which an upload appears all at once, while a rename is a copy.
+OBJECT_STORES = ("s3", "s3a", "gs", "oss")
+# By default, a stream passes over files that are a week older than the newest that it has seen.
+ANY_FILE_AGE = "100000d"
+
+
+def literally(path: str) -> str:
+    """A path that Spark and Hadoop do not take for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
 
 class Files:
     """The file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._scheme = system.getScheme()
+        # A local checksum file could not be renamed in one step with its file.
+        self._system = system.getRawFileSystem() if self._scheme == "file" else system
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -26,16 +41,16 @@ class Files:
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted entries of a folder; none if the folder is absent."""
-        if not self.exists(folder):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+        return self.matching(folder, "*")
 
-    def size_of(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The sorted paths below a folder that match a glob pattern, relative to the folder."""
+        entries = self._system.globStatus(self._path(f"{literally(folder)}/{pattern}")) or ()
+        steps = pattern.count("/") + 1
+        return sorted("/".join(entry.getPath().toString().split("/")[-steps:]) for entry in entries)
 
     def move(self, source: str, target: str) -> None:
-        """Rename a file or folder. An existing target is never replaced."""
+        """Rename a file or folder, unless the target is already there."""
         if self.exists(target):
             raise FileExistsError(target)
         if not self._system.rename(self._path(source), self._path(target)):
@@ -54,15 +69,29 @@ class Files:
             stream.close()
 
     def write_bytes(self, path: str, content: bytes) -> None:
-        """Write a small new file."""
-        stream = self._system.create(self._path(path), False)
+        """Write a small file."""
+        stream = self._system.create(self._path(path), True)
         try:
             stream.write(content)
         finally:
             stream.close()
 
     def publish_json(self, path: str, document: dict) -> None:
-        """Write a small new document that appears whole or not at all."""
+        """Write a small document. Readers see all of it, or the one that it replaces."""
+        if self._scheme in OBJECT_STORES:
+            self.write_bytes(path, json.dumps(document).encode())
+            return
         draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
         self.write_bytes(draft, json.dumps(document).encode())
-        self.move(draft, path)
+        if not self._system.rename(self._path(draft), self._path(path)):
+            self._rename_over(draft, path)
+
+    def _rename_over(self, source: str, target: str) -> None:
+        """HDFS replaces a file only when told to, which takes its other interface."""
+        jvm = self._spark._jvm
+        kinds = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(kinds, 1)
+        options[0] = kinds.OVERWRITE
+        contexts = getattr(jvm, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(self._system.getUri(), self._system.getConf())
+        context.rename(self._path(source), self._path(target), options)

@@ -1,44 +1,57 @@
 """A table of Parquet folders that changes all at once or not at all.
 
-    <table>/data/<version>-<random>/   written by Spark, and never changed afterwards
-    <table>/commits/<version>.json     the schema, the folders in use and the writing job's progress
+    <table>/data/...       folders written by Spark, and never changed afterwards
+    <table>/current.json   the schema, the folders in use and the writing job's progress
 
-A merge writes only the changed rows, as a patch, and a read leaves out the rows that patches have replaced with
-one anti join. So the cost of a merge follows the batch and not the table. Each table has one writer at a time.
+A failed overwrite destroys a plain Parquet folder. So Spark always writes new folders, and the pointer is switched to
+them last: a restart sees the rows and the progress together, or neither. A read is a plain scan. Each table has one
+writer at a time.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Collection, Mapping, Sequence
+from copy import copy
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.changes import DELETED, PREVIOUS
-from tillhouse.operators.frames import no_rows, union_all
+from tillhouse.operators.changes import new_rows, old_rows
+from tillhouse.operators.frames import no_rows
 from tillhouse.operators.joins import restrict
-from tillhouse.storage.buckets import buckets_for, read_bucketed, write_bucketed
-from tillhouse.storage.commits import Commit, Commits
 from tillhouse.storage.files import Files
 from tillhouse.storage.schema_guard import require_columns
+from tillhouse.storage.scratch import materialize
 
-# A merge that finds this many patches first gathers them into one, which bounds the number of folders to read.
-MAX_PATCHES = 32
-# If by then they are this large, as a share of the rest, it compacts the table instead.
-COMPACT_AT_SHARE = 0.25
-# Appended folders below this size are worth gathering.
-SMALL_PART_BYTES = 128 * 2**20
-# A patch row knows the version that wrote it, and hides its key's rows of versions before ``_hides_before``.
-PATCH_COLUMNS = StructType().add(DELETED, "boolean").add("_version", "long").add("_hides_before", "long")
+# A partition by key holds runs of this many consecutive ids. The runs wrap around, so sparse ids make few folders.
+IDS_PER_RANGE = 2**20
+KEY_RANGES = 4096
+
+
+def by_key_range(key: str) -> dict[str, str]:
+    """A partitioning under which recent ids lie together, and a read for some keys opens only their folders."""
+    return {"key_range": f"pmod({key} DIV {IDS_PER_RANGE}, {KEY_RANGES})"}
+
+
+@dataclass(frozen=True)
+class Pointer:
+    """The content of ``current.json``. A table that does not exist yet has no schema."""
+
+    keys: list[str]
+    partition_by: dict[str, str]
+    schema: dict | None = None
+    folders: list[str] = field(default_factory=list)
+    progress: dict = field(default_factory=dict)
 
 
 class Table:
     """The table at ``path``.
 
-    ``keys`` are the columns that merges match on; they must not be null. ``partition_by`` maps folder names to
-    SQL expressions over the columns. Both are fixed by the first write and need not be given again to read.
-    Keyword arguments of the writing methods are kept as the table's ``progress``.
+    ``keys`` are the unique, never null columns that merges match on. ``partition_by`` maps folder names to SQL
+    expressions with short, plain values. Both are fixed by the first write and need not be given again. Rows are
+    shuffled by partition before they are written, unless they come ``clustered``. Keyword arguments of the writing
+    methods are kept as the table's ``progress``.
     """
 
     def __init__(
@@ -47,252 +60,195 @@ class Table:
         path: str,
         keys: Sequence[str] = (),
         partition_by: Mapping[str, str] | None = None,
+        clustered: bool = False,
     ):
         self.spark = spark
         self.path = path
         self._files = Files(spark, path)
-        unborn = Commit(keys=list(keys), partition_by=dict(partition_by or {}))
-        self._commits = Commits(self._files, f"{path}/commits", unborn)
+        self._clustered = clustered
+        self._unborn = Pointer(list(keys), dict(partition_by or {}))
+        self._held: Pointer | None = None
 
     @property
-    def version(self) -> int:
-        return self._commits.newest().version
+    def keys(self) -> list[str]:
+        return self._pointer().keys
 
     @property
-    def keys(self) -> list[str]:
-        return self._commits.newest().keys
+    def partition_by(self) -> dict[str, str]:
+        return self._pointer().partition_by
 
     @property
     def schema(self) -> StructType:
-        return self._existing().columns
+        return StructType.fromJson(self._existing().schema)
 
     @property
     def progress(self) -> dict:
-        return self._commits.newest().progress
-
-    def exists(self) -> bool:
-        return self.version > 0
+        return self._pointer().progress
 
-    def progress_at(self, version: int) -> dict:
-        return self._commits.at(version).progress
+    @property
+    def folders(self) -> list[str]:
+        return list(map(self._location, self._pointer().folders))
 
-    def read(self, version: int | None = None, within: DataFrame | None = None, where: str | None = None) -> DataFrame:
-        """The rows now, or at the version that a job started from.
+    @property
+    def partitions(self) -> set[str]:
+        """Names such as ``key_range=7``. An undivided table has the one partition with the empty name."""
+        return set(map(_partition_of, self._pointer().folders))
 
-        ``within`` keeps the rows that match it on its columns, and ``where`` may also name partition folders. Both
-        apply before the patches do. A bucketed table is not shuffled to find the rows of some of its keys.
-        """
-        commit = self._commits.at(version) if version else self._existing()
-        schema = _stored_schema(commit)
-        if not commit.buckets:
-            return self._live(commit, self._scan(commit, [*commit.parts, *commit.patches], schema), within, where)
-        part = read_bucketed(self.spark, self._location(commit.parts[0]), schema, commit.keys, commit.buckets)
-        patched = self._live(commit, self._scan(commit, commit.patches, schema), within, where)
-        return self._live(commit, part, within, where).unionByName(patched)
-
-    def replaced_since(self, version: int) -> bool:
-        """Whether content was replaced or attached after ``version``, so that any row may have changed."""
-        return self._commits.newest().replaced_at > version
-
-    def changes_between(self, after: int, through: int) -> DataFrame:
-        """The rows appended or merged by the versions in between. A deleted row shows only its key."""
-        schema = self.schema
-        return self._scan(self._existing(), self._change_folders(after, through), schema).select(*schema.names)
-
-    def revisions_between(self, after: int, through: int, keys: Sequence[str] = ()) -> DataFrame:
-        """One row per key that was written in between, with its ``old`` and ``new`` row; null where there was none.
-
-        Only those batches are read: ``old`` is what the first of them brought along as ``_previous``. A table
-        without keys of its own needs ``keys``.
-        """
-        head, schema, folders = self._existing(), self.schema, self._change_folders(after, through)
-        keys = keys or head.keys
-        steps = self._scan(head, folders, _stored_schema(head).add(PREVIOUS, schema)).selectExpr(
-            *keys,
-            f"{PREVIOUS} AS old",
-            f"IF({DELETED}, NULL, struct({', '.join(schema.names)})) AS new",
-            "coalesce(_version, 0) AS step",
-        )
-        if len(folders) <= 1:
-            return steps.drop("step")
-        return steps.groupBy(*keys).agg(F.min_by("old", "step").alias("old"), F.max_by("new", "step").alias("new"))
+    def exists(self) -> bool:
+        return self._pointer().schema is not None
+
+    def held(self) -> "Table":
+        """A handle that keeps to the present pointer, for a job that reads while another may write."""
+        handle = copy(self)
+        handle._held = self._existing()
+        return handle
+
+    def read(self, within: DataFrame | None = None, where: str | None = None) -> DataFrame:
+        """The rows. ``within`` keeps those that match it on its columns, and ``where`` may name partition folders."""
+        pointer = self._existing()
+        rows = self._scan(pointer, pointer.folders)
+        if where:
+            rows = rows.where(where)
+        if within is not None:
+            by_key = "key_range" in pointer.partition_by and pointer.keys[0] in within.columns
+            if by_key and len(pointer.folders) > 1:
+                ranges = within.selectExpr(pointer.partition_by["key_range"]).distinct().collect()
+                rows = rows.where(F.col("key_range").isin([row[0] for row in ranges]))
+            # A whole key cannot be hot.
+            rows = rows.join(within, pointer.keys, "semi") if within.columns == pointer.keys else restrict(rows, within)
+        return _own_columns(pointer, rows)
+
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        pointer = self._existing()
+        folders = [folder for folder in pointer.folders if _partition_of(folder) in partitions]
+        return _own_columns(pointer, self._scan(pointer, folders))
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that the rows belong in."""
+        steps = [F.concat(F.lit(f"{name}="), value) for name, value in _partition_columns(self._pointer()).items()]
+        return set(rows.agg(F.collect_set(F.concat_ws("/", *steps))).first()[0])
 
     def create(self, schema: StructType) -> "Table":
         """Create the table empty, unless it exists."""
-        head = self._commits.newest()
-        return self if head.version else self._commit(head, {}, schema=schema.jsonValue())
+        return self if self.exists() else self._publish(self._accepting(schema), [], {})
 
     def replace(self, rows: DataFrame, **progress) -> "Table":
         """Replace the content, and the schema with it. The earlier content stays readable until this succeeds."""
-        head = self._commits.newest()
-        head = replace(head, schema=rows.schema.jsonValue(), replaced_at=head.version + 1)
-        return self._start_over(head, rows, progress)
-
-    def rewrite(self, rows: DataFrame, **progress) -> "Table":
-        """Like ``replace``, for housekeeping that tables built from this one need not react to."""
-        return self._start_over(self._accepting(rows.schema), rows, progress)
-
-    def compact(self) -> "Table":
-        """Make the table cheaper to read, leaving its rows as they are.
-
-        A table with keys is folded into one folder, and bucketed if it is large and its keys are unique. Of a table
-        without keys, only the small folders are rewritten.
-        """
-        head = self._existing()
-        if not head.keys:
-            return self._gather_small_parts(head)
-        folders = [*head.parts, *head.patches]
-        buckets = 0 if head.grouped or head.partition_by else buckets_for(self.spark, self._size(folders))
-        if len(folders) <= 1 and bool(buckets) == bool(head.buckets):
-            return self
-        return self._start_over(replace(head, buckets=buckets), self.read(), {})
+        pointer = replace(self._pointer(), schema=rows.schema.jsonValue())
+        return self._publish(pointer, self._write(pointer, self._gathered(pointer, rows)), progress)
 
     def append(self, rows: DataFrame, **progress) -> "Table":
-        """Add rows to a table without keys. As in ``merge``, a row may bring the ``_previous`` one that it outdates."""
-        head = self._accepting(rows.drop(PREVIOUS).schema, keyed=False)
-        folder = self._write(head, rows.withColumn("_version", _next_version(head)))
-        return self._commit(head, progress, parts=[*head.parts, folder], changes=folder)
-
-    def attach(self, location: str) -> "Table":
-        """Add the rows of existing Parquet files to a table without keys, leaving the files where they are."""
-        head = self._accepting(self.schema, keyed=False)
-        location = Files(self.spark, location).qualified(location)
-        if location in head.parts:
-            return self
-        return self._commit(head, {}, parts=[*head.parts, location], replaced_at=head.version + 1)
-
-    def merge(self, changes: DataFrame, **progress) -> "Table":
-        """Insert or replace one row per key.
-
-        A row whose ``_deleted`` column is true removes its key instead. ``_previous`` may hold the row that it
-        replaces, for the models that follow this table's changes.
+        """Add rows to a table without keys."""
+        if self.keys:
+            raise ValueError(f"{self.path}: a table with keys is merged into, not appended to")
+        return self.replace_partitions((), rows, **progress)
+
+    def replace_partitions(
+        self, partitions: Collection[str], rows: DataFrame, partition_by: Mapping[str, str] | None = None, **progress
+    ) -> "Table":
+        """Drop some partitions and add ``rows``. A new ``partition_by`` must also fit the partitions that stay."""
+        pointer = self._accepting(rows.schema)
+        pointer = replace(pointer, partition_by=dict(partition_by or pointer.partition_by))
+        return self._swap(pointer, partitions, self._gathered(pointer, rows), progress)
+
+    def attach(self, location: str, **progress) -> "Table":
+        """Add existing Parquet files to an undivided table without keys, leaving them where they are."""
+        pointer, location = self._existing(), Files(self.spark, location).qualified(location)
+        if pointer.keys or pointer.partition_by:
+            raise ValueError(f"{self.path}: files can only be attached to an undivided table without keys")
+        return self if location in pointer.folders else self._publish(pointer, [*pointer.folders, location], progress)
+
+    def merge(self, rows: DataFrame, **progress) -> "Table":
+        """Insert or replace one row per key, in a table whose partitions depend only on the key."""
+        pointer = self._accepting(rows.schema)
+        rows = _own_columns(pointer, rows)
+        if not pointer.folders:
+            return self.replace(rows, **progress)
+        in_place = materialize(rows).selectExpr(*pointer.keys, "struct(*) AS old", "struct(*) AS new")
+        return self.revise(in_place, **progress)
+
+    def revise(self, revisions: DataFrame, **progress) -> "Table":
+        """Turn each key's ``old`` row into its ``new`` one, where null means no row, by rewriting their partitions.
+
+        ``revisions`` is read several times, so it should be stored.
         """
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        return self._patch(changes, progress, grouped=False)
-
-    def replace_groups(self, groups: DataFrame, rows: DataFrame, **progress) -> "Table":
-        """For a table with many rows per key: remove the keys in ``groups``, and add ``rows`` in their place."""
-        removals = groups.withColumn(DELETED, F.lit(True))
-        changes = rows.withColumn(DELETED, F.lit(False)).unionByName(removals, allowMissingColumns=True)
-        return self._patch(changes, progress, grouped=True)
-
-    def unused_folders(self, keep_versions: int) -> list[str]:
-        """Data folders that none of the newest versions needs, for the operator to remove."""
-        newest = self.version
-        kept = map(self._commits.at, range(max(0, newest - max(1, keep_versions)) + 1, newest + 1))
-        used = {folder for commit in kept for folder in (*commit.parts, *commit.patches)}
-        finished = [name for name in self._files.names_in(f"{self.path}/data") if int(name.split("-")[0]) <= newest]
-        return [self._location(name) for name in finished if name not in used]
-
-    def _start_over(self, head: Commit, rows: DataFrame, progress: dict) -> "Table":
-        return self._commit(head, progress, parts=[self._write(head, rows, head.buckets)], patches=[])
-
-    def _patch(self, changes: DataFrame, progress: dict, grouped: bool) -> "Table":
-        head = self._accepting(changes.drop(DELETED, PREVIOUS).schema, keyed=True)
-        if not head.parts:
-            folder = self._write(head, changes.where(f"NOT {DELETED}").drop(DELETED, PREVIOUS))
-            return self._commit(head, progress, parts=[folder], changes=folder, grouped=grouped)
-        if len(head.patches) >= MAX_PATCHES:
-            head = self._with_fewer_patches(head)
-        version = _next_version(head)
-        marks = {"_version": version, "_hides_before": F.when(F.col(DELETED), version) if grouped else version}
-        folder = self._write(head, changes.withColumns(marks))
-        return self._commit(head, progress, patches=[*head.patches, folder], changes=folder, grouped=grouped)
-
-    def _with_fewer_patches(self, head: Commit) -> Commit:
-        if self._size(head.patches) >= COMPACT_AT_SHARE * self._size(head.parts):
-            return self.compact()._existing()
-        patches = self._scan(head, head.patches, _stored_schema(head))
-        return replace(head, patches=[self._write(head, self._not_hidden(head, patches))])
-
-    def _gather_small_parts(self, head: Commit) -> "Table":
-        small = [part for part in head.parts if self._size([part]) < SMALL_PART_BYTES]
-        if len(small) <= 1:
-            return self
-        gathered = self._write(head, self._scan(head, small, self.schema).hint("rebalance"))
-        return self._commit(head, {}, parts=[*sorted(set(head.parts) - set(small)), gathered])
-
-    def _live(self, commit: Commit, rows: DataFrame, within: DataFrame | None, where: str | None) -> DataFrame:
-        """The stored rows that are asked for and still in force, with the table's own columns."""
-        if where:
-            rows = rows.where(where)
-        if within is not None and sorted(within.columns) == sorted(commit.keys) and not commit.grouped:
-            # Unique keys cannot be hot, so this join may share the buckets or the shuffle of the one below.
-            rows = rows.join(within.hint("shuffle_hash") if commit.buckets else within, commit.keys, "semi")
-        elif within is not None:
-            rows = restrict(rows, within)
-        if commit.patches:
-            rows = self._not_hidden(commit, rows.where(f"{DELETED} IS NOT TRUE"))
-        return rows.selectExpr(*(f"`{name}`" for name in commit.columns.names))
-
-    def _not_hidden(self, commit: Commit, rows: DataFrame) -> DataFrame:
-        """The rows that no later patch has replaced or deleted."""
-        marks = self._scan(commit, commit.patches, _stored_schema(commit))
-        marks = marks.selectExpr(*(f"{key} AS _patched_{key}" for key in commit.keys), "_hides_before AS _patched_at")
-        hidden = [*(f"{key} = _patched_{key}" for key in commit.keys), "coalesce(_version, 0) < _patched_at"]
-        return rows.join(marks, F.expr(" AND ".join(hidden)), "anti")
-
-    def _existing(self) -> Commit:
-        head = self._commits.newest()
-        if not head.version:
+        added = new_rows(revisions)
+        pointer = self._accepting(added.schema)
+        touched = self.partitions_of(added.unionByName(old_rows(revisions)))
+        if not touched:
+            return self._publish(pointer, pointer.folders, progress)
+        staying = self.read_partitions(touched).join(revisions.select(*pointer.keys), pointer.keys, "anti")
+        rows = staying.withColumns(_partition_columns(pointer)).unionByName(self._gathered(pointer, added))
+        return self._swap(pointer, touched, rows, progress)
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that the pointer does not name. The operator may remove them while no job is running."""
+        pointer = self._pointer()
+        written = (self._files.matching(f"{self.path}/data", "*/" * depth + "write_id=*") for depth in range(5))
+        return sorted(map(self._location, set().union(*written) - set(pointer.folders)))
+
+    def _pointer(self) -> Pointer:
+        if self._held:
+            return self._held
+        path = f"{self.path}/current.json"
+        return Pointer(**self._files.read_json(path)) if self._files.exists(path) else self._unborn
+
+    def _existing(self) -> Pointer:
+        pointer = self._pointer()
+        if pointer.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        return head
-
-    def _accepting(self, schema: StructType, keyed: bool | None = None) -> Commit:
-        """The commit that a write of rows with this schema builds on."""
-        head = self._commits.newest()
-        if keyed is not None and keyed != bool(head.keys):
-            raise ValueError(f"{self.path}: tables with keys are merged into, tables without are appended to")
-        if not head.version:
-            return replace(head, schema=schema.jsonValue())
-        require_columns(self.path, head.columns, schema)
-        return head
-
-    def _commit(self, head: Commit, progress: dict, changes: str | None = None, **fields) -> "Table":
-        version, progress = head.version + 1, head.progress | progress
-        self._commits.publish(replace(head, version=version, progress=progress, changes=changes, **fields))
+        return pointer
+
+    def _accepting(self, schema: StructType) -> Pointer:
+        """The pointer that a write of rows with this schema builds on."""
+        pointer = self._pointer()
+        if pointer.schema is None:
+            return replace(pointer, schema=schema.jsonValue())
+        require_columns(self.path, StructType.fromJson(pointer.schema), schema)
+        return pointer
+
+    def _swap(self, pointer: Pointer, partitions: Collection[str], rows: DataFrame, progress: dict) -> "Table":
+        staying = [folder for folder in pointer.folders if _partition_of(folder) not in partitions]
+        return self._publish(pointer, staying + self._write(pointer, rows), progress)
+
+    def _publish(self, pointer: Pointer, folders: list[str], progress: dict) -> "Table":
+        switched = replace(pointer, folders=folders, progress=pointer.progress | progress)
+        self._files.publish_json(f"{self.path}/current.json", asdict(switched))
         return self
 
-    def _change_folders(self, after: int, through: int) -> list[str]:
-        return [commit.changes for commit in map(self._commits.at, range(after + 1, through + 1)) if commit.changes]
-
     def _location(self, folder: str) -> str:
-        """Attached folders are kept as whole paths, the table's own by name."""
-        return folder if "/" in folder else f"{self.path}/data/{folder}"
+        """Attached folders are kept as whole paths, and the table's own relative to it."""
+        return folder if ":/" in folder else f"{self.path}/data/{folder}"
 
-    def _size(self, folders: list[str]) -> int:
-        return sum(self._files.size_of(self._location(folder)) for folder in folders)
+    def _gathered(self, pointer: Pointer, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns(_partition_columns(pointer))
+        return rows.hint("rebalance", *pointer.partition_by) if pointer.partition_by and not self._clustered else rows
 
-    def _write(self, head: Commit, rows: DataFrame, buckets: int = 0) -> str:
-        folder = f"{head.version + 1:010d}-{uuid4().hex[:12]}"
-        if buckets:
-            write_bucketed(rows, self._files.qualified(self._location(folder)), head.keys, buckets)
-        elif head.partition_by:
-            divided = rows.withColumns(_partition_columns(head)).hint("rebalance", *head.partition_by)
-            divided.write.parquet(self._location(folder), partitionBy=list(head.partition_by))
-        else:
-            rows.write.parquet(self._location(folder))
-        return folder
+    def _write(self, pointer: Pointer, rows: DataFrame) -> list[str]:
+        """Write new folders, which nobody sees until the pointer names them."""
+        write_id, data = uuid4().hex[:16], f"{self.path}/data"
+        if not pointer.partition_by:
+            rows.write.parquet(f"{data}/write_id={write_id}")
+            return [f"write_id={write_id}"]
+        rows.withColumn("write_id", F.lit(write_id)).write.parquet(data, "append", [*pointer.partition_by, "write_id"])
+        return self._files.matching(data, "*/" * len(pointer.partition_by) + f"write_id={write_id}")
 
-    def _scan(self, commit: Commit, folders: list[str], schema: StructType) -> DataFrame:
-        if commit.partition_by:
-            schema = no_rows(self.spark, schema).withColumns(_partition_columns(commit)).schema
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader, paths = self.spark.read.schema(schema), list(map(self._location, folders))
-        # Spark discovers partition folders below one root at a time.
-        return union_all(reader.parquet(path) for path in paths) if commit.partition_by else reader.parquet(*paths)
+    def _scan(self, pointer: Pointer, folders: list[str]) -> DataFrame:
+        schema, paths = StructType.fromJson(pointer.schema), map(self._location, folders)
+        if folders and not pointer.partition_by:
+            return self.spark.read.schema(schema).parquet(*paths)
+        nothing = no_rows(self.spark, schema).withColumns(_partition_columns(pointer))
+        reader = self.spark.read.schema(nothing.schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*paths).drop("write_id") if folders else nothing
 
 
-def _stored_schema(commit: Commit) -> StructType:
-    """The table's columns and those of a patch, which are null in files that lack them."""
-    return StructType([*commit.columns, *PATCH_COLUMNS])
+def _partition_of(folder: str) -> str:
+    return "" if ":/" in folder else folder.rpartition("/")[0]
 
 
-def _next_version(commit: Commit) -> Column:
-    return F.lit(commit.version + 1).cast("long")
+def _partition_columns(pointer: Pointer) -> dict[str, Column]:
+    return {name: F.expr(expression) for name, expression in pointer.partition_by.items()}
 
 
-def _partition_columns(commit: Commit) -> dict[str, Column]:
-    return {name: F.expr(expression) for name, expression in commit.partition_by.items()}
+def _own_columns(pointer: Pointer, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*(f"`{column['name']}`" for column in pointer.schema["fields"]))

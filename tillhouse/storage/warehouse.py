@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import TEXT, TIME, schema_of
 from tillhouse.functions.dates import utc_now
 from tillhouse.operators.frames import no_rows
+from tillhouse.rules import DEFAULTS, Settings
 from tillhouse.storage.files import Files
 from tillhouse.storage.scratch import scratch_path
 from tillhouse.storage.table import Table
@@ -18,11 +19,15 @@ RUN_LOG_SCHEMA = schema_of(job=TEXT, run_time=TIME, status=TEXT, recorded_at=TIM
 
 
 class Warehouse:
-    """Tables at ``<root>/<area>/<name>``, where the area is landing, bronze, silver, gold, quarantine and so on."""
+    """Tables at ``<root>/<area>/<name>``, where the area is landing, bronze, silver, gold, quarantine and so on.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Every job that is given this handle works with its ``settings``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.settings = settings
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -30,9 +35,14 @@ class Warehouse:
         return cls(spark, scratch_path(spark))
 
     def table(
-        self, area: str, name: str, keys: Sequence[str] = (), partition_by: Mapping[str, str] | None = None
+        self,
+        area: str,
+        name: str,
+        keys: Sequence[str] = (),
+        partition_by: Mapping[str, str] | None = None,
+        clustered: bool = False,
     ) -> Table:
-        return Table(self.spark, f"{self.root}/{area}/{name}", keys, partition_by)
+        return Table(self.spark, f"{self.root}/{area}/{name}", keys, partition_by, clustered)
 
     def tables(self) -> list[Table]:
         """Every table that has been written, in any area."""

@@ -6,14 +6,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.bronze.tables import Bronze
 from tillhouse.entities import Entity
 from tillhouse.sources.campaigns import Campaigns
+from tillhouse.sources.csv_files import list_files
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runtime import for_each_batch
 
 
-def ingest_campaigns(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
-    """Load each campaign file once, as it appears. ``lines`` is the stream that ``read_lines`` gives."""
-    campaigns = Campaigns(warehouse).create()
-    return for_each_batch(lines, warehouse, "campaigns", lambda batch, _: campaigns.load(batch))
+def ingest_campaigns(warehouse: Warehouse, inbox: str, line_end: str | None = "\n") -> DataStreamWriter:
+    """Load each campaign file once, as it appears below ``inbox``.
+
+    The stream carries the files and each batch reads them, so that a file which cannot be read does not stop it.
+    """
+    campaigns, files = Campaigns(warehouse).create(), list_files(warehouse.spark, inbox, stream=True)
+    return for_each_batch(files, warehouse, "campaigns", lambda batch, _: campaigns.load(batch, line_end))
 
 
 def upsert_bronze(warehouse: Warehouse, entity: Entity, changes: DataFrame) -> DataStreamWriter:

@@ -1,30 +1,33 @@
 """Streaming jobs on the order feeds: deduplication, validation, pairing with lines, and monitoring.
 
-Watermarks follow ``_loaded_at``. Feeds are delivered in that order, so unlike the source's own ``_updated_at`` it
-never runs far backwards, and no row is dropped for being behind a watermark.
+Watermarks follow ``_loaded_at``, the order in which feeds are normally delivered. A row that is delivered so far out
+of that order that a watermark may have passed it is a *straggler*. Stragglers are kept in side tables for a backfill.
 """
 
-from datetime import timedelta
-from functools import partial
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.entities import ORDERS
-from tillhouse.functions.dates import arrived_late, from_instant, to_instant
+from tillhouse.functions.dates import arrived_late, from_instant, time_literal, to_instant
 from tillhouse.functions.statuses import severity
 from tillhouse.functions.text import labels_that_apply
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.catalog import MODELS
-from tillhouse.rules import LATE_AFTER, ORDER_AMOUNT_RANGE, ORDER_STATUSES
+from tillhouse.rules import DEFAULTS, LATE_AFTER, ORDER_STATUSES, Settings
+from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.runtime import append_each, append_once, computed_once, for_each_batch
+from tillhouse.streaming.runtime import append_each, append_once, computed_once, for_each_batch, is_new_batch
 
 # How far a batch may reach back before the newest arrival of the batches before it.
 DELIVERY_SLACK = timedelta(hours=1)
 # How far the source's clock normally runs ahead of the warehouse's.
 CLOCK_LEAD = timedelta(hours=1)
+# How long a change is remembered, which is also how far deduplication lets a batch reach back.
+REDELIVERY_SPAN = LATE_AFTER + CLOCK_LEAD + DELIVERY_SLACK
 # An order and a line belong together if they arrive within this time of each other.
 PAIRING_WINDOW = timedelta(hours=24)
 # An order's lines are spread over this many groups, so that several tasks share one huge order.
@@ -43,11 +46,13 @@ class OrderTables:
         self.accepted = warehouse.table("silver", "accepted_order_changes")
         self.quarantined = warehouse.table("quarantine", "invalid_order_changes")
         self.placed_lines = warehouse.table("silver", "placed_order_lines")
+        self.straggling_orders = warehouse.table("quarantine", "straggling_orders")
+        self.straggling_lines = warehouse.table("quarantine", "straggling_lines")
         self.monitor = warehouse.table("quality", "order_feed_monitor", keys=["window_start"])
 
 
 def deduplicate_changes(warehouse: Warehouse, deliveries: DataFrame) -> DataStreamWriter:
-    """Append each change once, and divert rows without a key or more than a day late for a backfill.
+    """Append each change once, and divert stragglers and rows without a key or over a day late for a backfill.
 
     A change is remembered for as long as a redelivery could still be on time. The rare change that is stamped
     far ahead of its arrival would outlive the streaming state, so it is remembered in a small table of its own.
@@ -58,19 +63,24 @@ def deduplicate_changes(warehouse: Warehouse, deliveries: DataFrame) -> DataStre
     tables.postdated.create(ORDERS.feed_schema.add("batch_id", "long"))
     unusable = F.isnull("order_id") | arrived_late()
     first_deliveries = (
-        _watermarked(deliveries.where(~unusable), "arrival", LATE_AFTER + CLOCK_LEAD + DELIVERY_SLACK)
+        _watermarked(deliveries.where(~unusable), "arrival", REDELIVERY_SPAN)
         .dropDuplicatesWithinWatermark(CHANGE_COLUMNS)
         .drop("arrival")
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         known = tables.postdated.read(where=f"batch_id < {batch_id}")
+        straggles = _may_be_behind(REDELIVERY_SPAN, tables.diverted)
         with computed_once(batch):
-            fresh = _not_among(batch.where(~unusable), known)
-            append_each({tables.changes: fresh, tables.diverted: batch.where(unusable)}, batch_id)
-            tables.postdated.replace(_still_timely(known, batch).unionByName(_postdated(fresh, batch_id)))
+            firsts, delivered = _apart(batch)
+            fresh = _not_among(firsts.where(~straggles), known)
+            append_once(tables.changes, fresh, batch_id)
+            if is_new_batch(tables.diverted, batch_id):
+                usable = delivered.where(~unusable)
+                tables.postdated.replace(_still_timely(known, usable).unionByName(_postdated(fresh, batch_id)))
+                _set_aside(tables.diverted, delivered.where(unusable | straggles), usable, batch_id)
 
-    return for_each_batch(first_deliveries.unionByName(deliveries.where(unusable)), warehouse, "order_changes", handle)
+    return for_each_batch(_side_by_side(first_deliveries, deliveries), warehouse, "order_changes", handle)
 
 
 def _not_among(changes: DataFrame, known: DataFrame) -> DataFrame:
@@ -85,17 +95,18 @@ def _postdated(changes: DataFrame, batch_id: int) -> DataFrame:
 
 def _still_timely(known: DataFrame, batch: DataFrame) -> DataFrame:
     """The known changes that a delivery after this batch could repeat without being late."""
-    horizon = batch.agg(F.max("_loaded_at") - F.lit(LATE_AFTER + DELIVERY_SLACK)).scalar()
+    horizon = batch.agg(F.max("_loaded_at") - F.lit(LATE_AFTER + REDELIVERY_SPAN)).scalar()
     return known.where(F.coalesce(F.col("_updated_at") >= horizon, F.lit(True)))
 
 
-def validated(changes: DataFrame, customers: DataFrame) -> DataFrame:
+def validated(changes: DataFrame, customers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the customer's country, the ``reasons`` against a change, and the ``route`` that follows from them."""
+    is_plausible = F.col("order_amount").between(settings.min_order_amount, settings.max_order_amount)
     reasons = {
         "order_id": F.isnull("order_id"),
         "customer": F.isnull("customer_country"),
         "order_date": F.expr("order_date IS NULL OR order_date > to_date(_loaded_at)"),
-        "amount": F.isnull("order_amount") | ~F.col("order_amount").between(*ORDER_AMOUNT_RANGE),
+        "amount": F.isnull("order_amount") | ~is_plausible,
         "status": ~F.col("status").isin(*ORDER_STATUSES),
     }
     return (
@@ -112,7 +123,7 @@ def validate_changes(warehouse: Warehouse, changes: DataFrame) -> DataStreamWrit
     routes = {tables.accepted.create(schema): "accepted", tables.quarantined.create(schema): "quarantined"}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with computed_once(validated(batch, customers.read())) as judged:
+        with computed_once(validated(batch, customers.read(), warehouse.settings)) as judged:
             append_each({table: judged.where(F.col("route") == route) for table, route in routes.items()}, batch_id)
 
     return for_each_batch(changes, warehouse, "order_validation", handle)
@@ -129,17 +140,17 @@ def pair_orders_with_lines(
     More ``groups`` split further but keep more copies of each order; the number must stay the same across restarts.
     """
     window = F.lit(PAIRING_WINDOW)
-    placed = order_changes.where("status = 'PENDING' AND order_id IS NOT NULL")
+    pending = order_changes.where("status = 'PENDING' AND order_id IS NOT NULL")
     placed = (
-        _watermarked(placed.select("order_id", "customer_id", "order_date", "_loaded_at"), "order_arrival")
+        _watermarked(pending.select("order_id", "customer_id", "order_date", "_loaded_at"), "order_arrival")
         .withColumnRenamed("_loaded_at", "order_loaded_at")
         .dropDuplicates()
         .withColumn("span", F.explode(F.array(*(_span(F.col("order_arrival") + edge) for edge in (-window, window)))))
         .withColumn("group", F.expr(f"explode(sequence(0, {groups - 1}))"))
     )
-    lines = line_changes.where("order_id IS NOT NULL AND item_sequence IS NOT NULL").drop("unit_price", "_updated_at")
+    numbered = line_changes.where("order_id IS NOT NULL AND item_sequence IS NOT NULL")
     lines = (
-        _watermarked(lines, "line_arrival")
+        _watermarked(numbered.drop("unit_price", "_updated_at"), "line_arrival")
         .withColumnsRenamed({"_loaded_at": "line_loaded_at", "order_id": "line_order_id"})
         .dropDuplicates()
         .withColumn("line_span", _span(F.col("line_arrival")))
@@ -158,29 +169,75 @@ def pair_orders_with_lines(
         "order_loaded_at",
         "line_loaded_at",
     )
-    table = OrderTables(warehouse).placed_lines.create(pairs.schema)
-    return for_each_batch(pairs, warehouse, "placed_order_lines", partial(append_once, table))
+    tables = OrderTables(warehouse)
+    tables.placed_lines.create(pairs.schema)
+    sides = tables.straggling_orders.create(pending.schema), tables.straggling_lines.create(numbered.schema)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        straggles = _may_be_behind(DELIVERY_SLACK, *sides)
+        with computed_once(batch):
+            paired, *delivered = _apart(batch)
+            append_once(tables.placed_lines, paired, batch_id)
+            for side, rows in zip(sides, delivered):
+                _set_aside(side, rows.where(straggles), rows, batch_id)
+
+    return for_each_batch(_side_by_side(pairs, pending, numbered), warehouse, "placed_order_lines", handle)
 
 
 def monitor_feed(warehouse: Warehouse, changes: DataFrame) -> DataStreamWriter:
-    """Keep the feed's volume, delay and bad rows per day-long window, one starting every six hours."""
+    """Keep the feed's volume, delay and bad rows per day-long window, one starting every six hours.
+
+    Each batch is added to the stored windows, four a day. That needs no watermark, so a straggler counts like any row.
+    """
+    table = OrderTables(warehouse).monitor.create(_window_totals(_in_windows(changes)).schema)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if is_new_batch(table, batch_id):
+            parts = _in_windows(batch).unionByName(table.read().drop("status"))
+            table.replace(_window_totals(parts), batch_id=batch_id)
+
+    return for_each_batch(changes, warehouse, "order_feed_monitor", handle)
+
+
+def _in_windows(changes: DataFrame) -> DataFrame:
+    """What each change adds to each of its windows."""
     incomplete = F.expr("order_id IS NULL OR customer_id IS NULL OR order_date IS NULL OR order_amount IS NULL")
     bad = incomplete | (F.col("order_amount") <= 0) | ~F.col("status").isin(*ORDER_STATUSES)
-    windows = (
-        _watermarked(changes, "arrival")
-        .groupBy(F.window("arrival", "24 hours", "6 hours"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(arrived_late()).alias("late_rows"),
-            F.count_if(bad).alias("bad_rows"),
-            F.max("_updated_at").alias("newest_update"),
-        )
-        .select(from_instant("window.start").alias("window_start"), "*", severity(F.col("bad_rows")).alias("status"))
-        .drop("window")
+    return changes.withColumn("window", F.window(to_instant("_loaded_at"), "24 hours", "6 hours")).select(
+        from_instant("window.start").alias("window_start"),
+        F.lit(1).alias("row_count"),
+        arrived_late().cast("int").alias("late_rows"),
+        F.when(bad, 1).otherwise(0).alias("bad_rows"),
+        F.col("_updated_at").alias("newest_update"),
     )
-    table = OrderTables(warehouse).monitor.create(windows.schema)
-    writer = for_each_batch(windows, warehouse, "order_feed_monitor", lambda batch, _: table.merge(batch))
-    return writer.outputMode("update")
+
+
+def _window_totals(parts: DataFrame) -> DataFrame:
+    counts = (F.sum(name).alias(name) for name in ("row_count", "late_rows", "bad_rows"))
+    totals = parts.groupBy("window_start").agg(*counts, F.max("newest_update").alias("newest_update"))
+    return totals.withColumn("status", severity(F.col("bad_rows")))
+
+
+def _side_by_side(*streams: DataFrame) -> DataFrame:
+    """One stream that carries several, so that a batch has both an operator's output and all that went into it."""
+    return union_all((rows.selectExpr(f"struct(*) AS part{number}") for number, rows in enumerate(streams)), pad=True)
+
+
+def _apart(batch: DataFrame) -> list[DataFrame]:
+    return [batch.where(F.isnotnull(part)).select(f"{part}.*") for part in batch.columns]
+
+
+def _may_be_behind(delay: timedelta, *sides: Table) -> Column:
+    """Whether a row is a straggler. Like Spark's watermark, this follows the feed that is furthest behind."""
+    newest = min(side.progress.get("newest_arrival", "") for side in sides)
+    return F.col("_loaded_at") <= time_literal(datetime.fromisoformat(newest) - delay) if newest else F.lit(False)
+
+
+def _set_aside(side: Table, rows: DataFrame, watermarked: DataFrame, batch_id: int) -> None:
+    """Append to a side table, and note with it how far the batch has moved its feed's watermark."""
+    newest = watermarked.agg(F.max("_loaded_at")).first()[0]
+    arrivals = side.progress.get("newest_arrival", ""), newest.isoformat() if newest else ""
+    append_once(side, rows, batch_id, newest_arrival=max(arrivals))
 
 
 def _span(arrival: Column) -> Column:

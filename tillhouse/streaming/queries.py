@@ -3,16 +3,14 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.bronze.tables import Bronze
 from tillhouse.dataset import NEXT_RUN, Dataset
 from tillhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, Entity
 from tillhouse.plans.catalog import Model
 from tillhouse.sources.campaigns import Campaigns
-from tillhouse.sources.csv_files import read_lines
-from tillhouse.sources.line_archive import restore_files
-from tillhouse.storage.files import Files
-from tillhouse.storage.scratch import scratch_path
+from tillhouse.sources.line_archive import RestoredFiles
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import loads, orders, summaries
 from tillhouse.streaming.replay import replay
@@ -21,15 +19,13 @@ from tillhouse.streaming.runtime import drain
 
 def stream_campaign_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign contacts after the older half of the files was ingested and, after a restart, the rest."""
-    warehouse, inbox = Warehouse.temporary(spark), scratch_path(spark)
-    Files(spark, inbox).make_folder(inbox)
-    files = restore_files(Dataset(spark, data_dir).campaign_lines())
-    job = loads.ingest_campaigns(warehouse, read_lines(spark, inbox, stream=True))
-    for delivery in (files[: len(files) // 2], files[len(files) // 2 :]):
-        for file in delivery:
-            file.deliver(inbox)
+    warehouse, files = Warehouse.temporary(spark), RestoredFiles(Dataset(spark, data_dir).campaign_lines())
+    job = loads.ingest_campaigns(warehouse, files.inbox)
+    is_older = F.col("modified_at") <= files.listing.agg(F.percentile_approx("modified_at", 0.5)).scalar()
+    for delivery in (is_older, ~is_older):
+        files.deliver(delivery)
         drain(job)
-    return Campaigns(warehouse).contacts.read()
+    return files.with_real_names(Campaigns(warehouse).contacts.read()).drop("folder")
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +83,7 @@ def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     A window warns on any bad row and errs on more than ten, hours before the nightly tests would.
     """
     warehouse = Warehouse.temporary(spark)
-    replay(_feeds(Dataset(spark, data_dir), ORDERS), partial(orders.monitor_feed, warehouse), stateful=True)
+    replay(_feeds(Dataset(spark, data_dir), ORDERS), partial(orders.monitor_feed, warehouse))
     return orders.OrderTables(warehouse).monitor.read()
 
 

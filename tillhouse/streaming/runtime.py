@@ -11,13 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.entities import Entity
 from tillhouse.session import in_parallel
+from tillhouse.storage.files import ANY_FILE_AGE
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
 
 def read_feed(spark: SparkSession, entity: Entity, inbox: str) -> DataFrame:
     """The Parquet files that appear below a folder, as a stream of change records."""
-    return spark.readStream.schema(entity.feed_schema).option("recursiveFileLookup", True).parquet(inbox)
+    reader = spark.readStream.schema(entity.feed_schema)
+    return reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE).parquet(inbox)
 
 
 def for_each_batch(
@@ -27,13 +29,18 @@ def for_each_batch(
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{warehouse.root}/streams/{job}")
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch's rows, unless the table already has them from an attempt before a stop."""
+def is_new_batch(table: Table, batch_id: int) -> bool:
+    """False if the table already has the batch from an attempt before a stop."""
     last = table.progress.get("batch_id", -1)
     if batch_id < last:
         raise RuntimeError(f"{table.path} holds batch {last} but the stream restarted at batch {batch_id}")
-    if batch_id > last:
-        table.append(rows, batch_id=batch_id)
+    return batch_id > last
+
+
+def append_once(table: Table, rows: DataFrame, batch_id: int, **progress) -> None:
+    """Append a batch's rows, unless the table already has them."""
+    if is_new_batch(table, batch_id):
+        table.append(rows, batch_id=batch_id, **progress)
     else:
         # A stateful stream fails unless the batch is computed, because that is what commits its state.
         rows.write.format("noop").mode("overwrite").save()

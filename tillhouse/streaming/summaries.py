@@ -17,13 +17,14 @@ from tillhouse.entities import ORDERS
 from tillhouse.functions.dates import utc_now
 from tillhouse.functions.money import money_total, total_value
 from tillhouse.functions.statuses import is_live_order
-from tillhouse.models.intermediate import order_totals, recency
+from tillhouse.models.intermediate import recency
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.build import refresh_model
 from tillhouse.plans.catalog import Model
-from tillhouse.plans.incremental import affected_keys
 from tillhouse.plans.refresh import Input, Target
+from tillhouse.rules import Settings
 from tillhouse.session import in_parallel
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runtime import for_each_batch
 
@@ -49,28 +50,60 @@ def _by_date(contributions: DataFrame) -> DataFrame:
     return contributions.groupBy("order_date").agg(*totals)
 
 
-def customer_spend(orders: DataFrame, run_time: datetime) -> DataFrame:
+def customer_spend(orders: DataFrame, run_time: datetime, settings: Settings) -> DataFrame:
     """Count, spend and status of every customer with a live order, whether or not the customer is known."""
-    totals = order_totals(orders.where(is_live_order()).where("customer_id IS NOT NULL"))
-    totals = totals.select("customer_id", "total_orders", "total_spent", "max_order_value", "last_order_date")
-    return _with_status(totals, run_time)
+    return _with_status(_by_customer(_spending(orders, sign=1)).drop("is_in_doubt"), run_time, settings)
 
 
 def update_customer_spend(target: Target, orders: Input) -> None:
-    """Total the old and new owners of changed orders again, since a maximum cannot be taken back.
+    """Add and subtract what the changed orders bring their customers.
 
-    The first batch of a day also takes the customers whose status the new date has changed.
+    A greatest amount or last date cannot be subtracted, so a customer who loses one is totalled from bronze again. The
+    first batch of a day also takes the customers whose status the new date has changed.
     """
-    causes = [orders.old_rows(), orders.new_rows()]
+    changes = _spending(orders.new_rows(), sign=1).unionByName(_spending(orders.old_rows(), sign=-1))
+    scope = changes.select("customer_id")
     if target.has_aged():
         stored = target.table.read().withColumnRenamed("customer_status", "earlier")
-        causes.append(_with_status(stored, target.run_time).where("customer_status != earlier"))
-    scope = affected_keys(["customer_id"], *causes)
-    target.revise(scope, target.compute(orders.now(scope)))
-
-
-def _with_status(totals: DataFrame, run_time: datetime) -> DataFrame:
-    return totals.withColumn("customer_status", recency(F.col("last_order_date"), run_time.date())["customer_status"])
+        aged = _with_status(stored, target.run_time, target.settings).where("customer_status != earlier")
+        scope = scope.union(aged.select("customer_id"))
+    stale = materialize(target.table.read(within=scope.distinct()))
+    totals = _by_customer(changes.unionByName(stale.drop("customer_status").withColumn("sign", F.lit(0))))
+    totals = materialize(totals.where("total_orders > 0"))
+    fresh = _with_status(totals.where("NOT is_in_doubt").drop("is_in_doubt"), target.run_time, target.settings)
+    doubtful = totals.where("is_in_doubt").select("customer_id")
+    target.revise(stale, fresh if doubtful.isEmpty() else fresh.unionByName(target.compute(orders.now(doubtful))))
+
+
+def _spending(orders: DataFrame, sign: int) -> DataFrame:
+    return orders.where(is_live_order() & F.isnotnull("customer_id")).selectExpr(
+        "customer_id",
+        f"{sign} AS sign",
+        f"{sign} AS total_orders",
+        f"order_amount * {sign} AS total_spent",
+        "order_amount AS max_order_value",
+        "order_date AS last_order_date",
+    )
+
+
+def _by_customer(spending: DataFrame) -> DataFrame:
+    """A total ``is_in_doubt`` if its greatest amount or last date is taken back, and no added order has it too."""
+    peaks = ("max_order_value", "last_order_date")
+    doubts = " OR ".join(
+        f"max({name}) = max(IF(sign < 0, {name}, NULL)) AND NOT max({name}) <=> max(IF(sign > 0, {name}, NULL))"
+        for name in peaks
+    )
+    return spending.groupBy("customer_id").agg(
+        F.sum("total_orders").alias("total_orders"),
+        money_total("total_spent").alias("total_spent"),
+        *(F.max(name).alias(name) for name in peaks),
+        F.expr(f"({doubts}) IS TRUE AS is_in_doubt"),
+    )
+
+
+def _with_status(totals: DataFrame, run_time: datetime, settings: Settings) -> DataFrame:
+    status = recency(F.col("last_order_date"), run_time.date(), settings)["customer_status"]
+    return totals.withColumn("customer_status", status)
 
 
 DAILY_REVENUE = Model(
@@ -81,6 +114,7 @@ DAILY_REVENUE = Model(
     function=daily_revenue,
     update=update_daily_revenue,
     stamped=False,
+    divided=False,
 )
 CUSTOMER_SPEND = Model(
     "live_customer_spend",
