@@ -57,7 +57,7 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     responses = read_warc(spark, path, f"{shared}, warc_record_id string, payload binary")
     responses = responses.where("warc_type = 'response'").withColumn("payload_bytes", F.length("payload").cast("long"))
     responses = stored(responses.drop("payload"))
-    targets = responses.selectExpr("warc_record_id AS warc_refers_to", "page_id AS refers_to", "payload_bytes").distinct()
+    targets = responses.selectExpr("warc_record_id warc_refers_to", "page_id refers_to", "payload_bytes").distinct()
     revisits = read_warc(spark, path, f"{shared}, warc_refers_to string").where("warc_type = 'revisit'")
     return responses.unionByName(lookup(revisits, targets, "warc_refers_to"), allowMissingColumns=True).selectExpr(
         "page_id",

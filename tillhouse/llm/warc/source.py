@@ -64,11 +64,15 @@ def register(spark: SparkSession) -> None:
 def read_warc(spark: SparkSession, path: str, schema: str = DEFAULT_SCHEMA, **options) -> DataFrame:
     """The records of a file, or of all ``.warc`` and ``.warc.gz`` files below a folder.
 
-    A missing header is null. A damaged file fails the read with its name, and is never skipped.
+    A missing header is null. A damaged file fails the read with its name, and is never skipped. Spark 4.1 keeps one
+    set of pushed filters per read, so a query that filters an archive in two ways must call this twice.
     """
     register(spark)
-    reader = spark.read.format("warc").schema(schema).option("minPartitions", spark.sparkContext.defaultParallelism)
-    return reader.options(**options).load(Files(spark, path).qualified(path))
+    wanted = StructType.fromDDL(schema)
+    reader = spark.read.format("warc").schema(wanted if "offset" in wanted.names else f"{schema}, offset long")
+    reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism).options(**options)
+    # A filter that is always true makes each query push its own, where it would otherwise inherit those of the last.
+    return reader.load(Files(spark, path).qualified(path)).where("offset >= 0").select(*wanted.names)
 
 
 def payload_digest(payload: bytes) -> str:
@@ -173,7 +177,7 @@ class WrittenFiles(api.WriterCommitMessage):
 
 
 class WarcWriter(api.DataSourceArrowWriter):
-    """Tasks write files ending in ``.open``, which readers ignore. Those of the winning attempts are renamed at the end.
+    """Tasks write files ending in ``.open``, which readers ignore. Those of the winning attempts are renamed last.
 
     A row's payload gives its digest header. The payload of a revisit is digested but not stored.
     """
