@@ -25,11 +25,17 @@ def shape_of(value: str) -> str:
 
 @dataclass(frozen=True)
 class Automaton:
-    """``moves[state][symbol]`` is the next state and the log probability of that move. State 0 is the start."""
+    """``moves[state][symbol]`` is the next state and the log probability of that move. State 0 is the start.
+
+    A loop cannot count, so if all examples had one ``length``, that is kept beside it.
+    """
 
     moves: list[dict[str, tuple[int, float]]]
+    length: int | None
 
     def log_likelihood(self, shape: str) -> float:
+        if self.length not in (None, len(shape)):
+            return -math.inf
         state, total = 0, 0.0
         for symbol in shape + END:
             state, log_probability = self.moves[state][symbol]
@@ -58,12 +64,12 @@ def infer_automaton(shapes: Mapping[str, int], alpha: float = 0.001) -> Automato
 
     # A move that no example made leads to the busiest state, which is the loop if there is one.
     busiest = max(kept, key=lambda state: state.uses.total())
-    return Automaton(
-        [
-            {symbol: (kept[state.children.get(symbol, busiest)], _log_probability(state, symbol)) for symbol in SYMBOLS}
-            for state in kept
-        ]
-    )
+    moves = [
+        {symbol: (kept[state.children.get(symbol, busiest)], _log_probability(state, symbol)) for symbol in SYMBOLS}
+        for state in kept
+    ]
+    lengths = set(map(len, shapes))
+    return Automaton(moves, lengths.pop() if len(lengths) == 1 else None)
 
 
 def _prefix_tree(shapes: Mapping[str, int]) -> _State:

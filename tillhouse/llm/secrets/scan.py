@@ -1,7 +1,7 @@
 """Scanning whole texts for credentials.
 
-Three fixed rules find the obvious ones. Beyond those, every long run of token characters is a *candidate*, scored by how
-much likelier its format is under the automaton of some credential family than under any automaton of ordinary strings.
+Three fixed rules find the obvious ones. Beyond those, every long run of token characters is a *candidate*, scored by
+how much likelier its format is under the automaton of some credential family than under any of ordinary strings.
 """
 
 import re
@@ -48,7 +48,8 @@ class FormatModel:
 
     @classmethod
     def infer(cls, shapes: Mapping[str, Counter]) -> "FormatModel":
-        automata = {name: infer_automaton(own) for name, own in sorted(shapes.items()) if own.total() >= FEWEST_EXAMPLES}
+        common = sorted(name for name in shapes if shapes[name].total() >= FEWEST_EXAMPLES)
+        automata = {name: infer_automaton(shapes[name]) for name in common}
         ordinary = [automata.pop(name) for name in list(automata) if _is_ordinary(name)]
         return cls(automata, ordinary)
 
@@ -67,9 +68,9 @@ def label_by_rules(documents: DataFrame, text_col: str = "text") -> DataFrame:
         for batch in batches:
             texts = batch.column(0)
             rule_at = {(row, match.span(match.lastindex)): kind for kind, row, match in _rule_matches(texts)}
-            found = [(rule_at.get((row, match.span()), ORDINARY), match[0]) for row, match in _matches(texts, CANDIDATE)]
-            if found:
-                yield pa.record_batch(list(map(pa.array, zip(*found))), ["family", "value"])
+            if found := list(_matches(texts, CANDIDATE)):
+                families = [rule_at.get((row, match.span()), ORDINARY) for row, match in found]
+                yield pa.record_batch({"family": families, "value": [match[0] for _, match in found]})
 
     return documents.select(F.col(text_col).cast("string")).mapInArrow(label, "family string, value string")
 
@@ -92,7 +93,9 @@ def fit_formats(labelled: DataFrame | None = None, max_examples: int = 5000) ->
     return FormatModel.infer(shapes)
 
 
-def with_secrets(documents: DataFrame, model: FormatModel, min_log_odds: float = 7, text_col: str = "text") -> DataFrame:
+def with_secrets(
+    documents: DataFrame, model: FormatModel, min_log_odds: float = 7, text_col: str = "text"
+) -> DataFrame:
     """Every row with its ``secrets``: spans in reading order. Those of kind ``format`` have a family and log odds.
 
     Each rule's matches are leftmost and do not overlap, and all of them are kept. A candidate is added if it reaches
