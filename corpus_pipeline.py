@@ -48,7 +48,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_evenly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the four fifths that make the most even mix of sources. Null counts as a source, and small ones stay whole."""
+    """Keep the four fifths that make the most even mix of sources. Null and very small sources count as one."""
     mixed = mix_sources(_wrapped(docs, "doc_id", "source"), even_weights(docs))
     return mixed.where("in_mix").select("document.*")
 

@@ -41,7 +41,7 @@ class PatternTables:
     def build(cls, words: Words, word_ids: np.ndarray, firsts: np.ndarray, length: int) -> "PatternTables":
         """Tables for the patterns that start at the benchmark's words ``firsts``."""
         block = min(BLOCK_WORDS, length)
-        shifts = np.full(1 << len(words).bit_length() + 4, min(length - block + 1, 255), np.uint8)
+        shifts = np.full(1 << max(len(words).bit_length() + 4, 20), min(length - block + 1, 255), np.uint8)
         for place in range(length - block + 1):  # Later places overwrite earlier ones with smaller shifts.
             shifts[words.phrase_hashes(firsts + place, block) % len(shifts)] = min(length - block - place, 255)
 

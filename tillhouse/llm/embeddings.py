@@ -181,7 +181,8 @@ def _directions(vectors: pa.Array, dimensions: int) -> np.ndarray:
     """Unit vectors of the given length. Shorter ones are padded with zeros, and longer ones wrap around and add up."""
     folded = np.empty((len(vectors), dimensions))
     for length, (rows, matrix) in _by_length(vectors).items():
-        folded[rows] = np.pad(matrix, [(0, 0), (0, -length % dimensions)]).reshape(len(rows), -1, dimensions).sum(axis=1)
+        padded = np.pad(matrix, [(0, 0), (0, -length % dimensions)])
+        folded[rows] = padded.reshape(len(rows), -1, dimensions).sum(axis=1)
     return folded / np.maximum(np.linalg.norm(folded, axis=1, keepdims=True), np.finfo(float).tiny)
 
 

@@ -90,7 +90,7 @@ def mix_sources(
     slots that they would have had, with ``in_mix`` false. A source of no weight has null slots and is not in the mix.
 
     A block is ``block_size`` rows, or that much of ``size_col``, such as a token count. A row belongs to the block in
-    which it starts, and a null or non-positive size counts as 1. Rows with null or repeated ids get neighbouring places.
+    which it starts, and a null or non-positive size counts as 1. Rows with null or repeated ids get adjacent places.
     Input columns with the new names are replaced. A hot source is spread over many tasks.
     """
     if block_size < 1:

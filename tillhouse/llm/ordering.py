@@ -26,10 +26,12 @@ def sorted_structs(documents: Sequence[str], struct: DataType) -> Column:
 
 def count_at_most(edges: Column, n_edges: int, value: Column) -> Column:
     """How many elements of the sorted array ``edges`` do not exceed ``value``, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(max(n_edges.bit_length(), 1)))])
-    return F.aggregate(
-        steps, F.lit(0), lambda found, step: F.when(F.get(edges, found + step - 1) <= value, found + step).otherwise(found)
-    )
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(edges, found + step - 1) <= value, found + step).otherwise(found)
+
+    steps = [1 << bit for bit in reversed(range(max(n_edges.bit_length(), 1)))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def with_total_before(rows: DataFrame, name: str, order: Sequence[str], amount: Column) -> DataFrame:

@@ -69,7 +69,7 @@ def platt_scaling(margin: np.ndarray, labels: np.ndarray) -> tuple[float, float]
 
 
 def threshold_for(chances: np.ndarray, labels: np.ndarray, precision: float) -> float:
-    """The lowest threshold, from a half up, at which the chosen examples are right at least ``precision`` of the time."""
+    """The lowest threshold, from a half up, at which at least the share ``precision`` of the chosen are right."""
     thresholds = np.linspace(0.5, 1, 101)
     chosen = chances >= thresholds[:, None]
     good_enough = (chosen & labels).sum(axis=1) >= precision * chosen.sum(axis=1)

@@ -109,7 +109,10 @@ def candidates(texts: DataFrame) -> DataFrame:
     proposed = F.concat(*(proposals(number, generator) for number, generator in enumerate(GENERATORS)))
     found = texts.where(F.col("text").rlike(ANY_CANDIDATE)).select("key", F.inline_outer(proposed))
     end = F.sum("advance").over(Window.partitionBy("key", "generator").orderBy("index")).cast("int")
-    is_certain = (F.when(F.col("generator") == number, each.certain(F.col("value"))) for number, each in enumerate(GENERATORS))
+    is_certain = (
+        F.when(F.col("generator") == number, generator.certain(F.col("value")))
+        for number, generator in enumerate(GENERATORS)
+    )
     placed = {
         "kind": F.lit([generator.kind for generator in GENERATORS])[F.col("generator")],
         "start": end - F.length("value"),

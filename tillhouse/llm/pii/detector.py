@@ -69,22 +69,28 @@ def with_personal_data(
     """
     text = F.col(text_col).cast("string")
     key, key_name, spans = F.struct(F.xxhash64(id_col), F.xxhash64(text)), spare_name("key"), spare_name("spans")
+    found = _chosen_spans(_scored(candidates(documents.select(key.alias("key"), text.alias("text"))), detector))
+    marked = lookup(documents.withColumn(key_name, key), found.toDF(key_name, spans), key_name)
+    return marked.withColumn("personal_data", F.coalesce(spans, F.array())).drop(key_name, spans)
+
+
+def _scored(proposed: DataFrame, detector: Detector) -> DataFrame:
+    """Each candidate with its calibrated ``probability``, and whether it ``passes``."""
     described = features()
     margin = F.expr(boosting.margin_sql(detector.trees, list(described)))
-    probability = 1 / (1 + F.exp(-(detector.slope * margin + detector.intercept)))
+    probability = F.when(~F.col("certain"), 1 / (1 + F.exp(-(detector.slope * margin + detector.intercept))))
     thresholds = (F.when(F.col("kind") == kind, threshold) for kind, threshold in detector.thresholds.items())
-    widest_first = Window.partitionBy("key").orderBy("start", F.desc("end"), F.desc("certain"), F.desc("probability"), "generator")
-    span = F.struct("kind", "start", "end", "certain", "probability")
-    found = (
-        candidates(documents.select(key.alias("key"), text.alias("text")))
-        .withColumns(described)
-        .withColumn("probability", F.when(~F.col("certain"), probability))
-        .select("key", "generator", "kind", "start", "end", "certain", "probability")
-        .withColumn("chosen", F.col("certain") | (F.col("probability") >= F.coalesce(*thresholds, F.lit(np.inf))))
-        .withColumn("reach", F.max(F.when(F.col("chosen"), F.col("end"))).over(widest_first.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("span", F.when(F.col("certain") | F.col("chosen") & (F.col("end") > F.coalesce("reach", F.lit(0))), span))
-        .groupBy("key")
-        .agg(in_reading_order(F.collect_list("span"), KINDS).alias(spans))
+    return (
+        proposed.withColumns(described)
+        .select("key", "generator", "kind", "start", "end", "certain", probability.alias("probability"))
+        .withColumn("passes", F.col("certain") | (F.col("probability") >= F.coalesce(*thresholds, F.lit(np.inf))))
     )
-    marked = lookup(documents.withColumn(key_name, key), found.withColumnRenamed("key", key_name), key_name)
-    return marked.withColumn("personal_data", F.coalesce(spans, F.array())).drop(key_name, spans)
+
+
+def _chosen_spans(scored: DataFrame) -> DataFrame:
+    """Per key, the certain candidates and those that pass and do not lie within another that does."""
+    order = "start", F.desc("end"), F.desc("certain"), F.desc("probability"), "generator"
+    earlier_or_wider = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    reach = F.coalesce(F.max(F.when(F.col("passes"), F.col("end"))).over(earlier_or_wider), F.lit(0))
+    span = F.expr("IF(certain OR passes AND end > reach, struct(kind, start, end, certain, probability), NULL)")
+    return scored.withColumn("reach", reach).groupBy("key").agg(in_reading_order(F.collect_list(span), KINDS))

@@ -9,33 +9,43 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PLACEHOLDERS = {"#": "0123456789", "N": "23456789", "H": "0123456789abcdef", "?": "abcdefghijklmnopqrstuvwxyz"}
+
+# What may stand before a value.
 PLAIN = ["", "???? ??? ", "??? ?????? ?? ", "?????, ", "????: ", "?????.\n"]
-PLAIN_AFTER = ["", ".", ", ???? ???", " ?? ?????", ".\n???? ??"]
 PHONE = ["Phone: ", "Tel. ", "call me on ", "my mobile is ", "fax ", "reach us at ", "Contact: ", "cell "]
 CARD = ["card number ", "Visa ", "my credit card is ", "Card: ", "debit card no. "]
 IDENTITY = ["SSN ", "SSN: ", "social security number ", "taxpayer id "]
 BANK = ["IBAN ", "IBAN: ", "transfer it to ", "bank account "]
 IMPERSONAL = ["order ", "Invoice no. ", "part ", "serial ", "ticket ", "tracking ", "ref: ", "SKU ", "???/", "??="]
+
+# What may stand after it.
+PROSE = ["", ".", ", ???? ???", " ?? ?????", ".\n???? ??"]
 UNITS = [" km", " bytes", " USD", " EUR", " units", " people"]
+EXPIRY = ["", " 0#/2#"]
+
+DATES = ["20##-0#-1#", "0#/1#/20##", "1#.0#.19##", "20##-0#-2# 1#:3#:0#", "19##-20##", "0#:4#:5#"]
+AMOUNTS = ["N ### ###", "N## ### ###", "N.###.###", "N#####.##", "N.########", "0.#######"]
+CODES = ["978-#-###-#####-#", "N#.#.N###.###", "N##.N##.N##.N##", "HH:HH:HH:HH:HH:HH", 32 * "H"]
+SERIES = ["# # # # # # # #", "N# N# N# N# N#", "#### #### #### ####", "4" + 15 * "#", "+N#.##", "N##-N###"]
 
-# What kind of personal data a value is, if any; its layouts; and what may stand before and after it.
+# What kind of personal data a value is, if any; its layouts; and its surroundings.
 CASES = [
-    ("email", ["????? [at] ?????? [dot] ???", "???.????(at)?????.??", "??## (at) ????(dot)??"], PLAIN + PHONE, PLAIN_AFTER),
-    ("ip", ["2HHH:HHHH:HH:HHHH:H:HHHH:HHH:HHHH", "2HHH:HHH::HHHH:H", "fe80::HHHH:HHH:HHHH:HHHH"], PLAIN, PLAIN_AFTER),
-    ("card", ["4### #### #### ####", "5###-####-####-####", "4###############", "37## ###### #####"], CARD, [" 0#/2#", ""]),
-    ("phone", ["(N##) N##-####", "N##-N##-####", "N##.N##.####", "(0##) #### ####"], PLAIN + PHONE, PLAIN_AFTER),
-    ("phone", ["0N ## ## ## ##", "0N# #### ####", "0N### ######", "0N#/#######"], PLAIN + PHONE, PLAIN_AFTER),
-    ("phone", ["N#########", "0N#########", "N##-####", "N## ### ###", "N## ### ####"], PHONE, PLAIN_AFTER),
-    ("ssn", ["###-##-####"], PLAIN + IDENTITY, PLAIN_AFTER),
-    ("ssn", ["### ## ####", "#########"], IDENTITY, PLAIN_AFTER),
-    ("iban", ["DE## #### #### #### #### ##", "GB## WEST #### #### #### ##", "FR" + 25 * "#"], PLAIN + BANK, PLAIN_AFTER),
-    ("iban", ["BE## #### #### ####", "AT" + 18 * "#"], BANK, PLAIN_AFTER),
-    (None, ["20##-0#-1#", "0#/1#/20##", "1#.0#.19##", "20##-0#-2# 1#:3#:0#", "19##-20##", "0#:4#:5#"], PLAIN + PHONE, PLAIN_AFTER),
-    (None, ["N ### ###", "N## ### ###", "N.###.###", "N#####.##", "N.########", "0.#######"], PLAIN + ["$"], UNITS + PLAIN_AFTER),
-    (None, [length * "#" for length in range(2, 25)], PLAIN + IMPERSONAL, PLAIN_AFTER + UNITS + ["???"]),
-    (None, ["N##-N##-####", "###-##-####", "####-####-####-####", "AB##CDEF####"], IMPERSONAL, PLAIN_AFTER),
-    (None, ["978-#-###-#####-#", "N#.#.N###.###", "N##.N##.N##.N##", "HH:HH:HH:HH:HH:HH", 32 * "H"], PLAIN + IMPERSONAL, PLAIN_AFTER),
-    (None, ["# # # # # # # #", "N# N# N# N# N#", "#### #### #### ####", "4" + 15 * "#", "+N#.##", "N##-N###"], PLAIN, PLAIN_AFTER),
+    ("email", ["????? [at] ?????? [dot] ???", "???.????(at)?????.??", "??## (at) ????(dot)??"], PLAIN + PHONE, PROSE),
+    ("ip", ["2HHH:HHHH:HH:HHHH:H:HHHH:HHH:HHHH", "2HHH:HHH::HHHH:H", "fe80::HHHH:HHH:HHHH:HHHH"], PLAIN, PROSE),
+    ("card", ["4### #### #### ####", "5###-####-####-####", "4###############", "37## ###### #####"], CARD, EXPIRY),
+    ("phone", ["(N##) N##-####", "N##-N##-####", "N##.N##.####", "(0##) #### ####"], PLAIN + PHONE, PROSE),
+    ("phone", ["0N ## ## ## ##", "0N# #### ####", "0N### ######", "0N#/#######"], PLAIN + PHONE, PROSE),
+    ("phone", ["N#########", "0N#########", "N##-####", "N## ### ###", "N## ### ####"], PHONE, PROSE),
+    ("ssn", ["###-##-####"], PLAIN + IDENTITY, PROSE),
+    ("ssn", ["### ## ####", "#########"], IDENTITY, PROSE),
+    ("iban", ["DE## #### #### #### #### ##", "GB## WEST #### #### #### ##", "FR" + 25 * "#"], PLAIN + BANK, PROSE),
+    ("iban", ["BE## #### #### ####", "AT" + 18 * "#"], BANK, PROSE),
+    (None, DATES, PLAIN + PHONE, PROSE),
+    (None, AMOUNTS, [*PLAIN, "$"], UNITS + PROSE),
+    (None, [length * "#" for length in range(2, 25)], PLAIN + IMPERSONAL, [*PROSE, *UNITS, "???"]),
+    (None, ["N##-N##-####", "###-##-####", "####-####-####-####", "AB##CDEF####"], IMPERSONAL, PROSE),
+    (None, CODES, PLAIN + IMPERSONAL, PROSE),
+    (None, SERIES, PLAIN, PROSE),
 ]
 
 
@@ -47,7 +57,8 @@ def starter_examples(spark: SparkSession, count: int = 4000, seed: int = 0) -> D
 
     def filled(part: str) -> Column:
         def fill(character: Column, place: Column) -> Column:
-            choices = F.coalesce(F.from_json(F.lit(json.dumps(PLACEHOLDERS)), "map<string, string>")[character], character)
+            placeholders = F.from_json(F.lit(json.dumps(PLACEHOLDERS)), "map<string, string>")
+            choices = F.coalesce(placeholders[character], character)
             return F.substring(choices, F.try_mod(chance(part, place), F.length(choices)) + 1, 1)
 
         layouts = F.col("case")[part]
@@ -55,7 +66,8 @@ def starter_examples(spark: SparkSession, count: int = 4000, seed: int = 0) -> D
 
     listed = json.dumps([dict(zip(("kind", "value", "before", "after"), case)) for case in CASES])
     layout = "array<struct<kind string, value array<string>, before array<string>, after array<string>>>"
-    cases = spark.range(count, numPartitions=2).withColumn("case", F.from_json(F.lit(listed), layout)[F.col("id") % len(CASES)])
+    case = F.from_json(F.lit(listed), layout)[F.col("id") % len(CASES)]
+    cases = spark.range(count, numPartitions=2).withColumn("case", case)
     span = "named_struct('kind', kind, 'start', length(before), 'end', length(before || value))"
     return cases.select("case.kind", *map(filled, ("before", "value", "after"))).selectExpr(
         "before || value || after AS text", f"filter(array({span}), span -> span.kind IS NOT NULL) AS spans"

@@ -66,7 +66,11 @@ def text_features(texts: pa.Array) -> np.ndarray:
 
 
 def fit_to_preferences(
-    documents: DataFrame, preferences: DataFrame, max_pairs: int = 50_000, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame,
+    preferences: DataFrame,
+    max_pairs: int = 50_000,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> Ranker:
     """Learn from at most ``max_pairs`` rows of ``winner`` and ``loser`` ids. Pairs that lack a text are left out."""
     pairs = preferences.select("winner", "loser").dropna()

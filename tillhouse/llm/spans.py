@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BIG_ENDIAN_MARK = "﻿".encode("utf-32-be")
+_BIG_ENDIAN_MARK = "\N{BYTE ORDER MARK}".encode("utf-32-be")
 
 
 def in_reading_order(spans: Column, kinds: Sequence[str]) -> Column:
@@ -20,7 +20,8 @@ def in_reading_order(spans: Column, kinds: Sequence[str]) -> Column:
 
 def listed(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(spelled, ",")
 
 
 def redacted(text: Column, spans: Column) -> Column:

@@ -27,7 +27,8 @@ TRAILING_PUNCTUATION = '.,;:!?")#$%&*'
 WORDS_PER_CALL = 200
 
 _SAMPLE_TEXTS = [
-    "  Hello, hello!\tDon't\nSTOP... Élan über ñandú 12.5%\r\n(x) a\vb\fc ΟΔΟΣ 日本語 é ́ <|endoftext|> ",
+    "  Hello, hello!\tDon't\nSTOP... Élan über ñandú 12.5%\r\n(x) a\vb\fc ΟΔΟΣ 日本語 <|endoftext|> ",
+    "e\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}",
     " ".join(f"A{chr(code)}b{sign}" for code in range(0xC0, 0x100) for sign in string.punctuation),
 ]
 
@@ -98,7 +99,8 @@ class _PieceEncoder:
         sizes = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
         if len(sizes) != len(stems):
             return _encode_each(self._tokenizer, pieces)
-        others_then_stems = pa.concat_arrays([_encode_each(self._tokenizer, pieces.filter(~is_stem)), as_lists(sizes, ids)])
+        others = _encode_each(self._tokenizer, pieces.filter(~is_stem))
+        others_then_stems = pa.concat_arrays([others, as_lists(sizes, ids)])
         return others_then_stems.take(np.argsort(np.argsort(is_stem, kind="stable")))
 
 
@@ -120,5 +122,5 @@ def _stems_and_punctuation(words: pa.Array) -> pa.Array:
     is_plain = pc.match_substring_regex(words, f"^[{LOWER_LETTERS}{UPPER_LETTERS}]+[{TRAILING_PUNCTUATION}]*$")
     lowered = pc.utf8_lower(words)
     letters = string.ascii_lowercase + "".join(map(chr, range(0xDF, 0x100)))
-    parted = pc.binary_join_element_wise(pc.ascii_rtrim(lowered, TRAILING_PUNCTUATION), pc.utf8_ltrim(lowered, letters), " ")
-    return pc.if_else(is_plain, parted, words)
+    stems, punctuation = pc.ascii_rtrim(lowered, TRAILING_PUNCTUATION), pc.utf8_ltrim(lowered, letters)
+    return pc.if_else(is_plain, pc.binary_join_element_wise(stems, punctuation, " "), words)

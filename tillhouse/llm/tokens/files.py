@@ -96,7 +96,8 @@ def _write_part(
             lengths = rows["ids"].value_lengths().to_numpy()
             tokens = np.insert(rows["ids"].flatten().to_numpy(), np.cumsum(lengths), end_id)
             grammar, offset = compress(tokens), file.tell()
-            ids, is_null = rows["id"].fill_null(0).to_numpy().view(np.uint64), np.asarray(rows["id"].is_null(), np.uint8)
+            ids = rows["id"].fill_null(0).to_numpy().view(np.uint64)
+            is_null = np.asarray(rows["id"].is_null(), np.uint8)
             n_bytes = file.write(pack([ids, is_null, lengths + 1, *vars(grammar).values()]))
             place = {"part": part, "file": name, "offset": offset, "n_bytes": n_bytes}
             counts = {"n_documents": len(rows), "n_tokens": len(tokens), "n_rules": len(grammar.lefts)}
