@@ -26,6 +26,8 @@ from tillhouse.llm.words import Words, shingle_sets
 from tillhouse.operators.joins import lookup
 
 SUBSET_SIZE = 2
+# A subset is a row that is shuffled twice, while a step along an inverted list is one cell of a matrix product.
+STEPS_PER_SUBSET = 100
 # A longer prefix always counts as large, which keeps the subsets of one set under 33,000.
 LONGEST_SMALL_PREFIX = 256
 # The screen reads this fraction of the required overlap beyond the shortest prefix that would be safe. The margin
@@ -73,7 +75,7 @@ def jaccard_components(
 def cheapest_boundary(sets: DataFrame) -> int:
     """The prefix length up to which listing subsets saves the most over scanning inverted lists."""
     length = F.col("prefix_length")
-    saving = F.sum(F.col("scan_cost") - length * (length - 1) / 2)
+    saving = F.sum(F.col("scan_cost") - STEPS_PER_SUBSET * length * (length - 1) / 2)
     savings = np.zeros(LONGEST_SMALL_PREFIX + 1)
     for prefix_length, saved in sets.where(length <= LONGEST_SMALL_PREFIX).groupBy(length).agg(saving).collect():
         savings[prefix_length] = saved
