@@ -58,16 +58,17 @@ def jaccard_components(
         raise ValueError("width must be positive, and min_percent from 1 to 100")
     ship_library(documents.sparkSession)
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    sketches = stored(_shingled(texts, width, partial(_screened_length, min_percent=min_percent)))
-    originals = sketches.where("fingerprint IS NOT NULL").groupBy("fingerprint", "size")
+    summaries = stored(_shingled(texts, width, kept_length=lambda size: 0).drop("shingles"))
+    originals = summaries.where("fingerprint IS NOT NULL").groupBy("fingerprint", "size")
     originals = stored(originals.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
 
-    suspects = stored(_screen(originals, sketches, min_percent))
-    sets = stored(_rarest_first(_whole_sets(texts, suspects, width), min_percent))
+    prefixes = _shingled(texts, width, partial(_screened_length, min_percent=min_percent))
+    suspects = stored(_screen(originals, prefixes, min_percent))
+    sets = stored(_rarest_first(suspects, _whole_sets(texts, suspects, width), min_percent))
     postings = _postings(sets, cheapest_boundary(sets) if boundary is None else boundary, min_percent)
     items = sets.select("id", "copies", "size", "shingles")
     links = link_items(items, postings, ["key"], partial(_similar, min_percent=min_percent))
-    return share_among_copies(sketches, originals, links).select(
+    return share_among_copies(summaries, originals, links).select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id", "n_links"
     )
 
@@ -113,42 +114,43 @@ def _shingled(texts: DataFrame, width: int, kept_length=lambda size: size) -> Da
     return texts.mapInArrow(shingle, f"{carried}, size long, fingerprint binary, shingles array<long>")
 
 
-def _screen(originals: DataFrame, sketches: DataFrame, min_percent: int) -> DataFrame:
+def _screen(originals: DataFrame, prefixes: DataFrame, min_percent: int) -> DataFrame:
     """The originals that can have a partner at all, judged from under a third of their shingles.
 
     In hash order, the prefixes of two similar sets share at least the margin of the smaller one. Counting the
-    shingles that only one document lists takes two aggregates and no join, so frequent shingles cost nothing extra.
+    shingles that only one set lists takes two aggregates and no join, so frequent shingles cost nothing extra.
     """
-    listed = sketches.where("fingerprint IS NOT NULL").select("id", F.explode("shingles").alias("shingle"))
-    holders = listed.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last_id"))
-    unshared = holders.where("id = last_id").groupBy("id").agg(F.count("*").alias("unshared"))
+    listed = prefixes.where("fingerprint IS NOT NULL").selectExpr("id", "xxhash64(fingerprint) AS owner", "shingles")
+    holders = listed.withColumn("shingle", F.explode("shingles")).groupBy("shingle")
+    holders = holders.agg(F.min("id").alias("id"), F.expr("min(owner) = max(owner) AS is_alone"))
+    unshared = holders.where("is_alone").groupBy("id").agg(F.count("*").alias("unshared"))
     required = _required_overlap(F.col("size"), min_percent)
     shared = F.col("size") - required + F.ceil(required / SCREEN_MARGIN) - F.coalesce("unshared", F.lit(0))
     least_margin = F.ceil(_required_overlap(required, min_percent) / SCREEN_MARGIN)
-    return originals.join(unshared, "id", "left").where(shared >= least_margin).select("id", "fingerprint", "copies")
+    suspects = originals.join(unshared, "id", "left").where(shared >= least_margin)
+    return suspects.groupBy("id").agg(F.expr("min(struct(fingerprint, size, copies)) AS own")).select("id", "own.*")
 
 
 def _whole_sets(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
-    """The suspects' sets in full: one for each id, even if the id is on several rows."""
-    wanted = suspects.groupBy("id").agg(F.expr("min(fingerprint) AS wanted"), F.expr("min_by(copies, fingerprint) copies"))
-    distinct_texts = texts.join(wanted, "id").dropDuplicates(["id", "text"])
-    sets = _shingled(distinct_texts, width).where("fingerprint = wanted")
-    return stored(sets.select("id", "copies", "size", "shingles"))
+    """The suspects' ``shingles`` in full: once for each id, even if the id is on several rows."""
+    wanted = texts.join(suspects.selectExpr("id", "fingerprint AS wanted"), "id").distinct()
+    return stored(_shingled(wanted, width).where("fingerprint = wanted").select("id", "shingles"))
 
 
-def _rarest_first(sets: DataFrame, min_percent: int) -> DataFrame:
+def _rarest_first(suspects: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Keep each set's shared shingles, rarest first, so that boilerplate stays out of the prefixes.
 
     Shingles that no other set has would come first and match nothing: leaving them out just shortens the prefix.
     ``scan_cost`` estimates the total length of the prefix's inverted lists.
     """
-    listed = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    listed = sets.select("id", F.explode("shingles").alias("shingle"))
     frequencies = listed.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    ranked = lookup(listed, frequencies, "shingle", "inner").groupBy("id", "copies", "size")
+    ranked = lookup(listed, frequencies, "shingle", "inner").groupBy("id")
     ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ranked"))
     spare = F.size("shingles") - _required_overlap(F.col("size"), min_percent)
     return (
-        ranked.withColumn("shingles", F.array_distinct("ranked.shingle"))
+        ranked.join(suspects.select("id", "copies", "size"), "id")
+        .withColumn("shingles", F.array_distinct("ranked.shingle"))
         .where(spare >= 0)
         .withColumn("prefix_length", F.least(spare + SUBSET_SIZE, F.size("shingles")).cast("int"))
         .withColumn("scan_cost", F.expr("aggregate(slice(ranked.holders, 1, prefix_length), 0L, (sum, n) -> sum + n)"))
@@ -159,7 +161,7 @@ def _rarest_first(sets: DataFrame, min_percent: int) -> DataFrame:
 def _postings(sets: DataFrame, boundary: int, min_percent: int) -> DataFrame:
     """Every set is on the inverted lists of its prefix, which only large sets probe. Small ones probe by subsets."""
     small = (F.col("prefix_length") <= boundary) & (_required_overlap(F.col("size"), min_percent) >= SUBSET_SIZE)
-    subsets = "flatten(transform(prefix, (last, at) -> transform(slice(prefix, 1, at), first -> xxhash64(first, last))))"
+    subsets = "flatten(transform(prefix, (last, at) -> transform(slice(prefix, 1, at), one -> xxhash64(one, last))))"
     return (
         sets.withColumns({"small": small, "prefix": F.slice("shingles", 1, F.col("prefix_length"))})
         .selectExpr("*", f"posexplode(IF(small, concat(prefix, {subsets}), prefix)) AS (position, key)")
