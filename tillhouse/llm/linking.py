@@ -21,6 +21,8 @@ from tillhouse.operators.joins import lookup
 # A part of a block holds about this many members, or fewer if they carry more than this many numbers between them.
 PART_MEMBERS = 512
 PART_NUMBERS = 1 << 20
+# Where that is more than a task's even share of all members, parts shrink to the share, but not below this.
+FEWEST_PART_MEMBERS = 64
 # How many inverted lists are multiplied at a time when overlaps are counted.
 LISTS_AT_ONCE = 4096
 
@@ -88,7 +90,9 @@ def _block_members(postings: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _tiles(items: DataFrame, members: DataFrame) -> DataFrame:
     """Each item once for every tile that it is in, with the ``earlier`` blocks that it also belongs to."""
-    load = F.sum(F.greatest("size", F.lit(PART_NUMBERS // PART_MEMBERS)))
+    share = members.count() // int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part_members = min(max(share, FEWEST_PART_MEMBERS), PART_MEMBERS)
+    load = F.sum(F.greatest("size", F.lit(PART_NUMBERS // part_members)))
     parts = members.groupBy("block").agg(F.ceil(load / PART_NUMBERS).alias("parts"))
     places = lookup(members, parts, "block").groupBy("id")
     places = places.agg(F.sort_array(F.collect_list(F.struct("block", "parts"))).alias("places"))
