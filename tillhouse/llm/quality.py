@@ -30,8 +30,10 @@ BYTE_CLASSES = (
     bytes(range(0xC0, 0x100)),
 )
 N_FEATURES = 2 * (len(BYTE_CLASSES) + 7)
-PAIRS_PER_LABEL = 4
+PAIRS_PER_LABEL = 8
 RIDGE = 1e-5
+# The ridge applies to features scaled by their spread plus this, lest one that hardly varies gets a huge weight.
+LEAST_SPREAD = 0.05
 # Strengths are counted in bins of this width. Features lie between 0 and 1, so the weights bound the number of bins.
 BIN_WIDTH = 1 / 1024
 QUANTILE_STEPS = 1000
@@ -110,6 +112,8 @@ def fit_to_labels(
 def bradley_terry(differences: np.ndarray) -> np.ndarray:
     """The weights of least mean logistic loss, with a small ridge, for winners' minus losers' features."""
     weights, count = np.zeros(differences.shape[1]), max(len(differences), 1)
+    spread = np.sqrt(np.square(differences).sum(axis=0) / count) + LEAST_SPREAD
+    differences = differences / spread
 
     def loss(trial: np.ndarray) -> float:
         return np.logaddexp(0, -(differences @ trial)).sum() / count + RIDGE / 2 * trial @ trial
@@ -124,7 +128,7 @@ def bradley_terry(differences: np.ndarray) -> np.ndarray:
         while loss(weights - step) > loss(weights):
             step /= 2
         weights -= step
-    return weights
+    return weights / spread
 
 
 def with_strength(documents: DataFrame, ranker: Ranker, text_col: str = "text") -> DataFrame:
