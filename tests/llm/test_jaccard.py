@@ -25,7 +25,7 @@ def brute_force(texts: dict, width: int = 5, percent: int = 75) -> dict:
 
 
 def tangled_texts() -> list:
-    """Copies, a dense cluster, a long chain, shared boilerplate, and pairs on both sides of the threshold."""
+    """Copies, a dense cluster, a long chain, boilerplate, templates, and pairs on both sides of the threshold."""
     draw, long, boilerplate = random.Random(0), prose(1, 400).split(), prose(2, 60)
     texts = [*ODD_TEXTS, *ODD_TEXTS[:4], "ONE", "one two", "two one", "a b c d e", "A\tb\nc\vd\fe\r", "É", "é"]
     texts += [edited(prose(3, 120), seed, seed % 5) for seed in range(70)]
@@ -33,6 +33,8 @@ def tangled_texts() -> list:
     texts += [f"{boilerplate} {prose(100 + seed, seed)}" for seed in range(40)]
     texts += [" ".join(prose(4, 200).split()[:length]) for length in (7, 8, 10, 12, 78, 79, 104, 137, 138)]
     texts += [" ".join(draw.choices("ab", k=draw.randint(4, 40))) for _ in range(80)]
+    texts += [f"{prose(5, 50)} page{seed % 15} {prose(6 + seed % 2, 4)}" for seed in range(40)]
+    texts += [prose(8, 44), *(f"{prose(8 + seed % 2, 44)} {prose(200 + seed, 10)}" for seed in range(12))]
     draw.shuffle(texts)
     return texts
 

@@ -65,9 +65,7 @@ def jaccard_components(
     prefixes = _shingled(texts, width, partial(_screened_length, min_percent=min_percent))
     suspects = stored(_screen(originals, prefixes, min_percent))
     sets = stored(_rarest_first(suspects, _whole_sets(texts, suspects, width), min_percent))
-    postings = _postings(sets, cheapest_boundary(sets) if boundary is None else boundary, min_percent)
-    items = sets.select("id", "copies", "size", "shingles")
-    links = link_items(items, postings, ["key"], partial(_similar, min_percent=min_percent))
+    links = _link_sets(sets, boundary, min_percent)
     return share_among_copies(summaries, originals, links).select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id", "n_links"
     )
@@ -158,6 +156,25 @@ def _rarest_first(suspects: DataFrame, sets: DataFrame, min_percent: int) -> Dat
     )
 
 
+def _link_sets(sets: DataFrame, boundary: int | None, min_percent: int) -> DataFrame:
+    """Each set's ``n_links`` to documents with other sets, and its ``component_id``.
+
+    Pages filled in from one template differ only in shingles that nobody else has. Where such twins are similar, the
+    join cannot tell them from copies, so one of them enters it for all.
+    """
+    shared = F.size("shingles").cast("long")
+    is_like_its_twins = 100 * shared >= min_percent * (2 * F.col("size") - shared)
+    hashes = (F.xxhash64(F.lit(seed), "size", "shingles", F.when(~is_like_its_twins, F.col("id"))) for seed in (1, 2))
+    twins = sets.select("id", "copies", F.struct(*hashes).alias("fingerprint"))
+    firsts = stored(twins.groupBy("fingerprint").agg(F.min("id").alias("id"), F.sum("copies").alias("copies")))
+    sets = stored(sets.drop("copies").join(firsts.drop("fingerprint"), "id"))
+
+    postings = _postings(sets, cheapest_boundary(sets) if boundary is None else boundary, min_percent)
+    items = sets.select("id", "copies", "size", "shingles")
+    links = link_items(items, postings, ["key"], partial(_similar, min_percent=min_percent))
+    return share_among_copies(twins, firsts, links).selectExpr("id", "n_links - copies + 1 AS n_links", "component_id")
+
+
 def _postings(sets: DataFrame, boundary: int, min_percent: int) -> DataFrame:
     """Every set is on the inverted lists of its prefix, which only large sets probe. Small ones probe by subsets."""
     small = (F.col("prefix_length") <= boundary) & (_required_overlap(F.col("size"), min_percent) >= SUBSET_SIZE)
