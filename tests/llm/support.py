@@ -1,4 +1,4 @@
-"""Small corpora and plain reference computations. All texts here are made up for the tests."""
+"""Small corpora and plain computations to compare with. All texts here are made up for the tests."""
 
 import random
 import string

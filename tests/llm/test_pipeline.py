@@ -37,15 +37,15 @@ def test_the_run_keeps_most_documents_unchanged_and_shards_them(finished):
 
 def test_each_stage_removes_just_what_is_planted_for_it(spark, clean_texts):
     texts = dict(enumerate(clean_texts[:99]))
-    texts |= {100: " ".join(f"{word}!!" for word in texts[0].upper().split()), 101: "spam " * 300}
+    texts |= {100: texts[0].replace(" ", "### "), 101: "spam " * 300}
     texts |= {200: texts[1], 201: edited(texts[2], 0, 1)}
     texts |= {300: f"{clean_texts[99][:1000]} {sample_rows('benchmark')[0]['text']}"}
-    rows = [(key, text, "en", "small" if key < 9 else "hot", len(text)) for key, text in texts.items()]
+    rows = [(key, text, "en", "small" if key < 40 else "hot", len(text)) for key, text in texts.items()]
     outputs = through_stages(spark, frame(spark, rows, SCHEMA))
     kept = [set(texts), *({row.doc_id for row in rows} for rows in outputs.values())]
     assert [before - after for before, after in zip(kept, kept[1:4])] == [{100, 101}, {200, 201}, {300}]
     mix = Counter(row.source for row in outputs["source_mix"])
-    assert kept[4] == kept[5] and mix["small"] >= 8 and 64 <= mix["hot"] <= 76
+    assert kept[4] == kept[5] and mix["small"] == 40 and 40 <= mix["hot"] <= 44
 
 
 def test_odd_rows_and_clashing_columns_pass_through_unharmed(spark, clean_texts):

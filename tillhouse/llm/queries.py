@@ -58,7 +58,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in a mix of four fifths of the corpus, as even among the sources as they allow."""
+    """Every document's place in the most even mix of sources that lasts for four fifths of the corpus."""
     documents = read_table(spark, folder, "documents").select("doc_id", "source")
     return mix_sources(documents, even_weights(documents))
 

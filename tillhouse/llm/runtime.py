@@ -1,14 +1,11 @@
-"""What the corpus jobs need from the session: their code on the workers, stored steps, and files inside tasks."""
+"""What the corpus jobs need from the session: their code on the workers, and stored steps."""
 
 import io
-import os
 import zipfile
 from functools import lru_cache
 from pathlib import Path
-from urllib.parse import quote, urlsplit
 from uuid import uuid4
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.storage.files import Files
@@ -49,10 +46,3 @@ def stored(rows: DataFrame) -> DataFrame:
 def spare_name(purpose: str) -> str:
     """A name for a working column that no input column can have."""
     return f"_{purpose}_{uuid4().hex[:8]}"
-
-
-def open_store(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system that holds a path or URI, and the path within it."""
-    if urlsplit(location).scheme:
-        return fs.FileSystem.from_uri(quote(location, safe=":/@"))
-    return fs.LocalFileSystem(), os.path.abspath(location)

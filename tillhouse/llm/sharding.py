@@ -41,7 +41,7 @@ def quantise(rows: DataFrame, dimensions: Sequence[str], bits: int) -> list[Colu
     """For each dimension, of any ordered type, an expression for its cell from 0 to ``2 ** bits - 1``.
 
     A value's cell is its exact middle rank among all rows, so cells keep the order of values and fill evenly however
-    skewed the column is. Null is the least value. At most one edge per cell reaches the driver.
+    skewed the column is. Null is the least value. At most one edge per cell is collected.
     """
     types = {f"value{axis}": rows.schema[name].dataType for axis, name in enumerate(dimensions)}
     nulls = {value: F.lit(None).cast(kind) for value, kind in types.items()}

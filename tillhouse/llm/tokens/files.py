@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of, small_slices
 from tillhouse.llm.ordering import with_total_before
-from tillhouse.llm.runtime import open_store, ship_library, stored
+from tillhouse.llm.runtime import ship_library, stored
+from tillhouse.llm.stores import open_store
 from tillhouse.llm.tokens.encoder import Encoder, load_encoder
 from tillhouse.llm.tokens.grammar import Grammar, compress, pack, unpack
 from tillhouse.storage.files import Files

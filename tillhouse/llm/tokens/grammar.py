@@ -1,7 +1,7 @@
 """Re-Pair grammar compression of one shard of token ids.
 
 Re-Pair (Larsson and Moffat, "Off-Line Dictionary-Based Compression", 1999) keeps replacing the most frequent pair of
-neighbouring symbols by a new nonterminal. Here each round replaces many pairs at once; where occurrences overlap, the
+neighbouring symbols by a new nonterminal. Here each pass replaces many pairs at once; where occurrences overlap, the
 more frequent pair wins, as it would one at a time. The stored expansion lengths let a reader descend straight to any
 range of tokens.
 """
@@ -16,7 +16,7 @@ from tillhouse.llm.arrays import offsets_of
 
 # A rule takes the room of about three symbols, so it pays from its fourth use on.
 MIN_USES = 4
-# Compression ends with the first round that shortens the sequence by less than this.
+# Compression ends with the first pass that shortens the sequence by less than this.
 MIN_GAIN = 0.03
 SYMBOLS_EXPANDED_AT_ONCE = 1 << 14
 
@@ -100,7 +100,7 @@ def unpack(data: bytes) -> list[np.ndarray]:
 
 
 def _replace_frequent_pairs(sequence: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One round: the shorter sequence, and the left and right symbols of the new rules."""
+    """One pass: the shorter sequence, and the left and right symbols of the new rules."""
     pairs = sequence[:-1].astype(np.uint32 if n_symbols < 1 << 16 else np.uint64) * n_symbols + sequence[1:]
     frequent = _frequent_pairs(pairs)
     ranks = _ranks(pairs, frequent)
@@ -126,7 +126,7 @@ def _frequent_pairs(pairs: np.ndarray) -> np.ndarray:
 
 
 def _ranks(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Each pair's place in ``frequent`` from 1, or 0. Of two that hash alike, the rarer waits for a later round."""
+    """Each pair's place in ``frequent`` from 1, or 0. Of two that hash alike, the rarer waits for a later pass."""
     bits = min(len(frequent).bit_length() + 2, 8 * pairs.itemsize)
     multiplier, shift = _HASH_MULTIPLIER.astype(pairs.dtype), 8 * pairs.itemsize - bits
     table = np.zeros(1 << bits, np.int32)

@@ -29,7 +29,8 @@ from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
 
-from tillhouse.llm.runtime import open_store, ship_library
+from tillhouse.llm.runtime import ship_library
+from tillhouse.llm.stores import open_store
 from tillhouse.llm.warc.records import BLANK_LINE, DamagedArchive, Record, encode_record, scan_records
 from tillhouse.storage.files import Files
 
