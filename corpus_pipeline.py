@@ -32,7 +32,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     groups = jaccard_components(docs).where("doc_id IS NOT NULL").groupBy("doc_id")
     verdicts = stored(groups.agg(F.expr("bool_and(doc_id = component_id) AS kept"), F.count("*").alias("n_rows")))
     identified = _wrapped(docs, "doc_id").where("doc_id IS NOT NULL")
-    kept = identified.join(verdicts.where("NOT kept OR n_rows > 1"), "doc_id", "anti")
+    kept = identified.join(verdicts.where("NOT kept OR n_rows > 1").hint("shuffle_hash"), "doc_id", "anti")
     repeated_ids = verdicts.where("kept AND n_rows > 1")
     if not repeated_ids.isEmpty():
         rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("document.text"), F.to_json("document")))
