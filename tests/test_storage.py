@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, stopping_at_commit
 from tillhouse import handover
 from tillhouse.operators.changes import revisions_between
+from tillhouse.session import in_parallel
 from tillhouse.storage.files import Files
 from tillhouse.storage.schema_guard import SchemaChangeError
-from tillhouse.storage.scratch import scratch_path
+from tillhouse.storage.scratch import materialize, releasing_scratch, scratch_path
 from tillhouse.storage.table import Table, by_key_range
 
 SCHEMA = "id long, name string"
@@ -144,3 +145,16 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
     cluster.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster)
+
+
+def test_a_job_releases_just_the_scratch_folders_that_it_made(spark):
+    def are_there(*frames) -> list[bool]:
+        return [Files(spark, file).exists(file) for file in (rows.inputFiles()[0] for rows in frames)]
+
+    earlier = materialize(spark.range(1))
+    with releasing_scratch(spark):
+        with releasing_scratch(spark, keep_last=True):
+            steps = in_parallel(spark, materialize, [earlier, earlier])
+            result = materialize(steps[0].union(steps[1]))
+        assert are_there(*steps, result) == [False, False, True]
+    assert are_there(earlier, result) == [True, False]

@@ -10,6 +10,7 @@ from tillhouse.entities import BY_BRONZE_NAME
 from tillhouse.plans.catalog import LAYERS, MODELS, Model
 from tillhouse.plans.refresh import Input, Target
 from tillhouse.session import in_parallel
+from tillhouse.storage.scratch import releasing_scratch
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
@@ -50,17 +51,18 @@ def refresh_model(warehouse: Warehouse, model: Model, run_time: datetime, full_r
     compute = partial(model.compute, run_time=run_time, settings=settings)
     target = Target(table, run_time, settings, {**due, "run_time": run_time.isoformat()}, compute)
 
-    if full_refresh or "inputs" not in done:
-        log.info("building %s in full", model.name)
-        target.start_over(compute(*(source.now() for source in inputs)))
-    elif due.items() <= done.items():
-        log.info("%s is up to date", model.name)
-    elif model.update is None or any(source.revisions is None for source in inputs):
-        log.info("rebuilding %s", model.name)
-        target.replace(compute(*(source.now() for source in inputs)))
-    else:
-        log.info("updating %s", model.name)
-        model.update(target, *inputs)
+    with releasing_scratch(warehouse.spark):
+        if full_refresh or "inputs" not in done:
+            log.info("building %s in full", model.name)
+            target.start_over(compute(*(source.now() for source in inputs)))
+        elif due.items() <= done.items():
+            log.info("%s is up to date", model.name)
+        elif model.update is None or any(source.revisions is None for source in inputs):
+            log.info("rebuilding %s", model.name)
+            target.replace(compute(*(source.now() for source in inputs)))
+        else:
+            log.info("updating %s", model.name)
+            model.update(target, *inputs)
     return table
 
 

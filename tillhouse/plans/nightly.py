@@ -17,6 +17,7 @@ from tillhouse.plans.verification import verify_warehouse
 from tillhouse.session import in_parallel
 from tillhouse.sources.campaigns import Campaigns
 from tillhouse.sources.landing import Capture, land, landing_table, runs_between
+from tillhouse.storage.scratch import releasing_scratch
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
@@ -48,13 +49,14 @@ class NightlyJob:
         """
         stages = STAGES[: STAGES.index(last_stage) + 1]
         try:
-            self._land()
-            if "bronze" in stages:
-                in_parallel(self.warehouse.spark, partial(self._merge, run_time=run_time), ENTITIES)
-            build_models(self.warehouse, run_time, layers=stages, full_refresh=self.full_refresh)
-            if "checks" not in stages:
-                return True
-            passed = verify_warehouse(self.warehouse, run_time, self.feeds)
+            with releasing_scratch(self.warehouse.spark):
+                self._land()
+                if "bronze" in stages:
+                    in_parallel(self.warehouse.spark, partial(self._merge, run_time=run_time), ENTITIES)
+                build_models(self.warehouse, run_time, layers=stages, full_refresh=self.full_refresh)
+                if "checks" not in stages:
+                    return True
+                passed = verify_warehouse(self.warehouse, run_time, self.feeds)
         except Exception:
             self.warehouse.record("nightly", run_time, succeeded=False)
             raise

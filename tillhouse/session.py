@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,9 @@ SETTINGS = {
     # Split hot partitions of joins, and join by hashing wherever one side's partitions measure small.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Partitions are measured compressed, and the rows of one hot key compress far better than others.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Keep streaming state off the heap, and checkpoint only what a batch changed in it.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,5 +50,5 @@ def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Itera
     if len(items) <= 1:
         return [job(item) for item in items]
     with ThreadPoolExecutor(len(items)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]

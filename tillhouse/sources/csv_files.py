@@ -54,7 +54,8 @@ class CsvFiles:
     """Some listed files. Only ``line_end`` ends a line; with None, each of LF, CRLF and CR does.
 
     ``described`` is the listing with each file's ``header``, its number of ``data_lines``, and whether it
-    ``is_readable``. Blank lines count nowhere, so the header is the first line with more than spaces.
+    ``is_readable``. Blank lines count nowhere, so the header is the first line with more than spaces. Spark's text
+    reader takes a byte-order mark in a file's very first bytes for its encoding; anywhere else it is text.
     """
 
     def __init__(self, listing: DataFrame, paths: list[str], line_end: str | None):

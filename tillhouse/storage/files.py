@@ -56,6 +56,9 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def remove(self, folder: str) -> None:
+        self._system.delete(self._path(folder), True)
+
     def set_modified(self, path: str, moment: datetime) -> None:
         """Set a file's modification time to a UTC time, cut to whole seconds."""
         seconds = int(moment.replace(microsecond=0, tzinfo=timezone.utc).timestamp())

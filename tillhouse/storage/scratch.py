@@ -1,14 +1,21 @@
 """Working space on shared storage, for intermediate results that must outlive any one executor.
 
-Nothing here is deleted by the library: results that are still lazy may point at it. Expire the folder
-``<spark.checkpoint.dir>/tillhouse`` as you expire Spark's own checkpoints.
+A job that ends by writing tables releases its intermediate results. Others stay, because results that are still lazy
+may point at them: expire the folder ``<spark.checkpoint.dir>/tillhouse`` as you expire Spark's own checkpoints.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.storage.files import Files
+
+_materialized: ContextVar[list[str]] = ContextVar("materialized")
+
 
 def scratch_path(spark: SparkSession) -> str:
     """A new, unused path below the session's checkpoint folder."""
@@ -30,4 +37,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession)
     rows.write.parquet(path)
+    _materialized.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession, keep_last: bool = False) -> Iterator[None]:
+    """Afterwards, remove the folders that ``materialize`` made within, and no others.
+
+    With ``keep_last``, the last of them is the job's result. It stays, and belongs to any enclosing job.
+    """
+    made = []
+    token = _materialized.set(made)
+    try:
+        yield
+    finally:
+        _materialized.reset(token)
+        if keep_last and made:
+            _materialized.get([]).append(made.pop())
+        for path in made:
+            Files(spark, path).remove(path)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillhouse.entities import Entity
 from tillhouse.session import in_parallel
 from tillhouse.storage.files import ANY_FILE_AGE
+from tillhouse.storage.scratch import releasing_scratch
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
@@ -26,7 +27,12 @@ def for_each_batch(
     stream: DataFrame, warehouse: Warehouse, job: str, handle: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
     """A writer whose progress lives in the warehouse. After a stop, ``handle`` may get the last batch again."""
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{warehouse.root}/streams/{job}")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with releasing_scratch(warehouse.spark):
+            handle(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{warehouse.root}/streams/{job}")
 
 
 def is_new_batch(table: Table, batch_id: int) -> bool:
