@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_lists, as_matrix
 from tillhouse.llm.linking import link_items, share_among_copies
+from tillhouse.llm.ordering import bounded_sample
 from tillhouse.llm.runtime import ship_library, stored
 
 # A table has 2 ** SPARE_KEY_BITS buckets per vector, so that chance meetings stay rare as the table grows.
@@ -109,7 +110,7 @@ def embedding_components(
     originals = rows.where("fingerprint IS NOT NULL").groupBy("fingerprint", "vector")
     originals = stored(originals.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
 
-    sample = originals.orderBy("fingerprint").limit(sample_size).select("vector").toArrow()["vector"].combine_chunks()
+    sample = bounded_sample(originals, ["fingerprint"], sample_size).toArrow()["vector"].combine_chunks()
     quantiser = fit_quantiser(sample if len(sample) else pa.array([[1.0]]), originals.count(), min_cosine, recall)
 
     @F.arrow_udf("keys array<long>, signature long")

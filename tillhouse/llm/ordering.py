@@ -1,4 +1,4 @@
-"""Positions in a total order of a whole table, with built-in functions only and no single-task sort."""
+"""Positions and samples in a total order of a whole table, with built-in functions only and no single-task sort."""
 
 import json
 from collections.abc import Sequence
@@ -54,3 +54,12 @@ def with_total_before(rows: DataFrame, name: str, order: Sequence[str], amount:
     offsets = number_array(accumulate((totals.get(index, 0) for index in range(len(edges))), initial=0))
     so_far = Window.partitionBy(stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return ranged.withColumn(name, F.get(offsets, stretch) + F.sum(amount).over(so_far) - amount).drop(stretch)
+
+
+def bounded_sample(rows: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
+    """At most ``size`` rows, the same on every run, chosen by the hash of ``columns``. Reads ``rows`` twice.
+
+    A filter first thins the rows to about twice as many, so that not every task sends ``size`` rows to the last one.
+    """
+    digest, stride = F.xxhash64(*columns), max(rows.count() // (2 * size), 1)
+    return rows.where(F.pmod(digest, F.lit(stride)) == 0).orderBy(digest, *columns).limit(size)

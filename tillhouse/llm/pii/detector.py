@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.ordering import bounded_sample
 from tillhouse.llm.pii import boosting
 from tillhouse.llm.pii.candidates import KINDS, candidates, features
 from tillhouse.llm.runtime import spare_name, stored
@@ -26,17 +27,18 @@ class Detector:
     thresholds: dict[str, float]
 
 
-def fit_detector(labelled: DataFrame, precision: float = 0.97, max_candidates: int = 100_000) -> Detector:
-    """Learn from rows of ``text`` and its true ``spans``, using at most ``max_candidates`` of their candidates.
+def fit_detector(labelled: DataFrame, precision: float = 0.97, max_examples: int = 100_000) -> Detector:
+    """Learn from rows of ``text`` and its true ``spans``, using at most ``max_examples`` texts and candidates.
 
     A candidate is right if it has the kind and extent of a true span; null spans mean that there are none. Each kind's
     threshold is the lowest that reaches ``precision`` on the held-out texts. With no examples, nothing is ever added
     to the certain spans.
     """
-    texts = stored(labelled.select(F.xxhash64("text").alias("key"), "text", "spans"))
+    keyed = labelled.select(F.xxhash64("text").alias("key"), "text", "spans")
+    texts = stored(bounded_sample(keyed, ["key"], max_examples).repartition("key"))
     truths = texts.select("key", F.inline("spans")).select("key", "kind", "start", "end", F.lit(1).alias("is_right"))
     judged = candidates(texts).where("NOT certain").join(truths.distinct(), ["key", "kind", "start", "end"], "left")
-    sample = judged.orderBy("key", "generator", "start").limit(max_candidates).select(
+    sample = judged.orderBy("key", "generator", "start").limit(max_examples).select(
         F.pmod("key", F.lit(CALIBRATION_FOLD)),
         F.array_position(F.lit(list(KINDS)), F.col("kind")) - 1,
         F.coalesce("is_right", F.lit(0)),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_lists, as_matrix, offsets_of, small_slices
+from tillhouse.llm.ordering import bounded_sample
 from tillhouse.llm.runtime import ship_library
 from tillhouse.llm.words import Words, shingle_sets
 
@@ -75,8 +76,7 @@ def fit_to_preferences(
     text_col: str = "text",
 ) -> Ranker:
     """Learn from at most ``max_pairs`` rows of ``winner`` and ``loser`` ids. Pairs that lack a text are left out."""
-    pairs = preferences.select("winner", "loser").dropna()
-    pairs = pairs.orderBy(F.xxhash64("winner", "loser"), "winner", "loser").limit(max_pairs)
+    pairs = bounded_sample(preferences.select("winner", "loser").dropna(), ["winner", "loser"], max_pairs)
     wanted = pairs.select(F.explode(F.array("winner", "loser")).alias("id")).distinct()
     examples, features = _examples(documents, wanted, id_col, text_col)
     row_of = {key: row for row, key in enumerate(examples["id"].to_pylist())}
@@ -98,7 +98,7 @@ def fit_to_labels(
     Other labels, and labels without a text, are left out. Without both kinds, all texts are equally strong.
     """
     wanted = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-    wanted = wanted.where("label IN (0, 1)").orderBy(F.xxhash64("id"), "id", "label").limit(max_labels)
+    wanted = bounded_sample(wanted.where("label IN (0, 1)"), ["id", "label"], max_labels)
     examples, features = _examples(documents, wanted, id_col, text_col)
     is_good = examples["label"].to_numpy() == 1
     good, bad = features[is_good], features[~is_good]

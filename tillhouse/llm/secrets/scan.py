@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tillhouse.llm.runtime import ship_library
+from tillhouse.llm.ordering import bounded_sample
+from tillhouse.llm.runtime import ship_library, stored
 from tillhouse.llm.secrets.automata import Automaton, infer_automaton, shape_of
 from tillhouse.llm.secrets.examples import ORDINARY, starter_examples
 from tillhouse.llm.spans import in_reading_order
@@ -86,8 +87,8 @@ def fit_formats(labelled: DataFrame | None = None, max_examples: int = 5000) ->
     if labelled is None:
         return starter
     usable = F.col("value").rlike(rf"\A{CANDIDATE}\z") & (F.length("value") <= LONGEST_EXAMPLE)
-    examples = labelled.select("family", "value").dropna().where(usable).distinct()
-    for family, value in examples.orderBy(F.xxhash64("value"), "value", "family").limit(max_examples).collect():
+    examples = stored(labelled.select("family", "value").dropna().where(usable).distinct())
+    for family, value in bounded_sample(examples, ["value", "family"], max_examples).collect():
         if not _is_ordinary(family) or starter.score(value)[1] < 0:
             shapes[family][shape_of(value)] += 1
     return FormatModel.infer(shapes)

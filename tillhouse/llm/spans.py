@@ -28,21 +28,15 @@ def redacted(text: Column, spans: Column) -> Column:
     """The text with ``[KIND]`` in place of each span. Spans are in reading order; overlapping ones share a mark."""
 
     def redact(wide: Column) -> Column:
-        def piece(start: Column, length: Column) -> Column:
-            return F.decode(F.concat(F.lit(_BIG_ENDIAN_MARK), F.substring(wide, 4 * start + 1, 4 * length)), "UTF-32")
-
-        def step(done: Column, span: Column) -> Column:
-            gap = span["start"] - done["end"]
-            more = F.when(gap >= 0, F.concat(piece(done["end"], gap), F.lit("["), F.upper(span["kind"]), F.lit("]")))
-            return progress(F.concat_ws("", done["text"], more), F.greatest(done["end"], span["end"]))
-
-        def progress(so_far: Column, end: Column) -> Column:
-            return F.struct(so_far.alias("text"), end.alias("end"))
-
-        def finish(done: Column) -> Column:
-            return F.concat(done["text"], piece(done["end"], F.length(text)))
-
-        return F.aggregate(spans, progress(F.lit(""), F.lit(0)), step, finish)
+        def up_to(span: Column, reached: Column) -> Column:
+            """The text since the last span, and this one's mark. After the last span comes a null one."""
+            gap = F.coalesce(span["start"], F.length(text)) - reached
+            between = F.concat(F.lit(_BIG_ENDIAN_MARK), F.substring(wide, 4 * reached + 1, 4 * gap))
+            mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(gap >= 0, F.concat_ws("", F.decode(between, "UTF-32"), mark))
+
+        # With the ends sorted on their own, a span overlaps no earlier one just if it starts after the previous end.
+        return F.array_join(F.zip_with(spans, F.array_prepend(F.sort_array(spans["end"]), 0), up_to), "")
 
     # In UTF-32, a position is found without counting the characters before it.
     return F.when(F.size(spans) > 0, F.transform(F.array(F.encode(text, "UTF-32")), redact)[0]).otherwise(text)
