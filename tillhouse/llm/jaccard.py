@@ -24,6 +24,7 @@ from tillhouse.llm.linking import link_items, overlaps, share_among_copies
 from tillhouse.llm.runtime import ship_library, stored
 from tillhouse.llm.words import Words, shingle_sets
 from tillhouse.operators.joins import lookup
+from tillhouse.storage.scratch import releasing_scratch
 
 SUBSET_SIZE = 2
 # A subset is a row that is shuffled twice, while a step along an inverted list is one cell of a matrix product.
@@ -63,9 +64,10 @@ def jaccard_components(
     originals = stored(originals.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
 
     prefixes = _shingled(texts, width, partial(_screened_length, min_percent=min_percent))
-    suspects = stored(_screen(originals, prefixes, min_percent))
-    sets = stored(_rarest_first(suspects, _whole_sets(texts, suspects, width), min_percent))
-    links = _link_sets(sets, boundary, min_percent)
+    with releasing_scratch(documents.sparkSession, keep_last=True):
+        suspects = stored(_screen(originals, prefixes, min_percent))
+        sets = stored(_rarest_first(suspects, _whole_sets(texts, suspects, width), min_percent))
+        links = stored(_link_sets(sets, boundary, min_percent))
     return share_among_copies(summaries, originals, links).select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id", "n_links"
     )
@@ -131,7 +133,8 @@ def _screen(originals: DataFrame, prefixes: DataFrame, min_percent: int) -> Data
 
 def _whole_sets(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
     """The suspects' ``shingles`` in full: once for each id, even if the id is on several rows."""
-    wanted = texts.join(suspects.selectExpr("id", "fingerprint AS wanted"), "id").distinct()
+    # Hashing each partition's ids, which are unique and small, spares the texts a sort.
+    wanted = texts.join(suspects.selectExpr("id", "fingerprint AS wanted").hint("shuffle_hash"), "id").distinct()
     return stored(_shingled(wanted, width).where("fingerprint = wanted").select("id", "shingles"))
 
 
@@ -143,7 +146,8 @@ def _rarest_first(suspects: DataFrame, sets: DataFrame, min_percent: int) -> Dat
     """
     listed = sets.select("id", F.explode("shingles").alias("shingle"))
     frequencies = listed.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    ranked = lookup(listed, frequencies, "shingle", "inner").groupBy("id")
+    # A task of this join holds few shingles of any one set, so gathering them before the shuffle would only add bytes.
+    ranked = lookup(listed, frequencies, "shingle", "inner").repartition("id").groupBy("id")
     ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ranked"))
     spare = F.size("shingles") - _required_overlap(F.col("size"), min_percent)
     return (
