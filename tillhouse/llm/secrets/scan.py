@@ -5,9 +5,10 @@ how much likelier its format is under the automaton of some credential family th
 """
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -44,21 +45,15 @@ _SPANS = "array<struct<kind string, start int, end int, family string, log_odds
 class FormatModel:
     """An automaton for each family of credentials, and for each kind of ordinary string."""
 
-    credentials: dict[str, Automaton]
-    ordinary: list[Automaton]
-
-    @classmethod
-    def infer(cls, shapes: Mapping[str, Counter]) -> "FormatModel":
-        common = sorted(name for name in shapes if shapes[name].total() >= FEWEST_EXAMPLES)
-        automata = {name: infer_automaton(shapes[name]) for name in common}
-        ordinary = [automata.pop(name) for name in list(automata) if _is_ordinary(name)]
-        return cls(automata, ordinary)
+    automata: dict[str, Automaton]
 
     def score(self, value: str) -> tuple[str, float]:
         """The likeliest family of a candidate, and its log odds against the likeliest ordinary reading."""
         shape = shape_of(value)
-        best, family = max((automaton.log_likelihood(shape), name) for name, automaton in self.credentials.items())
-        return family, best - max(automaton.log_likelihood(shape) for automaton in self.ordinary)
+        likelihoods = {name: automaton.log_likelihood(shape) for name, automaton in self.automata.items()}
+        ordinary = max(likelihoods.pop(name) for name in list(likelihoods) if _is_ordinary(name))
+        family = max(likelihoods, key=likelihoods.get)
+        return family, likelihoods[family] - ordinary
 
 
 def label_by_rules(documents: DataFrame, text_col: str = "text") -> DataFrame:
@@ -82,16 +77,18 @@ def fit_formats(labelled: DataFrame | None = None, max_examples: int = 5000) ->
     Rows with a null, or whose value is no candidate, are left out. So are values called ordinary that the starter
     examples alone take for credentials: they are likely to be ones that the labelling missed.
     """
-    shapes = defaultdict(Counter, {name: Counter(map(shape_of, own)) for name, own in starter_examples().items()})
-    starter = FormatModel.infer(shapes)
+    starter_shapes, starter = _starter()
     if labelled is None:
         return starter
     usable = F.col("value").rlike(rf"\A{CANDIDATE}\z") & (F.length("value") <= LONGEST_EXAMPLE)
     examples = stored(labelled.select("family", "value").dropna().where(usable).distinct())
+    shapes = {}
     for family, value in bounded_sample(examples, ["value", "family"], max_examples).collect():
         if not _is_ordinary(family) or starter.score(value)[1] < 0:
-            shapes[family][shape_of(value)] += 1
-    return FormatModel.infer(shapes)
+            shapes.setdefault(family, Counter())[shape_of(value)] += 1
+    shapes = {family: own + starter_shapes.get(family, Counter()) for family, own in sorted(shapes.items())}
+    learned = {family: infer_automaton(own) for family, own in shapes.items() if own.total() >= FEWEST_EXAMPLES}
+    return FormatModel(starter.automata | learned)
 
 
 def with_secrets(
@@ -121,6 +118,12 @@ def with_secrets(
     return documents.withColumn("secrets", in_reading_order(find_secrets(F.col(text_col).cast("string")), KINDS))
 
 
+@cache
+def _starter() -> tuple[dict[str, Counter], FormatModel]:
+    shapes = {family: Counter(map(shape_of, values)) for family, values in starter_examples().items()}
+    return shapes, FormatModel({family: infer_automaton(own) for family, own in shapes.items()})
+
+
 def _is_ordinary(family: str) -> bool:
     return family.partition("/")[0] == ORDINARY
 
