@@ -35,6 +35,7 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def narrow_key_ranges(monkeypatch):
     """Divide even small tables into several partitions."""
+    monkeypatch.setattr(table, "DIVIDE_ABOVE_BYTES", 0)
     monkeypatch.setattr(table, "IDS_PER_RANGE", 25)
 
 

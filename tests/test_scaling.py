@@ -16,7 +16,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest_rows, latest_rows_counted
 from tillhouse.operators.ordered import busy_keys, greatest_before, running_totals, with_next
 from tillhouse.sources.csv_files import list_files, open_files, typed_by_position
-from tillhouse.storage.table import Table, by_key_range
+from tillhouse.storage.table import Table
 
 ROWS = 150_000
 
@@ -102,8 +102,9 @@ def test_latest_rows_read_only_the_columns_that_can_matter(spark, odd, capsys):
     assert "PushedFilters: [IsNotNull(order_id)]" in plan
 
 
+@pytest.mark.usefixtures("narrow_key_ranges")
 def test_reading_a_few_keys_prunes_partitions_and_does_not_shuffle_the_table(spark, warehouse, capsys):
-    table = warehouse.table("bronze", "large", ["id"], by_key_range("id")).replace(spark.range(0, ROWS * 50, 50))
+    table = warehouse.table("bronze", "large", ["id"], ranged=True).replace(spark.range(200))
     plan = executed_plan(table.merge(spark.range(10)).read(within=spark.range(5, 15)), capsys)
     assert "Exchange hashpartitioning" not in plan and re.search(r"PartitionFilters: \[.*key_range#\d+L = 0", plan)
 

@@ -14,7 +14,7 @@ from tillhouse.session import in_parallel
 from tillhouse.storage.files import Files
 from tillhouse.storage.schema_guard import SchemaChangeError
 from tillhouse.storage.scratch import materialize, releasing_scratch, scratch_path
-from tillhouse.storage.table import Table, by_key_range
+from tillhouse.storage.table import Table
 
 SCHEMA = "id long, name string"
 START = [(1, "a"), (2, "b"), (3, None)]
@@ -44,12 +44,12 @@ def test_a_filtered_read_never_shows_a_row_that_a_merge_replaced(spark, people):
 @pytest.mark.usefixtures("narrow_key_ranges")
 def test_a_merge_rewrites_only_the_partitions_of_its_keys(spark, tmp_path):
     rows = [(key, "old") for key in (-30, 1, 2, 30, 2**62 + 100)]
-    table = Table(spark, str(tmp_path / "it's here"), ["id"], by_key_range("id")).replace(frame(spark, rows, SCHEMA))
-    before = set(table.folders)
+    table = Table(spark, str(tmp_path / "it's here"), ["id"], ranged=True).replace(frame(spark, rows, SCHEMA))
+    before, undivided = set(table.folders), set(table.unused_folders())
     table.merge(frame(spark, [(2, "new"), (60, "new")], SCHEMA))
     assert_same_rows(table.read(), (dict(rows) | {2: "new", 60: "new"}).items())
     assert [Path(folder).parent.name for folder in before - set(table.folders)] == ["key_range=0"]
-    assert set(table.unused_folders()) == before - set(table.folders)
+    assert set(table.unused_folders()) - undivided == before - set(table.folders)
 
 
 def test_a_row_moves_between_partitions_and_an_emptied_one_goes(spark, warehouse):

@@ -12,7 +12,6 @@ from tillhouse.operators.changes import OPERATION, is_deletion
 from tillhouse.operators.joins import restrict
 from tillhouse.operators.latest import has_key, latest_rows, precedence
 from tillhouse.storage.schema_guard import require_columns
-from tillhouse.storage.table import by_key_range
 from tillhouse.storage.warehouse import Warehouse
 
 BY_LOAD_DATE = {"load_date": "to_date(_loaded_at)"}
@@ -37,7 +36,7 @@ class Bronze:
         self.entity = entity
         self.keys = list(entity.keys)
         self.table = warehouse.table("bronze", entity.bronze)
-        self.deletions = warehouse.table("bronze", f"deleted_{entity.name}", self.keys, by_key_range(self.keys[0]))
+        self.deletions = warehouse.table("bronze", f"deleted_{entity.name}", self.keys, ranged=True)
         self._warehouse = warehouse
 
     def create(self, by_load_date: bool | None = None) -> "Bronze":
@@ -46,8 +45,8 @@ class Bronze:
         By default it is divided by load date if merges leave a row's load time alone, and else by ranges of its key.
         """
         dated = self.entity.tags_operation if by_load_date is None else by_load_date
-        partition_by = BY_LOAD_DATE if dated else by_key_range(self.keys[0])
-        self._warehouse.table("bronze", self.entity.bronze, self.keys, partition_by).create(self.entity.bronze_schema)
+        layout = {"partition_by": BY_LOAD_DATE} if dated else {"ranged": True}
+        self._warehouse.table("bronze", self.entity.bronze, self.keys, **layout).create(self.entity.bronze_schema)
         return self
 
     def import_history(self, versions: DataFrame) -> "Bronze":

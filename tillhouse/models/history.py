@@ -10,7 +10,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest_rows
 from tillhouse.operators.ordered import as_of_day, with_next, with_previous
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.table import Table, by_key_range
+from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -47,7 +47,7 @@ class Snapshot:
     def __init__(self, warehouse: Warehouse, entity: Entity):
         self.entity = entity
         keys = [*entity.keys, "valid_from"]
-        self.table = warehouse.table("snapshots", f"snapshot_{entity.name}", keys, by_key_range(keys[0]))
+        self.table = warehouse.table("snapshots", f"snapshot_{entity.name}", keys, ranged=True)
 
     def read(self) -> DataFrame:
         """The versions, with ``valid_from``, ``valid_to``, ``is_current`` and ``ended_by_deletion``."""

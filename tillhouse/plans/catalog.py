@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillhouse.models import intermediate, marts, staging
 from tillhouse.plans import incremental
 from tillhouse.rules import DEFAULTS, Settings
-from tillhouse.storage.table import Table, by_key_range
+from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
 AREA_OF_LAYER = {"staging": "silver", "intermediate": "silver", "marts": "gold"}
@@ -22,8 +22,8 @@ class Model:
 
     ``function`` takes one DataFrame per input, and the run time if the model is ``stamped``. Without an
     ``update`` the model is rebuilt whenever an input changes. A model that ``ages`` also changes with the date,
-    and its function takes the run's settings. A ``divided`` model is stored by ranges of its first key, so that an
-    update rewrites only some of them. ``amount`` names the money column that control totals add up.
+    and its function takes the run's settings. A large ``ranged`` model is stored by ranges of its first key, so that
+    an update rewrites only some of them. ``amount`` names the money column that control totals add up.
     """
 
     name: str
@@ -34,7 +34,7 @@ class Model:
     update: Callable[..., None] | None = incremental.update_row_by_row
     stamped: bool = True
     ages: bool = False
-    divided: bool = True
+    ranged: bool = True
     amount: str | None = None
 
     def compute(self, *inputs: DataFrame, run_time: datetime, settings: Settings = DEFAULTS) -> DataFrame:
@@ -43,8 +43,7 @@ class Model:
         return self.function(*inputs, run_time) if self.stamped else self.function(*inputs)
 
     def table(self, warehouse: Warehouse) -> Table:
-        partition_by = by_key_range(self.keys[0]) if self.divided else None
-        return warehouse.table(AREA_OF_LAYER[self.layer], self.name, self.keys, partition_by)
+        return warehouse.table(AREA_OF_LAYER[self.layer], self.name, self.keys, ranged=self.ranged)
 
 
 _DECLARED = (
@@ -75,7 +74,7 @@ _DECLARED = (
         function=intermediate.customer_orders_summary,
         update=incremental.update_customer_summary,
         ages=True,
-        divided=False,
+        ranged=False,
         amount="total_spent",
     ),
     Model(
@@ -86,7 +85,7 @@ _DECLARED = (
         function=intermediate.product_performance,
         update=None,
         stamped=False,
-        divided=False,
+        ranged=False,
         amount="revenue",
     ),
     Model("dim_customers", "marts", ("customer_id",), ("stg_customers",), marts.customer_dimension),
@@ -99,7 +98,7 @@ _DECLARED = (
         function=marts.date_dimension,
         update=None,
         stamped=False,
-        divided=False,
+        ranged=False,
     ),
     Model(
         "fct_orders",

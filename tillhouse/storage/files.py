@@ -3,6 +3,7 @@
 import json
 import re
 from datetime import datetime, timezone
+from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,12 +19,19 @@ def literally(path: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
+@lru_cache(maxsize=1)
+def _path_maker(jvm):
+    """Hadoop paths never change, and a job asks for the same few again and again. Each new one is a call to the JVM."""
+    hadoop_path = getattr(jvm, "org.apache.hadoop.fs.Path")
+    return lru_cache(maxsize=1024)(lambda path: hadoop_path(path))
+
+
 class Files:
     """The file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = _path_maker(spark._jvm)
         system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self._scheme = system.getScheme()
         # A local checksum file could not be renamed in one step with its file.
@@ -49,6 +57,10 @@ class Files:
         steps = pattern.count("/") + 1
         return sorted("/".join(entry.getPath().toString().split("/")[-steps:]) for entry in entries)
 
+    def size_of(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, unless the target is already there."""
         if self.exists(target):

@@ -24,22 +24,20 @@ from tillhouse.storage.files import Files
 from tillhouse.storage.schema_guard import require_columns
 from tillhouse.storage.scratch import materialize
 
-# A partition by key holds runs of this many consecutive ids. The runs wrap around, so sparse ids make few folders.
+# A smaller table is quicker to rewrite whole than to divide.
+DIVIDE_ABOVE_BYTES = 2**30
+# A key range holds runs of this many consecutive ids. The runs wrap around, which bounds the number of folders.
 IDS_PER_RANGE = 2**20
 KEY_RANGES = 4096
 
 
-def by_key_range(key: str) -> dict[str, str]:
-    """A partitioning under which recent ids lie together, and a read for some keys opens only their folders."""
-    return {"key_range": f"pmod({key} DIV {IDS_PER_RANGE}, {KEY_RANGES})"}
-
-
 @dataclass(frozen=True)
 class Pointer:
     """The content of ``current.json``. A table that does not exist yet has no schema."""
 
     keys: list[str]
     partition_by: dict[str, str]
+    ranged: bool
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     progress: dict = field(default_factory=dict)
@@ -49,9 +47,10 @@ class Table:
     """The table at ``path``.
 
     ``keys`` are the unique, never null columns that merges match on. ``partition_by`` maps folder names to SQL
-    expressions with short, plain values. Both are fixed by the first write and need not be given again. Rows are
-    shuffled by partition before they are written, unless they come ``clustered``. Keyword arguments of the writing
-    methods are kept as the table's ``progress``.
+    expressions with short, plain values. A ``ranged`` table is also divided by ranges of its first key once it is
+    large, so that recent ids lie together and a read for some keys opens only their folders. All three are fixed by
+    the first write and need not be given again. Rows are shuffled by partition before they are written, unless they
+    come ``clustered``. Keyword arguments of the writing methods are kept as the table's ``progress``.
     """
 
     def __init__(
@@ -60,13 +59,14 @@ class Table:
         path: str,
         keys: Sequence[str] = (),
         partition_by: Mapping[str, str] | None = None,
+        ranged: bool = False,
         clustered: bool = False,
     ):
         self.spark = spark
         self.path = path
         self._files = Files(spark, path)
         self._clustered = clustered
-        self._unborn = Pointer(list(keys), dict(partition_by or {}))
+        self._unborn = Pointer(list(keys), dict(partition_by or {}), ranged)
         self._held: Pointer | None = None
 
     @property
@@ -110,8 +110,7 @@ class Table:
         if where:
             rows = rows.where(where)
         if within is not None:
-            by_key = "key_range" in pointer.partition_by and pointer.keys[0] in within.columns
-            if by_key and len(pointer.folders) > 1:
+            if "key_range" in pointer.partition_by and pointer.keys[0] in within.columns:
                 ranges = within.selectExpr(pointer.partition_by["key_range"]).distinct().collect()
                 rows = rows.where(F.col("key_range").isin([row[0] for row in ranges]))
             # A whole key cannot be hot.
@@ -126,6 +125,8 @@ class Table:
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong in."""
         steps = [F.concat(F.lit(f"{name}="), value) for name, value in _partition_columns(self._pointer()).items()]
+        if not steps:
+            return set() if rows.isEmpty() else {""}
         return set(rows.agg(F.collect_set(F.concat_ws("/", *steps))).first()[0])
 
     def create(self, schema: StructType) -> "Table":
@@ -212,10 +213,19 @@ class Table:
         return self._publish(pointer, staying + self._write(pointer, rows), progress)
 
     def _publish(self, pointer: Pointer, folders: list[str], progress: dict) -> "Table":
+        if self._is_due_for_ranges(pointer, folders):
+            rows = self._scan(pointer, folders)
+            ranges = {"key_range": f"pmod({pointer.keys[0]} DIV {IDS_PER_RANGE}, {KEY_RANGES})"}
+            pointer = replace(pointer, partition_by=pointer.partition_by | ranges)
+            folders = self._write(pointer, self._gathered(pointer, rows))
         switched = replace(pointer, folders=folders, progress=pointer.progress | progress)
         self._files.publish_json(f"{self.path}/current.json", asdict(switched))
         return self
 
+    def _is_due_for_ranges(self, pointer: Pointer, folders: list[str]) -> bool:
+        sizes = (self._files.size_of(self._location(folder)) for folder in folders)
+        return pointer.ranged and "key_range" not in pointer.partition_by and sum(sizes) > DIVIDE_ABOVE_BYTES
+
     def _location(self, folder: str) -> str:
         """Attached folders are kept as whole paths, and the table's own relative to it."""
         return folder if ":/" in folder else f"{self.path}/data/{folder}"

@@ -40,9 +40,10 @@ class Warehouse:
         name: str,
         keys: Sequence[str] = (),
         partition_by: Mapping[str, str] | None = None,
+        ranged: bool = False,
         clustered: bool = False,
     ) -> Table:
-        return Table(self.spark, f"{self.root}/{area}/{name}", keys, partition_by, clustered)
+        return Table(self.spark, f"{self.root}/{area}/{name}", keys, partition_by, ranged, clustered)
 
     def tables(self) -> list[Table]:
         """Every table that has been written, in any area."""

@@ -114,7 +114,7 @@ DAILY_REVENUE = Model(
     function=daily_revenue,
     update=update_daily_revenue,
     stamped=False,
-    divided=False,
+    ranged=False,
 )
 CUSTOMER_SPEND = Model(
     "live_customer_spend",
