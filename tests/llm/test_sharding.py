@@ -4,6 +4,7 @@ from datetime import date
 from itertools import accumulate
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,19 @@ def test_a_filter_on_either_dimension_prunes_files(spark, tmp_path):
     assert_same_rows(found, rows.where("x BETWEEN 20 AND 30 AND y <= 1000"))
 
 
+def test_a_large_shard_is_written_as_runs_by_several_tasks(spark, tmp_path):
+    rows = spark.range(2050).selectExpr("id AS doc_id", "id % 64 AS x")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        write_shards(hilbert_shards(rows, ["x"], 1), str(tmp_path / "out"), ["x"], rows_per_file=100)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = list(tmp_path.glob("out/data/shard=0/part-*"))
+    runs = sorted(pq.read_table(file)["slot"].to_pylist() for file in files)
+    assert runs == [list(range(first, min(first + 100, 2050))) for first in range(0, 2050, 100)]
+    assert len({file.name.split("-")[1] for file in files}) >= 6
+
+
 @pytest.mark.parametrize("n_rows", [0, 3, 101])
 def test_nulls_ties_repeats_and_clashing_columns(spark, n_rows):
     kinds = [(None, None, None, "x" * 100_000), (1, "a", date(2024, 1, 1), ""), (1, "a", date(2024, 1, 1), "")]

@@ -92,11 +92,17 @@ def hilbert_shards(
     return with_total_before(on_curve, position, [index, *ties], F.lit(1)).withColumns(places).drop(index, position)
 
 
-def write_shards(sharded: DataFrame, path: str, dimensions: Sequence[str]) -> None:
-    """Write one Parquet file per shard into a new folder, then each shard's least and greatest values."""
+def write_shards(sharded: DataFrame, path: str, dimensions: Sequence[str], rows_per_file: int = 100_000) -> None:
+    """Write a Parquet folder per shard below a new ``path``, then each shard's least and greatest values.
+
+    A file holds a run of ``rows_per_file`` consecutive slots. So many tasks share a large shard, and each file covers
+    a short stretch of the curve, by which Parquet's own statistics prune further.
+    """
+    if rows_per_file < 1:
+        raise ValueError("rows_per_file must be positive")
     spark = sharded.sparkSession
-    in_order = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(f"{path}/data")
+    in_order = sharded.repartition("shard", F.expr(f"slot DIV {rows_per_file}")).sortWithinPartitions("shard", "slot")
+    in_order.write.option("maxRecordsPerFile", rows_per_file).partitionBy("shard").parquet(f"{path}/data")
     written = spark.read.schema(sharded.schema).parquet(f"{path}/data")
     bounds = (record(low=F.min(name), high=F.max(name)).alias(name) for name in dimensions)
     written.groupBy("shard").agg(*bounds).write.parquet(f"{path}/bounds")
