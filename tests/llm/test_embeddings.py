@@ -45,6 +45,17 @@ def test_a_hot_cluster_is_cut_into_tiles_without_losing_or_doubling_links(spark,
     assert by_id(result) == {key: (n_links, root, key == root) for key, (n_links, root) in expected.items()}
 
 
+def test_a_tight_crowd_is_counted_exactly_and_compared_only_with_its_rim(spark, tile_rows):
+    random = np.random.default_rng(4)
+    centres = np.tile(unit(random.standard_normal((1, 64))), (400, 1))
+    crowd, rim = neighbours(centres, 0.9995, random), neighbours(centres[:8], 0.951, random)
+    vectors = dict(enumerate(random.permutation(np.vstack([crowd, crowd[:10], rim]))))
+    table = frame(spark, [(key, vector.tolist()) for key, vector in vectors.items()], SCHEMA)
+    result = embedding_components(table, recall=0.99999).drop("kept")
+    assert by_id(result) == links_and_components(vectors, lambda one, other: one @ other >= 0.95)
+    assert tile_rows[0] < 25 * len(vectors)
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0, 0.0], [1.0, None, 1.0], [nan, 1.0, 1.0], [-inf, 1.0, 1.0]]

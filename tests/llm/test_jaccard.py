@@ -46,6 +46,14 @@ def test_every_boundary_gives_the_exact_links(spark, monkeypatch, boundary):
     assert by_id(jaccard_components(documents(spark, texts), boundary=boundary)) == brute_force(dict(enumerate(texts)))
 
 
+def test_a_tight_crowd_is_counted_exactly_and_compared_only_with_its_rim(spark, tile_rows):
+    crowd = [edited(prose(1, 300), seed, 3) for seed in range(400)]
+    rim = [edited(prose(1, 300), 1000 + n_edits, n_edits) for n_edits in range(4, 13)]
+    texts = [*rim[::2], *crowd, *crowd[:10], *rim[1::2]]
+    assert by_id(jaccard_components(documents(spark, texts))) == brute_force(dict(enumerate(texts)))
+    assert tile_rows[0] < 5 * len(texts)
+
+
 def test_a_threshold_that_one_shingle_can_meet(spark):
     draw = random.Random(1)
     texts = [" ".join(draw.choices("abcdefg", k=draw.randint(1, 6))) for _ in range(60)]

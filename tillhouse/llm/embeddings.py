@@ -21,6 +21,7 @@ from tillhouse.llm.arrays import as_lists, as_matrix
 from tillhouse.llm.linking import link_items, share_among_copies
 from tillhouse.llm.ordering import bounded_sample
 from tillhouse.llm.runtime import ship_library, stored
+from tillhouse.storage.scratch import releasing_scratch
 
 # A table has 2 ** SPARE_KEY_BITS buckets per vector, so that chance meetings stay rare as the table grows.
 SPARE_KEY_BITS = 6
@@ -28,6 +29,8 @@ SPARE_KEY_BITS = 6
 LONGEST_CENTRE = 0.5
 ROTATION_STEPS = 20
 ROWS_CODED_AT_ONCE = 2048
+# A link is taken as proven only if it holds by this much, which is far more than rounding can move a cosine.
+ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -122,7 +125,10 @@ def embedding_components(
     postings = coded.select("id", "size", "probes", F.posexplode("code.keys").alias("table", "key"))
     items = coded.select("id", "copies", "vector", "code.signature")
     similar = partial(_rerank, radius=quantiser.radius, min_cosine=min_cosine)
-    linked = share_among_copies(rows, originals, link_items(items, postings, ["key", "table", "size"], similar))
+    central = partial(_central, min_cosine=min_cosine)
+    with releasing_scratch(spark, keep_last=True):
+        links = stored(link_items(items, postings, ["key", "table", "size"], similar, central))
+    linked = share_among_copies(rows, originals, links)
     return linked.select(F.col("id").alias(id_col), "n_links", "component_id", F.expr("id <=> component_id AS kept"))
 
 
@@ -202,3 +208,12 @@ def _rerank(left: pa.Table, right: pa.Table, radius: int, min_cosine: float) ->
     near = np.bitwise_count(differing.view(np.uint64)) <= radius
     near &= np.not_equal.outer(left["id"].to_numpy(), right["id"].to_numpy())
     return near & (_cosines(left["vector"], right["vector"]) >= min_cosine) if near.any() else near
+
+
+def _central(sample: pa.Table, items: pa.Table, min_cosine: float) -> np.ndarray:
+    """Which vectors lie within half of the allowed angle from the sample's mean direction."""
+    dimensions = pc.max(pc.list_value_length(sample["vector"])).as_py()
+    centre = _directions(sample["vector"].combine_chunks(), dimensions).mean(axis=0)
+    if np.linalg.norm(centre) < LONGEST_CENTRE:  # So scattered a sample has no direction to speak of.
+        return np.zeros(len(items), bool)
+    return _cosines(items["vector"], pa.array([centre]))[:, 0] >= math.sqrt((1 + min_cosine) / 2) + ROUNDING_MARGIN

@@ -16,6 +16,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -175,7 +176,8 @@ def _link_sets(sets: DataFrame, boundary: int | None, min_percent: int) -> DataF
 
     postings = _postings(sets, cheapest_boundary(sets) if boundary is None else boundary, min_percent)
     items = sets.select("id", "copies", "size", "shingles")
-    links = link_items(items, postings, ["key"], partial(_similar, min_percent=min_percent))
+    similar, central = (partial(comparison, min_percent=min_percent) for comparison in (_similar, _central))
+    links = link_items(items, postings, ["key"], similar, central)
     return share_among_copies(twins, firsts, links).selectExpr("id", "n_links - copies + 1 AS n_links", "component_id")
 
 
@@ -193,3 +195,15 @@ def _postings(sets: DataFrame, boundary: int, min_percent: int) -> DataFrame:
 def _similar(left: pa.Table, right: pa.Table, min_percent: int) -> np.ndarray:
     shared = overlaps(left["shingles"], right["shingles"])
     return 100 * shared >= min_percent * (np.add.outer(left["size"].to_numpy(), right["size"].to_numpy()) - shared)
+
+
+def _central(sample: pa.Table, sets: pa.Table, min_percent: int) -> np.ndarray:
+    """Which sets use at most half of the allowed difference, measured from the shingles that most of the sample has.
+
+    Two sets share at least the centre less what either misses, and their union is at most the centre and their extras.
+    """
+    shingles, holders = np.unique(pc.list_flatten(sample["shingles"]).to_numpy(), return_counts=True)
+    centre = shingles[2 * holders > len(sample)]
+    shared = overlaps(sets["shingles"], pa.chunked_array([as_lists([len(centre)], centre)]))[:, 0]
+    missing, extra = len(centre) - shared, sets["size"].to_numpy() - shared
+    return 2 * (100 * missing + min_percent * extra) <= (100 - min_percent) * len(centre)

@@ -3,6 +3,10 @@
 Near copies meet on many lists at once. All lists with the same least member are therefore merged into one *block*, so
 that an item travels to a few blocks and not to each of its lists. A large block is cut into parts, and each two parts
 form a *tile* that one task compares exactly. A tile returns one row per linked member, however many links it has.
+
+Tiles grow with the square of a block, so a crowded block is first searched for a *clique*: members so near one centre
+that any two of them must be linked. Those links are counted by arithmetic, and tiles compare only the other pairs.
+Cliques change the cost, never which pairs are similar.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,12 +14,14 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import sorted_distinct
 from tillhouse.llm.runtime import stored
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.frames import no_rows
 from tillhouse.operators.joins import lookup
 
 # A part of a block holds about this many members, or fewer if they carry more than this many numbers between them.
@@ -23,21 +29,33 @@ PART_MEMBERS = 512
 PART_NUMBERS = 1 << 20
 # Where that is more than a task's even share of all members, parts shrink to the share, but not below this.
 FEWEST_PART_MEMBERS = 64
+# A block of more parts than this is crowded. Its centre is estimated from about this many members.
+CROWDED_PARTS = 4
+CENTRE_SAMPLE = 24
 # How many inverted lists are multiplied at a time when overlaps are counted.
 LISTS_AT_ONCE = 4096
 
 Comparison = Callable[[pa.Table, pa.Table], np.ndarray]
 
+_LINKS = "id long, root long, n_links long"
+
 
-def link_items(items: DataFrame, postings: DataFrame, keys: Sequence[str], similar: Comparison) -> DataFrame:
+def link_items(
+    items: DataFrame, postings: DataFrame, keys: Sequence[str], similar: Comparison, central: Comparison
+) -> DataFrame:
     """Compare the items that share a list. Returns ``id``, ``n_links`` and ``component_id`` of those with a link.
 
-    ``items`` has a unique ``id``, the number of ``copies`` that it stands for, and the columns that ``similar``
-    reads. That takes two tables of items and returns the matrix of which are linked. ``postings`` puts an ``id``,
-    which carries ``size`` numbers, on the list named by ``keys``. A list counts if any of its postings ``probes``.
+    ``items`` has a unique ``id``, the number of ``copies`` that it stands for, and the columns that the comparisons
+    read. ``similar`` takes two tables of items and returns the matrix of which are linked. ``central`` takes a sample
+    and some items, and marks those so near the sample's centre that any two marked ones must be linked. ``postings``
+    puts an ``id``, which carries ``size`` numbers, on the list named by ``keys``. A list counts if any of its postings
+    ``probes``.
     """
-    tiles = _tiles(items, _block_members(postings, keys)).groupBy("block", "low_part", "high_part")
-    links = stored(tiles.applyInArrow(lambda tile: _compare(tile, similar), "id long, root long, n_links long"))
+    members = _block_members(postings, keys)
+    cliques = _cliques(items, members, central)
+    members = members.join(cliques.selectExpr("id", "root AS clique"), "id", "left")
+    tiles = _tiles(items, members).groupBy("block", "low_part", "high_part")
+    links = stored(tiles.applyInArrow(lambda tile: _compare(tile, similar), _LINKS)).unionByName(cliques)
     roots = connected_components(links, "id", "root").withColumnRenamed("node", "id")
     degrees = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     return degrees.join(roots, "id", "left").select("id", "n_links", F.coalesce("root", "id").alias("component_id"))
@@ -83,44 +101,113 @@ def _lists(wanted: np.ndarray, n_sets: int, owners: np.ndarray, elements: np.nda
 
 
 def _block_members(postings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``block`` with each ``id`` in it, and the ``load`` that this member puts on a part."""
     lists = postings.groupBy(*keys).agg(F.expr("min(IF(probes, id, NULL)) AS block"), F.count("*").alias("members"))
     blocks = lists.where("members > 1 AND block IS NOT NULL").drop("members")
-    return stored(lookup(postings, blocks, keys, "inner").select("block", "id", "size").distinct())
+    members = stored(lookup(postings, blocks, keys, "inner").select("block", "id", "size").distinct())
+    share = members.count() // int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part_members = min(max(share, FEWEST_PART_MEMBERS), PART_MEMBERS)
+    return members.select("block", "id", F.greatest("size", F.lit(PART_NUMBERS // part_members)).alias("load"))
+
+
+def _parts_for(load: Column) -> Column:
+    return F.ceil(load / PART_NUMBERS)
+
+
+def _cliques(items: DataFrame, members: DataFrame, central: Comparison) -> DataFrame:
+    """Each item that is in a clique, with the clique's least id as its ``root`` and its ``n_links`` within it.
+
+    An item is tried in the largest of its crowded blocks only, so no two cliques overlap.
+    """
+    blocks = members.groupBy("block").agg(F.sum("load").alias("block_load"))
+    crowded = lookup(members, blocks.where(_parts_for(F.col("block_load")) > CROWDED_PARTS), "block", "inner")
+    largest = F.expr("max(struct(block_load, block, load)) AS largest")
+    homes = stored(crowded.groupBy("id").agg(largest).select("id", "largest.block", "largest.load"))
+    if homes.isEmpty():
+        return no_rows(items.sparkSession, StructType.fromDDL(_LINKS))
+
+    def mark(rows: pa.Table) -> pa.Table:
+        sample = rows.filter(rows["in_sample"]).sort_by("id")
+        marked = rows.select(["id", "block", "copies"]).append_column("is_central", pa.array(central(sample, rows)))
+        return marked.filter(rows["is_own"])
+
+    parts = items.join(_parts_with_sample(homes), "id").groupBy("block", "part")
+    marked = parts.applyInArrow(mark, "id long, block long, copies long, is_central boolean").groupBy("id", "block")
+    # An id that stands on several items cannot say which of them is meant, so it is left to the tiles.
+    marked = marked.agg(F.sum("copies").alias("copies"), F.expr("bool_and(is_central) AND count(*) = 1 AS is_central"))
+    inside = stored(marked.where("is_central"))
+    totals = inside.groupBy("block").agg(F.min("id").alias("root"), F.sum("copies").alias("total"))
+    cliques = lookup(inside, totals, "block").selectExpr("id", "root", "total - copies AS n_links")
+    return stored(cliques.where("n_links > 0"))
+
+
+def _parts_with_sample(members: DataFrame) -> DataFrame:
+    """Deal each block's members into parts, and add the same few to every part, so that all find the same centre."""
+    blocks = members.groupBy("block").agg(
+        _parts_for(F.sum("load")).alias("parts"), F.count("*").alias("n_members"), F.min("id").alias("least_id")
+    )
+    dealt = {
+        "own_part": F.expr("pmod(xxhash64(id), parts)"),
+        "in_sample": F.expr(f"id = least_id OR pmod(xxhash64(block, id), n_members) < {CENTRE_SAMPLE}"),
+    }
+    return (
+        lookup(members, blocks, "block")
+        .withColumns(dealt)
+        .withColumn("part", F.expr("explode(IF(in_sample, sequence(0, parts - 1), array(own_part)))"))
+        .selectExpr("id", "block", "part", "in_sample", "part = own_part AS is_own")
+    )
+
+
+def _places(members: DataFrame) -> DataFrame:
+    """Each item's ``places``: for every block, its ``part``, and the number of parts, from the first, that it meets.
+
+    A block's *core* is its largest clique, and its *rim* is the rest. The rim's parts come first and meet all parts.
+    The core's meet only the rim's, and a block that is all core needs no tile.
+    """
+    loads = members.groupBy("block", "clique").agg(F.sum("load").alias("load"))
+    core = F.expr("max(struct(IF(clique IS NULL, 0, load) AS load, clique)) AS core")
+    blocks = loads.groupBy("block").agg(core, F.sum("load").alias("block_load")).select(
+        "block",
+        F.col("core.clique").alias("core"),
+        _parts_for(F.col("core.load")).alias("core_parts"),
+        _parts_for(F.col("block_load") - F.col("core.load")).alias("rim_parts"),
+    )
+    in_core = "struct(block, rim_parts + pmod(xxhash64(id), core_parts) AS part, rim_parts AS meets)"
+    on_rim = "struct(block, pmod(xxhash64(id), rim_parts) AS part, rim_parts + core_parts AS meets)"
+    placed = lookup(members, blocks.where("rim_parts > 0"), "block", "inner").groupBy("id", "clique")
+    return placed.agg(F.expr(f"sort_array(collect_list(IF(clique = core, {in_core}, {on_rim}))) AS places"))
 
 
 def _tiles(items: DataFrame, members: DataFrame) -> DataFrame:
     """Each item once for every tile that it is in, with the ``earlier`` blocks that it also belongs to."""
-    share = members.count() // int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part_members = min(max(share, FEWEST_PART_MEMBERS), PART_MEMBERS)
-    load = F.sum(F.greatest("size", F.lit(PART_NUMBERS // part_members)))
-    parts = members.groupBy("block").agg(F.ceil(load / PART_NUMBERS).alias("parts"))
-    places = lookup(members, parts, "block").groupBy("id")
-    places = places.agg(F.sort_array(F.collect_list(F.struct("block", "parts"))).alias("places"))
     return (
-        items.join(places, "id")
+        items.join(_places(members), "id")
         .select("*", F.posexplode("places").alias("n_earlier", "place"))
         .selectExpr(
             *items.columns,
+            "coalesce(clique, id) AS clique",
             "place.block",
             "slice(places.block, 1, n_earlier) AS earlier",
-            "pmod(xxhash64(id), place.parts) AS part",
-            "explode(sequence(0, place.parts - 1)) AS other_part",
+            "place.part",
+            "explode(sequence(0, place.meets - 1)) AS other_part",
         )
         .withColumns({"low_part": F.least("part", "other_part"), "high_part": F.greatest("part", "other_part")})
     )
 
 
 def _compare(tile: pa.Table, similar: Comparison) -> pa.Table:
-    """Each linked member's number of links, and the least id that this tile connects it with."""
+    """Each linked member's number of links beyond its clique, and the least id that this tile connects it with."""
     tile = tile.sort_by("part")
-    ids, copies, parts = (tile[name].to_numpy() for name in ("id", "copies", "part"))
+    ids, copies, parts, cliques = (tile[name].to_numpy() for name in ("id", "copies", "part", "clique"))
     split = int(np.searchsorted(parts, tile["high_part"][0].as_py()))
     within_a_part = tile["low_part"][0] == tile["high_part"][0]
     left, right = tile if within_a_part else tile[:split], tile[split:]
     linked = similar(left, right) if len(left) and len(right) else np.zeros((0, 0), bool)
     if within_a_part:
         linked = np.triu(linked, 1)
-    if linked.any():  # Two items may share several blocks. Their link belongs to the first.
+    if linked.any():
+        linked &= np.not_equal.outer(cliques[: len(left)], cliques[split:])
+        # Two items may share several blocks. Their link belongs to the first.
         linked &= overlaps(left["earlier"], right["earlier"]) == 0
     one, other = np.nonzero(linked)
     ends, partners = np.concatenate([one, other + split]), np.concatenate([other + split, one])
