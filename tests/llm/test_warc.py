@@ -104,6 +104,21 @@ def test_pushed_filters_follow_sql(tmp_path, condition, expected):
     assert [n for batch in reader.read(partition) for n in batch["n"].to_pylist()] == expected
 
 
+def test_digests_in_any_usual_spelling_pass_and_a_wrong_one_fails(tmp_path):
+    def payloads(*headers: dict) -> list[bytes]:
+        (tmp_path / "a.warc").write_bytes(b"".join(encode_record(each, b"page", compress=False) for each in headers))
+        reader = WarcReader(StructType().add("payload", "binary"), {"path": str(tmp_path)})
+        return [payload for batch in reader.read(*reader.partitions()) for payload in batch["payload"].to_pylist()]
+
+    digest = sha1(b"page").digest()
+    spellings = [digest.hex(), digest.hex().upper(), b32encode(digest).decode(), b32encode(digest).decode().lower()]
+    assert payloads(*({"WARC-Payload-Digest": f"sha1:{spelled}"} for spelled in spellings)) == 4 * [b"page"]
+    of_more = {"WARC-Payload-Digest": f"sha1:{sha1(b'page and more').hexdigest()}"}
+    assert payloads(of_more | {"WARC-Segment-Number": 1}, of_more | {"WARC-Truncated": "length"}) == 2 * [b"page"]
+    with pytest.raises(DamagedArchive, match="stated digest"):
+        payloads(of_more)
+
+
 def test_files_are_dealt_evenly_and_unfinished_ones_are_ignored(tmp_path):
     for name, size in {"a.warc": 90, "b.warc": 50, "c.warc.gz": 40, "d.warc.gz.open": 70}.items():
         (tmp_path / name).write_bytes(bytes(size))

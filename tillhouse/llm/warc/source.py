@@ -5,7 +5,7 @@ header can be read by giving a schema that names it. Four columns are not header
 it in an HTTP block, and the ``file`` and ``offset`` that a record was read from.
 
 Filters on header columns are applied before a block is touched, and a schema without ``payload`` and ``http_head``
-decodes no blocks at all. A decoded payload is checked against its SHA-1 ``WARC-Payload-Digest``.
+decodes no blocks at all. A decoded payload that is whole is checked against its SHA-1 ``WARC-Payload-Digest``.
 
 Read options: ``partitionBytes``, ``verifyDigests``. Write options: ``compress``, ``maxFileBytes``.
 """
@@ -42,6 +42,8 @@ DEFAULT_SCHEMA = (
 )
 BLOCK_COLUMNS = {"http_head", "payload"}
 BATCH_BYTES = 4 << 20
+# A record with one of these headers holds only a part of the payload that its digest may describe.
+PARTIAL_HEADERS = {"warc-truncated", "warc-segment-number"}
 
 _COMPARISONS = {
     api.EqualTo: operator.eq,
@@ -167,9 +169,9 @@ class WarcReader(api.DataSourceReader):
             head, _, payload = payload.partition(BLANK_LINE)
             http_head = head.decode("latin-1")
         stated = record.headers.get("warc-payload-digest", "")
-        is_whole = record.headers.get("warc-type") != "revisit" and "warc-truncated" not in record.headers
+        is_whole = record.headers.get("warc-type") != "revisit" and PARTIAL_HEADERS.isdisjoint(record.headers)
         is_checked = is_whole and stated.startswith("sha1:") and self._options.get("verifyDigests", "true") == "true"
-        if is_checked and stated != payload_digest(payload):
+        if is_checked and not _has_digest(payload, stated):
             raise DamagedArchive(f"the payload at byte {record.offset} does not have its stated digest")
         return {"http_head": http_head, "payload": payload}
 
@@ -225,6 +227,12 @@ class WarcWriter(api.DataSourceArrowWriter):
         return encode_record(headers, block, self._compress)
 
 
+def _has_digest(payload: bytes, stated: str) -> bool:
+    """Crawlers spell a SHA-1 in base 32 or base 16, and in either case."""
+    digest = sha1(payload).digest()
+    return stated.removeprefix("sha1:").upper() in (b32encode(digest).decode(), digest.hex().upper())
+
+
 def _header_name(column: str) -> str:
     return "-".join(part.upper() if part in ("warc", "id", "ip", "uri") else part.title() for part in column.split("_"))
 
