@@ -21,7 +21,7 @@ from tillhouse.quality import sql as audit_sql
 from tillhouse.sources.landing import landing_table
 from tillhouse.sources.line_archive import STORED_NAME, RestoredFiles
 from tillhouse.streaming.orders import OrderTables
-from tillhouse.streaming.sql import STREAM_FEED_MONITOR
+from tillhouse.streaming.sql import STREAM_FEED_MONITOR, STREAM_ORDER_LINE_JOIN
 
 STATED_REPORTS = {
     "total_revenue": report_sql.METRIC_TOTAL_REVENUE,
@@ -123,6 +123,15 @@ def test_a_stream_catches_up_with_its_inbox(run, odd, warehouse, tmp_path):
     assert_matches_sql(OrderTables(warehouse).monitor.read(), STREAM_FEED_MONITOR, odd.folder)
 
 
+def test_orders_meet_their_lines_however_they_are_split(run, odd, warehouse, tmp_path):
+    for feed in ("order_feed", "order_item_feed"):
+        (tmp_path / feed).mkdir()
+        shutil.copy(odd.path(feed), tmp_path / feed)
+    split = "--groups", "2", "--hot-orders", *map(str, range(0, 100, 3))
+    assert run("2026-02-01", "stream", "order-lines", "--inbox", str(tmp_path), *split) == 0
+    assert_matches_sql(OrderTables(warehouse).placed_lines.read(), STREAM_ORDER_LINE_JOIN, odd.folder)
+
+
 def test_the_nightly_snapshot_continues_the_imported_history(run, odd, warehouse):
     run("2026-01-01", "import-history", "--source", odd.folder)
     switches = "--snapshots", "--capture", "arrival-time", "--through", "bronze"

@@ -4,6 +4,7 @@ from datetime import date, datetime, timedelta
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, frame, order, stopping_at_commit
 from tillhouse.bronze.sql import BRONZE_CUSTOMERS_UPSERT
@@ -132,6 +133,22 @@ def test_an_order_stored_just_before_a_stop_still_meets_its_later_line(spark, wa
     assert_same_rows(orders.OrderTables(warehouse).placed_lines.read().select("item_sequence"), [(1,), (2,)])
 
 
+def test_a_hot_order_is_shared_by_all_tasks_and_its_split_cannot_change(spark, warehouse, inbox, tmp_path):
+    lines = Inbox(spark, tmp_path / "lines", ORDER_ITEMS)
+    job = partial(orders.pair_orders_with_lines, warehouse, inbox.stream, lines.stream)
+    keys = [*((1, number) for number in range(2000)), (2, 1), (2, 2)]
+    inbox.deliver(order(1, JANUARY[5]), order(2, JANUARY[5]))
+    drain(job(groups=1, hot_orders=[1]))
+    for changed in ({"groups": 2, "hot_orders": [1]}, {"groups": 1}):
+        with pytest.raises(ValueError, match="was started with"):
+            job(**changed)
+    lines.deliver(*((*key, 7, 1, None, None, JANUARY[5], JANUARY[5]) for key in keys))
+    drain(job(groups=1, hot_orders=[1]))
+    placed = orders.OrderTables(warehouse).placed_lines.read()
+    assert_same_rows(placed.select("order_id", "item_sequence"), keys)
+    assert placed.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < len(keys) / 5
+
+
 def test_a_change_stamped_far_ahead_is_recognised_until_a_repeat_would_be_late(warehouse, inbox):
     job, tables = orders.deduplicate_changes(warehouse, inbox.stream), orders.OrderTables(warehouse)
     for row in (order(1, JANUARY[25], JANUARY[0]), order(2, JANUARY[10]), order(1, JANUARY[25], JANUARY[20])):

@@ -47,12 +47,11 @@ log = logging.getLogger(__name__)
 CAPTURES = {"change-time": Capture.CHANGE_TIME, "arrival-time": Capture.ARRIVAL_TIME}
 LINE_ENDS = {"lf": "\n", "crlf": "\r\n", "any": None}
 
-# Each streaming job, from the warehouse and a function that opens an entity's feed as a stream.
+# The streaming jobs without options of their own, from the warehouse and a function that opens an entity's feed.
 FEED_STREAMS = {
     "customers": lambda warehouse, feed: loads.upsert_bronze(warehouse, CUSTOMERS, feed(CUSTOMERS)),
     "order-dedup": lambda warehouse, feed: orders.deduplicate_changes(warehouse, feed(ORDERS)),
     "order-validation": lambda warehouse, feed: orders.validate_changes(warehouse, feed(ORDERS)),
-    "order-lines": lambda warehouse, feed: orders.pair_orders_with_lines(warehouse, feed(ORDERS), feed(ORDER_ITEMS)),
     "order-summaries": lambda warehouse, feed: summaries.maintain_summaries(warehouse, feed(ORDERS)),
     "feed-monitor": lambda warehouse, feed: orders.monitor_feed(warehouse, feed(ORDERS)),
 }
@@ -164,11 +163,16 @@ def unused(warehouse: Warehouse, args: Namespace) -> None:
 
 def stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a streaming job on the files that appear in an inbox."""
-    spark = warehouse.spark
+
+    def feed(entity):
+        return read_feed(warehouse.spark, entity, f"{args.inbox}/{entity.feed}")
+
     if args.job == "campaigns":
         writer = loads.ingest_campaigns(warehouse, args.inbox, LINE_ENDS[args.line_end])
+    elif args.job == "order-lines":
+        writer = orders.pair_orders_with_lines(warehouse, feed(ORDERS), feed(ORDER_ITEMS), args.groups, args.hot_orders)
     else:
-        writer = FEED_STREAMS[args.job](warehouse, lambda each: read_feed(spark, each, f"{args.inbox}/{each.feed}"))
+        writer = FEED_STREAMS[args.job](warehouse, feed)
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
     else:
@@ -247,7 +251,10 @@ def parser() -> argparse.ArgumentParser:
     command(unused)
 
     options = command(stream)
-    options.add_argument("job", choices=["campaigns", *FEED_STREAMS])
+    options.add_argument("job", choices=["campaigns", "order-lines", *FEED_STREAMS])
+    pairing = options.add_argument_group("order-lines", "These cannot change once the stream has run.")
+    pairing.add_argument("--groups", type=int, default=orders.PAIRING_GROUPS, help="ways to split each order's lines")
+    pairing.add_argument("--hot-orders", type=int, nargs="+", default=(), metavar="ID", help="orders to split widely")
     options.add_argument("--inbox", required=True, help="holds the campaign files, or one Parquet folder per feed")
     options.add_argument("--every", help="keep running at this interval, such as '1 minute' (default: catch up once)")
     return root

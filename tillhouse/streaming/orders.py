@@ -4,6 +4,7 @@ Watermarks follow ``_loaded_at``, the order in which feeds are normally delivere
 of that order that a watermark may have passed it is a *straggler*. Stragglers are kept in side tables for a backfill.
 """
 
+from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,8 @@ REDELIVERY_SPAN = LATE_AFTER + CLOCK_LEAD + DELIVERY_SLACK
 PAIRING_WINDOW = timedelta(hours=24)
 # An order's lines are spread over this many groups, so that several tasks share one huge order.
 PAIRING_GROUPS = 4
+# The same for an order that is known to be hot. Few are, so their many copies add little to the state.
+HOT_ORDER_GROUPS = 256
 
 CHANGE_COLUMNS = [*ORDERS.columns, "_updated_at"]
 
@@ -130,15 +133,29 @@ def validate_changes(warehouse: Warehouse, changes: DataFrame) -> DataStreamWrit
 
 
 def pair_orders_with_lines(
-    warehouse: Warehouse, order_changes: DataFrame, line_changes: DataFrame, groups: int = PAIRING_GROUPS
+    warehouse: Warehouse,
+    order_changes: DataFrame,
+    line_changes: DataFrame,
+    groups: int = PAIRING_GROUPS,
+    hot_orders: Collection[int] = (),
 ) -> DataStreamWriter:
     """Append each pending order with each of its lines, whichever arrives first.
 
     Exact repeats are dropped before the join, so they never multiply. A line belongs to one span of time and one
     group, and an order goes to every group of the two spans that its window touches. That splits an order which is
     hot in either feed. Rows leave the state once the other feed has moved on too far for them to match.
-    More ``groups`` split further but keep more copies of each order; the number must stay the same across restarts.
+    More ``groups`` split further but keep more copies of each order, while the ids in ``hot_orders`` are split widely
+    at no cost to the rest. A restart that changes either is refused: waiting rows would miss their partners.
     """
+    tables, grouping = OrderTables(warehouse), {"groups": groups, "hot_orders": sorted(set(hot_orders))}
+    if groups < 1:
+        raise ValueError("groups must be positive")
+    if (started_with := tables.placed_lines.progress.get("grouping", grouping)) != grouping:
+        raise ValueError(f"the stream was started with {started_with}, and cannot go on with {grouping}")
+
+    def groups_of(order_id: str) -> Column:
+        return F.when(F.col(order_id).isin(grouping["hot_orders"]), max(groups, HOT_ORDER_GROUPS)).otherwise(groups)
+
     window = F.lit(PAIRING_WINDOW)
     pending = order_changes.where("status = 'PENDING' AND order_id IS NOT NULL")
     placed = (
@@ -146,7 +163,7 @@ def pair_orders_with_lines(
         .withColumnRenamed("_loaded_at", "order_loaded_at")
         .dropDuplicates()
         .withColumn("span", F.explode(F.array(*(_span(F.col("order_arrival") + edge) for edge in (-window, window)))))
-        .withColumn("group", F.expr(f"explode(sequence(0, {groups - 1}))"))
+        .withColumn("group", F.explode(F.sequence(F.lit(0), groups_of("order_id") - 1)))
     )
     numbered = line_changes.where("order_id IS NOT NULL AND item_sequence IS NOT NULL")
     lines = (
@@ -154,7 +171,7 @@ def pair_orders_with_lines(
         .withColumnsRenamed({"_loaded_at": "line_loaded_at", "order_id": "line_order_id"})
         .dropDuplicates()
         .withColumn("line_span", _span(F.col("line_arrival")))
-        .withColumn("line_group", F.expr(f"pmod(hash(item_sequence, line_loaded_at), {groups})"))
+        .withColumn("line_group", F.pmod(F.hash("item_sequence", "line_loaded_at"), groups_of("line_order_id")))
     )
     together = F.expr("order_id = line_order_id AND span = line_span AND group = line_group")
     near = F.col("line_arrival").between(F.col("order_arrival") - window, F.col("order_arrival") + window)
@@ -169,7 +186,6 @@ def pair_orders_with_lines(
         "order_loaded_at",
         "line_loaded_at",
     )
-    tables = OrderTables(warehouse)
     tables.placed_lines.create(pairs.schema)
     sides = tables.straggling_orders.create(pending.schema), tables.straggling_lines.create(numbered.schema)
 
@@ -177,7 +193,7 @@ def pair_orders_with_lines(
         straggles = _may_be_behind(DELIVERY_SLACK, *sides)
         with computed_once(batch):
             paired, *delivered = _apart(batch)
-            append_once(tables.placed_lines, paired, batch_id)
+            append_once(tables.placed_lines, paired, batch_id, grouping=grouping)
             for side, rows in zip(sides, delivered):
                 _set_aside(side, rows.where(straggles), rows, batch_id)
 
