@@ -49,7 +49,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_evenly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the most even mix of sources that has about four fifths or more. Null and tiny sources count as one."""
+    """Keep the most even mix of sources that has about four fifths or more. Null is a source like any other."""
     mixed = mix_sources(_wrapped(docs, "doc_id", "source"), even_weights(docs))
     return mixed.where("in_mix").select("document.*")
 

@@ -6,9 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm.support import plan_of
 from tests.support import frame, sample_dir
-from tillhouse.llm import queries
+from tillhouse.llm import mixing, queries
 from tillhouse.llm.mixing import earliest_deadline_first, even_weights, mix_sources, whole_weights
 
 
@@ -72,10 +73,28 @@ def test_blocks_by_size_give_shares_of_tokens(spark):
     assert tokens["short"] == 16_000 and abs(tokens["long"] - 16_000) <= 200 + 90
 
 
-def test_even_weights_use_small_sources_in_full_and_pool_tiny_ones(spark):
+def test_even_weights_use_small_sources_in_full_however_tiny(spark):
     sizes = {"big": 7000, "mid": 2000, "small": 990, "tiny": 5, None: 5}
     docs = frame(spark, [(source,) for source in Counter(sizes).elements()], "source string")
-    assert even_weights(docs, 0.4) == pytest.approx({"big": 0.375, "mid": 0.375, "small": 0.2475, None: 0.0025})
+    weights = dict(even_weights(docs, 0.4).select("source", "weight").collect())
+    assert weights == pytest.approx({"big": 0.375, "mid": 0.375, "small": 0.2475, "tiny": 0.00125, None: 0.00125})
+
+
+def test_a_long_tail_is_kept_whole_and_the_hot_source_is_cut(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "IF(id < 10000, 'hot', string(id % 2000)) AS source")
+    kept = Counter(row.source for row in corpus_pipeline.mix_evenly(spark, docs, "").collect())
+    assert 4000 <= kept.pop("hot") <= 4004 and kept == {str(source): 10 for source in range(2000)}
+
+
+def test_every_source_has_its_own_blocks_across_stretches(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "RUNS_PER_STRETCH", 100)
+    monkeypatch.setattr(mixing, "TURNS_PER_RUN", 2)
+    sizes = {"hot": 900, None: 7} | {f"site{number}": 1 + number % 23 for number in range(80)}
+    docs = frame(spark, list(enumerate(Counter(sizes).elements())), "doc_id long, source string")
+    rows = mix_sources(docs, even_weights(docs)).collect()
+    assert len({(row.slot, row.block_offset) for row in rows}) == len(rows) == sum(sizes.values())
+    assert all(row.release <= row.slot < row.deadline and (row.in_mix or row.source == "hot") for row in rows)
+    assert worst_deviation(schedule_of(rows), {row.source: row.weight for row in rows}) < 1
 
 
 def test_nulls_repeats_unweighted_sources_and_clashing_columns(spark):

@@ -1,34 +1,39 @@
-"""Mixing sources to target weights by Pfair scheduling, with built-in functions only.
+"""Mixing sources to target weights by Pfair scheduling, with only built-in functions on the executors.
 
 Each source is shuffled and cut into blocks. Block ``k`` of a source of weight ``w`` is released at slot
 ``floor(k / w)`` and must be placed before slot ``ceil((k + 1) / w)``. Placing at every slot the released block with the
 earliest deadline meets all deadlines, so after any number of slots each source is less than one block from its share
 (Baruah et al., "Proportionate Progress: A Notion of Fairness in Resource Allocation", 1996).
 
-With whole-number weights that schedule repeats. One period follows from the weights alone, and every row finds its
-slot from it by arithmetic: no step walks through the corpus in order.
+With whole-number weights that schedule repeats. Sources of equal weight form a *tier* and take *turns* in the order of
+their names, so one period follows from the tiers alone, and ``n`` slots have at most ``sqrt(2 * n)`` tiers. The period
+is worked out in order, as far as there are blocks, and stored stretch by stretch. Rows find their slots in it by a join.
 """
 
 import heapq
 import json
 import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
-from itertools import accumulate, chain
+from functools import reduce
+from itertools import accumulate, islice
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.ordering import number_array, with_total_before
-from tillhouse.llm.runtime import spare_name
+from tillhouse.llm.ordering import count_at_most, number_array, with_total_before
+from tillhouse.llm.runtime import spare_name, stored
 
 # Weights by source name. The key None stands for all sources without a weight of their own, and for a null source.
 Weights = Mapping[str | None, float]
 
 LONGEST_PERIOD = 10_000
-# ``even_weights`` pools the sources that hold less than one part in this many, which also bounds the named ones.
-SMALLEST_NAMED_PART = 1000
+# These two bound what is in memory at once. The schedule is the same whatever they are.
+RUNS_PER_STRETCH = 200_000
+TURNS_PER_RUN = 1000
+
+_WIDE = "decimal(38, 0)"
 
 
 def whole_weights(weights: Sequence[float]) -> list[int]:
@@ -43,40 +48,39 @@ def whole_weights(weights: Sequence[float]) -> list[int]:
 
 def earliest_deadline_first(slots: Sequence[int]) -> list[list[int]]:
     """For each source, which slots of one period it gets, given how many it is owed."""
-    period, taken, ready = sum(slots), [[] for _ in slots], []
-    released = defaultdict(list, {0: [source for source, owed in enumerate(slots) if owed]})
-    for slot in range(period):
-        for source in released.pop(slot, ()):
-            heapq.heappush(ready, (-(-(len(taken[source]) + 1) * period // slots[source]), source))
-        _, source = heapq.heappop(ready)
+    taken = [[] for _ in slots]
+    for source, _, slot, _ in _runs(slots, [1] * len(slots), slots):
         taken[source].append(slot)
-        released[max(len(taken[source]) * period // slots[source], slot + 1)].append(source)
     return taken
 
 
 def even_weights(
     documents: DataFrame, share: float = 0.8, source_col: str = "source", size_col: str | None = None
-) -> dict[str | None, float]:
+) -> DataFrame:
     """The most even weights that can fill a mix of ``share`` of the corpus without repeating a document.
 
-    Small sources are used in full, and the large ones get equal parts of what remains.
+    Every ``source``, null included, has a row with its ``supply``, the ``quota`` to use of it, and that quota's part of
+    the mix as its ``weight``. Small sources are used in full, and the large ones get equal parts of what remains.
     """
     if not 0 < share <= 1:
         raise ValueError("share must be above 0 and at most 1")
-    total = documents.agg(F.sum(_size(size_col))).first()[0] or 0
-    supplies = documents.groupBy(F.col(source_col).cast("string")).agg(F.sum(_size(size_col))).toDF("name", "supply")
-    named = dict(supplies.where(f"name IS NOT NULL AND supply * {SMALLEST_NAMED_PART} >= {total}").collect())
-    ascending = sorted({**named, None: total - sum(named.values())}.items(), key=lambda entry: entry[1])
-    remaining, weights = Fraction(share) * total, {}
-    for filled, (source, supply) in enumerate(ascending):
-        weights[source] = min(supply, remaining / (len(ascending) - filled))
-        remaining -= weights[source]
-    return {source: float(quota / (share * total)) for source, quota in weights.items()} if total else {None: 1.0}
+    supplies = stored(_supplies(documents, F.col(source_col).cast("string"), size_col))
+    ascending = sorted(supplies.groupBy("supply").count().collect())
+    remaining = _as_fraction(share) * sum(supply * count for supply, count in ascending)
+    unfilled, common = sum(count for _, count in ascending), 0
+    for supply, count in ascending:
+        common = math.ceil(remaining / unfilled)
+        if supply >= common:
+            break
+        remaining, unfilled = remaining - supply * count, unfilled - count
+    total = sum(min(supply, common) * count for supply, count in ascending)
+    quota = F.least("supply", F.lit(common))
+    return supplies.withColumns({"quota": quota, "weight": quota / max(total, 1)})
 
 
 def mix_sources(
     documents: DataFrame,
-    weights: Weights,
+    weights: Weights | DataFrame,
     block_size: int = 4,
     seed: int = 0,
     id_col: str = "doc_id",
@@ -85,9 +89,13 @@ def mix_sources(
 ) -> DataFrame:
     """Every row with its place in the mix. Training order is by ``slot`` and then ``block_offset``.
 
+    ``weights`` are given by name, or as a table with one ``quota`` per ``source``, as from ``even_weights``. Quotas are
+    rounded up to whole blocks, so that a source which is to be used in full also gets its last, short block in.
+
     The other new columns are the ``weight`` in force, the row's ``block`` within its source, that block's ``release``
-    and ``deadline``, and ``in_mix``. The mix ends at the first slot whose source has run dry; later rows keep the
-    slots that they would have had, with ``in_mix`` false. A source of no weight has null slots and is not in the mix.
+    and ``deadline``, and ``in_mix``. The mix ends at the first slot whose source has run dry; later rows still get
+    slots between their release and deadline, with ``in_mix`` false. A source of no weight has null slots and is not in
+    the mix. Of blocks with one deadline, that of the lighter source goes first.
 
     A block is ``block_size`` rows, or that much of ``size_col``, such as a token count. A row belongs to the block in
     which it starts, and a null or non-positive size counts as 1. Rows with null or repeated ids get adjacent places.
@@ -95,47 +103,118 @@ def mix_sources(
     """
     if block_size < 1:
         raise ValueError("block_size must be positive")
-    names = sorted(source for source in weights if source is not None)
-    slots = whole_weights([*(weights[name] for name in names), weights.get(None, 0)])
-    period, taken = sum(slots), earliest_deadline_first(slots)
-
-    source, size, shuffled, before = map(spare_name, ("source", "size", "shuffled", "before"))
-    numbers = F.from_json(F.lit(json.dumps({name: number for number, name in enumerate(names)})), "map<string, int>")
-    rows = documents.withColumns(
-        {
-            source: F.coalesce(numbers[F.col(source_col).cast("string")], F.lit(len(names))),
-            size: _size(size_col),
-            shuffled: F.xxhash64(F.lit(seed), id_col),
-        }
-    )
-    found = dict(rows.groupBy(source).sum(size).collect())
-    supplies = [found.get(number, 0) for number in range(len(slots))]
-    missing = ((divmod(-(-supply // block_size), len(own)), own) for supply, own in zip(supplies, taken) if own)
-    end = min(periods * period + own[rest] for (periods, rest), own in missing)
-
-    def of_source(values) -> Column:
-        return F.get(number_array(values), source)
-
-    start = F.col(before) - of_source(accumulate(supplies, initial=0))
-    block, owed = _whole_part(start, F.lit(block_size)), F.nullif(of_source(slots), F.lit(0))
-    in_period = F.get(number_array(chain(*taken)), (of_source(accumulate(slots, initial=0)) + block % owed).cast("int"))
-    slot = _whole_part(block, owed) * period + in_period
+    spark, name = documents.sparkSession, F.col(source_col).cast("string")
+    if isinstance(weights, DataFrame):
+        owing = weights.select(F.col("source").cast("string"), _blocks(F.col("quota"), block_size).alias("owed"))
+    else:
+        whole = list(map(str, whole_weights(list(weights.values()))))
+        owing = spark.createDataFrame(pa.table({"source": pa.array(list(weights), pa.string()), "owed": whole}))
+        name = F.when(name.isin([source for source in weights if source is not None]), name)
+    sources, turns, period = _schedule(_supplies(documents, name, size_col), owing, block_size)
+
+    source, size, shuffled, before, own, turn = map(spare_name, ("source", "size", "shuffled", "before", "own", "turn"))
+    sources, turns = sources.select(F.struct("*").alias(own)), turns.select(F.struct("*").alias(turn))
+    of_source, of_turn = F.col(own), F.col(turn)
+    owed, length = F.nullif(of_source["owed"], F.lit(0)), F.lit(str(period)).cast(_WIDE)
+
+    def with_slot(blocks: DataFrame, block: Column) -> DataFrame:
+        in_period = F.coalesce((block % owed).cast("long"), block) * of_source["members"] + of_source["member"]
+        found = blocks.join(turns, (of_turn["tier"] == of_source["tier"]) & (of_turn["turn"] == in_period), "left")
+        return found.withColumn("slot", (_whole_part(block, owed) * length).cast("long") + of_turn["slot"]).drop(turn)
+
+    end = with_slot(sources, of_source["blocks"]).agg(F.min("slot")).first()[0] or 0
+    start = F.col(before) - of_source["supply_before"]
+    block = _whole_part(start, F.lit(block_size))
     places = {
-        "weight": of_source(slots) / period,
+        "weight": of_source["owed"].cast("double") / float(period or 1),
         "block": block,
         "block_offset": start % block_size,
-        "release": _whole_part(block * period, owed),
-        "deadline": _whole_part((block + 1) * period + owed - 1, owed),
-        "slot": slot,
-        "in_mix": F.coalesce(slot < end, F.lit(False)),
+        "release": _whole_part(block * length, owed),
+        "deadline": _whole_part((block + 1) * length + owed - 1, owed),
     }
-    placed = with_total_before(rows, before, [source, shuffled, id_col, size], F.col(size))
-    return placed.withColumns(places).drop(source, size, shuffled, before)
+    rows = documents.withColumns({source: name, size: _size(size_col), shuffled: F.xxhash64(F.lit(seed), id_col)})
+    ordered = with_total_before(rows, before, [source, shuffled, id_col, size], F.col(size))
+    placed = with_slot(ordered.join(sources, of_source["source"].eqNullSafe(F.col(source))).withColumns(places), block)
+    in_mix = F.coalesce(F.col("slot") < end, F.lit(False))
+    return placed.withColumn("in_mix", in_mix).drop(source, size, shuffled, before, own)
+
+
+def _schedule(supplies: DataFrame, owing: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame, int]:
+    """Each source as a ``member`` of its ``tier``, the ``slot`` of each tier's ``turn``, and the period's length."""
+    both = supplies.unionByName(owing.withColumn("owed", F.col("owed").cast(_WIDE)), allowMissingColumns=True)
+    merged = both.groupBy("source").agg(F.expr("ifnull(max(supply), 0) supply"), F.expr("ifnull(max(owed), 0) owed"))
+    sources = stored(merged.withColumns({"blocks": _blocks(F.col("supply"), block_size), "last": F.isnull("source")}))
+    tiers = sorted(sources.groupBy("owed").agg(F.count("*"), F.max("blocks")).collect())
+    slots, members, blocks = ([int(tier[column]) for tier in tiers] for column in range(3))
+    period = sum(owed * count for owed, count in zip(slots, members))
+    if any(owed and (most + 2) * period >= min(owed * 2**63, 10**38) for owed, most in zip(slots, blocks)):
+        raise ValueError("weights must not be negative, or so far apart that their slots cannot be numbered")
+
+    numbered = stored(with_total_before(sources, "number", ["owed", "last", "source"], F.lit(1)))
+    edges = F.from_json(F.lit(json.dumps(slots)), f"array<{_WIDE}>")
+    tiered = numbered.withColumn("tier", count_at_most(edges, len(slots), F.col("owed")) - 1)
+    in_tier = {
+        "members": F.get(number_array(members), "tier"),
+        "member": F.col("number") - F.get(number_array(accumulate(members, initial=0)), "tier"),
+    }
+    sources = stored(with_total_before(tiered.withColumns(in_tier), "supply_before", ["source"], F.col("supply")))
+    # The block after a source's last is placed too: that is where the source runs dry.
+    runs = _runs(slots, members, [min(owed, most + 1) for owed, most in zip(slots, blocks)])
+    return sources, _turns(supplies.sparkSession, runs), period
+
+
+def _runs(slots: Sequence[int], members: Sequence[int], blocks: Sequence[int]) -> Iterator[tuple[int, int, int, int]]:
+    """Place so many ``blocks`` of all ``members`` of each tier, who are each owed so many ``slots`` per period.
+
+    A run is consecutive turns of one tier in consecutive slots: its tier, first turn, first slot and length.
+    """
+    period = sum(owed * count for owed, count in zip(slots, members))
+    waiting, ready = [(0, tier) for tier, count in enumerate(blocks) if count], []
+    slot, turns = 0, [0] * len(slots)
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, tier = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(turns[tier] // members[tier] + 1) * period // slots[tier]), tier))
+        _, tier = ready[0]
+        block, member = divmod(turns[tier], members[tier])
+        length = min(members[tier] - member, waiting[0][0] - slot if waiting else math.inf, TURNS_PER_RUN)
+        yield tier, turns[tier], slot, length
+        slot, turns[tier] = slot + length, turns[tier] + length
+        if member + length == members[tier]:
+            heapq.heappop(ready)
+            if block + 1 < blocks[tier]:
+                heapq.heappush(waiting, ((block + 1) * period // slots[tier], tier))
+
+
+def _turns(spark: SparkSession, runs: Iterator[tuple[int, int, int, int]]) -> DataFrame:
+    columns = ["tier", "turn", "slot", "length"]
+    stretches = [spark.range(0).select(*(F.col("id").alias(column) for column in columns))]
+    while stretch := list(islice(runs, RUNS_PER_STRETCH)):
+        stretches.append(stored(spark.createDataFrame(pa.table(list(map(pa.array, zip(*stretch))), columns))))
+    steps = reduce(DataFrame.union, stretches).withColumn("step", F.expr("explode(sequence(0, length - 1))"))
+    return stored(steps.selectExpr("tier", "turn + step AS turn", "slot + step AS slot"))
+
+
+def _supplies(documents: DataFrame, source: Column, size_col: str | None) -> DataFrame:
+    return documents.groupBy(source.alias("source")).agg(F.sum(_size(size_col)).alias("supply"))
+
+
+def _as_fraction(number: float) -> Fraction:
+    """The fraction that a float stands for: a simple one such as a third, or else its decimal digits."""
+    written = Fraction(str(number))
+    simple = written.limit_denominator()
+    return simple if float(simple) == number else written
 
 
 def _size(size_col: str | None) -> Column:
     return F.greatest(F.col(size_col).cast("long"), F.lit(1)) if size_col else F.lit(1)
 
 
+def _blocks(amount: Column, block_size: int) -> Column:
+    return _whole_part(F.ceil(amount) + block_size - 1, F.lit(block_size))
+
+
 def _whole_part(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
