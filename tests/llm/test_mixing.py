@@ -39,7 +39,9 @@ def test_any_weights_deviate_by_less_than_a_block(owed):
 
 def test_whole_weights():
     assert whole_weights([0.1, 0.2, 0.4, 0]) == [1, 2, 4, 0]
-    assert whole_weights([2**0.5, 1]) == [5857, 4142]
+    root, one = whole_weights([2**0.5, 1])
+    assert root / one == 2**0.5
+    assert whole_weights([1 / 3, 1 / 6, 0.5]) == [2, 1, 3] and whole_weights([1, 1e-12]) == [10**12, 1]
     for weights in ([], [0], [1, -1], [float("nan")]):
         with pytest.raises(ValueError):
             whole_weights(weights)
@@ -97,6 +99,21 @@ def test_every_source_has_its_own_blocks_across_stretches(spark, monkeypatch):
     assert worst_deviation(schedule_of(rows), {row.source: row.weight for row in rows}) < 1
 
 
+def test_a_very_light_source_gets_the_share_that_was_asked_for(spark):
+    weights = {"a": 2**0.5, "b": 1, "rare": 0.0002}
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "IF(id < 3, 'rare', IF(id < 30000, 'a', 'b')) AS source")
+    rows = mix_sources(docs, weights, block_size=1).collect()
+    assert [row.in_mix for row in rows if row.source == "rare"] == [True] * 3
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    assert worst_deviation(schedule_of(rows), weights) < 1
+
+
+def test_rare_sources_of_a_large_corpus_are_used_in_full(spark):
+    source = "CASE WHEN id < 70 THEN NULL WHEN id < 220 THEN 'rare' ELSE string(id % 20) END AS source"
+    kept = corpus_pipeline.mix_evenly(spark, spark.range(1_000_000).selectExpr("id AS doc_id", source), "")
+    assert dict(kept.where("doc_id < 220").groupBy("source").count().collect()) == {None: 70, "rare": 150}
+
+
 def test_nulls_repeats_unweighted_sources_and_clashing_columns(spark):
     rows = [(None, "a", None), (1, "a", -4), (1, "a", -4), (2, None, 1), (3, "other", 1), (4, "off", 1)]
     docs = frame(spark, rows, "doc_id long, source string, weight int").withColumn("slot", F.lit("x" * 100_000))

@@ -28,7 +28,6 @@ from tillhouse.llm.runtime import spare_name, stored
 # Weights by source name. The key None stands for all sources without a weight of their own, and for a null source.
 Weights = Mapping[str | None, float]
 
-LONGEST_PERIOD = 10_000
 # These two bound what is in memory at once. The schedule is the same whatever they are.
 RUNS_PER_STRETCH = 200_000
 TURNS_PER_RUN = 1000
@@ -37,13 +36,14 @@ _WIDE = "decimal(38, 0)"
 
 
 def whole_weights(weights: Sequence[float]) -> list[int]:
-    """Slots per period for each weight: exact if they fit ``LONGEST_PERIOD``, else rounded down to its fractions."""
+    """Slots per period for each weight: the least whole numbers in just the same proportions."""
     if not all(0 <= weight < math.inf for weight in weights) or not any(weights):
         raise ValueError("weights must be finite and not negative, and one must be positive")
-    shares = [Fraction(weight / sum(weights)).limit_denominator(10**9) for weight in weights]
-    period = min(math.lcm(*(share.denominator for share in shares)), max(LONGEST_PERIOD, len(weights)))
-    slots = [math.floor(share * period) for share in shares]
-    return [count // math.gcd(*slots) for count in slots]
+    shares = [_as_fraction(weight) for weight in weights]
+    scale = math.lcm(*(share.denominator for share in shares))
+    slots = [int(share * scale) for share in shares]
+    common = math.gcd(*slots)
+    return [count // common for count in slots]
 
 
 def earliest_deadline_first(slots: Sequence[int]) -> list[list[int]]:
