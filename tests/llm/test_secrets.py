@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from hashlib import sha256
+from string import ascii_letters, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,13 +83,31 @@ def test_a_new_format_is_learned_from_labels(spark, model):
     assert family == "licence" and log_odds >= 7 > model.score(values[0])[1]
 
 
+def test_short_keys_are_learned_from_the_rules_and_found_without_a_keyword(spark):
+    draw = random.Random(0)
+    keys = ["".join(draw.choices(ascii_letters + digits, k=16)) for _ in range(400)]
+    docs = documents(spark, [f"use {key} today" for key in keys[:100]] + [f"token={key}" for key in keys[100:]])
+    rows = with_secrets(docs, fit_formats(label_by_rules(docs))).where("doc_id < 100").collect()
+    found = Counter((span.kind, span.start, span.end) for row in rows for span in row.secrets)
+    assert set(found) == {("format", 4, 20)} and found.total() >= 80
+
+
+def test_the_shortest_credentials_are_found_and_words_are_left_alone(spark):
+    draw = random.Random(0)
+    codes = ["{}{}_{}+{}".format(*draw.choices("MNPQRSTVWX", k=2), *draw.choices(digits, k=2)) for _ in range(201)]
+    model = fit_formats(frame(spark, [("code", code) for code in codes[1:]], "family string, value string"))
+    clean = [row["text"] for row in sample_rows("documents") if not plain_spans(row["text"])]
+    rows = with_secrets(documents(spark, [f"enter {codes[0]}.", *clean]), model).collect()
+    assert [(row.doc_id, span.family, *span[1:3]) for row in rows for span in row.secrets] == [(0, "code", 6, 12)]
+
+
 def test_formats_add_to_the_rules_and_can_be_redacted(spark, model):
     token = starter_examples(seed=2)["repository_token"][0]
     text = f"😀 use {token}. Or password = 'hunter22', {'3fa9' * 8}"
     docs = documents(spark, [text, None]).withColumn("secrets", F.lit(1))
     scanned = with_secrets(docs.union(docs), model).select(redacted(F.col("text"), F.col("secrets")))
     assert [row[0] for row in scanned.collect()] == 2 * ["😀 use [FORMAT]. Or [ASSIGN]', [HEX]", None]
-    assert label_by_rules(docs).collect() == [(ORDINARY, token), ("hex", "3fa9" * 8)]
+    assert label_by_rules(docs).collect() == [(ORDINARY, token), ("assign", "hunter22"), ("hex", "3fa9" * 8)]
 
 
 def test_the_query_keeps_every_span_of_the_rules(spark, tmp_path):

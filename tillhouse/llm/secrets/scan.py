@@ -2,13 +2,16 @@
 
 Three fixed rules find the obvious ones. Beyond those, every long run of token characters is a *candidate*, scored by
 how much likelier its format is under the automaton of some credential family than under any of ordinary strings.
+Short runs are candidates too, down to the length of the shortest credential that was learned from.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cache
+from dataclasses import dataclass, field
+from functools import cache, lru_cache
+from itertools import cycle
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,8 +33,8 @@ RULES = {
     "hex": r"([0-9a-f]{24,})",
 }
 SHORTEST_VALUE = 6
-# Twenty or more token characters. An equals sign can only pad the end, and a closing full stop is left out.
-CANDIDATE = r"([A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{18,}[A-Za-z0-9+/_-]={0,2})"
+# A run of this many token characters may be of any family; a shorter one, only of a family with examples as short.
+LONG_RUN = 20
 LEARNED_KIND = "format"
 KINDS = (*RULES, LEARNED_KIND)
 # Longer values are scored, but not learned from. A family needs this many examples to get an automaton.
@@ -43,30 +46,49 @@ _SPANS = "array<struct<kind string, start int, end int, family string, log_odds
 
 @dataclass(frozen=True)
 class FormatModel:
-    """An automaton for each family of credentials, and for each kind of ordinary string."""
+    """An automaton for each family of credentials, and for each kind of ordinary string.
 
-    automata: dict[str, Automaton]
+    For the families that have short examples, ``shortest`` is their least length without padding.
+    """
 
-    def score(self, value: str) -> tuple[str, float]:
-        """The likeliest family of a candidate, and its log odds against the likeliest ordinary reading."""
-        shape = shape_of(value)
-        likelihoods = {name: automaton.log_likelihood(shape) for name, automaton in self.automata.items()}
+    automata: dict[str, Automaton]
+    shortest: dict[str, int] = field(default_factory=dict)
+
+    def score(self, value: str) -> tuple[str | None, float]:
+        """The likeliest family of a candidate, if any, and its log odds against the likeliest ordinary reading."""
+        shape, length = shape_of(value), _unpadded_length(value)
+        automata = self.automata if length >= LONG_RUN else self.automata | _short_ordinary()
+        likelihoods = {
+            name: automaton.log_likelihood(shape)
+            for name, automaton in automata.items()
+            if _is_ordinary(name) or length >= self.shortest.get(name, LONG_RUN)
+        }
         ordinary = max(likelihoods.pop(name) for name in list(likelihoods) if _is_ordinary(name))
+        if not likelihoods:
+            return None, -math.inf
         family = max(likelihoods, key=likelihoods.get)
         return family, likelihoods[family] - ordinary
 
 
 def label_by_rules(documents: DataFrame, text_col: str = "text") -> DataFrame:
-    """Every candidate's ``value``, with the rule that finds just that value as its ``family``, or else ``ordinary``."""
+    """Every long run's ``value``, with the rule that finds just that value as its ``family``, or else ``ordinary``.
+
+    Short values that a rule finds are labelled too. Other short runs are not called ordinary: no starter example
+    could tell which of them are credentials that the rules missed.
+    """
     ship_library(documents.sparkSession)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(0)
-            rule_at = {(row, match.span(match.lastindex)): kind for kind, row, match in _rule_matches(texts)}
-            if found := list(_matches(texts, CANDIDATE)):
-                families = [rule_at.get((row, match.span()), ORDINARY) for row, match in found]
-                yield pa.record_batch({"family": families, "value": [match[0] for _, match in found]})
+            found = {(row, run.span()): (ORDINARY, run[0]) for row, run in _matches(texts, _candidate(LONG_RUN))}
+            for kind, row, match in _rule_matches(texts):
+                place, value = (row, match.span(match.lastindex)), match[match.lastindex].rstrip(".")
+                if place in found or _unpadded_length(value) < LONG_RUN:
+                    found[place] = kind, value
+            if found:
+                families, values = zip(*(found[place] for place in sorted(found)))
+                yield pa.record_batch({"family": families, "value": values})
 
     return documents.select(F.col(text_col).cast("string")).mapInArrow(label, "family string, value string")
 
@@ -74,13 +96,14 @@ def label_by_rules(documents: DataFrame, text_col: str = "text") -> DataFrame:
 def fit_formats(labelled: DataFrame | None = None, max_examples: int = 5000) -> FormatModel:
     """Infer automata from the starter examples and at most ``max_examples`` different rows of ``family`` and ``value``.
 
-    Rows with a null, or whose value is no candidate, are left out. So are values called ordinary that the starter
-    examples alone take for credentials: they are likely to be ones that the labelling missed.
+    Rows with a null, or whose value is no run of ``SHORTEST_VALUE`` or more token characters, are left out. So are
+    values called ordinary that the starter examples alone take for credentials: the labelling likely missed them.
     """
     starter_shapes, starter = _starter()
     if labelled is None:
         return starter
-    usable = F.col("value").rlike(rf"\A{CANDIDATE}\z") & (F.length("value") <= LONGEST_EXAMPLE)
+    is_run = F.col("value").rlike(rf"\A{_candidate(2)}\z")
+    usable = is_run & F.length("value").between(SHORTEST_VALUE, LONGEST_EXAMPLE)
     examples = stored(labelled.select("family", "value").dropna().where(usable).distinct())
     shapes = {}
     for family, value in bounded_sample(examples, ["value", "family"], max_examples).collect():
@@ -88,7 +111,9 @@ def fit_formats(labelled: DataFrame | None = None, max_examples: int = 5000) ->
             shapes.setdefault(family, Counter())[shape_of(value)] += 1
     shapes = {family: own + starter_shapes.get(family, Counter()) for family, own in sorted(shapes.items())}
     learned = {family: infer_automaton(own) for family, own in shapes.items() if own.total() >= FEWEST_EXAMPLES}
-    return FormatModel(starter.automata | learned)
+    least = {family: min(map(_unpadded_length, shapes[family])) for family in learned if not _is_ordinary(family)}
+    shortest = {family: length for family, length in least.items() if length < LONG_RUN}
+    return FormatModel(starter.automata | learned, shortest)
 
 
 def with_secrets(
@@ -102,6 +127,7 @@ def with_secrets(
     """
     ship_library(documents.sparkSession)
     span_lists = to_arrow_type(DataType.fromDDL(_SPANS))
+    candidate = _candidate(min(model.shortest.values(), default=LONG_RUN))
 
     @F.arrow_udf(_SPANS)
     def find_secrets(texts: pa.Array) -> pa.Array:
@@ -109,8 +135,9 @@ def with_secrets(
         for kind, row, match in _rule_matches(texts):
             spans[row].append((kind, *match.span(), None, None))
             marked.add((row, match.span()))
-        for row, match in _matches(texts, CANDIDATE):
-            family, log_odds = model.score(match[0])
+        score = lru_cache(maxsize=2**16)(model.score)  # Short candidates are mostly words, whose shapes recur.
+        for row, match in _matches(texts, candidate):
+            family, log_odds = score(shape_of(match[0]))
             if log_odds >= min_log_odds and (row, match.span()) not in marked:
                 spans[row].append((LEARNED_KIND, *match.span(), family, log_odds))
         return pa.array(spans, span_lists)
@@ -124,6 +151,26 @@ def _starter() -> tuple[dict[str, Counter], FormatModel]:
     return shapes, FormatModel({family: infer_automaton(own) for family, own in shapes.items()})
 
 
+@cache
+def _short_ordinary() -> dict[str, Automaton]:
+    """Automata for the beginnings of the ordinary starter examples, so that being short is no sign of a credential."""
+    lengths = range(SHORTEST_VALUE, LONG_RUN)
+    return {
+        f"{family}/short": infer_automaton(Counter(shape[:end] for shape, end in zip(own.elements(), cycle(lengths))))
+        for family, own in _starter()[0].items()
+        if _is_ordinary(family)
+    }
+
+
+def _candidate(shortest: int) -> str:
+    """So many token characters or more. An equals sign can only pad the end, and a closing full stop is left out."""
+    return rf"([A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{{{shortest - 2},}}[A-Za-z0-9+/_-]={{0,2}})"
+
+
+def _unpadded_length(value: str) -> int:
+    return len(value.rstrip("="))
+
+
 def _is_ordinary(family: str) -> bool:
     return family.partition("/")[0] == ORDINARY
 
