@@ -14,9 +14,11 @@ from tillhouse.models import marts
 from tillhouse.models.intermediate import with_current_recency
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup, restrict_to_any
+from tillhouse.operators.membership import among, apart_from
 from tillhouse.plans.refresh import Input, Target
 from tillhouse.storage.schema_guard import require_columns
 from tillhouse.storage.scratch import materialize
+from tillhouse.storage.sizes import is_large
 
 
 def update_row_by_row(target: Target, source: Input) -> None:
@@ -38,7 +40,7 @@ def update_customer_summary(target: Target, customers: Input, orders: Input) ->
     scope = affected_keys(["customer_id"], customers.touched(), orders.old_rows(), orders.new_rows())
     recomputed = target.compute(customers.now(scope), orders.now(scope))
     require_columns(target.table.path, target.table.schema, recomputed.schema)
-    others = target.table.read().join(scope, "customer_id", "anti")
+    others = apart_from(target.table.read(), scope)
     target.replace(with_current_recency(others, target.run_time, target.settings).unionByName(recomputed))
 
 
@@ -76,7 +78,9 @@ def update_line_fact(target: Target, lines: Input, orders: Input, products: Inpu
     if altered_products.isEmpty():
         affected = lines.changed(along_with=lines.now(altered_orders))
     else:  # A product's lines can lie in any partition.
-        affected = lines.changed(along_with=restrict_to_any(lines.now(), altered_orders, altered_products))
+        all_lines = lines.now()
+        matching = among if is_large(all_lines) else restrict_to_any
+        affected = lines.changed(along_with=matching(all_lines, altered_orders, altered_products))
     their_orders = orders.now(affected_keys(["order_id"], *affected))
     target.follow(affected, orders.changed(along_with=their_orders), products.whole())
 

@@ -20,9 +20,11 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.changes import new_rows, old_rows
 from tillhouse.operators.frames import no_rows
 from tillhouse.operators.joins import restrict
+from tillhouse.operators.membership import among, apart_from
 from tillhouse.storage.files import Files
 from tillhouse.storage.schema_guard import require_columns
 from tillhouse.storage.scratch import materialize
+from tillhouse.storage.sizes import is_large
 
 # A smaller table is quicker to rewrite whole than to divide.
 DIVIDE_ABOVE_BYTES = 2**30
@@ -113,8 +115,12 @@ class Table:
             if "key_range" in pointer.partition_by and pointer.keys[0] in within.columns:
                 ranges = within.selectExpr(pointer.partition_by["key_range"]).distinct().collect()
                 rows = rows.where(F.col("key_range").isin([row[0] for row in ranges]))
-            # A whole key cannot be hot.
-            rows = rows.join(within, pointer.keys, "semi") if within.columns == pointer.keys else restrict(rows, within)
+            if is_large(rows):
+                rows = among(rows, within)
+            elif within.columns == pointer.keys:  # A whole key cannot be hot.
+                rows = rows.join(within, pointer.keys, "semi")
+            else:
+                rows = restrict(rows, within)
         return _own_columns(pointer, rows)
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
@@ -178,7 +184,7 @@ class Table:
         touched = self.partitions_of(added.unionByName(old_rows(revisions)))
         if not touched:
             return self._publish(pointer, pointer.folders, progress)
-        staying = self.read_partitions(touched).join(revisions.select(*pointer.keys), pointer.keys, "anti")
+        staying = apart_from(self.read_partitions(touched), revisions.select(*pointer.keys))
         rows = staying.withColumns(_partition_columns(pointer)).unionByName(self._gathered(pointer, added))
         return self._swap(pointer, touched, rows, progress)
 
