@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, frame
+from tillhouse.handover import apply_and_hand_over, revisions_since
 from tillhouse.operators import membership
 from tillhouse.storage import sizes
 from tillhouse.storage.table import Table
@@ -62,3 +63,15 @@ def test_a_merge_shuffles_no_stored_row(large, tmp_path, written, capsys):
     assert not shuffles(written[table.folders[0]], capsys) and not shuffles(found, capsys)
     assert_same_rows(found, [(189, "old"), (190, "new")])
     assert table.read().count() == 210
+
+
+@pytest.mark.parametrize("partition_by", [None, {"half": "id DIV 25000"}])
+def test_tables_and_revisions_take_less_room_than_plain_parquet(spark, tmp_path, partition_by):
+    rows = spark.range(50_000, numPartitions=1).selectExpr("id", "concat('item ', id) AS name")
+    rows.write.parquet(str(tmp_path / "plain"))
+    plain = sum(sizes.file_sizes(spark.read.parquet(str(tmp_path / "plain"))))
+    table = Table(spark, str(tmp_path / "table"), ["id"], partition_by).create(rows.schema)
+    apply_and_hand_over(table, rows.selectExpr("id", "IF(false, struct(*), NULL) AS old", "struct(*) AS new"))
+    for stored in (table.read(), revisions_since(table, 0, ["id"]).select("new.*")):
+        assert sum(sizes.file_sizes(stored)) < plain / 2
+        assert rows.exceptAll(stored).isEmpty()

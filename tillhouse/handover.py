@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.changes import new_rows
 from tillhouse.operators.frames import no_rows
 from tillhouse.storage.files import Files
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import COMPACT_PARQUET, Table
 
 BATCHES_KEPT = 100
 
@@ -32,7 +32,7 @@ def after_rebuild(table: Table) -> dict:
 def apply_and_hand_over(table: Table, revisions: DataFrame, **progress) -> None:
     """Apply revisions as the table's next batch. A table without keys keeps the old rows beside the new."""
     batch, folder = last_batch(table) + 1, f"revisions/{uuid4().hex[:16]}"
-    revisions.withColumn("batch", F.lit(batch)).write.parquet(f"{table.path}/{folder}")
+    revisions.withColumn("batch", F.lit(batch)).write.options(**COMPACT_PARQUET).parquet(f"{table.path}/{folder}")
     stored = table.spark.read.schema(revisions.schema).parquet(f"{table.path}/{folder}")
     progress |= {"batch": batch, "handed_over": [*table.progress.get("handed_over", []), folder][-BATCHES_KEPT:]}
     if table.keys:

@@ -31,6 +31,8 @@ DIVIDE_ABOVE_BYTES = 2**30
 # A key range holds runs of this many consecutive ids. The runs wrap around, which bounds the number of folders.
 IDS_PER_RANGE = 2**20
 KEY_RANGES = 4096
+# Every merge writes the partitions that it touches again. Version 2 stores ids and times as differences.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 
 @dataclass(frozen=True)
@@ -244,9 +246,10 @@ class Table:
         """Write new folders, which nobody sees until the pointer names them."""
         write_id, data = uuid4().hex[:16], f"{self.path}/data"
         if not pointer.partition_by:
-            rows.write.parquet(f"{data}/write_id={write_id}")
+            rows.write.options(**COMPACT_PARQUET).parquet(f"{data}/write_id={write_id}")
             return [f"write_id={write_id}"]
-        rows.withColumn("write_id", F.lit(write_id)).write.parquet(data, "append", [*pointer.partition_by, "write_id"])
+        writer = rows.withColumn("write_id", F.lit(write_id)).write.options(**COMPACT_PARQUET)
+        writer.parquet(data, "append", [*pointer.partition_by, "write_id"])
         return self._files.matching(data, "*/" * len(pointer.partition_by) + f"write_id={write_id}")
 
     def _scan(self, pointer: Pointer, folders: list[str]) -> DataFrame:
