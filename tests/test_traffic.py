@@ -6,6 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, frame
+from tillhouse.bronze.archive import archive_old_rows, tier_rows
+from tillhouse.bronze.tables import Bronze
+from tillhouse.dataset import AS_OF
+from tillhouse.entities import ORDERS
 from tillhouse.handover import apply_and_hand_over, revisions_since
 from tillhouse.operators import membership
 from tillhouse.storage import sizes
@@ -75,3 +79,11 @@ def test_tables_and_revisions_take_less_room_than_plain_parquet(spark, tmp_path,
     for stored in (table.read(), revisions_since(table, 0, ["id"]).select("new.*")):
         assert sum(sizes.file_sizes(stored)) < plain / 2
         assert rows.exceptAll(stored).isEmpty()
+
+
+def test_archiving_shuffles_nothing(odd, warehouse, written, capsys):
+    bronze = Bronze(warehouse, ORDERS).import_history(odd.bronze(ORDERS))
+    archive_old_rows(bronze, AS_OF)
+    assert not shuffles(written[f"{bronze.table.path}/data"], capsys)
+    assert_same_rows(tier_rows(bronze, "archive"), odd.latest(ORDERS).where(f"datediff('{AS_OF}', _loaded_at) > 90"))
+    assert_same_rows(bronze.current(), odd.latest(ORDERS))

@@ -24,14 +24,13 @@ def archive_old_rows(bronze: Bronze, as_of: date, hot_days: int = HOT_TIER_DAYS)
     table, cutoff = bronze.table, as_of - timedelta(days=hot_days)
     is_old = f"_loaded_at < TIMESTAMP_NTZ '{cutoff}'"
     due = {name for name in table.partitions if _may_hold_hot_rows_before(name, cutoff)}
-    rows = table.read_partitions(due)
-    if rows.where(is_old).isEmpty():
+    if table.read_partitions(due).where(is_old).isEmpty():
         return
     tiers = {
         "tier": f"IF({is_old}, 'archive', 'hot')",
         "load_month": f"IF({is_old}, 'earlier', string(trunc(to_date(_loaded_at), 'month')))",
     }
-    table.replace_partitions(due, rows, partition_by=tiers | table.partition_by | tiers)
+    table.subdivide(due, tiers | table.partition_by | tiers)
 
 
 def tier_rows(bronze: Bronze, tier: str) -> DataFrame:

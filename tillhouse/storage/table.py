@@ -160,6 +160,15 @@ class Table:
         pointer = replace(pointer, partition_by=dict(partition_by or pointer.partition_by))
         return self._swap(pointer, partitions, self._gathered(pointer, rows), progress)
 
+    def subdivide(self, partitions: Collection[str], partition_by: Mapping[str, str]) -> "Table":
+        """Write some partitions again under a ``partition_by`` that cuts each into a few, and fits those that stay.
+
+        Every task divides the files that it reads, so no row is shuffled.
+        """
+        pointer = replace(self._existing(), partition_by=dict(partition_by))
+        rows = self.read_partitions(partitions).withColumns(_partition_columns(pointer))
+        return self._swap(pointer, partitions, rows, {})
+
     def attach(self, location: str, **progress) -> "Table":
         """Add existing Parquet files to an undivided table without keys, leaving them where they are."""
         pointer, location = self._existing(), Files(self.spark, location).qualified(location)
