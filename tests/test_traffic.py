@@ -5,15 +5,17 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_same_rows, frame
+from tests.support import assert_matches_sql, assert_same_rows, frame
 from tillhouse.bronze.archive import archive_old_rows, tier_rows
 from tillhouse.bronze.tables import Bronze
-from tillhouse.dataset import AS_OF
-from tillhouse.entities import ORDERS
+from tillhouse.dataset import AS_OF, Dataset
+from tillhouse.entities import ORDER_ITEMS, ORDERS
 from tillhouse.handover import apply_and_hand_over, revisions_since
-from tillhouse.operators import membership
+from tillhouse.models import sql as model_sql
+from tillhouse.operators import latest, membership
 from tillhouse.storage import sizes
 from tillhouse.storage.table import Table
+from tillhouse.storage.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -38,6 +40,19 @@ def written(monkeypatch):
     return frames
 
 
+@pytest.fixture
+def ranked(monkeypatch):
+    """The versions that are shuffled to find the latest of a stored table."""
+    frames, latest_rows = [], latest.latest_rows
+
+    def noting(versions, keys):
+        frames.append(versions)
+        return latest_rows(versions, keys)
+
+    monkeypatch.setattr(latest, "latest_rows", noting)
+    return frames
+
+
 def shuffles(rows, capsys) -> list[set[str]]:
     """The columns that each shuffle of the plan carries."""
     rows.explain("formatted")
@@ -87,3 +102,20 @@ def test_archiving_shuffles_nothing(odd, warehouse, written, capsys):
     assert not shuffles(written[f"{bronze.table.path}/data"], capsys)
     assert_same_rows(tier_rows(bronze, "archive"), odd.latest(ORDERS).where(f"datediff('{AS_OF}', _loaded_at) > 90"))
     assert_same_rows(bronze.current(), odd.latest(ORDERS))
+
+
+@pytest.mark.parametrize("entity", [ORDERS, ORDER_ITEMS], ids=lambda entity: entity.name)
+def test_an_import_ranks_only_the_versions_of_repeated_keys(large, odd, tmp_path, ranked, entity):
+    bronze = Bronze(Warehouse(large, str(tmp_path)), entity).import_history(Dataset(large, odd.folder).bronze(entity))
+    (versions,) = ranked
+    assert versions.groupBy(*entity.keys).count().where("count = 1").isEmpty()
+    assert_same_rows(bronze.current(), odd.latest(entity))
+
+
+def test_product_performance_shuffles_lines_by_order_once(large, odd, capsys):
+    dataset = Dataset(large, odd.folder)
+    for name in ("stg_products", "stg_order_items", "stg_orders"):
+        dataset.store(name)
+    performance = dataset.table("int_product_performance")
+    assert sum({"order_id", "product_id"} <= columns for columns in shuffles(performance, capsys)) == 1
+    assert_matches_sql(performance, model_sql.INT_PRODUCT_PERFORMANCE, odd.folder)

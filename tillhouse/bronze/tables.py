@@ -10,7 +10,7 @@ from tillhouse.functions.dates import time_literal
 from tillhouse.handover import after_rebuild, apply_and_hand_over, last_batch
 from tillhouse.operators.changes import OPERATION, is_deletion
 from tillhouse.operators.joins import restrict
-from tillhouse.operators.latest import has_key, latest_rows, precedence
+from tillhouse.operators.latest import has_key, latest_rows, latest_stored_rows, precedence
 from tillhouse.storage.schema_guard import require_columns
 from tillhouse.storage.warehouse import Warehouse
 
@@ -54,7 +54,7 @@ class Bronze:
         require_columns(self.table.path, self.entity.bronze_schema, versions.schema)
         if last_batch(self.create(by_load_date=False).table):
             return self.merge_latest(versions.select(*self.entity.feed_schema.names))
-        latest = latest_rows(versions.select(*self.entity.bronze_schema.names), self.keys)
+        latest = latest_stored_rows(versions.select(*self.entity.bronze_schema.names), self.keys)
         self.table.replace(latest, **after_rebuild(self.table))
         return self
 

@@ -9,7 +9,9 @@ from tillhouse.functions.dates import time_literal
 from tillhouse.functions.money import TOTAL, or_zero, ratio
 from tillhouse.functions.statuses import customer_status
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.ordered import busy_keys
 from tillhouse.rules import DEFAULTS, Settings
+from tillhouse.storage.sizes import is_large, rollup_tasks
 
 
 def order_totals(orders: DataFrame) -> DataFrame:
@@ -89,9 +91,15 @@ def product_performance(products: DataFrame, lines: DataFrame, orders: DataFrame
     """Sales and reach of every staged product over the lines of staged orders; zero for unsold products.
 
     Rolling up by order, then by customer, gives both distinct counts without multiplying the lines, and spreads
-    a product that is in every basket over its orders and customers.
+    a product that is in every basket over its orders and customers. Where many lines are measured to hold no busy
+    order, the first rollup shares the shuffle of the join.
     """
-    sold = lookup(lines, orders.select("order_id", "customer_id", "order_date"), "order_id", "inner").selectExpr(
+    headers = orders.select("order_id", "customer_id", "order_date")
+    if is_large(lines) and busy_keys(lines, "order_id") is None:
+        joined = lines.repartition(rollup_tasks(lines), "order_id").join(headers, "order_id")
+    else:
+        joined = lookup(lines, headers, "order_id", "inner")
+    sold = joined.selectExpr(
         "product_id",
         "customer_id",
         "order_id",

@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.membership import marked
+from tillhouse.storage.sizes import is_large
+
 STAMPS = ("_loaded_at", "_updated_at")
 
 
@@ -44,6 +47,16 @@ def latest_rows(
     return ranked.where("_rank = 1").selectExpr(*wanted)
 
 
+def latest_stored_rows(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows from stored versions, which are cheap to read again. Only repeated keys are shuffled whole."""
+    if not is_large(versions):
+        return latest_rows(versions, keys)
+    keyed = versions.where(has_key(keys))
+    rows = marked(keyed, keyed.groupBy(*keys).count().where("count > 1").select(*keys), "_repeated")
+    single, repeated = (rows.where(test).drop("_repeated") for test in ("NOT _repeated", "_repeated"))
+    return single.unionByName(latest_rows(repeated, keys))
+
+
 def latest_rows_counted(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each non-null key's latest row, with the number of ``source_rows`` that it was chosen from, in one aggregate."""
     return (

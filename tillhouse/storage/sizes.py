@@ -10,6 +10,7 @@ from tillhouse.storage.files import Files
 
 # Up to this size, a shuffle is quicker than the jobs that avoid it.
 LARGE_ABOVE_BYTES = 2**23
+ROLLUP_BYTES_PER_TASK = 2**22
 
 
 def file_sizes(rows: DataFrame) -> Iterator[int]:
@@ -24,3 +25,9 @@ def file_sizes(rows: DataFrame) -> Iterator[int]:
 
 def is_large(rows: DataFrame) -> bool:
     return any(total > LARGE_ABOVE_BYTES for total in accumulate(file_sizes(rows)))
+
+
+def rollup_tasks(rows: DataFrame) -> int:
+    """Enough tasks for an aggregate with about as many groups as rows, so that none grows with the input."""
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, sum(file_sizes(rows)) // ROLLUP_BYTES_PER_TASK)
