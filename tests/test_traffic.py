@@ -13,6 +13,8 @@ from tillhouse.entities import ORDER_ITEMS, ORDERS
 from tillhouse.handover import apply_and_hand_over, revisions_since
 from tillhouse.models import sql as model_sql
 from tillhouse.operators import latest, membership
+from tillhouse.plans import queries as plans
+from tillhouse.plans import sql as plans_sql
 from tillhouse.storage import sizes
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
@@ -119,3 +121,9 @@ def test_product_performance_shuffles_lines_by_order_once(large, odd, capsys):
     performance = dataset.table("int_product_performance")
     assert sum({"order_id", "product_id"} <= columns for columns in shuffles(performance, capsys)) == 1
     assert_matches_sql(performance, model_sql.INT_PRODUCT_PERFORMANCE, odd.folder)
+
+
+def test_an_order_fact_update_shuffles_stored_product_lists_once(large, odd, written, capsys):
+    assert_matches_sql(plans.fct_orders_incremental(large, odd.folder), plans_sql.FCT_ORDERS_INCREMENTAL, odd.folder)
+    (revisions,) = (rows for path, rows in written.items() if "/fct_orders/revisions/" in path)
+    assert sum(not columns.isdisjoint({"old", "new", "product_names"}) for columns in shuffles(revisions, capsys)) == 1

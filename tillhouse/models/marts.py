@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, ORDER_ITEMS, PRODUCTS
@@ -156,8 +156,11 @@ def order_fact(
 
 def widen_orders(orders: DataFrame, product_lists: DataFrame, run_time: datetime) -> DataFrame:
     """The order fact's rows for orders that already carry their customer history and figures."""
-    started = F.lit(f"{run_time:%Y-%m-%d %H:%M:%S}").alias("run_started_at")
-    return orders.join(product_lists, "order_id", "left").select(*ORDER_FACT_COLUMNS, built_at(run_time), started)
+    return orders.join(product_lists, "order_id", "left").select(*ORDER_FACT_COLUMNS, *order_fact_stamps(run_time))
+
+
+def order_fact_stamps(run_time: datetime) -> list[Column]:
+    return [built_at(run_time), F.lit(f"{run_time:%Y-%m-%d %H:%M:%S}").alias("run_started_at")]
 
 
 def completed_order_fact(orders: DataFrame, customers: DataFrame, run_time: datetime) -> DataFrame:

@@ -13,7 +13,7 @@ from tillhouse.entities import ORDERS
 from tillhouse.models import marts
 from tillhouse.models.intermediate import with_current_recency
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup, restrict_to_any
+from tillhouse.operators.joins import restrict_to_any
 from tillhouse.operators.membership import among, apart_from
 from tillhouse.plans.refresh import Input, Target
 from tillhouse.storage.schema_guard import require_columns
@@ -48,7 +48,8 @@ def update_order_fact(target: Target, orders: Input, customers: Input, lines: In
     """Changed orders, their customers' other orders, and orders that show a changed customer, line or product.
 
     The stored fact supplies the unchanged orders, so the staged ones are not read. It also supplies the product lists,
-    so lines are read only for orders that are new or have a changed line or product.
+    so lines are read only for orders that are new or have a changed line or product. A row's header, history and
+    basket are each computed only where they can differ, and the wide stored row is shuffled once, to meet them.
     """
     renamed = customers.altered(*marts.ORDER_FACT_CUSTOMER_COLUMNS)
     buyers = affected_keys(["customer_id"], orders.old_rows(), orders.new_rows(), renamed)
@@ -56,19 +57,37 @@ def update_order_fact(target: Target, orders: Input, customers: Input, lines: In
     arrived = orders.revisions.where("old IS NULL")
     baskets = materialize(affected_keys(["order_id"], arrived, lines.touched(), relabelled))
 
-    marked = lookup(target.table.read(), buyers.withColumn("of_buyer", F.lit(True)), "customer_id")
-    marked = marked.join(baskets.withColumn("relisted", F.lit(True)), "order_id", "left")
-    stale = materialize(marked.where("of_buyer OR relisted"))
-
-    stored = stale.withColumnRenamed("gross_order_amount", "order_amount")
-    unchanged = stored.where("of_buyer").join(orders.touched(), "order_id", "anti")
-    of_buyers = union_all(each.select(*ORDERS.columns) for each in (unchanged, orders.new_rows()))
-    resequenced = marts.with_customer_history(of_buyers)
-    sequenced = resequenced.unionByName(stored.where("of_buyer IS NULL").select(*resequenced.columns))
-    relisted = marts.products_per_order(lines.now(baskets), products.now())
-    lists = relisted.unionByName(stored.where("relisted IS NULL").select(*relisted.columns))
-    fresh = marts.widen_orders(marts.with_order_figures(sequenced, customers.now()), lists, target.run_time)
-    target.revise(stale.select(*target.table.schema.names), fresh)
+    def untouched_orders_of(owners: DataFrame) -> DataFrame:
+        stored = apart_from(target.table.read(within=owners.select("customer_id")), orders.touched())
+        return stored.withColumnRenamed("gross_order_amount", "order_amount")
+
+    restated = union_all(each.select(*ORDERS.columns) for each in (untouched_orders_of(renamed), orders.new_rows()))
+    headers = marts.with_order_figures(restated, customers.now()).drop("order_amount")
+    histories = materialize(_shifted_histories(untouched_orders_of(buyers), orders.new_rows()))
+    lists = baskets.join(marts.products_per_order(lines.now(baskets), products.now()), "order_id", "left")
+    layout = marts.widen_orders(headers.join(histories, "order_id"), lists, target.run_time).schema
+    require_columns(target.table.path, target.table.schema, layout)
+
+    scope = materialize(affected_keys(["order_id"], orders.touched(), restated, histories, baskets))
+    pairs = scope.join(target.table.read(within=scope).selectExpr("order_id", "struct(*) AS old"), "order_id", "left")
+    values = {}
+    for part, rows in {"header": headers, "history": histories, "basket": lists}.items():
+        pairs = pairs.join(rows.withColumn(f"has_{part}", F.lit(True)), "order_id", "left")
+        values |= {name: F.expr(f"IF(has_{part}, {name}, old.{name})").alias(name) for name in rows.columns}
+    pairs = pairs.join(orders.touched().withColumn("touched", F.lit(True)), "order_id", "left")
+    row = F.struct(*(values[name] for name in marts.ORDER_FACT_COLUMNS), *marts.order_fact_stamps(target.run_time))
+    is_staged = F.expr("has_header OR (old IS NOT NULL AND touched IS NULL)")
+    target.revise_paired(pairs.select("order_id", "old", F.when(is_staged, row).alias("new")))
+
+
+def _shifted_histories(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The sequence and running spend of the changed orders, and of the stored ones in which they come out otherwise."""
+    needed = "order_id", "customer_id", "order_date", "order_amount"
+    history = "customer_order_sequence", "customer_cumulative_spend"
+    known = stored.selectExpr(*needed, *(f"{name} AS old_{name}" for name in history))
+    sequenced = marts.with_customer_history(union_all([known, changed.select(*needed)], pad=True))
+    shifted = sequenced.where(" OR ".join(f"{name} IS DISTINCT FROM old_{name}" for name in history))
+    return shifted.select("order_id", *history)
 
 
 def update_line_fact(target: Target, lines: Input, orders: Input, products: Input) -> None:

@@ -94,6 +94,12 @@ class Target:
         require_columns(self.table.path, self.table.schema, fresh.schema)
         apply_and_hand_over(self.table, revisions_between(stale, fresh, self.table.keys, RUN_STAMPS), **self.progress)
 
+    def revise_paired(self, pairs: DataFrame) -> None:
+        """The same for keys whose ``old`` and ``new`` rows already stand side by side."""
+        compared = [name for name in self.table.schema.names if name not in RUN_STAMPS]
+        revisions = pairs.where("old IS NOT NULL OR new IS NOT NULL").where(differs_in(compared))
+        apply_and_hand_over(self.table, revisions, **self.progress)
+
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows, keeping the columns."""
         require_columns(self.table.path, self.table.schema, rows.schema)
