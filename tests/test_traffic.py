@@ -127,3 +127,11 @@ def test_an_order_fact_update_shuffles_stored_product_lists_once(large, odd, wri
     assert_matches_sql(plans.fct_orders_incremental(large, odd.folder), plans_sql.FCT_ORDERS_INCREMENTAL, odd.folder)
     (revisions,) = (rows for path, rows in written.items() if "/fct_orders/revisions/" in path)
     assert sum(not columns.isdisjoint({"old", "new", "product_names"}) for columns in shuffles(revisions, capsys)) == 1
+
+
+def test_reading_attached_files_ranks_only_the_versions_of_repeated_keys(large, odd, tmp_path, ranked):
+    bronze = Bronze(Warehouse(large, str(tmp_path)), ORDERS).attach(odd.path("bronze_orders"))
+    current = bronze.merge_latest(Dataset(large, odd.folder).feed(ORDERS)).current()
+    (versions,) = ranked
+    assert versions.groupBy("order_id").count().where("count = 1").isEmpty()
+    assert_same_rows(current, latest.latest_rows(odd.bronze_and_feed(ORDERS), ORDERS.keys))

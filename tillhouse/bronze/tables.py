@@ -68,7 +68,9 @@ class Bronze:
         rows = self.table.read(within)
         if self.table.keys:
             return rows
-        if within is None or set(within.columns) <= set(self.keys):
+        if within is None:
+            return latest_stored_rows(rows, self.keys)
+        if set(within.columns) <= set(self.keys):
             return latest_rows(rows, self.keys)
         # A row that matches on an attribute may be outdated by one that does not.
         return restrict(self.current(self._keys_of(rows)), within).select(*rows.columns)
