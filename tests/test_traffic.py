@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_matches_sql, assert_same_rows, frame
+from tillhouse.analytics import products
+from tillhouse.analytics.sql import CATEGORY_MONTHLY_SALES
 from tillhouse.bronze.archive import archive_old_rows, tier_rows
 from tillhouse.bronze.tables import Bronze
 from tillhouse.dataset import AS_OF, Dataset
@@ -135,3 +137,13 @@ def test_reading_attached_files_ranks_only_the_versions_of_repeated_keys(large,
     (versions,) = ranked
     assert versions.groupBy("order_id").count().where("count = 1").isEmpty()
     assert_same_rows(current, latest.latest_rows(odd.bronze_and_feed(ORDERS), ORDERS.keys))
+
+
+def test_category_sales_take_more_tasks_for_more_input(large, odd, monkeypatch, capsys):
+    lines = Dataset(large, odd.folder).store("fct_order_items")
+    monkeypatch.setattr(sizes, "ROLLUP_BYTES_PER_TASK", sum(sizes.file_sizes(lines)) // 20)
+    sales = products.category_sales(lines)
+    sales.explain()
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\)", capsys.readouterr().out)
+    assert [tasks for keys, tasks in exchanges if re.search("slice|customer_id|order_id", keys)] == ["20", "20"]
+    assert_matches_sql(sales, CATEGORY_MONTHLY_SALES, odd.folder)

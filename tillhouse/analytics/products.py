@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_total, or_zero
+from tillhouse.operators.frames import one_row_each, record
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.ordered import SLICES_PER_TASK
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.storage.scratch import materialize
+from tillhouse.storage.sizes import rollup_tasks
 
 
 def top_products(line_fact: DataFrame, customers: DataFrame, products: DataFrame, top: int = 5) -> DataFrame:
@@ -27,20 +30,35 @@ def category_sales(line_fact: DataFrame) -> DataFrame:
     """Monthly sales per subcategory, per category and overall, counting orders and customers once at each level.
 
     The levels are rolled up within each order and then merged by customer. Two distinct counts on top of a
-    rollup would instead shuffle every line nine times.
+    rollup would instead shuffle every line nine times. Both steps hold about as many groups as rows, so their tasks
+    grow in number with the input and not in size. A busy customer's orders are first totalled within slices.
     """
     group = ["level", "month_start", "category", "subcategory"]
-    order = ["month_start", "customer_id", "order_id"]
-    levels = [order, [*order, "category"], [*order, "category", "subcategory"]]
-    level = "elt(1 + grouping(category) + grouping(subcategory), 'subcategory', 'category', 'month')"
+    tasks = rollup_tasks(line_fact)
+    category, subcategory = F.col("category"), F.col("subcategory")
+    levels = one_row_each(
+        [
+            record(level="subcategory", category=category, subcategory=subcategory),
+            record(level="category", category=category, subcategory=F.lit(None)),
+            record(level="month", category=F.lit(None), subcategory=F.lit(None)),
+        ]
+    )
+    sums = F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
     per_order = (
         line_fact.where("order_date IS NOT NULL")
         .withColumn("month_start", F.trunc("order_date", "month"))
-        .groupingSets(levels, *levels[-1])
-        .agg(F.expr(level).alias("level"), F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue"))
+        .withColumn("slice", F.pmod(F.xxhash64("order_id"), F.lit(SLICES_PER_TASK * tasks)))
+        .repartition(tasks, "month_start", "slice")
+        .select("slice", "month_start", "customer_id", "order_id", "quantity", "line_total", levels)
+        .groupBy(*group, "slice", "customer_id", "order_id")
+        .agg(F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue"))
     )
-    per_customer = per_order.groupBy(*group, "customer_id").agg(
-        F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.count("*").alias("orders")
+    per_customer = (
+        per_order.groupBy(*group, "slice", "customer_id")
+        .agg(*sums, F.count("*").alias("orders"))
+        .repartition(tasks, *group, "customer_id")
+        .groupBy(*group, "customer_id")
+        .agg(*sums, F.sum("orders").alias("orders"))
     )
     return per_customer.groupBy(*group).agg(
         or_zero(F.sum("units")).alias("units"),
